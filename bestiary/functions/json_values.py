@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 
+from bestiary.functions.sql_text import identifier
+
 
 def is_kind(value: str, kind: str) -> str:
     """Whether a scalar is a ``BIGINT`` (no fraction or exponent, 64 bits), a ``STRING`` or ``VOID``."""
@@ -67,13 +69,3 @@ def shape(leaves: Mapping[str, str]) -> str:
             members[key] = sql_type
     members.update({key: shape(below) for key, below in nested.items()})
     return "struct<" + ", ".join(f"{identifier(key)}: {sql_type}" for key, sql_type in members.items()) + ">"
-
-
-def identifier(name: str) -> str:
-    """``name`` as a quoted SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

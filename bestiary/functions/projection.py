@@ -14,7 +14,8 @@ import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from bestiary.functions.json_values import has_elements, identifier, is_object, json_text, literal, shape
+from bestiary.functions.json_values import has_elements, is_object, json_text, shape
+from bestiary.functions.sql_text import first_match, identifier, literal
 from bestiary.functions.urls import segment_id
 
 # Why a document can't be projected. Of several faults, the earliest in this list is reported.
@@ -61,8 +62,8 @@ class Projection:
 
 def fault(text: str) -> str:
     """SQL for the reason why a projected ``text`` is no document, or NULL if it is one."""
-    marked = " ".join(f"WHEN contains({text}, {_MARK[name]}) THEN '{name}'" for name in FAULTS)
-    return f"CASE WHEN {text} IS NULL THEN 'unreadable' {marked} END"
+    marked = [(f"contains({text}, {_MARK[name]})", literal(name)) for name in FAULTS]
+    return first_match([(f"{text} IS NULL", "'unreadable'"), *marked])
 
 
 def _object(struct: str, step: _Step, depth: int, copied: Sequence[str] = ()) -> str:

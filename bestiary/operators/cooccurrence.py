@@ -59,7 +59,8 @@ def _count_with_large_owners(links: DataFrame, large: DataFrame, min_shared: int
     for side in "ab":
         counted = skew_join(counted, uncounted.toDF(f"item_{side}", f"aside_{side}"), [f"item_{side}"], "left")
     to_check = "array_union(coalesce(aside_a, array()), coalesce(aside_b, array())) AS to_check"
-    hopeful = materialize(counted.selectExpr(*_PAIR, "shared", to_check).where(f"shared + size(to_check) >= {min_shared}"))
+    can_reach = f"shared + size(to_check) >= {min_shared}"
+    hopeful = materialize(counted.selectExpr(*_PAIR, "shared", to_check).where(can_reach))
 
     confirmed = hopeful.selectExpr(*_PAIR, "explode(to_check) AS owner")
     for item in _PAIR:
@@ -78,7 +79,8 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
 
 
 def _pairs_between(blocks: DataFrame) -> DataFrame:
-    later = blocks.where("block > 0").selectExpr("owner", "explode(sequence(0L, block - 1)) AS block", "items AS others")
+    earlier_blocks = "explode(sequence(0L, block - 1)) AS block"
+    later = blocks.where("block > 0").selectExpr("owner", earlier_blocks, "items AS others")
     tiles = later.join(blocks, ["owner", "block"]).repartition(F.xxhash64("items", "others"))
     pairs = tiles.selectExpr("others", "explode(items) AS one").selectExpr("one", "explode(others) AS other")
     return pairs.selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")

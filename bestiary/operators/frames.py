@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -14,6 +16,14 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few ``rows`` as part of the plan itself, so that reading them starts no Python workers."""
+    if not rows:
+        return no_rows(spark, schema)
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(dict(zip(struct.names, zip(*rows)))), struct)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -29,7 +39,8 @@ def with_opaque_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a ``scan`` of few splits before heavy work per row. A large input is left as it is."""
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
+    """Deal out a ``scan`` of fewer splits than cores before heavy work per row. A large input is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.hint("rebalance")
+    return scan.repartition(cores)

@@ -32,11 +32,16 @@ class Notation:
     escapes: Mapping[int, str] | None = None
 
 
-DOTTED = Notation(
-    separator=".",
-    element="[]",
-    kinds={dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"},
-)
+JSON_KINDS = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
+DOTTED = Notation(separator=".", element="[]", kinds=JSON_KINDS)
 
 
 def profile_json(rows: DataFrame, group: str, text: str, time: str, notation: Notation = DOTTED) -> DataFrame:

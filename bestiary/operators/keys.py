@@ -14,13 +14,14 @@ def next_free_key(table: DataFrame) -> int:
     return table.agg(F.expr("coalesce(max(id), 0) + 1")).first()[0]
 
 
-def with_unique_keys(rows: DataFrame, first: int) -> DataFrame:
+def with_unique_keys(rows: DataFrame, first: int, source: DataFrame) -> DataFrame:
     """Add an ``id`` of at least ``first`` that no two rows share, without a shuffle or a counting pass.
 
-    Of n partitions, the p-th takes every n-th key from ``first + p``, so gaps stay as small as the
-    partitions are even. ``rows`` should be a scan or cached, and the result must be written before its
-    keys are used. For gapless, repeatable keys see :func:`bestiary.operators.ordering.with_row_number`.
+    The rows are held to n partitions, one per split of the scan ``source`` that they stem from, or per
+    core. The p-th takes every n-th key from ``first + p``, so gaps stay as small as the partitions are even.
+    The result must be written before its keys are used. For gapless, repeatable keys see
+    :func:`bestiary.operators.ordering.with_row_number`.
     """
-    lanes = max(rows.rdd.getNumPartitions(), 1)
+    lanes = max(source.rdd.getNumPartitions(), source.sparkSession.sparkContext.defaultParallelism)
     key = f"{INDEX_IN_PARTITION} * {lanes} + spark_partition_id() + {first}"
     return rows.coalesce(lanes).withColumn("id", F.expr(key))

@@ -10,23 +10,36 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bestiary.operators.keys import INDEX_IN_PARTITION
 from bestiary.sources.scratch import materialize
 
+# Groups that are known to have no more rows than this are left to a plain window.
+WINDOW_ROWS = 100_000
 
-def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows without gaps, from ``first``, in the given order."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{INDEX_IN_PARTITION} AS _index"))
+
+def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows without gaps, from 1, in the given order."""
+    return number_ranges(rows.repartitionByRange(*order), order, name)
+
+
+def number_ranges(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
+    """Number rows without gaps that are already range partitioned by the leading columns of ``order``."""
+    places = ["spark_partition_id() AS _slice", f"{INDEX_IN_PARTITION} AS _index"]
+    sliced = materialize(rows.sortWithinPartitions(*order).selectExpr("*", *places))
     sizes = sliced.groupBy("_slice").count()
     offsets = sizes.selectExpr("_slice", "sum(count) OVER (ORDER BY _slice) - count AS _offset")
     numbered = sliced.join(F.broadcast(offsets), "_slice")
     return numbered.selectExpr(*rows.columns, f"_offset + _index + {first} AS {name}")
 
 
+def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
+    """The most rows that any ``group`` has."""
+    return rows.groupBy(*group).count().selectExpr("coalesce(max(count), 0)").first()[0]
+
+
 def with_ordered_columns(
     rows: DataFrame,
     group: Sequence[str],
@@ -35,35 +48,32 @@ def with_ordered_columns(
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
     running: Mapping[str, str] | None = None,
+    group_rows: int | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place in its group; ``order`` must leave no ties.
 
     Each mapping goes from a new column's name to SQL over the row. ``previous`` and ``following`` take
-    its value from the neighbouring row, like ``lag`` and ``lead``. ``running`` sums it up to and
-    including the row.
+    its value from the neighbouring row, like ``lag`` and ``lead``. ``running`` sums a value that is never
+    null up to and including the row. A caller that has measured a bound on the rows of a group passes it
+    as ``group_rows``, which spares small groups the slicing.
     """
     previous, following, running = previous or {}, following or {}, running or {}
+    if group_rows is not None and group_rows <= WINDOW_ROWS:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumns(_window_columns(window, previous, following, running))
+
     values = {f"_own_{name}": F.expr(sql) for name, sql in {**previous, **following, **running}.items()}
     sliced = rows.repartitionByRange(*group, *order).withColumns(
         {"_slice": F.spark_partition_id(), "_group": F.struct(*group) if group else F.lit(0), **values}
     )
 
+    # A neighbour's value travels in a struct, which tells a null value from a missing neighbour.
+    before, after = ({name: f"struct(_own_{name})" for name in side} for side in (previous, following))
+    in_group = _window_columns(Window.partitionBy("_slice", *group).orderBy(*order), before, after, running)
     in_slice = Window.partitionBy("_slice").orderBy(*group, *order)
-    in_group = Window.partitionBy("_slice", *group).orderBy(*order)
-    so_far = in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = materialize(
-        sliced.withColumns(
-            {
-                "_opens": F.lag("_slice").over(in_slice).isNull(),
-                "_closes": F.lead("_slice").over(in_slice).isNull(),
-                **{name: F.lag(F.struct(f"_own_{name}")).over(in_group) for name in previous},
-                **{name: F.lead(F.struct(f"_own_{name}")).over(in_group) for name in following},
-                **{name: F.sum(f"_own_{name}").over(so_far) for name in running},
-            }
-        )
-    )
+    ends = {"_opens": F.lag("_slice").over(in_slice).isNull(), "_closes": F.lead("_slice").over(in_slice).isNull()}
+    local = materialize(sliced.withColumns(ends | in_group))
 
-    # A neighbour's value travels in a struct, which tells a null value from a missing neighbour.
     def neighbour(name: str, edge: str) -> str:
         outside = f"if(_group = {edge}._group, {edge}._own_{name}, NULL)"
         return f"if({name} IS NULL, {outside}, {name}._own_{name}) AS {name}"
@@ -76,6 +86,17 @@ def with_ordered_columns(
     )
 
 
+def _window_columns(
+    window: WindowSpec, previous: Mapping[str, str], following: Mapping[str, str], running: Mapping[str, str]
+) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {
+        **{name: F.expr(f"lag({sql})").over(window) for name, sql in previous.items()},
+        **{name: F.expr(f"lead({sql})").over(window) for name, sql in following.items()},
+        **{name: F.expr(f"sum({sql})").over(so_far) for name, sql in running.items()},
+    }
+
+
 def _slice_surroundings(local: DataFrame, values: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """Per slice: the rows just ``_before`` and ``_after`` it, and the totals that the former's group reached."""
     edge = f"struct({', '.join(['_group', *values, *totals])})"

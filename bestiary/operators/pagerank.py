@@ -54,7 +54,8 @@ def bipartite_pagerank(
 
 def _adjacency(edges: DataFrame, chunk_neighbours: int) -> tuple[DataFrame, int]:
     """One side's chunks of neighbours with each node's degree, and the number of its nodes."""
-    degrees, measured = materialize_and_measure(edges.groupBy("node").agg(F.count("*").alias("degree")), nodes="count(*)")
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+    degrees, measured = materialize_and_measure(degrees, nodes="count(*)")
     chunks = (
         skew_join(edges, degrees.where(f"degree > {chunk_neighbours}"), ["node"], "left")
         .groupBy("node", F.expr(f"coalesce(pmod(xxhash64(neighbour), ceil(degree / {chunk_neighbours})), 0) AS chunk"))

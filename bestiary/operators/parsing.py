@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from bestiary.functions.json_values import identifier, literal, typed
+from bestiary.functions.json_values import typed
+from bestiary.functions.sql_text import identifier, literal
 from bestiary.operators.frames import with_opaque_column
 
 # Spark stops reading after the first JSON value and so accepts trailing garbage. The text is therefore

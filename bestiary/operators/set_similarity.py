@@ -92,14 +92,16 @@ def _pairs_by_rows(ranked: DataFrame, threshold: Fraction, array_items: int) ->
 
 def _candidates(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
     """The owners ``a`` and ``b`` that share a signature, where ``b``'s set is no smaller and not too large."""
-    matches = skew_join(smaller.toDF("a", "size_a", "signature"), larger.toDF("b", "size_b", "signature"), ["signature"])
+    smaller, larger = smaller.toDF("a", "size_a", "signature"), larger.toDF("b", "size_b", "signature")
+    matches = skew_join(smaller, larger, ["signature"])
     ordered = "size_a < size_b OR (size_a = size_b AND a < b)"
     return matches.where(ordered).where(_reaches("size_a", "size_b", threshold)).drop("signature").distinct()
 
 
 def _verified(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     either = "(size_a + size_b - shared)"
-    return candidates.where(_reaches("shared", either, threshold)).selectExpr("a", "b", f"shared / {either} AS similarity")
+    similar = candidates.where(_reaches("shared", either, threshold))
+    return similar.selectExpr("a", "b", f"shared / {either} AS similarity")
 
 
 def _overlap_of_smaller(threshold: Fraction) -> Fraction:

@@ -18,15 +18,22 @@ from bestiary.sources.tables import SnapshotTable
 QUANTILE_ACCURACY = 2000
 
 
+def _span(column: str) -> str:
+    """SQL for how many distinct values an integer column can have at most."""
+    return f"coalesce(bigint(max({column})) - min({column}) + 1, 0)"
+
+
 def creature_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build one wide row per creature: its name, types, generations, number of moves and stat total.
+    """Build the table ``creature_profiles``: each creature's name, types, generations, moves and stat total.
 
-    Every link table is reduced to a row per creature before it is joined, so repeats multiply nothing.
+    Types and generations are sorted lists of names from their fixed vocabularies, and moves are counted. Every
+    link table is reduced to a row per creature before it is joined, so repeats multiply nothing.
     """
     tables = StoredTables(spark, data_dir)
 
     def names(kind: str) -> DataFrame:
-        return named_links(tables, kind).groupBy("creature_id").agg(F.sort_array(F.collect_list(kind)).alias(f"{kind}s"))
+        links = named_links(tables, kind).groupBy("creature_id")
+        return links.agg(F.sort_array(F.collect_list(kind)).alias(f"{kind}s"))
 
     moves = tables["creature_move"].groupBy("creature_id").agg(F.count_distinct("move_id").alias("move_count"))
     profiles = tables["dim_creature"].groupBy(F.col("id").alias("creature_id")).agg(F.min("name").alias("name"))
@@ -45,7 +52,10 @@ def creature_profiles(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def strongest_per_type_generation(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """Find the strongest creatures of every type in every generation, ties going to the lower id."""
+    """Find the strongest creatures of every type in every generation, by current stat total.
+
+    Each combination of ids has up to ``places`` rows, numbered in ``place``, with ties going to the lower creature id.
+    """
     tables = StoredTables(spark, data_dir)
     members = (
         current_stat_totals(tables["creature_stat"])
@@ -59,10 +69,13 @@ def strongest_per_type_generation(spark: SparkSession, data_dir: str, places: in
 def stat_total_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every creature by its stat total, with its percentile and the gap to the next stronger total.
 
-    Tied creatures agree in all three, so only the histogram of totals is ever sorted.
+    Tied creatures share a rank and leave a gap after it. They agree in all three figures, so only the histogram
+    of totals is ever sorted.
     """
     totals, measured = materialize_and_measure(
-        current_stat_totals(read_input(spark, data_dir, "creature_stat")), creatures="count(*)"
+        current_stat_totals(read_input(spark, data_dir, "creature_stat")),
+        creatures="count(*)",
+        span=_span("stat_total"),
     )
     histogram = with_ordered_columns(
         totals.groupBy("stat_total").agg(F.count("*").alias("tied")),
@@ -70,6 +83,7 @@ def stat_total_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         ["stat_total"],
         following={"stronger_total": "stat_total"},
         running={"at_or_below": "tied"},
+        group_rows=measured["span"],
     )
     return skew_join(totals, histogram, ["stat_total"]).selectExpr(
         "creature_id",
@@ -83,38 +97,42 @@ def stat_total_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stat_summary_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the exact distribution of every stat among the creatures of each type.
 
-    All of it, the median included, is read off a histogram, so a common type costs no more than a rare one.
+    The result has the number of values, their minimum, maximum, mean, median and sample standard deviation.
+    All of it is read off a histogram, so a common type costs no more than a rare one.
     """
     tables = StoredTables(spark, data_dir)
     group = ["type_id", "stat_id"]
     values = skew_join(current_stats(tables["creature_stat"]), distinct_links(tables["creature_type"]), ["creature_id"])
-    whole = Window.partitionBy(*group)
-    histogram = values.groupBy(*group, "base_stat").agg(F.count("*").alias("n")).withColumns(
-        {
-            "total": F.sum("n").over(whole),
-            "value_sum": F.expr("sum(CAST(base_stat AS decimal(10, 0)) * n)").over(whole).cast("double"),
-            "up_to": F.sum("n").over(whole.orderBy("base_stat")),
-        }
+    counts, measured = materialize_and_measure(
+        values.groupBy(*group, "base_stat").agg(F.count("*").alias("n")), span=_span("base_stat")
     )
+    ranked = with_ordered_columns(counts, group, ["base_stat"], running={"up_to": "n"}, group_rows=measured["span"])
+    mean = "double(sum(CAST(base_stat AS decimal(10, 0)) * n)) / sum(n) AS mean"
+    histogram = skew_join(ranked, counts.groupBy(*group).agg(F.sum("n").alias("total"), F.expr(mean)), group)
     lower_middle = "min(base_stat) FILTER (WHERE 2 * up_to >= total)"
     upper_middle = "min(base_stat) FILTER (WHERE 2 * up_to > total)"
     return histogram.groupBy(*group).agg(
         F.sum("n").alias("creatures"),
         F.min("base_stat").alias("min_value"),
         F.max("base_stat").alias("max_value"),
-        F.expr("max(value_sum / total) AS mean_value"),
+        F.max("mean").alias("mean_value"),
         F.expr(f"{lower_middle} / 2 + {upper_middle} / 2 AS median_value"),
-        F.expr("sqrt(try_divide(sum(n * pow(base_stat - value_sum / total, 2)), sum(n) - 1)) AS stddev_value"),
+        F.expr("sqrt(try_divide(sum(n * pow(base_stat - mean, 2)), sum(n) - 1)) AS stddev_value"),
     )
 
 
 def approx_stat_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of the stat totals in each generation, from mergeable sketches."""
+    """Estimate the median and upper quantiles of the stat totals in each generation, from mergeable sketches.
+
+    ``p50``, ``p90`` and ``p99`` are totals that occur, and their ranks are off by at most 0.05 percent of the
+    generation's ``creatures``, whose number is exact.
+    """
     tables = StoredTables(spark, data_dir)
+    quantiles = F.percentile_approx("stat_total", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         current_stat_totals(tables["creature_stat"])
         .join(distinct_links(tables["creature_generation"]), "creature_id")
         .groupBy("generation_id")
-        .agg(F.count("*").alias("creatures"), F.percentile_approx("stat_total", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"))
+        .agg(F.count("*").alias("creatures"), quantiles.alias("q"))
         .selectExpr("generation_id", "creatures", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )

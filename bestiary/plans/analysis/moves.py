@@ -1,4 +1,7 @@
-"""Which moves are typical, frequent, central or learned together, and which creatures they make alike."""
+"""Which moves are typical, frequent, central or learned together, and which creatures they make alike.
+
+These jobs go by the ids in the link tables, whether or not the entities are stored.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bestiary.operators.components import connected_components
 from bestiary.operators.cooccurrence import frequent_pairs
+from bestiary.operators.frames import union_all
 from bestiary.operators.joins import skew_join
 from bestiary.operators.pagerank import bipartite_pagerank
 from bestiary.operators.ranking import top_per_group
@@ -17,8 +21,8 @@ from bestiary.plans.storage.tables import distinct_links
 from bestiary.sources.inputs import StoredTables, read_input
 from bestiary.sources.scratch import materialize, materialize_and_measure
 
-# 2^15 registers give distinct counts a standard error of about 0.6 percent.
-HLL_PRECISION = 15
+# 2^14 registers give distinct counts a standard error of about 0.8 percent.
+HLL_PRECISION = 14
 
 # A frequent-items sketch of this size is off by less than 0.05 percent of all rows, in any row order.
 TRACKED_MOVES = 8192
@@ -32,7 +36,8 @@ def _move_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def typical_moves_by_type(spark: SparkSession, data_dir: str, places: int = 10, min_shared: int = 10) -> DataFrame:
     """Find the moves most characteristic of each type, by how much more often its creatures learn them.
 
-    The population is the creatures that have both a type and a move.
+    The population is the creatures that have both a type and a move. ``lift`` is the share of a type's creatures
+    that learn a move, divided by that of the population. A move needs ``min_shared`` learners within the type.
     """
     types = distinct_links(read_input(spark, data_dir, "creature_type"))
     # Every typed creature also belongs to the null type, whose counts are those of the whole population.
@@ -53,19 +58,25 @@ def typical_moves_by_type(spark: SparkSession, data_dir: str, places: int = 10,
     share = F.expr("CAST(shared AS decimal(24, 11)) / CAST(learners AS decimal(13, 0))")
     candidates = counts.where("type_id IS NOT NULL").join(learners, "move_id")
     typical = top_per_group(candidates, ["type_id"], [share.desc(), F.desc("shared"), "move_id"], places)
-    return typical.join(sizes, "type_id").selectExpr(
-        "type_id", "place", "move_id", "shared", f"shared * {measured['population']}D / (double(members) * learners) AS lift"
-    )
+    lift = f"shared * {measured['population']}D / (double(members) * learners) AS lift"
+    return typical.join(sizes, "type_id").selectExpr("type_id", "place", "move_id", "shared", lift)
 
 
 def move_pair_counts(spark: SparkSession, data_dir: str, min_shared: int = 10) -> DataFrame:
-    """Find all pairs of moves that at least ``min_shared`` creatures learn together, with their Jaccard index."""
+    """Find all pairs of moves that at least ``min_shared`` creatures learn together.
+
+    ``shared`` is the exact number of those creatures, and ``jaccard`` their share of all who learn either move.
+    """
     pairs = frequent_pairs(_move_links(spark, data_dir).toDF("owner", "item"), min_shared)
     return pairs.selectExpr("item_a AS move_a", "item_b AS move_b", "shared", "shared / either AS jaccard")
 
 
 def similar_move_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all pairs of creatures with five moves or more that share at least four fifths of their moves."""
+    """Find the pairs of creatures that learn nearly the same moves, such as varieties of one species.
+
+    Creatures with five moves or more take part. A pair's ``similarity`` is the number of moves that both learn
+    divided by the number that either does, and all pairs that reach four fifths are found.
+    """
     pairs = similar_sets(_move_links(spark, data_dir).toDF("owner", "item"), Fraction(4, 5), min_size=5)
     return pairs.toDF("creature_a", "creature_b", "similarity")
 
@@ -73,6 +84,7 @@ def similar_move_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def rare_move_families(spark: SparkSession, data_dir: str, max_learners: int = 10) -> DataFrame:
     """Group creatures into families that are connected through moves with at most ``max_learners`` learners.
 
+    A family is named after its smallest id, and a creature that shares no rare move is a family of one.
     Each learner of a rare move is tied to the move's first learner, which connects them all.
     """
     links = _move_links(spark, data_dir)
@@ -83,23 +95,41 @@ def rare_move_families(spark: SparkSession, data_dir: str, max_learners: int = 1
         .where(f"learners <= {max_learners}")
     )
     edges = skew_join(links, rare, ["move_id"]).selectExpr("creature_id AS a", "first_learner AS b")
-    return connected_components(edges).selectExpr("node AS creature_id", "component AS family_id", "size AS family_size")
+    families = connected_components(edges)
+    return families.selectExpr("node AS creature_id", "component AS family_id", "size AS family_size")
 
 
 def move_centrality(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """Score how central each move is: its PageRank in the graph of creatures and the moves they learn."""
-    return bipartite_pagerank(_move_links(spark, data_dir), "move_id", iterations).withColumnRenamed("degree", "learners")
+    """Score how central each move is: its PageRank in the graph of creatures and the moves they learn.
+
+    Each distinct link is an undirected edge. The scores of all moves and creatures add up to 1.
+    """
+    scores = bipartite_pagerank(_move_links(spark, data_dir), "move_id", iterations)
+    return scores.withColumnRenamed("degree", "learners")
 
 
 def approx_move_variety(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different creatures with moves, and different moves, each type has in each generation."""
+    """Estimate how many different creatures with moves, and different moves, each type has in each generation.
+
+    Creatures with the same sets of types and generations, both from small vocabularies, share a pair of
+    HyperLogLog sketches. Only these are copied to each combination, so every link is sketched once.
+    """
     tables = StoredTables(spark, data_dir)
-    cells = distinct_links(tables["creature_type"]).join(distinct_links(tables["creature_generation"]), "creature_id")
-    estimates = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(f"{kind}_id", HLL_PRECISION)).alias(f"approx_{kind}s")
-        for kind in ("creature", "move")
+    traits = (
+        union_all([tables["creature_type"], tables["creature_generation"]])
+        .groupBy("creature_id")
+        .agg(*(F.expr(f"sort_array(collect_set({kind}_id)) AS {kind}s") for kind in ("type", "generation")))
+    )
+    counted = ("creature", "move")
+    return (
+        skew_join(tables["creature_move"], traits, ["creature_id"])
+        .groupBy(F.xxhash64("types", "generations"), "types", "generations")
+        .agg(*(F.hll_sketch_agg(f"{kind}_id", HLL_PRECISION).alias(kind) for kind in counted))
+        .withColumn("type_id", F.explode("types"))
+        .withColumn("generation_id", F.explode("generations"))
+        .groupBy("type_id", "generation_id")
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(kind)).alias(f"approx_{kind}s") for kind in counted))
     )
-    return skew_join(tables["creature_move"], cells, ["creature_id"]).groupBy("type_id", "generation_id").agg(*estimates)
 
 
 def approx_frequent_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.concurrency import run_together
-from bestiary.functions.json_values import literal, shape
+from bestiary.functions.json_values import shape
 from bestiary.functions.projection import Projection, fault
+from bestiary.functions.sql_text import first_match, literal
 from bestiary.model import DECLARED_PATHS
 from bestiary.operators.frames import spread, with_opaque_column
 from bestiary.operators.parsing import with_parsed, with_typed
@@ -21,7 +23,6 @@ from bestiary.sources.scratch import materialize, output_folder
 from bestiary.sources.tables import BatchFolder, SnapshotTable
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
-REJECT_SCHEMA = "run_id bigint, url string, response_id bigint, endpoint string, reason string, body string"
 
 # All that a reduced document of any endpoint can hold.
 REDUCED_SCHEMA = """
@@ -55,11 +56,11 @@ def reduce_documents(responses: DataFrame, paths: Mapping[str, Sequence[str]] =
     An accepted row gets the JSON text ``document`` and loses its body. A rejected one keeps the body
     and gets a ``reason``.
     """
-    projections = {endpoint: Projection(declared) for endpoint, declared in paths.items()}
+    projections = {endpoint: Projection(declared) for endpoint, declared in paths.items() if declared}
     bare = Projection([])
     keys = {key: "variant" for projection in (bare, *projections.values()) for key in projection.keys}
-    choices = "".join(f"{literal(endpoint)}, {projection.text('doc')}, " for endpoint, projection in projections.items())
-    text = f"decode(endpoint, {choices}{bare.text('doc')})" if choices else bare.text("doc")
+    choices = ((f"endpoint = {literal(endpoint)}", chosen.text("doc")) for endpoint, chosen in projections.items())
+    text = first_match(choices, otherwise=bare.text("doc"))
     projected = with_opaque_column(with_parsed(responses, "body", shape(keys)), "text", text)
     return projected.withColumn("reason", F.expr(fault("text"))).selectExpr(
         *(column for column in responses.columns if column != "body"),
@@ -78,16 +79,15 @@ def rejected_documents(reduced: DataFrame) -> DataFrame:
     return reduced.where("reason IS NOT NULL").select("run_id", "url", "response_id", "endpoint", "reason", "body")
 
 
-def write_run_files(rows: DataFrame, element: Column, folder: OwnFolder) -> None:
-    """Write JSON array files per run and endpoint: ``run_id=<run>/part-<n>-<endpoint>.json``."""
-    write_json_arrays(rows, folder, element=element, directory=F.expr("'run_id=' || run_id"), ending=F.col("endpoint"))
+def write_run_files(rows: DataFrame, element: str, folder: OwnFolder) -> None:
+    """Write the SQL ``element`` to array files per run and endpoint: ``run_id=<run>/part-<n>-<endpoint>.json``."""
+    write_json_arrays(rows, folder, element=element, directory="'run_id=' || run_id", ending="endpoint")
 
 
-def land_documents(reduced: DataFrame, landing: BatchFolder, batch: int | None = None) -> None:
-    """Commit the accepted documents as one batch of files that the staging loader can route."""
-    accepted = reduced.where("reason IS NULL").select("run_id", "endpoint", "url", "document")
+def land_documents(accepted: DataFrame, landing: BatchFolder, batch: int | None = None) -> None:
+    """Commit reduced documents as one batch of files that the staging loader can route."""
     with landing.writing(batch) as pending:
-        write_run_files(accepted, F.col("document"), pending)
+        write_run_files(accepted.select("run_id", "endpoint", "url", "document"), "document", pending)
 
 
 def project_endpoint(
@@ -100,21 +100,19 @@ def project_endpoint(
 
 
 def process_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Reduce every fetched document to its declared paths and land the results as JSON array files.
+    """Reduce every fetched document to its id, name and declared paths, and land it in a JSON array file.
 
-    Each run writes a complete new batch under ``landing``, which replaces the one before. The result
-    has the ids and stats of each landed document.
+    Each crawl run's last successful response for a url counts, and urls within it become ids. The job writes
+    a complete new batch under ``processed``, which replaces the one before, and puts the documents that can't
+    be reduced into ``quarantine/documents``. The result has what each landed document holds: its generation,
+    the ``linked_ids`` of its list and their ``base_stats``, each null where the endpoint has no such thing.
     """
     root = output_folder(spark, output)
     reduced = materialize(reduce_latest(read_input(spark, data_dir, "api_responses")))
-    run_together(
-        spark,
-        [
-            lambda: land_documents(reduced, BatchFolder(root / "landing")),
-            lambda: SnapshotTable(root / "quarantine/documents").publish(rejected_documents(reduced)),
-        ],
-    )
-    return with_typed(reduced.where("reason IS NULL"), "document", REDUCED_SCHEMA).selectExpr(
+    accepted = reduced.where("reason IS NULL")
+    quarantine = partial(SnapshotTable(root / "quarantine/documents").publish, rejected_documents(reduced))
+    run_together(spark, [partial(land_documents, accepted, BatchFolder(root / "processed")), quarantine])
+    return with_typed(spread(accepted), "document", REDUCED_SCHEMA).selectExpr(
         "run_id",
         "url",
         "endpoint",
@@ -128,7 +126,11 @@ def process_documents(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def project_paths(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Project creature documents onto their types, their moves with levels, and their front image."""
+    """Project creature documents onto their types, their moves with levels, and their front image.
+
+    These paths lead through lists within lists and share prefixes. For other paths or endpoints call
+    :func:`project_endpoint`. Documents that lack a path go to ``quarantine/creature_details``.
+    """
     responses = read_input(spark, data_dir, "api_responses")
     quarantine = output_folder(spark, output) / "quarantine/creature_details"
     details = project_endpoint(responses, "creature", CREATURE_DETAIL_PATHS, CREATURE_DETAIL_SCHEMA, quarantine)
@@ -136,6 +138,11 @@ def project_paths(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def projection_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Say which fetched documents can't be reduced and why, and quarantine them with their bodies."""
+    """Say which fetched documents can't be reduced and why, and quarantine them with their bodies.
+
+    The ``reason`` is the first that applies anywhere in a document: ``unreadable`` (no JSON object),
+    ``missing_key``, ``bad_element`` (a list holds a non-object), ``path_too_short`` (a path ends on an object
+    or a list with elements) or ``bad_url`` (no id in its second-last segment).
+    """
     rejected = rejected_documents(reduce_latest(read_input(spark, data_dir, "api_responses")))
     return SnapshotTable(output_folder(spark, output) / "quarantine/documents").publish(rejected).drop("body")

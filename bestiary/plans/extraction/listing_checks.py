@@ -22,6 +22,7 @@ from bestiary.plans.extraction.listings import (
     parse_pages,
     usable_pages,
 )
+from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize, materialize_and_measure, output_folder
 from bestiary.sources.tables import UpsertTable
@@ -36,6 +37,12 @@ def _usable_crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_pages(crawl_pages(read_input(spark, data_dir, "listing_pages")))
 
 
+def generation_counts(root: Folder) -> UpsertTable:
+    """The table that the daily checks are kept in."""
+    schema = "site string, check_date date, generation_count bigint"
+    return UpsertTable(root / "generation_counts", schema, ["site", "check_date"])
+
+
 def daily_generation_check(
     spark: SparkSession, data_dir: str, output: str | None = None, day: dt.date | None = None
 ) -> DataFrame:
@@ -58,8 +65,7 @@ def daily_generation_check(
         fewest="min(generation_count)",
         most="max(generation_count)",
     )
-    schema = "site string, check_date date, generation_count bigint"
-    table = UpsertTable(output_folder(spark, output) / "generation_counts", schema, ["site", "check_date"])
+    table = generation_counts(output_folder(spark, output))
     table.upsert(counts, table.next_batch())
     log.info("%(answered)s of %(checks)s daily checks answered, with %(fewest)s to %(most)s generations", summary)
     return counts
@@ -68,7 +74,8 @@ def daily_generation_check(
 def plan_listing_pages(spark: SparkSession, data_dir: str, workers: int = 2) -> DataFrame:
     """Plan the page requests that cover each listing, dealt to ``workers`` in turn, and mark those fetched.
 
-    The count and the page size are those of the listing's last usable page.
+    The count and the page size are those of the listing's last usable page. Each planned page has the number
+    of elements that it is ``expected`` to hold, and is ``fetched`` if the run has a usable page at its offset.
     """
     columns = [*LISTING, *PAGE_ORDER, "page_offset", "page_limit", "declared"]
     pages = materialize(_usable_crawl_pages(spark, data_dir).select(*columns))
@@ -90,7 +97,12 @@ def plan_listing_pages(spark: SparkSession, data_dir: str, workers: int = 2) ->
 
 
 def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each listing reached its end and holds exactly as many distinct urls as it declared."""
+    """Check for every crawl run and endpoint that its pages hold exactly the resources that the API declared.
+
+    The last usable page of each offset counts. A listing is ``complete`` if one of them has no ``next`` link, all
+    declare the same count, and that is their number of distinct urls. A listing without a usable page is
+    reported with zeros.
+    """
     pages = crawl_pages(read_input(spark, data_dir, "listing_pages"))
     counted = latest_pages(usable_pages(pages), ["declared", "is_last", "results.url AS urls"])
     # A page without elements keeps one row, so the rows at no or the first position stand for the pages.
@@ -111,7 +123,11 @@ def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive every listed url's id by its path segment and by its second run of digits, and compare them."""
+    """Derive every listed url's id by its path segment and by its second run of digits, and compare them.
+
+    The first rule needs the final slash, and the second needs the API's version to be the only number before
+    the id. So they don't ``agree`` on sites with a port or without a version. A rule that finds nothing gives null.
+    """
     listed = usable_pages(read_input(spark, data_dir, "listing_pages")).selectExpr("explode(results.url) AS url")
     return (
         listed.where("url IS NOT NULL")
@@ -125,7 +141,7 @@ def crawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the resources added, removed or renamed between successive complete listings of a site.
 
     Listings with fewer or more urls than they declare are passed over, so a lost page isn't taken for
-    removed resources.
+    removed resources. Resources are matched by url, and one that is listed twice bears its smallest name.
     """
     listing = ["site", "endpoint", "run_id"]
     pages = latest_pages(_usable_crawl_pages(spark, data_dir), ["declared", "results"], listing)
@@ -160,7 +176,11 @@ def crawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walk each listing from offset 0 along its ``next`` links, and tell whether it ends, breaks or loops."""
+    """Walk each listing from offset 0 along its ``next`` links, and tell whether it ends, breaks or loops.
+
+    A walk is ``broken`` where a link has no offset or leads to a page without a usable answer. The result
+    also has the numbers of pages and elements on the way, and the last offset reached.
+    """
     all_pages = crawl_pages(read_input(spark, data_dir, "listing_pages"))
     columns = ["is_last", f"{urls.page_offset('next_url')} AS target", "size(results) AS elements"]
     pages = materialize(latest_pages(usable_pages(all_pages), columns).withColumnRenamed("page_offset", "node"))

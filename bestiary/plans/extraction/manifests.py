@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.concurrency import run_together
-from bestiary.operators.frames import union_all
+from bestiary.operators.ranking import latest
 from bestiary.plans.extraction.documents import RESPONSE_ORDER, write_run_files
-from bestiary.plans.extraction.listings import LISTING, PAGE_ORDER, crawl_pages, latest_pages, listed_urls, parse_pages
+from bestiary.plans.extraction.listings import LISTING, PAGE_ORDER, crawl_pages, listed_urls, parse_pages
 from bestiary.sources.folders import Folder, OwnFolder
 from bestiary.sources.inputs import read_input
 from bestiary.sources.json_arrays import read_json_arrays
@@ -19,31 +21,33 @@ MANIFEST_SCHEMA = "run_id bigint, endpoint string, page_offset bigint, position
 
 
 def manifest_entries(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the crawls' pages into manifest entries and rejects.
+    """Split the crawls' pages into manifest entries and rejects, parsing each page once.
 
     Entries are the elements with a url on the latest usable page of each offset. Rejects are the other
     elements of those pages, and all unusable pages with their bodies.
     """
-    parsed = materialize(
-        parse_pages(crawl_pages(pages)).selectExpr(
-            *LISTING, "page_offset", *PAGE_ORDER, "results", "reason", "if(reason IS NULL, NULL, body) AS body"
-        )
+    page = [*LISTING, "page_offset"]
+    attempts = parse_pages(crawl_pages(pages)).selectExpr(
+        *page,
+        *PAGE_ORDER,
+        "reason",
+        "nvl2(reason, NULL, results) AS results",
+        "nvl2(reason, body, NULL) AS body",
+        # The usable pages of an offset compete with each other, an unusable one only with its own copies.
+        "nvl2(reason, page_id, NULL) AS failed_page",
     )
-    page = [*LISTING, "page_offset", "page_id"]
-    elements = (
-        latest_pages(parsed.where("reason IS NULL"), ["results"])
-        .selectExpr(*page, "posexplode(results) AS (position, resource)")
-        .select(*page, "position", "resource.*")
+    reason = "coalesce(reason, nvl2(resource.url, NULL, 'no_url')) AS reason"
+    rows = materialize(
+        latest(attempts, [*page, "failed_page"], PAGE_ORDER)
+        .selectExpr(*page, "page_id", "reason", "body", "posexplode_outer(results) AS (position, resource)")
+        .where("position IS NOT NULL OR reason IS NOT NULL")
+        .selectExpr(*page, "position", "resource.*", "page_id", reason, "body")
     )
-    rejects = [
-        elements.where("url IS NULL").selectExpr(*page, "position", "name", "'no_url' AS reason"),
-        parsed.where("reason IS NOT NULL").select(*page, "reason", "body").distinct(),
-    ]
-    return elements.where("url IS NOT NULL").drop("page_id"), union_all(rejects)
+    return rows.where("reason IS NULL").drop("page_id", "reason", "body"), rows.where("reason IS NOT NULL")
 
 
 def write_manifests(entries: DataFrame, folder: OwnFolder) -> None:
-    write_run_files(entries, F.to_json(F.struct(*entries.columns)), folder)
+    write_run_files(entries, "to_json(struct(*))", folder)
 
 
 def read_manifests(folder: Folder) -> DataFrame:
@@ -57,38 +61,38 @@ def publish_manifests(entries: DataFrame, folder: Folder) -> None:
 
 
 def fetch_manifests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn every crawl run's listing pages into a manifest of resources per endpoint.
+    """Turn every crawl run's listing pages into a manifest of resources per endpoint, under ``manifests``.
 
-    Unusable pages and elements without a url go to ``quarantine/listing_pages``.
+    Of a page that was fetched several times, the last usable answer counts. Each of its elements with a url
+    is an entry, identified by the page's offset and its ``position``, so a resource that is listed twice stays
+    twice. Unusable pages and elements without a url go to ``quarantine/listing_pages``.
     """
     root = output_folder(spark, output)
     entries, rejects = manifest_entries(read_input(spark, data_dir, "listing_pages"))
-    run_together(
-        spark,
-        [
-            lambda: publish_manifests(entries, root / "manifests"),
-            lambda: SnapshotTable(root / "quarantine/listing_pages").publish(rejects),
-        ],
-    )
+    quarantine = partial(SnapshotTable(root / "quarantine/listing_pages").publish, rejects)
+    run_together(spark, [partial(publish_manifests, entries, root / "manifests"), quarantine])
     return entries
 
 
-def missing_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the resources that a run listed but never got with status 200, as manifests for a retry."""
-    requests = (
-        read_input(spark, data_dir, "api_responses")
-        .select("run_id", "url", *RESPONSE_ORDER, "http_status")
-        .distinct()
-        .groupBy("run_id", "url")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.max_by("http_status", F.struct(*RESPONSE_ORDER)).alias("last_status"),
-            F.expr("bool_or(http_status = 200) AS answered"),
-        )
+def requests_per_url(responses: DataFrame) -> DataFrame:
+    """How often each run asked for a url, the status of its last attempt, and whether any was ``answered``."""
+    requests = responses.select("run_id", "url", *RESPONSE_ORDER, "http_status").distinct()
+    return requests.groupBy("run_id", "url").agg(
+        F.count("*").alias("attempts"),
+        F.max_by("http_status", F.struct(*RESPONSE_ORDER)).alias("last_status"),
+        F.expr("bool_or(http_status = 200) AS answered"),
     )
+
+
+def missing_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """List the resources that a run listed but never got with status 200, and write them to ``retry_manifests``.
+
+    Each comes with the run's number of ``attempts``, which may be 0, and the status of the last one. No
+    document body is read.
+    """
     missing = materialize(
         listed_urls(read_input(spark, data_dir, "listing_pages"))
-        .join(requests, ["run_id", "url"], "left")
+        .join(requests_per_url(read_input(spark, data_dir, "api_responses")), ["run_id", "url"], "left")
         .where("answered IS NOT TRUE")
         .selectExpr(*LISTING, "url", "coalesce(attempts, 0) AS attempts", "last_status")
     )

@@ -33,6 +33,9 @@ def _latest_documents(responses: DataFrame, sql_type: str, *columns: str) -> Dat
 def crawl_rate_audit(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Check every crawl run against a ``limit`` of requests in any one second.
 
+    A request's load is the number of its run's requests in the second up to it. The result has each run's
+    ``peak_load``, the requests ``over_limit``, and those that the site ``throttled`` with status 429.
+
     A request weighs on the load from its own instant until it expires one second later. So the load at
     an instant is what has arrived so far in its calendar second, plus what is yet to expire in it. No
     window spans more than one second of one run.
@@ -68,7 +71,8 @@ def crawl_rate_audit(spark: SparkSession, data_dir: str, limit: int = 10) -> Dat
 def link_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the links between a creature and a type or move that only one of their two documents lists.
 
-    Only links whose two documents the same run fetched are checked.
+    Only links whose two documents the same run fetched are checked. Storage takes links from the type and
+    move documents, so those ``claimed_by`` the creature alone are missing from the marts.
     """
 
     def claims(urls: str, endpoint: str) -> str:
@@ -101,7 +105,11 @@ def link_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def species_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each species to its first ancestor within its run, and flag broken and circular lines."""
+    """Follow each species to its first ancestor within its run, and flag broken and circular lines.
+
+    A ``rooted`` species has its ``root_url`` and its ``depth`` below it. A line is ``broken`` if it leads to a url
+    for which the run has no readable species document, and a ``loop`` if it never ends.
+    """
     species = _latest_documents(
         read_input(spark, data_dir, "api_responses").where("endpoint = 'creature-species'"),
         "struct<evolves_from_species: struct<url: variant>>",

@@ -9,20 +9,13 @@ from pyspark.sql import functions as F
 
 from bestiary.concurrency import run_together
 from bestiary.operators.frames import union_all
-from bestiary.plans.extraction.documents import (
-    REJECT_SCHEMA,
-    land_documents,
-    latest_per_url,
-    reduce_documents,
-    rejected_documents,
-    successful,
-)
+from bestiary.plans.extraction.documents import land_documents, latest_per_url, reduce_documents, successful
 from bestiary.plans.extraction.listings import LISTING, crawl_pages
 from bestiary.plans.extraction.manifests import manifest_entries, read_manifests, write_manifests
 from bestiary.sources.folders import Folder, OwnFolder
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import output_folder
-from bestiary.sources.tables import AppendTable, BatchFolder, SnapshotTable
+from bestiary.sources.tables import BatchFolder, CheckedTable, SnapshotTable, append_checked
 
 RESOURCE = [*LISTING, "url"]
 
@@ -30,26 +23,28 @@ RESOURCE = [*LISTING, "url"]
 class LandingZone:
     """A landing folder that gets each run's document for a url exactly once, however often it is offered.
 
-    Reduced documents are first committed to a ``ledger``. The files and the quarantine follow from the
-    ledger batch by batch, so a restart just writes the batches that they still lack.
+    Reduced documents are first committed to a ``ledger``, and rejected ones, with their raw body as the
+    ``document``, to its quarantine. The ``files`` follow from the ledger batch by batch, so a restart just
+    writes the batches that they still lack.
     """
 
     def __init__(self, root: Folder):
-        self.ledger = AppendTable(root / "reduced_documents", f"{REJECT_SCHEMA}, document string")
+        schema = "run_id bigint, endpoint string, url string, response_id bigint, document string"
+        self.ledger = CheckedTable(root / "reduced_documents", root / "quarantine/reduced_documents", schema)
         self.files = BatchFolder(root / "landing")
-        self.quarantine = AppendTable(root / "quarantine/documents", REJECT_SCHEMA)
 
     def land(self, responses: DataFrame) -> None:
         """Reduce and land ``responses``, one per resource. A rejected resource is retried with a newer one."""
-        if self.ledger.batches():
-            seen = self.ledger.read()
-            responses = responses.join(seen.where("reason IS NULL"), RESOURCE, "left_anti")
-            responses = responses.join(seen.where("reason IS NOT NULL"), [*RESOURCE, "response_id"], "left_anti")
-        self.ledger.append(reduce_documents(responses), self.ledger.next_batch())
+        next_batch = max(self.ledger.next_batch(), self.ledger.quarantine.next_batch())
+        if next_batch > 1:
+            responses = responses.join(self.ledger.read(), RESOURCE, "left_anti")
+            responses = responses.join(self.ledger.quarantine.read(), [*RESOURCE, "response_id"], "left_anti")
+        reduced = reduce_documents(responses).selectExpr(
+            *RESOURCE, "response_id", "coalesce(document, body) AS document", "reason", "'ledger' AS target"
+        )
+        append_checked(reduced, "target", {"ledger": self.ledger}, next_batch)
         for batch in sorted(set(self.ledger.batches()) - set(self.files.batches())):
-            reduced = self.ledger.read_batches([batch])
-            self.quarantine.append(rejected_documents(reduced), batch)
-            land_documents(reduced, self.files, batch)
+            land_documents(self.ledger.read_batches([batch]), self.files, batch)
 
 
 class Extraction:
@@ -67,39 +62,52 @@ class Extraction:
         self._landed = False
 
     def fetch(self, pages: DataFrame) -> None:
+        """Write the manifests of all crawl runs."""
         entries, rejects = manifest_entries(pages)
         writes = [partial(write_manifests, entries, self.manifests), partial(self.page_quarantine.publish, rejects)]
         run_together(pages.sparkSession, writes)
 
     def process(self, responses: DataFrame) -> None:
+        """Read the manifests back and land each listed url's last answer, reduced as its listing's endpoint."""
         listed = self.listed.publish(read_manifests(self.manifests).select(*RESOURCE).distinct())
         answers = latest_per_url(successful(responses).drop("endpoint"))
         self.landing.land(answers.join(listed, ["run_id", "url"]))
         self._landed = True
 
     def cleanup(self) -> None:
+        """Remove the manifests, which is refused as long as their documents haven't been landed."""
         if not self._landed:
             raise RuntimeError("the manifests are still needed: their documents haven't been landed")
         self.manifests.remove()
 
     def reconcile(self, pages: DataFrame) -> DataFrame:
         """Per listing, how many of its urls were landed, were rejected or have no document yet."""
-        outcomes = self.landing.ledger.read().groupBy(*RESOURCE).agg(F.expr("bool_or(reason IS NULL) AS accepted"))
-        resources = self.listed.read().join(outcomes, RESOURCE, "left")
+        ledger = self.landing.ledger
+        tables = {"is_listed": self.listed, "is_landed": ledger, "was_rejected": ledger.quarantine}
+        resources = (
+            union_all(table.read().selectExpr(*RESOURCE, f"true AS {flag}") for flag, table in tables.items())
+            .groupBy(*RESOURCE)
+            .agg(*(F.expr(f"count({flag}) > 0 AS {flag}") for flag in tables))
+            .where("is_listed")
+        )
         return (
             union_all([resources, crawl_pages(pages).select(*LISTING)])
             .groupBy(*LISTING)
             .agg(
                 F.count("url").alias("listed"),
-                F.expr("count_if(accepted) AS landed"),
-                F.expr("count_if(NOT accepted) AS rejected"),
-                F.expr("count(url) - count(accepted) AS missing"),
+                F.expr("count_if(is_landed) AS landed"),
+                F.expr("count_if(was_rejected AND NOT is_landed) AS rejected"),
+                F.expr("count_if(NOT (was_rejected OR is_landed)) AS missing"),
             )
         )
 
 
 def extract_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run fetch, process and cleanup, and reconcile what each crawl run listed with what it landed."""
+    """Run fetch, process and cleanup, and reconcile what each crawl run listed with what it landed.
+
+    The report has a row per run and endpoint, in which the distinct urls ``listed`` divide into those
+    ``landed``, those ``rejected`` because their document can't be reduced, and those still ``missing``.
+    """
     pages = read_input(spark, data_dir, "listing_pages")
     extraction = Extraction(output_folder(spark, output))
     extraction.fetch(pages)

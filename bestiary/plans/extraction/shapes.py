@@ -9,14 +9,12 @@ from bestiary.plans.extraction.documents import successful
 from bestiary.sources.inputs import read_input
 
 
-def distinct_documents(responses: DataFrame) -> DataFrame:
-    """Each successful response once, however often the log repeats its row."""
-    return successful(responses).distinct()
-
-
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every path and kind in each endpoint's documents, how often and since when, to reveal drift.
 
-    A path joins its keys with dots and marks each list level with ``[]``, as in ``stats[].stat.url``.
+    A path joins its keys with dots and marks each list level with ``[]``, as in ``stats[].stat.url``. Every
+    successful response counts once, however often the log repeats its row; retries count separately.
     """
-    return profile_json(distinct_documents(read_input(spark, data_dir, "api_responses")), "endpoint", "body", "fetched_at")
+    responses = successful(read_input(spark, data_dir, "api_responses"))
+    documents = responses.select("response_id", "endpoint", "fetched_at", "body").distinct()
+    return profile_json(documents, "endpoint", "body", "fetched_at")

@@ -94,7 +94,8 @@ CRAWL_DIFF = statement(
         WHERE previous_run_id IS NOT NULL),
     older AS (
         SELECT c.*, url, name AS old_name, true AS in_old
-        FROM complete c JOIN resources r ON (r.site, r.endpoint, r.run_id) = (c.site, c.endpoint, c.previous_run_id))""",
+        FROM complete c
+        JOIN resources r ON (r.site, r.endpoint, r.run_id) = (c.site, c.endpoint, c.previous_run_id))""",
     """SELECT site, endpoint, run_id, url, previous_run_id,
               CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'removed' ELSE 'renamed' END AS change,
               old_name, new_name
@@ -116,7 +117,8 @@ FOLLOW_NEXT_LINKS = statement(
         FROM walk w JOIN linked p ON p.run_id = w.run_id AND p.endpoint = w.endpoint AND p.page_offset = w.target
         WHERE NOT list_contains(visited, page_offset))""",
     f"""SELECT run_id, endpoint,
-               CASE WHEN is_last THEN 'end' WHEN list_contains(visited, target) THEN 'loop' ELSE 'broken' END AS outcome,
+               CASE WHEN is_last THEN 'end' WHEN list_contains(visited, target) THEN 'loop'
+                    ELSE 'broken' END AS outcome,
                len(visited) AS pages, elements, visited[-1] AS last_offset
         FROM walk {newest("run_id, endpoint", "len(visited)")}""",
     recursive=True,

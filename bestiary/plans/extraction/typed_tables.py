@@ -1,135 +1,113 @@
-"""Typed tables of the raw documents, whose schemas follow the API.
-
-A schema follows from the kinds of value that are *established* at each path. Kinds are only ever added,
-so a type only widens: bigint to double, and anything to a string of JSON text. A stray value establishes
-nothing. Its field is null, and its document keeps the raw body in ``rescued``.
-"""
+"""Typed tables of the raw documents, whose schemas follow the API."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
 from functools import partial
-from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bestiary.concurrency import run_together
-from bestiary.operators.frames import no_rows, union_all
-from bestiary.operators.json_profile import DOTTED, Notation, profile_json
+from bestiary.operators.frames import local_rows, no_rows, union_all
+from bestiary.operators.joins import restrict_to
+from bestiary.operators.json_profile import profile_json
 from bestiary.operators.parsing import with_parsed
+from bestiary.plans.extraction.document_types import (
+    CHANGE_SCHEMA,
+    ESTABLISHED_SCHEMA,
+    POINTERS,
+    Established,
+    document_type,
+    newly_established,
+    type_changes,
+    widen,
+)
 from bestiary.plans.extraction.documents import successful
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import stream_input
-from bestiary.sources.scratch import cached, output_folder
+from bestiary.sources.scratch import materialize, output_folder
 from bestiary.sources.tables import AppendTable
 from bestiary.streaming.consumers import Consumer, run_consumers
 
-# A further kind is established at a path once a batch has this many such values, and this share of them.
-MIN_VALUES = 10
-MIN_SHARE = 0.05
-
 # Schemas are worked out in memory. Documents with more paths than this use keys as data and can't be typed.
 MAX_PATHS = 20_000
 
-# Paths as JSON pointers, which can be split again, and whole numbers apart from fractions.
-_ELEMENT = "~*"
-_POINTER = Notation("/", f"/{_ELEMENT}", {**DOTTED.kinds, int: "integer"}, str.maketrans({"~": "~0", "/": "~1"}))
 _RAW_BODY = "_raw_body"
 
 
-class Established(NamedTuple):
-    """A kind of value that belongs to a path, from the schema ``version`` on."""
-
-    endpoint: str
-    version: int
-    since: dt.datetime
-    path: str
-    kind: str
-
-
-@dataclass
-class _Node:
-    kinds: set[str] = field(default_factory=set)
-    children: dict[str, _Node] = field(default_factory=dict)
-
-    def at(self, path: str) -> _Node:
-        node = self
-        for step in path.split("/"):
-            node = node.children.setdefault(step, _Node())
-        return node
-
-    def data_type(self) -> T.DataType:
-        kinds = self.kinds - {"null"}
-        if kinds == {"object"}:
-            members = {_key(step): child for step, child in self.children.items() if step != _ELEMENT}
-            # Parquet has no empty struct, and Spark none with two names that differ only in case.
-            if not members or len({key.lower() for key in members}) < len(members):
-                return T.MapType(T.StringType(), T.StringType())
-            return T.StructType([T.StructField(key, child.data_type()) for key, child in members.items()])
-        if kinds == {"array"}:
-            return T.ArrayType(self.children.get(_ELEMENT, _Node()).data_type())
-        if kinds and kinds <= {"integer", "number"}:
-            return T.DoubleType() if "number" in kinds else T.LongType()
-        return T.BooleanType() if kinds == {"boolean"} else T.StringType()
-
-
 class TypedTables:
     """A typed table per endpoint, and the ``registry`` of established kinds that their schemas follow from.
 
-    Documents stay as they were written, in a folder per schema version, and are widened when read.
+    Documents stay as they were written, in a folder per schema version, and are widened when read. A value that
+    doesn't fit its field is null there, and its document keeps the raw body in ``rescued``.
     """
 
     LINEAGE = "response_id bigint, run_id bigint, url string, fetched_at timestamp_ntz"
 
     def __init__(self, root: Folder):
         self.root = root
-        schema = "endpoint string, version int, since timestamp_ntz, path string, kind string"
-        self.registry = AppendTable(root / "schema_registry", schema)
+        self.registry = AppendTable(root / "schema_registry", ESTABLISHED_SCHEMA)
+        self._seen = AppendTable(root / "state/typed_responses", "response_id bigint")
 
     def established(self, before: int | None = None) -> dict[str, list[Established]]:
         """Each endpoint's established kinds, oldest first."""
         return _by_endpoint(Established(*row) for row in _bounded(self.registry.read(before)))
 
-    def ingest(self, documents: DataFrame, batch: int) -> None:
-        """Widen the schemas as far as a batch of responses calls for, and append it to the typed tables."""
-        with cached(documents):
-            known = [entry for entries in self.established(before=batch).values() for entry in entries]
-            profile = _bounded(profile_json(documents, "endpoint", "body", "fetched_at", _POINTER))
-            added = list(_newly_established(profile, known, batch))
-            self.registry.append(documents.sparkSession.createDataFrame(added, self.registry.schema).coalesce(1), batch)
-            writes = [partial(self._append, documents, entries, batch) for entries in _by_endpoint(known + added).values()]
-            run_together(documents.sparkSession, writes)
+    def ingest(self, responses: DataFrame, batch: int) -> None:
+        """Widen the schemas as far as a batch of responses calls for, and append its new JSON objects."""
+        new = responses.distinct()
+        if self._seen.batches(before=batch):
+            seen = restrict_to(self._seen.read(before=batch), materialize(responses.select("response_id")))
+            new = new.join(seen, "response_id", "left_anti")
+        objects = with_parsed(new, "body", "struct<>").where("doc IS NOT NULL").drop("doc")
+        documents = materialize(objects.sortWithinPartitions("endpoint"))
+
+        known = [entry for entries in self.established(before=batch).values() for entry in entries]
+        profile = _bounded(profile_json(documents, "endpoint", "body", "fetched_at", POINTERS))
+        added = list(newly_established(profile, known, batch))
+        writes = [partial(self._append, documents, entries, batch) for entries in _by_endpoint(known + added).values()]
+        self.registry.append(local_rows(self.root.spark, added, ESTABLISHED_SCHEMA).coalesce(1), batch)
+        run_together(self.root.spark, [*writes, partial(self._seen.append, documents, batch)])
 
     def read(self, entries: Sequence[Established]) -> DataFrame:
         """All documents of the endpoint that ``entries`` are of, in its newest schema."""
-        newest = _document_type(entries)
+        newest = document_type(entries)
         parts = []
         for version in sorted({entry.version for entry in entries}):
             then = [entry for entry in entries if entry.version <= version]
-            widened = _widen(F.col("document"), _document_type(then), newest)
+            widened = widen(F.col("document"), document_type(then), newest)
             parts.append(self._table(then).read().withColumn("document", widened))
         return union_all(parts)
 
+    def change_log(self) -> DataFrame:
+        """Every addition and widening of a field, with the sizes of its endpoint's table."""
+        spark, established = self.root.spark, self.established()
+        changes = [change for entries in established.values() for change in type_changes(entries)]
+        tables = [no_rows(spark, "endpoint string, rescued string")]
+        for endpoint, entries in established.items():
+            tables.append(self.read(entries).select(F.lit(endpoint).alias("endpoint"), "rescued"))
+        sizes = [F.count("*").alias("typed_documents"), F.count("rescued").alias("rescued_documents")]
+        per_endpoint = union_all(tables).groupBy("endpoint").agg(*sizes)
+        return local_rows(spark, changes, CHANGE_SCHEMA).join(per_endpoint, "endpoint")
+
     def _append(self, documents: DataFrame, entries: Sequence[Established], batch: int) -> None:
         own = documents.where(F.col("endpoint") == entries[0].endpoint)
-        kind = _document_type(entries)
+        kind = document_type(entries)
         if isinstance(kind, T.StructType):
             with_raw = T.StructType([*kind, T.StructField(_RAW_BODY, T.StringType())])
             own = own.withColumn("parsed", F.from_json("body", with_raw, {"columnNameOfCorruptRecord": _RAW_BODY}))
-            typed = own.withColumns({"document": F.col("parsed").dropFields(_RAW_BODY), "rescued": F.col("parsed")[_RAW_BODY]})
+            typed = own.withColumns({"document": own.parsed.dropFields(_RAW_BODY), "rescued": own.parsed[_RAW_BODY]})
         else:
             typed = own.withColumn("document", F.from_json("body", kind))
         self._table(entries).append(typed, batch)
 
     def _table(self, entries: Sequence[Established]) -> AppendTable:
         folder = self.root / f"typed/endpoint={quote(entries[-1].endpoint, safe='')}/version={entries[-1].version}"
-        document = T.StructType([T.StructField("document", _document_type(entries))]).toDDL()
+        document = T.StructType([T.StructField("document", document_type(entries))]).toDDL()
         return AppendTable(folder, f"{self.LINEAGE}, {document}, rescued string")
 
 
@@ -147,81 +125,15 @@ def _by_endpoint(entries: Iterable[Established]) -> dict[str, list[Established]]
     return grouped
 
 
-def _newly_established(profile: Iterable[Row], known: Iterable[Established], version: int) -> Iterator[Established]:
-    """A path without a kind gets its commonest one. Further kinds must be frequent, and null always counts."""
-    kinds_of, tallies_of = defaultdict(set), defaultdict(list)
-    for entry in known:
-        kinds_of[entry.endpoint, entry.path].add(entry.kind)
-    for tally in profile:
-        tallies_of[tally.endpoint, tally.path].append(tally)
-    for (endpoint, path), tallies in tallies_of.items():
-        values = {tally.kind: tally.occurrences for tally in tallies if tally.kind != "null"}
-        enough = max(MIN_VALUES, MIN_SHARE * sum(values.values()))
-        kinds = {kind for kind, count in values.items() if count >= enough} | {"null"}
-        if values and kinds_of[endpoint, path] <= {"null"}:
-            kinds.add(max(sorted(values), key=values.get))
-        for tally in tallies:
-            if tally.kind in kinds - kinds_of[endpoint, path]:
-                yield Established(endpoint, version, tally.first_seen, path, tally.kind)
-
-
-def _document_type(entries: Iterable[Established]) -> T.DataType:
-    root = _Node({"object"})
-    for entry in entries:
-        root.at(entry.path).kinds.add(entry.kind)
-    return root.data_type()
-
-
-def _widen(value: Column, old: T.DataType, new: T.DataType) -> Column:
-    if old == new:
-        return value
-    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
-        members = (
-            _widen(value[member.name], old[member.name].dataType, member.dataType) if member.name in old.names else F.lit(None)
-            for member in new
-        )
-        return F.when(value.isNotNull(), F.struct(*members).cast(new))
-    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
-        return F.transform(value, lambda element: _widen(element, old.elementType, new.elementType))
-    return F.get(F.from_json(F.to_json(F.array(value)), T.ArrayType(new)), 0)
-
-
-def _key(step: str) -> str:
-    return step.replace("~1", "/").replace("~0", "~")
-
-
-def _changes(entries: Sequence[Established]) -> Iterator[tuple]:
-    """Replay one endpoint's entries as the additions and widenings of its fields."""
-    root, types = _Node(), {}
-    for entry in entries:
-        node = root.at(entry.path)
-        node.kinds.add(entry.kind)
-        kinds = node.kinds - {"null"}
-        new = "null" if not kinds else min(kinds) if kinds in ({"object"}, {"array"}) else node.data_type().simpleString()
-        old, types[entry.path] = types.get(entry.path), new
-        if old != new:
-            name = ".".join(map(_key, entry.path.replace(f"/{_ELEMENT}", "[]").split("/")))
-            yield entry.endpoint, name, entry.since, "widened" if old else "added", old, new
-
-
 def evolve_document_schemas(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Write each endpoint's documents to a typed table, which widens when the API adds or changes fields.
+    """Write each endpoint's documents to a table under ``typed``, which widens when the API adds or changes fields.
 
-    The result has a row for each time that a field was added or widened, with the number of documents in
-    the endpoint's table and of those among them that didn't fit and were rescued.
+    The result has a row for each time that a field was ``added`` or ``widened``, with the time of the first such
+    document, the number of documents in the endpoint's table, and how many of them didn't fit and were rescued.
     """
     tables = TypedTables(output_folder(spark, output))
     responses = successful(stream_input(spark, data_dir, "api_responses"))
-    objects = with_parsed(responses, "body", "struct<>").where("doc IS NOT NULL").drop("doc")
-    run_consumers([Consumer(objects.dropDuplicates(["response_id"]), tables.ingest, tables.registry.folder)], every)
-
-    established = tables.established()
-    log = spark.createDataFrame(
-        [change for entries in established.values() for change in _changes(entries)],
-        "endpoint string, field string, since timestamp_ntz, change string, old_type string, new_type string",
-    )
-    typed = (tables.read(entries).select(F.lit(endpoint).alias("endpoint"), "rescued") for endpoint, entries in established.items())
-    sizes = union_all([no_rows(spark, "endpoint string, rescued string"), *typed]).groupBy("endpoint")
-    return log.join(sizes.agg(F.count("*").alias("typed_documents"), F.count("rescued").alias("rescued_documents")), "endpoint")
+    run_consumers([Consumer(responses, tables.ingest, tables.registry.folder)], every)
+    return tables.change_log()

@@ -16,7 +16,7 @@ from bestiary.operators.ordering import with_ordered_columns
 from bestiary.operators.ranking import top_per_group
 from bestiary.plans.storage.tables import distinct_links
 from bestiary.sources.inputs import read_input
-from bestiary.sources.scratch import materialize
+from bestiary.sources.scratch import materialize, materialize_and_measure
 
 # The links that the job holds back: those whose two ids differ by a multiple of 10.
 HIDDEN_LINK = "pmod(creature_id, 10) = pmod(move_id, 10)"
@@ -36,12 +36,12 @@ def recommend(links: DataFrame, types: DataFrame, count: int) -> DataFrame:
     This is exact: a creature with n moves finds its best among the first n + ``count`` of its groups.
     """
     links = materialize(links)
-    memberships = materialize(_peer_groups(links, types))
+    learners, measured = materialize_and_measure(_learners(links), moves="count(*)")
+    memberships = materialize(_peer_groups(links, learners, types))
+    pages = _ranking_pages(links, memberships, measured["moves"])
     wanted = memberships.selectExpr("*", f"explode(sequence(0L, (moves + {count - 1}) DIV {PAGE_MOVES})) AS page")
-    needed = f"least(moves + {count} - page * {PAGE_MOVES}, {PAGE_MOVES})"
-    candidates = skew_join(wanted, _ranking_pages(links, memberships), [*_GROUP, "page"]).selectExpr(
-        "creature_id", f"inline(slice(ranking, 1, {needed}))"
-    )
+    needed = f"slice(ranking, 1, least(moves + {count} - page * {PAGE_MOVES}, {PAGE_MOVES}))"
+    candidates = skew_join(wanted, pages, [*_GROUP, "page"]).selectExpr("creature_id", f"inline({needed})")
     unlearned = (
         union_all([candidates.drop("rank"), links])
         .groupBy("creature_id", "move_id")
@@ -52,33 +52,42 @@ def recommend(links: DataFrame, types: DataFrame, count: int) -> DataFrame:
     return best.select("creature_id", "place", "move_id", "score")
 
 
-def _peer_groups(links: DataFrame, types: DataFrame) -> DataFrame:
+def _learners(links: DataFrame, *group: str) -> DataFrame:
+    return links.groupBy(*group, "move_id").agg(F.count("*").alias("learners"))
+
+
+def _peer_groups(links: DataFrame, learners: DataFrame, types: DataFrame) -> DataFrame:
     """A row for each group of each creature, with the creature's number of ``moves``."""
-    learners = links.groupBy("move_id").agg(F.count("*").alias("learners"))
-    rarest_shared = "min_by(move_id, if(learners > 1, struct(learners, move_id), NULL)) AS rarest"
-    creatures = materialize(
-        skew_join(links, learners, ["move_id"]).groupBy("creature_id").agg(F.count("*").alias("moves"), F.expr(rarest_shared))
-    )
+    rarest_shared = F.expr("min_by(move_id, if(learners > 1, struct(learners, move_id), NULL)) AS rarest")
+    known = skew_join(links, learners, ["move_id"]).groupBy("creature_id")
+    creatures = materialize(known.agg(F.count("*").alias("moves"), rarest_shared))
     groups = [
-        creatures.selectExpr("creature_id", "moves", "'all' AS kind", "0L AS group_id"),
-        creatures.join(types, "creature_id").selectExpr("creature_id", "moves", "'type' AS kind", "type_id AS group_id"),
-        creatures.where("rarest IS NOT NULL").selectExpr("creature_id", "moves", "'kin' AS kind", "rarest AS group_id"),
+        creatures.selectExpr("*", "'all' AS kind", "0L AS group_id"),
+        creatures.join(types, "creature_id").selectExpr("*", "'type' AS kind", "type_id AS group_id"),
+        creatures.where("rarest IS NOT NULL").selectExpr("*", "'kin' AS kind", "rarest AS group_id"),
     ]
-    return union_all(groups)
+    return union_all(groups).select("creature_id", "moves", *_GROUP)
 
 
-def _ranking_pages(links: DataFrame, memberships: DataFrame) -> DataFrame:
+def _ranking_pages(links: DataFrame, memberships: DataFrame, moves: int) -> DataFrame:
+    """Each group's moves, best first, in pages. No group has more than all ``moves``."""
     sizes = memberships.groupBy(*_GROUP).agg(F.count("*").alias("members"))
-    counts = skew_join(links, memberships, ["creature_id"]).groupBy(*_GROUP, "move_id").agg(F.count("*").alias("learners"))
-    ranked = with_ordered_columns(counts, _GROUP, [F.desc("learners"), "move_id"], running={"rank": "1"})
+    counts = _learners(skew_join(links, memberships, ["creature_id"]), *_GROUP)
+    order = [F.desc("learners"), "move_id"]
+    ranked = with_ordered_columns(counts, _GROUP, order, running={"rank": "1"}, group_rows=moves)
+    entry = f"struct(rank, move_id, learners / (members + {SMOOTHING}) AS score)"
     return (
         skew_join(ranked, sizes, _GROUP)
         .groupBy(*_GROUP, F.expr(f"(rank - 1) DIV {PAGE_MOVES} AS page"))
-        .agg(F.expr(f"sort_array(collect_list(struct(rank, move_id, learners / (members + {SMOOTHING}) AS score))) AS ranking"))
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS ranking"))
     )
 
 
 def suggest_moves(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Suggest further moves for every creature, to spot links that a crawl missed. A tenth of the links are hidden."""
+    """Suggest further moves that each creature is likely to learn, to spot links that a crawl missed.
+
+    A tenth of the links are hidden from the model, so a run can be scored by how many of them it finds again.
+    Each creature with a visible link gets ``places`` moves in falling order of ``score``.
+    """
     visible = distinct_links(read_input(spark, data_dir, "creature_move").where(f"NOT ({HIDDEN_LINK})"))
     return recommend(visible, distinct_links(read_input(spark, data_dir, "creature_type")), places)

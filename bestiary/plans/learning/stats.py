@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.concurrency import run_together
-from bestiary.operators.frames import no_rows
+from bestiary.operators.frames import local_rows, no_rows
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize, materialize_and_measure
 
@@ -42,9 +42,13 @@ def stat_vectors(creature_stat: DataFrame, stats: Sequence[int]) -> DataFrame:
 
 
 def cluster_stat_profiles(spark: SparkSession, data_dir: str, builds: int = 6) -> DataFrame:
-    """Group the creatures that have all six main stats into ``builds`` by the shape and level of those stats."""
+    """Group the creatures that have all six main stats into ``builds`` by the shape and level of those stats.
+
+    A creature's point is its current values, unscaled. Which ``cluster`` number a build gets means nothing.
+    """
     creature_stat = read_input(spark, data_dir, "creature_stat")
-    complete = stat_vectors(creature_stat, main_stats(creature_stat)).where(f"size(array_compact(values)) = {MAIN_STATS}")
+    vectors = stat_vectors(creature_stat, main_stats(creature_stat))
+    complete = vectors.where(f"size(array_compact(values)) = {MAIN_STATS}")
     points, measured = materialize_and_measure(
         complete.selectExpr("creature_id", "CAST(values AS array<double>) AS values"), points="count(*)"
     )
@@ -75,7 +79,8 @@ def estimate_missing_stats(creature_stat: DataFrame, stats: Sequence[int]) -> Da
     for (i, j), value in zip(pairs, moments.covariances):
         covariance[i, j] = covariance[j, i] = value
 
-    regressions = vectors.sparkSession.createDataFrame(
+    regressions = local_rows(
+        vectors.sparkSession,
         _regressions(np.array(moments.means), covariance, stats),
         "known int, place int, stat_id bigint, intercept double, slopes array<double>",
     )
@@ -105,7 +110,11 @@ def _regressions(means: np.ndarray, covariance: np.ndarray, stats: Sequence[int]
 
 
 def impute_base_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every absent main stat of a creature, and a hidden tenth of the stored ones."""
+    """Estimate every main stat that a creature lacks from those that it has.
+
+    A tenth of the stored values are hidden from the model and estimated too, marked ``was_hidden``, so a run can
+    be scored against them.
+    """
     creature_stat = read_input(spark, data_dir, "creature_stat")
     stats = main_stats(creature_stat)
     if not stats:

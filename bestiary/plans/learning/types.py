@@ -14,6 +14,7 @@ from bestiary.plans.storage.tables import current_stats, distinct_links
 from bestiary.sources.inputs import StoredTables
 from bestiary.sources.scratch import materialize, materialize_and_measure
 
+# The creatures whose types the job doesn't look at.
 HELD_OUT = "creature_id % 5 = 0"
 
 # Stat values are compared in bands of this width.
@@ -22,16 +23,12 @@ STAT_BAND = 20
 # Every feature is taken to have this many more creatures, typed like the population at large.
 SMOOTHING = 16
 
-_FEATURE = ["kind", "feature_id", "level"]
-
 
 def creature_features(creature_move: DataFrame, creature_stat: DataFrame) -> DataFrame:
-    """A row for each distinct move of a creature, and one for the level of each of its stats."""
-    moves = distinct_links(creature_move).selectExpr("creature_id", "'move' AS kind", "move_id AS feature_id", "0L AS level")
-    stats = current_stats(creature_stat).selectExpr(
-        "creature_id", "'stat' AS kind", "stat_id AS feature_id", f"base_stat DIV {STAT_BAND} AS level"
-    )
-    return moves.unionByName(stats)
+    """A hashed ``feature`` for each distinct move of a creature, and one for the level of each of its stats."""
+    moves = distinct_links(creature_move).selectExpr("creature_id", "xxhash64(move_id) AS feature")
+    level = f"xxhash64(stat_id, base_stat DIV {STAT_BAND}) AS feature"
+    return moves.unionByName(current_stats(creature_stat).selectExpr("creature_id", level))
 
 
 def classify(features: DataFrame, labels: DataFrame, creatures: DataFrame) -> DataFrame:
@@ -40,25 +37,27 @@ def classify(features: DataFrame, labels: DataFrame, creatures: DataFrame) -> Da
     ``confidence`` is that type's posterior probability. Without labels there are no rows.
     """
     sizes, measured = materialize_and_measure(
-        labels.groupBy("type_id").count(), labels="sum(count)", commonest="max(struct(count, type_id)).type_id"
+        labels.groupBy("type_id").count(),
+        labels="sum(count)",
+        commonest="max(struct(count, type_id)).type_id",
+        its_share="max(count) / sum(count)",
     )
     priors = sizes.select("type_id", (F.col("count") / F.lit(measured["labels"])).alias("prior"))
-    weights = (
-        skew_join(skew_join(features, labels, ["creature_id"]).groupBy(*_FEATURE, "type_id").count(), priors, ["type_id"])
-        .selectExpr(*_FEATURE, "type_id", f"log1p(count / ({SMOOTHING} * prior)) AS evidence")
+    together = skew_join(features, labels, ["creature_id"]).groupBy("feature", "type_id").count()
+    weights = skew_join(together, priors, ["type_id"]).selectExpr(
+        "feature", "type_id", "prior", f"log1p(count / ({SMOOTHING} * prior)) AS evidence"
     )
     # A type never seen with a creature's features has no evidence, and of those only the commonest can win.
-    fallback = creatures.select("creature_id", F.lit(measured["commonest"]).cast("bigint").alias("type_id"), F.lit(0.0).alias("evidence"))
-    asked = skew_join(features, creatures, ["creature_id"], "left_semi")
-    evidence = (
-        skew_join(asked, weights, _FEATURE)
-        .select(*fallback.columns)
-        .unionByName(fallback)
-        .groupBy("creature_id", "type_id")
-        .agg(F.sum("evidence").alias("evidence"))
+    fallback = creatures.withColumns(
+        {"type_id": F.lit(measured["commonest"]), "prior": F.lit(measured["its_share"]), "evidence": F.lit(0.0)}
     )
+    asked = skew_join(features, creatures, ["creature_id"], "left_semi")
     odds = (
-        skew_join(evidence, priors, ["type_id"])
+        skew_join(asked, weights, ["feature"])
+        .drop("feature")
+        .unionByName(fallback.where("type_id IS NOT NULL"))
+        .groupBy("creature_id", "type_id", "prior")
+        .agg(F.sum("evidence").alias("evidence"))
         .withColumn("most", F.max("evidence").over(Window.partitionBy("creature_id")))
         .selectExpr("*", "prior * exp(evidence - most) AS odds")
     )
@@ -70,7 +69,11 @@ def classify(features: DataFrame, labels: DataFrame, creatures: DataFrame) -> Da
 
 
 def predict_creature_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict a type for the creatures with moves that have none, and for a held-out fifth of the others."""
+    """Learn a creature's type from its moves and stats, to fill in creatures whose type links are missing.
+
+    The types of every fifth id are held out. Those creatures get a prediction too, against which a run can
+    be scored. Only creatures with a move are answered for.
+    """
     tables = StoredTables(spark, data_dir)
     features = materialize(creature_features(tables["creature_move"], tables["creature_stat"]))
     labels = distinct_links(tables["creature_type"].where(f"NOT ({HELD_OUT})"))

@@ -23,11 +23,16 @@ def named_links(tables: Tables, kind: str) -> DataFrame:
 def creature_cells(tables: Tables) -> DataFrame:
     """Each stored creature once for every combination of its ``type`` and ``generation`` names."""
     stored = tables["dim_creature"].selectExpr("id AS creature_id").distinct()
-    return named_links(tables, "generation").join(stored, "creature_id").join(named_links(tables, "type"), "creature_id")
+    generations = named_links(tables, "generation").join(stored, "creature_id")
+    return generations.join(named_links(tables, "type"), "creature_id")
 
 
 def move_counts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each move's distinct stored learners, and show by how much the move mart overstates them."""
+    """Count each move's distinct stored learners, and show by how much the move mart overstates them.
+
+    ``mart_count`` is the mart's own figure, which repeated loads and links to unknown creatures raise. Its excess
+    over ``creature_count`` is the ``inflation``.
+    """
     tables = StoredTables(spark, data_dir)
     moves = tables["dim_move"].groupBy(F.col("id").alias("move_id"), F.col("name").alias("move_name")).count()
     stored = tables["dim_creature"].selectExpr("id AS creature_id", "true AS is_stored").distinct()
@@ -45,7 +50,11 @@ def move_counts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_generation_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count creatures by type and generation, with subtotals and a total in which each counts once."""
+    """Count creatures by type and generation, with subtotals and a total in which each counts once.
+
+    ``level`` tells a ``cell`` from the subtotal of a ``type`` or a ``generation`` and from the ``total``. A creature
+    with two types is in two cells, so a subtotal may be less than the sum of its cells. Empty cells are left out.
+    """
     level = "decode(grouping_id(), 0, 'cell', 1, 'type', 2, 'generation', 'total') AS level"
     counts = (
         creature_cells(StoredTables(spark, data_dir))
@@ -61,28 +70,29 @@ def type_generation_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def move_generation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the learners of every move in every generation, with zeros for empty combinations."""
+    """Count the learners of every move in every generation, with zeros for empty combinations.
+
+    Moves and generations go by name. A creature needn't be stored, and one in two generations counts in both.
+    """
     tables = StoredTables(spark, data_dir)
     moves = tables["dim_move"].selectExpr("id AS move_id", "name AS move_name")
-    learners = skew_join(tables["creature_move"], moves.distinct(), ["move_id"])
-    counted = (
-        skew_join(learners, named_links(tables, "generation"), ["creature_id"])
-        .select("move_name", "generation", "creature_id")
-        .distinct()
-        .withColumn("creature_count", F.lit(1))
-    )
+    learners = skew_join(tables["creature_move"], moves.distinct(), ["move_id"]).select("move_name", "creature_id")
+    placed = skew_join(learners.distinct(), named_links(tables, "generation"), ["creature_id"])
+    counted = placed.withColumn("creature_count", F.lit(1))
     generations = tables["dim_generation"].selectExpr("name AS generation")
     return zero_filled(counted, moves.select("move_name"), generations, "creature_count")
 
 
 def move_gaps_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each move's learners within each generation, with the gaps to the neighbouring counts."""
+    """Count each move's learners within each generation, with the gaps to the neighbouring counts.
+
+    Moves and generations go by id, whether or not they are stored. Each generation's moves are ordered by
+    count and then id, and its first and last lack one gap each.
+    """
     tables = StoredTables(spark, data_dir)
-    counts = (
-        skew_join(tables["creature_move"], distinct_links(tables["creature_generation"]), ["creature_id"])
-        .groupBy("generation_id", "move_id")
-        .agg(F.count_distinct("creature_id").alias("creature_count"))
-    )
+    moves, generations = distinct_links(tables["creature_move"]), distinct_links(tables["creature_generation"])
+    learners = skew_join(moves, generations, ["creature_id"])
+    counts = learners.groupBy("generation_id", "move_id").agg(F.count("*").alias("creature_count"))
     return with_gaps(counts, "creature_count", "move_id", ["generation_id"])
 
 

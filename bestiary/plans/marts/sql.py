@@ -47,7 +47,8 @@ MART_TYPE_GENERATION_COUNTS = statement(
 MART_TOP_TEN = statement(
     _AMOUNTS,
     """SELECT mart, CAST(row_number() OVER (
-                  PARTITION BY mart ORDER BY CASE mart WHEN 'c' THEN -amount WHEN 'd' THEN 0 ELSE amount END, name, generation
+                  PARTITION BY mart
+                  ORDER BY CASE mart WHEN 'c' THEN -amount WHEN 'd' THEN 0 ELSE amount END, name, generation
               ) AS INTEGER) AS position, name, generation, amount
        FROM amounts QUALIFY position <= 10""",
 )

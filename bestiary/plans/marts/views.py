@@ -1,16 +1,14 @@
 """The four marts over the storage tables.
 
-The marts take storage as it is. They group by name, so ids that share a name merge, and they count
-matching rows, so whatever was loaded twice counts twice. Links are counted per id before any join,
-which keeps a popular move from ever being shuffled as more than one row per task.
-
-Each mart takes the storage tables by name, and optional ``within`` columns that split them into
-separate warehouses.
+The marts take storage as it is. They group by verbatim name, so ids that share a name merge, and they count
+matching rows, so whatever was loaded twice counts twice. Ties are broken by name, in code point order. Links
+are counted per id before any join, so a popular move is never shuffled as more than one row per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,149 +23,154 @@ from bestiary.sources.inputs import StoredTables
 Tables = Mapping[str, DataFrame]
 
 
-def add_up_by_name(entities: DataFrame, per_id: DataFrame, how: str = "inner", within: Sequence[str] = ()) -> DataFrame:
-    """Sum the last column of ``per_id`` over the ``entities`` rows of each name; 0 where nothing matches."""
-    measure = per_id.columns[-1]
-    matched = skew_join(entities.select(*within, "id", "name"), per_id, [*within, "id"], how)
-    return matched.groupBy(*within, "name").agg(F.expr(f"coalesce(sum({measure}), 0) AS {measure}"))
-
-
-def _links_per_id(links: DataFrame, column: str, within: Sequence[str]) -> DataFrame:
-    return links.groupBy(*within, F.col(column).alias("id")).agg(F.count("*").alias("creature_count"))
-
-
-def type_counts(tables: Tables, within: Sequence[str] = ()) -> DataFrame:
-    """The ``creature_count`` of every type ``name``, empty types included."""
-    return add_up_by_name(tables["dim_type"], _links_per_id(tables["creature_type"], "type_id", within), "left", within)
-
-
-def move_counts(tables: Tables, within: Sequence[str] = ()) -> DataFrame:
-    """The ``creature_count`` of every move ``name`` that some creature learns."""
-    return add_up_by_name(tables["dim_move"], _links_per_id(tables["creature_move"], "move_id", within), "inner", within)
-
-
-def stat_totals(tables: Tables, within: Sequence[str] = ()) -> DataFrame:
-    """The ``stat_sum`` of every creature ``name`` that has stats."""
-    stats = tables["creature_stat"].groupBy(*within, F.col("creature_id").alias("id"))
-    return add_up_by_name(tables["dim_creature"], stats.agg(F.sum("base_stat").alias("stat_sum")), "inner", within)
-
-
-def type_generation_counts(tables: Tables, within: Sequence[str] = ()) -> DataFrame:
-    """The ``creature_count`` of every ``type`` in every ``generation``, empty combinations included.
-
-    The count is that of the five-table join, found by multiplying each table's number of copies. So a
-    creature that was loaded many times is still one row per type and generation.
-    """
-    creature = [*within, "creature_id"]
-
-    def named_links(kind: str) -> DataFrame:
-        names = tables[f"dim_{kind}"].groupBy(*within, F.col("id").alias(f"{kind}_id"), F.col("name").alias(kind)).count()
-        links = skew_join(tables[f"creature_{kind}"], names, [*within, f"{kind}_id"])
-        return links.groupBy(*creature, kind).agg(F.sum("count").alias(f"{kind}_copies"))
-
-    def axis(kind: str) -> DataFrame:
-        return tables[f"dim_{kind}"].selectExpr(*within, f"name AS {kind}")
-
-    chains = (
-        tables["dim_creature"]
-        .groupBy(*within, F.col("id").alias("creature_id"))
-        .count()
-        .join(named_links("generation"), creature)
-        .join(named_links("type"), creature)
-        .selectExpr(*within, "type", "generation", "count * type_copies * generation_copies AS creature_count")
-    )
-    return zero_filled(chains, axis("type"), axis("generation"), "creature_count", within)
+class Marts:
+    """The amounts behind the marts of some storage ``tables``, which ``within`` columns may split into warehouses."""
+
+    def __init__(self, tables: Tables, within: Sequence[str] = ()):
+        self.tables = tables
+        self.within = list(within)
+
+    @cached_property
+    def type_counts(self) -> DataFrame:
+        """The ``creature_count`` of every type ``name``, empty types included."""
+        return self._per_name("type", "creature_type", "count(*)", "creature_count", how="left")
+
+    @cached_property
+    def move_counts(self) -> DataFrame:
+        """The ``creature_count`` of every move ``name`` that some creature learns."""
+        return self._per_name("move", "creature_move", "count(*)", "creature_count")
+
+    @cached_property
+    def stat_totals(self) -> DataFrame:
+        """The ``stat_sum`` of every creature ``name`` that has stats."""
+        return self._per_name("creature", "creature_stat", "sum(base_stat)", "stat_sum")
+
+    @cached_property
+    def type_generation_counts(self) -> DataFrame:
+        """The ``creature_count`` of every ``type`` in every ``generation``, empty combinations included.
+
+        The count is that of the five-table join, found by multiplying each table's number of copies. So a
+        creature that was loaded many times is still one row per type and generation.
+        """
+        creature = [*self.within, "creature_id"]
+        chains = (
+            self._entities("creature")
+            .groupBy(*creature)
+            .count()
+            .join(self._named_links("generation"), creature)
+            .join(self._named_links("type"), creature)
+            .selectExpr("*", "count * type_copies * generation_copies AS creature_count")
+        )
+        axes = (self._entities(kind).select(*self.within, kind) for kind in ("type", "generation"))
+        return zero_filled(chains, *axes, "creature_count", self.within)
+
+    def by_letter(self) -> dict[str, DataFrame]:
+        """The marts a to d in one shape: ``mart``, ``name``, ``generation`` (empty outside d) and ``amount``."""
+        shapes = {
+            "a": (self.type_counts, "name", "'' AS generation", "creature_count AS amount"),
+            "b": (self.move_counts, "name", "'' AS generation", "creature_count AS amount"),
+            "c": (self.stat_totals, "name", "'' AS generation", "stat_sum AS amount"),
+            "d": (self.type_generation_counts, "type AS name", "generation", "creature_count AS amount"),
+        }
+        return {
+            letter: rows.selectExpr(*self.within, f"'{letter}' AS mart", *columns)
+            for letter, (rows, *columns) in shapes.items()
+        }
+
+    def all_rows(self) -> DataFrame:
+        """The rows of all four marts, those of a and b with the gaps to their neighbours."""
+        marts = self.by_letter()
+        compared = with_gaps(marts["a"].unionByName(marts["b"]), "amount", "name", [*self.within, "mart"])
+        return union_all([compared, marts["c"], marts["d"]])
+
+    def create_view(self, name: str) -> DataFrame:
+        """Offer one of the :data:`VIEWS` to SQL. ``REFRESH TABLE`` lets it see what was loaded since."""
+        view = VIEWS[name](self)
+        view.createOrReplaceTempView(name)
+        return view
+
+    def _entities(self, kind: str) -> DataFrame:
+        return self.tables[f"dim_{kind}"].selectExpr(*self.within, f"id AS {kind}_id", f"name AS {kind}")
+
+    def _per_name(self, kind: str, links: str, measure: str, amount: str, how: str = "inner") -> DataFrame:
+        """Take a ``measure`` of the ``links`` to each id, and add it up over the entity rows of each name."""
+        key = [*self.within, f"{kind}_id"]
+        per_id = self.tables[links].groupBy(*key).agg(F.expr(f"{measure} AS {amount}"))
+        matched = skew_join(self._entities(kind), per_id, key, how).groupBy(*self.within, F.col(kind).alias("name"))
+        return matched.agg(F.expr(f"coalesce(sum({amount}), 0) AS {amount}"))
+
+    def _named_links(self, kind: str) -> DataFrame:
+        key = [*self.within, f"{kind}_id"]
+        links = skew_join(self.tables[f"creature_{kind}"], self._entities(kind).groupBy(*key, kind).count(), key)
+        return links.groupBy(*self.within, "creature_id", kind).agg(F.sum("count").alias(f"{kind}_copies"))
 
 
 def move_mart(counts: DataFrame) -> DataFrame:
-    """The move mart from the result of :func:`move_counts`."""
+    """The move mart from the ``creature_count`` of each move ``name``."""
     return with_gaps(counts.withColumnRenamed("name", "move_name"), "creature_count", "move_name")
 
 
-def _type_counts_view(tables: Tables) -> DataFrame:
-    return with_gaps(type_counts(tables), "creature_count", "name")
-
-
-def _move_counts_view(tables: Tables) -> DataFrame:
-    return move_mart(move_counts(tables))
-
-
-def _stat_totals_view(tables: Tables) -> DataFrame:
-    return with_row_number(stat_totals(tables), [F.desc("stat_sum"), "name"], "position")
-
-
-def _type_generation_counts_view(tables: Tables) -> DataFrame:
-    # Types and generations are fixed vocabularies, so one window can number their grid.
-    position = "CAST(row_number() OVER (ORDER BY type, generation) AS bigint) AS position"
-    return type_generation_counts(tables).selectExpr("*", position)
-
-
-VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
-    "mart_type_counts": _type_counts_view,
-    "mart_move_counts": _move_counts_view,
-    "mart_stat_totals": _stat_totals_view,
-    "mart_type_generation_counts": _type_generation_counts_view,
+VIEWS: dict[str, Callable[[Marts], DataFrame]] = {
+    "mart_type_counts": lambda marts: with_gaps(marts.type_counts, "creature_count", "name"),
+    "mart_move_counts": lambda marts: move_mart(marts.move_counts),
+    "mart_stat_totals": lambda marts: marts.stat_totals.orderBy(F.desc("stat_sum"), "name"),
+    "mart_type_generation_counts": lambda marts: marts.type_generation_counts.orderBy("type", "generation"),
 }
 
 
-def create_view(name: str, tables: Tables) -> DataFrame:
-    """Offer a mart to SQL under its name. A view sees the files that storage had when it was created."""
-    view = VIEWS[name](tables)
-    view.createOrReplaceTempView(name)
-    return view
-
-
-def mart_amounts(tables: Tables, within: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The marts a to d in one shape: ``mart``, ``name``, ``generation`` (empty outside d) and ``amount``."""
-    shapes = {
-        "a": (type_counts, "name", "''", "creature_count"),
-        "b": (move_counts, "name", "''", "creature_count"),
-        "c": (stat_totals, "name", "''", "stat_sum"),
-        "d": (type_generation_counts, "type", "generation", "creature_count"),
-    }
-    return {
-        letter: mart(tables, within).selectExpr(
-            *within, f"'{letter}' AS mart", f"{name} AS name", f"{generation} AS generation", f"{amount} AS amount"
-        )
-        for letter, (mart, name, generation, amount) in shapes.items()
-    }
-
-
-def all_marts(tables: Tables, within: Sequence[str] = ()) -> DataFrame:
-    """The rows of all four marts, those of a and b with the gaps to their neighbours."""
-    marts = mart_amounts(tables, within)
-    return union_all(with_gaps(rows, "amount", "name", within) if letter in "ab" else rows for letter, rows in marts.items())
-
-
 def mart_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the creatures of every type, with the gaps to the next smaller and next larger count."""
-    return create_view("mart_type_counts", StoredTables(spark, data_dir))
+    """Count the creatures of every type, with the gaps to the next smaller and next larger count.
+
+    A type without links counts 0. Links to creatures that aren't stored count too. The first row has no
+    ``difference_with_previous``, and the last no ``difference_with_next``.
+    """
+    return Marts(StoredTables(spark, data_dir)).create_view("mart_type_counts")
 
 
 def mart_move_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the creatures that learn each move, with the gaps to the next smaller and next larger count."""
-    return create_view("mart_move_counts", StoredTables(spark, data_dir))
+    """Count the creatures that learn each move, with the gaps to the next smaller and next larger count.
+
+    Moves that nobody learns are left out. Links to creatures that aren't stored count too.
+    """
+    return Marts(StoredTables(spark, data_dir)).create_view("mart_move_counts")
 
 
 def mart_stat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all creatures by the sum of their base stats, strongest first and ties by name."""
-    return create_view("mart_stat_totals", StoredTables(spark, data_dir))
+    """Rank all stored creatures that have stats by the sum of these, strongest first.
+
+    The view is sorted. The result gives each row its ``position`` instead, which outlasts being written.
+    """
+    marts = Marts(StoredTables(spark, data_dir))
+    marts.create_view("mart_stat_totals")
+    return with_row_number(marts.stat_totals, [F.desc("stat_sum"), "name"], "position")
 
 
 def mart_type_generation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the creatures of every type in every generation, with zeros for empty combinations."""
-    return create_view("mart_type_generation_counts", StoredTables(spark, data_dir))
+    """Count the stored creatures of every type in every generation, with zeros for empty combinations.
+
+    The view is sorted by type and generation, and the result gives each row its ``position`` in that order.
+    Both are fixed vocabularies, so one window can number their grid.
+    """
+    marts = Marts(StoredTables(spark, data_dir))
+    marts.create_view("mart_type_generation_counts")
+    position = F.row_number().over(Window.orderBy("type", "generation"))
+    return marts.type_generation_counts.withColumn("position", position.cast("bigint"))
 
 
 def mart_top_ten(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
-    """Report the first ``rows`` of each of the four marts. No mart is sorted as a whole."""
+    """Report the first ``rows`` of each of the four marts, without sorting any mart as a whole.
+
+    These are the rarest types (a) and moves (b), the strongest creatures (c) and the first cells of the type
+    by generation grid (d).
+    """
     orders: dict[str, list[Column | str]] = {
         "a": ["amount", "name"],
         "b": ["amount", "name"],
         "c": [F.desc("amount"), "name"],
         "d": ["name", "generation"],
     }
+    marts = Marts(StoredTables(spark, data_dir)).by_letter()
     return union_all(
-        mart.orderBy(*orders[letter]).limit(rows).withColumn("position", F.row_number().over(Window.orderBy(*orders[letter])))
-        for letter, mart in mart_amounts(StoredTables(spark, data_dir)).items()
+        marts[letter].orderBy(*order).limit(rows).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        for letter, order in orders.items()
     ).select("mart", "position", "name", "generation", "amount")

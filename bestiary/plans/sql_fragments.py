@@ -62,7 +62,8 @@ LATEST_RESPONSES = f"""answers AS (
 
 FILE_WRITES = f"""writes AS (
     SELECT *, {parsed("content", "ARRAY")} AS items, min(file_id) OVER (PARTITION BY path) AS first_id,
-           nullif(regexp_extract(path, '(creature|creature-species|generation|move|stat|type)[.]json$', 1), '') AS entity
+           nullif(regexp_extract(path, '(creature|creature-species|generation|move|stat|type)[.]json$', 1), '')
+               AS entity
     FROM (SELECT DISTINCT * FROM landed_files))"""
 
 STAGED_DOCUMENTS = f"""docs AS (

@@ -1,63 +1,69 @@
-"""What staging holds and what the loads will make of it."""
+"""What staging holds and what the loads will make of it. Only inserted documents count, repeats included."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.json_values import has_elements, integer, is_absent, is_array, is_kind, shape, typed
-from bestiary.model import DIM_CREATURE, ENTITY_TABLES, LINK_TABLES, STORED_TABLES, Field
-from bestiary.operators.frames import union_all
+from bestiary.model import DIM_CREATURE, ENTITY_TABLES, LINK_TABLES, STORAGE_TABLES, STORED_TABLES
+from bestiary.operators.frames import local_rows, union_all
 from bestiary.operators.parsing import with_parsed
-from bestiary.plans.staging.feed import VERSION_ORDER, document_shape, raw_value, read_inserts, with_identity
+from bestiary.plans.staging.feed import VERSION_ORDER, flatten, flattened, own_list, read_inserts, with_identity
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize
 
 _VALUE_CLASSES = ("native", "converted", "absent", "invalid")
 
 
-def _classified(fields: Iterable[Field], prefix: str = "") -> str:
-    """SQL for an array with the name and the class of each field's value."""
+def _value_class(value: str, sql_type: str) -> str:
+    native = is_kind(value, "STRING" if sql_type == "string" else "BIGINT")
+    return f"""CASE WHEN {is_absent(value)} THEN 'absent' WHEN {typed(value, sql_type)} IS NULL THEN 'invalid'
+                    WHEN {native} THEN 'native' ELSE 'converted' END"""
 
-    def entry(field: Field) -> str:
-        value = raw_value(field)
-        native = is_kind(value, "STRING" if field.type == "string" else "BIGINT")
-        return f"""struct('{prefix}{field.path}' AS field, CASE
-            WHEN {is_absent(value)} THEN 'absent' WHEN {typed(value, field.type)} IS NULL THEN 'invalid'
-            WHEN {native} THEN 'native' ELSE 'converted' END AS class)"""
 
-    return f"array({', '.join(map(entry, fields))})"
+def _examined_fields() -> str:
+    """SQL for an array with the name of each audited field and its class, if a flattened row has the field."""
+    examined = {field.path: ("position IS NULL", field) for field in DIM_CREATURE.fields}
+    for table in LINK_TABLES:
+        for field in table.fields:
+            name = f"{table.list_key}.{field.path}" if field.in_element else field.path
+            place = "position IS NOT NULL" if field.in_element else "position IS NULL"
+            examined.setdefault(name, (f"entity = '{table.entity}' AND {place}", field))
+    entries = (
+        f"struct('{name}' AS field, if({applies}, {flattened(field)}, NULL) AS class)"
+        for name, (applies, field) in examined.items()
+    )
+    return f"array({', '.join(entries)})"
 
 
 def cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for every field that the loads read, the values that fit, convert, are absent or are invalid."""
-    documents = read_inserts(spark, data_dir)
-    identity = DIM_CREATURE.fields
-    plain = documents.where(~F.col("entity").isin([table.entity for table in LINK_TABLES]))
-    parsed = with_parsed(plain, "data", document_shape(identity, None))
-    values = [parsed.selectExpr("entity", f"inline({_classified(identity)})")]
-    for table in LINK_TABLES:
-        fields = [*identity, *table.fields]
-        of_document = _classified({field.path: field for field in fields if not field.in_element}.values())
-        of_element = _classified((field for field in fields if field.in_element), f"{table.list_key}.")
-        of_list = f"coalesce(flatten(transform(doc.{table.list_key}, element -> {of_element})), array())"
-        own = documents.where(F.col("entity") == table.entity)
-        parsed = with_parsed(own, "data", document_shape(fields, table.list_key))
-        values.append(parsed.selectExpr("entity", f"inline({of_document} || {of_list})"))
-    counts = (F.expr(f"count_if(class = '{name}') AS {name}") for name in _VALUE_CLASSES)
-    return union_all(values).groupBy("entity", "field").agg(*counts)
+    """Count, for every field that the loads read, how many staged values would make a strict load fail.
+
+    A value is ``native`` if it has the column's kind and fits, ``converted`` if it is a string of digits that
+    fits, ``absent`` if it is null, missing or below something that is no object, and otherwise ``invalid``.
+    Fields of a list are examined once per element.
+    """
+    rows = flatten(read_inserts(spark, data_dir).select("entity", "data"), STORAGE_TABLES, _value_class)
+    return (
+        rows.selectExpr("entity", f"inline({_examined_fields()})")
+        .where("class IS NOT NULL")
+        .groupBy("entity", "field")
+        .agg(*(F.expr(f"count_if(class = '{name}') AS {name}") for name in _VALUE_CLASSES))
+    )
 
 
 def linkless_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged documents that give no link row, not even a rejected one, and say why."""
+    """List the staged documents that give no link row, not even a rejected one, and so vanish without a trace.
+
+    The ``reason`` is that the document is ``unreadable``, or that its list is ``missing``, ``null``,
+    ``not_array`` or ``empty``.
+    """
     documents = read_inserts(spark, data_dir, *(table.entity for table in LINK_TABLES))
     keys = dict.fromkeys(["id", *(table.list_key for table in LINK_TABLES)], "variant")
-    own_list = " ".join(f"WHEN '{table.entity}' THEN doc.{table.list_key}" for table in LINK_TABLES)
     return (
         with_parsed(documents, "data", shape(keys))
-        .selectExpr("*", f"CASE entity {own_list} END AS links")
+        .selectExpr("*", f"{own_list(LINK_TABLES)} AS links")
         .where(f"NOT {has_elements('links')}")
         .selectExpr(
             "change_id",
@@ -71,8 +77,13 @@ def linkless_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many of each loaded file's documents are still current. A file with none can be archived."""
-    documents = materialize(with_identity(read_inserts(spark, data_dir)).select("entity", "id", "filename", *VERSION_ORDER))
+    """Tell how many of each loaded file's documents are still current. A file with none can be archived.
+
+    A document is ``unidentified`` without an integer id, current if it is the latest of its entity and id,
+    and otherwise ``superseded``, be it by a row that was put in by hand and has no file.
+    """
+    identified = with_identity(read_inserts(spark, data_dir))
+    documents = materialize(identified.select("entity", "id", "filename", *VERSION_ORDER))
     current = (
         documents.where("id IS NOT NULL")
         .groupBy("entity", "id")
@@ -94,7 +105,11 @@ def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_count_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the size of every entity table beside what staging is about to add to it."""
+    """Put the size of every entity table beside what staging is about to add to it.
+
+    Each of the five entities has a row with its stored and staged rows and distinct ids, and with the
+    ``new_ids`` that only staging has.
+    """
     entities = [table.entity for table in ENTITY_TABLES]
     staged = with_identity(read_inserts(spark, data_dir, *entities)).selectExpr("entity", "id", "true AS is_staged")
     stored = [
@@ -102,7 +117,7 @@ def entity_count_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in STORED_TABLES
         if not table.is_link
     ]
-    every_entity = spark.sql("SELECT explode(:entities) AS entity", {"entities": entities})
+    every_entity = local_rows(spark, [(entity,) for entity in entities], "entity string")
     return (
         union_all([staged, *stored, every_entity])
         .groupBy("entity", "id")
@@ -119,11 +134,12 @@ def entity_count_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show day by day how many new resources of each entity reached staging, quiet days included.
+    """Show day by day how many new resources of each entity reached staging, with a running total.
 
-    Both windows run over a row per entity, or per entity and calendar day.
+    A resource is new on the day of its earliest load. Every entity has a row for each day from the feed's
+    first to its last, quiet days included. Both windows run over a row per entity, or per entity and day.
     """
-    daily = (
+    daily = materialize(
         with_identity(read_inserts(spark, data_dir))
         .where("id IS NOT NULL")
         .groupBy("entity", "id")
@@ -131,7 +147,6 @@ def catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("entity", "day")
         .agg(F.count("*").alias("new_resources"), F.max("last_day").alias("last_day"))
     )
-    daily = materialize(daily)
     calendar = (
         daily.groupBy("entity")
         .agg(F.expr("min(min(day)) OVER () AS first_day"), F.expr("max(max(last_day)) OVER () AS last_day"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bestiary.functions.json_values import integer, shape, string, typed
+from bestiary.functions.sql_text import first_match, identifier, is_one_of, literal
 from bestiary.model import Field, StorageTable
 from bestiary.operators.frames import spread, with_opaque_column
 from bestiary.operators.parsing import with_parsed
@@ -20,7 +20,7 @@ VERSION_ORDER = ("amnd_date", "change_id")
 def inserts(feed: DataFrame, *entities: str) -> DataFrame:
     """The feed's inserted documents, of some ``entities`` or of all. Loads ignore deletions."""
     rows = feed.where("change_type = 'INSERT'").drop("change_type")
-    return rows.where(F.col("entity").isin(*entities)) if entities else rows
+    return rows.where(is_one_of("entity", entities)) if entities else rows
 
 
 def read_inserts(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
@@ -41,43 +41,78 @@ def with_identity(documents: DataFrame) -> DataFrame:
     )
 
 
-def document_shape(fields: Sequence[Field], list_key: str | None) -> str:
-    """The type to parse documents as in order to read ``fields``: just their paths, with variant leaves."""
-    leaves = {field.path: "variant" for field in fields if not field.in_element}
-    if list_key:
-        leaves[list_key] = f"array<{shape({field.path: 'variant' for field in fields if field.in_element})}>"
-    return shape(leaves)
+def document_shape(*tables: StorageTable) -> str:
+    """The type to parse documents as in order to fill ``tables``: just their paths, with variant leaves."""
+    fields = [field for table in tables for field in table.fields]
+    element = shape({field.path: "variant" for field in fields if field.in_element})
+    lists = {table.list_key: f"array<{element}>" for table in tables if table.is_link}
+    return shape({field.path: "variant" for field in fields if not field.in_element} | lists)
 
 
-def raw_value(field: Field) -> str:
-    """SQL for a field's variant, given the parsed ``doc`` and, for a field of a list, its ``element``."""
-    return f"{'element' if field.in_element else 'doc'}.{field.path}"
+def own_list(tables: Sequence[StorageTable]) -> str:
+    """SQL for the list in a parsed ``doc`` that the link table of its entity is filled from."""
+    return first_match((_is_of(table), f"doc.{table.list_key}") for table in tables if table.is_link)
 
 
-def offered_rows(documents: DataFrame, table: StorageTable) -> DataFrame:
-    """The rows that the documents of ``table``'s entity offer it, valid or not.
+def flatten(documents: DataFrame, tables: Sequence[StorageTable], read: Callable[[str, str], str]) -> DataFrame:
+    """A row for each document, with a null ``position``, and one for each element of its list.
 
-    An entity table is offered a row per document, and a link table one per list element, with its
-    ``position``. ``reason`` is null for a valid row and otherwise names its first fault. All columns of
-    ``documents`` but ``data`` are carried along.
+    A document is parsed once, however many ``tables`` it feeds. ``read`` turns the SQL of a field's variant
+    and its type into the SQL of what to keep of it, which is then found at :func:`flattened`. ``is_object``
+    tells whether the row's document or element is one. All columns but ``data`` are carried along.
     """
-    documents = documents.where(f"entity = '{table.entity}'")
-    if not table.is_link:
-        return with_identity(documents).drop("data")
-
-    def values(in_element: bool) -> str:
-        fields = (field for field in table.fields if field.in_element == in_element)
-        return f"struct({', '.join(f'{typed(raw_value(field), field.type)} AS {field.column}' for field in fields)})"
-
-    carried = [column for column in documents.columns if column != "data"]
-    parsed = with_parsed(documents, "data", document_shape(table.fields, table.list_key))
-    elements = with_opaque_column(parsed, "of_document", values(in_element=False)).selectExpr(
-        *carried, "of_document", f"posexplode(doc.{table.list_key}) AS (position, element)"
+
+    def values(holder: str, in_element: bool) -> str:
+        types = {field.path: field.type for table in tables for field in table.fields if field.in_element == in_element}
+        members = (f"{read(f'{holder}.{path}', sql_type)} AS {identifier(path)}" for path, sql_type in types.items())
+        return f"struct({', '.join(members)})"
+
+    carried = [column for column in documents.columns if column != "data"] + ["of_document"]
+    parsed = with_parsed(documents, "data", document_shape(*tables))
+    heads = with_opaque_column(parsed, "of_document", values("doc", in_element=False))
+    if not any(table.is_link for table in tables):
+        return heads.selectExpr(*carried, "CAST(NULL AS int) AS position", "doc IS NOT NULL AS is_object")
+    slots = f"posexplode(array(NULL) || coalesce({own_list(tables)}, array())) AS (slot, element)"
+    elements = heads.selectExpr(*carried, "doc IS NOT NULL AS readable", slots)
+    return with_opaque_column(elements, "of_element", values("element", in_element=True)).selectExpr(
+        *carried,
+        "of_element",
+        "nullif(slot, 0) - 1 AS position",
+        "if(slot = 0, readable, element IS NOT NULL) AS is_object",
     )
-    rows = with_opaque_column(elements, "of_element", values(in_element=True))
-    faults = " ".join(f"WHEN {column} IS NULL THEN 'invalid_{column}'" for column in table.columns)
-    return rows.select(*carried, "position", "element", "of_document.*", "of_element.*").selectExpr(
-        *carried, "position", *table.columns, f"CASE WHEN element IS NULL THEN 'bad_element' {faults} END AS reason"
+
+
+def flattened(field: Field) -> str:
+    """SQL for what :func:`flatten` kept of a field."""
+    return f"{'of_element' if field.in_element else 'of_document'}.{identifier(field.path)}"
+
+
+def offered_rows(documents: DataFrame, *tables: StorageTable) -> DataFrame:
+    """The rows that staged ``documents`` offer to some storage ``tables``, valid or not, by ``table_name``.
+
+    An entity table is offered a row per document, and a link table one per list element, with its
+    ``position``. The columns of other tables are null. ``reason`` is null for a valid row and otherwise
+    names its first fault. All columns of ``documents`` but ``data`` are carried along.
+    """
+    own = documents.where(is_one_of("entity", (table.entity for table in tables)))
+    is_for = {table: f"{_is_of(table)} AND position IS {'NOT NULL' if table.is_link else 'NULL'}" for table in tables}
+    cells = [(is_for[table], field) for table in tables for field in table.fields]
+
+    def column(name: str) -> str:
+        return f"{first_match((when, flattened(field)) for when, field in cells if field.column == name)} AS {name}"
+
+    no_object = ("NOT is_object", "if(position IS NULL, 'unreadable', 'bad_element')")
+    no_value = [(f"{when} AND {flattened(field)} IS NULL", f"'invalid_{field.column}'") for when, field in cells]
+    return (
+        flatten(own, tables, typed)
+        .where(" OR ".join(is_for.values()))
+        .selectExpr(
+            *(name for name in documents.columns if name != "data"),
+            f"{first_match((when, literal(table.name)) for table, when in is_for.items())} AS table_name",
+            "position",
+            *map(column, dict.fromkeys(field.column for _, field in cells)),
+            f"{first_match([no_object, *no_value])} AS reason",
+        )
     )
 
 
@@ -87,3 +122,7 @@ def valid(rows: DataFrame) -> DataFrame:
 
 def invalid(rows: DataFrame) -> DataFrame:
     return rows.where("reason IS NOT NULL")
+
+
+def _is_of(table: StorageTable) -> str:
+    return f"entity = {literal(table.entity)}"

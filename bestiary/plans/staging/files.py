@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.json_values import integer, is_object
+from bestiary.functions.sql_text import first_match, literal
 from bestiary.model import ENTITIES
 from bestiary.operators.frames import spread
 from bestiary.operators.joins import skew_join
@@ -13,45 +14,54 @@ from bestiary.operators.parsing import with_parsed
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize
 
+# A fraction this long may have been rounded on its way through a double.
+_LONG_FRACTION = "[.][0-9]{12}"
+
 
 def with_entity(files: DataFrame) -> DataFrame:
     """Add the ``entity`` whose name plus ``.json`` ends the file's ``path``; null if there is none."""
-    routes = " ".join(f"WHEN endswith(path, '{entity}.json') THEN '{entity}'" for entity in ENTITIES)
-    return files.selectExpr("*", f"CASE {routes} END AS entity")
+    route = first_match((f"endswith(path, '{entity}.json')", literal(entity)) for entity in ENTITIES)
+    return files.selectExpr("*", f"{route} AS entity")
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """One row per element of each file's ``content``, with its ``position``, ``doc_id`` and JSON ``data``.
 
-    ``documents`` is the length of the file's array, or null if the content isn't exactly one JSON array.
-    A file without elements keeps one row with a null position, which alone carries the content.
+    A file whose content isn't exactly one JSON array gives one row with a ``reason`` and that content as
+    its ``data``.
     """
     others = [column for column in files.columns if column != "content"]
-    # A variant prints 7.0 as 7, which the loads would then take for an integer. The few files that have
-    # such a number are read once more, by a parser that keeps fractions.
-    respelled = "if(content RLIKE '[.]0+[^0-9]', from_json(content, 'array<string>'), array())"
-    elements = with_parsed(files, "content", "array<variant>", "parsed").selectExpr(
+    # Variants tell the elements' kinds, but they print slowly, and print 7.0 as 7, which the loads would then
+    # take for an integer. So the text of a document comes from a second parser.
+    elements = "arrays_zip(value, text)"
+    parsed = with_parsed(files, "content", "array<variant>", "value").selectExpr(
         *others,
-        "CAST(array_size(parsed) AS bigint) AS documents",
-        "if(parsed IS NULL, content, NULL) AS content",
-        f"zip_with(parsed, coalesce({respelled}, array()), (value, text) -> struct(value, text)) AS elements",
+        "value",
+        "from_json(nvl2(value, content, NULL), 'array<string>') AS text",
+        "nvl2(value, NULL, content) AS broken_content",
+        "CASE WHEN content IS NULL THEN 'no_content' WHEN value IS NULL THEN 'not_one_array' END AS reason",
     )
+    is_exact = f"{is_object('element.value')} AND element.text NOT RLIKE '{_LONG_FRACTION}'"
     document_id = integer("try_variant_get(element.value, '$.id')")
-    return elements.selectExpr("*", "posexplode_outer(elements) AS (position, element)").selectExpr(
-        *others,
-        "documents",
-        "content",
-        "position",
-        f"{document_id} AS doc_id",
-        f"if(element.text IS NOT NULL AND {is_object('element.value')}, element.text, to_json(element.value)) AS data",
+    return (
+        parsed.selectExpr(*others, "broken_content", "reason", f"posexplode_outer({elements}) AS (position, element)")
+        .where("position IS NOT NULL OR reason IS NOT NULL")
+        .selectExpr(
+            *others,
+            "position",
+            f"{document_id} AS doc_id",
+            f"coalesce(broken_content, if({is_exact}, element.text, to_json(element.value))) AS data",
+            "reason",
+        )
     )
 
 
 def file_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every write to the landing folder: loaded, broken, skipped or unrouted.
+    """Account for every write to the landing folder, and reveal refreshes that the loader never saw.
 
-    The loader takes each path once, so a file rewritten with other content is a ``lost_update``.
-    Contents are compared by SHA-256, and so never shuffled.
+    A write is ``unrouted`` if its path names no entity, ``skipped`` if the path was written before, ``broken``
+    if it isn't one JSON array, and otherwise ``loaded``, with its number of ``documents``. A skipped write with
+    other content than the first is a ``lost_update``. Contents are compared by SHA-256, and so never joined.
     """
     parsed = with_parsed(spread(read_input(spark, data_dir, "landed_files")), "content", "array<struct<>>")
     writes = parsed.selectExpr("file_id", "path", "array_size(doc) AS length", "sha2(content, 256) AS digest")

@@ -1,67 +1,84 @@
-"""The versions of each staged resource: the latest one, and how names and stats changed on the way."""
+"""The versions of each staged resource: the latest one, and how names and stats changed on the way.
 
-from __future__ import annotations
+A resource is an entity and an integer id. Its versions are ordered by load time and then by their place in
+the feed, so a row that arrives late takes its proper place.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.concurrency import run_together
 from bestiary.model import CREATURE_STAT
-from bestiary.operators.ordering import with_ordered_columns
+from bestiary.operators.ordering import largest_group, with_ordered_columns
 from bestiary.operators.ranking import latest
 from bestiary.plans.staging.feed import VERSION_ORDER, offered_rows, read_inserts, valid, with_identity
-from bestiary.sources.scratch import cached, output_folder
+from bestiary.sources.scratch import materialize, output_folder
 from bestiary.sources.tables import SnapshotTable
 
 
 def compact_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shrink staging to the latest document of every resource, unchanged and with its lineage.
 
-    The compacted tables are partitioned by entity. Documents without an id are quarantined.
+    One snapshot of ``compacted_staging`` has a table per entity under ``section=documents``, where ``versions``
+    counts the rows that each document replaces, and the documents without an id under ``section=quarantine``.
     """
-    root = output_folder(spark, output)
-    with cached(with_identity(read_inserts(spark, data_dir)).drop("name").withColumnRenamed("id", "doc_id")) as rows:
-        identified = rows.where("doc_id IS NOT NULL").drop("reason")
-        kept = latest(identified, ["entity", "doc_id"], VERSION_ORDER, versions="count(*)")
-        compacted, _ = run_together(
-            spark,
-            [
-                partial(SnapshotTable(root / "compacted_staging").publish, kept, partition_by="entity"),
-                partial(SnapshotTable(root / "quarantine/staging").publish, rows.where("doc_id IS NULL")),
-            ],
-        )
-    return compacted.select("entity", "doc_id", "change_id", "filename", "amnd_date", "data", "versions")
+    rows = with_identity(read_inserts(spark, data_dir)).selectExpr(
+        "* EXCEPT (id, name, reason)",
+        "id AS doc_id",
+        "nvl2(id, NULL, reason) AS reason",
+        "nvl2(id, 'documents', 'quarantine') AS section",
+        # A document without an id is a version of nothing else.
+        "coalesce(id, change_id) AS resource",
+    )
+    kept = latest(rows, ["resource", "section", "entity"], VERSION_ORDER, versions="count(*)").drop("resource")
+    table = SnapshotTable(output_folder(spark, output) / "compacted_staging")
+    compacted = table.publish(kept, partition_by=["section", "entity"]).where("section = 'documents'")
+    # Spark reads an empty partition value back as null.
+    entity = "coalesce(entity, '') AS entity"
+    return compacted.selectExpr(entity, "doc_id", "change_id", "filename", "amnd_date", "data", "versions")
 
 
 def entity_name_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the history of every resource's name, with the period in which each name held."""
-    resource = ["entity", "id"]
-    names = (
+    """Build the table ``name_history``: every name that a resource has borne, and the period in which it held.
+
+    A ``version`` lasts from the first load under its name until the first under another, and the last has no
+    end. Of several documents loaded at one instant, only the last in the feed counts.
+    """
+    resource, order = ["entity", "id"], ["valid_from"]
+    names = materialize(
         valid(with_identity(read_inserts(spark, data_dir)))
         .groupBy(*resource, F.col("amnd_date").alias("valid_from"))
         .agg(F.max_by("name", "change_id").alias("name"))
     )
-    compared = with_ordered_columns(names, resource, ["valid_from"], previous={"old_name": "name"})
-    renamings = compared.where("name IS DISTINCT FROM old_name").drop("old_name")
+    loads = largest_group(names, resource)
+    compared = with_ordered_columns(names, resource, order, previous={"old_name": "name"}, group_rows=loads)
     periods = with_ordered_columns(
-        renamings, resource, ["valid_from"], following={"valid_to": "valid_from"}, running={"version": "1"}
+        compared.where("name IS DISTINCT FROM old_name").drop("old_name"),
+        resource,
+        order,
+        following={"valid_to": "valid_from"},
+        running={"version": "1"},
+        group_rows=loads,
     )
     history = periods.selectExpr(*resource, "CAST(version AS int) AS version", "name", "valid_from", "valid_to")
     return SnapshotTable(output_folder(spark, output) / "name_history").publish(history)
 
 
 def stat_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every change of a creature's base stat between successive staged documents that give it."""
+    """List every change of a creature's base stat between successive staged documents that give it.
+
+    A stat's first value is no change. Where one document gives a stat twice, the later element counts.
+    """
     stat = CREATURE_STAT.natural_key
-    observations = (
+    observations = materialize(
         valid(offered_rows(read_inserts(spark, data_dir, CREATURE_STAT.entity), CREATURE_STAT))
         .groupBy(*stat, *VERSION_ORDER)
         .agg(F.max_by("base_stat", "position").alias("new_value"))
     )
+    loads = largest_group(observations, stat)
     return (
-        with_ordered_columns(observations, stat, VERSION_ORDER, previous={"old_value": "new_value"})
+        with_ordered_columns(observations, stat, VERSION_ORDER, previous={"old_value": "new_value"}, group_rows=loads)
         .where("old_value <> new_value")
         .selectExpr("change_id", "stat_id", "creature_id", "amnd_date AS changed_at", "old_value", "new_value")
     )

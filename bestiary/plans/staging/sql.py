@@ -60,7 +60,8 @@ LINKLESS_DOCUMENTS = statement(
         ('creature-species', '$.varieties'))""",
     f"""SELECT change_id, entity, {integer("doc", "id")} AS doc_id,
                CASE WHEN doc IS NULL THEN 'unreadable' WHEN json_type(doc, place) IS NULL THEN 'missing'
-                    WHEN json_type(doc, place) = 'NULL' THEN 'null' WHEN json_type(doc, place) <> 'ARRAY' THEN 'not_array'
+                    WHEN json_type(doc, place) = 'NULL' THEN 'null'
+                    WHEN json_type(doc, place) <> 'ARRAY' THEN 'not_array'
                     WHEN json_array_length(doc, place) = 0 THEN 'empty' END AS reason
         FROM docs JOIN lists USING (entity) WHERE reason IS NOT NULL""",
 )
@@ -118,7 +119,8 @@ ENTITY_NAME_HISTORY = statement(
     STORAGE_ROWS,
     f"""renamings AS (
         SELECT * FROM (
-            SELECT * FROM named WHERE id IS NOT NULL AND name IS NOT NULL {newest("entity, id, amnd_date", "change_id")})
+            SELECT * FROM named WHERE id IS NOT NULL AND name IS NOT NULL
+            {newest("entity, id, amnd_date", "change_id")})
         QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY entity, id ORDER BY amnd_date))""",
     """SELECT entity, id, CAST(row_number() OVER life AS INTEGER) AS version, name, amnd_date AS valid_from,
               lead(amnd_date) OVER life AS valid_to

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from bestiary.concurrency import run_together
 from bestiary.functions.times import floor_minutes
 from bestiary.model import CREATURE_MOVE, LOAD_INTERVAL_MINUTES, STORAGE_TABLES, StorageTable
-from bestiary.operators.frames import union_all
 from bestiary.operators.joins import skew_join
 from bestiary.operators.keys import next_free_key
-from bestiary.operators.ordering import with_row_number
-from bestiary.plans.staging.feed import offered_rows, read_inserts, valid
+from bestiary.operators.ordering import number_ranges
+from bestiary.plans.staging.feed import inserts, offered_rows, read_inserts, valid
 from bestiary.plans.storage.tables import Storage
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize, output_folder
@@ -24,52 +23,53 @@ from bestiary.sources.tables import SnapshotTable
 def strict_load_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load staging in five-minute batches per table, of which one invalid row fails the whole.
 
-    Clean batches make up the storage tables. All rows of failed batches go to ``failed_batches``, the
-    violations with their reason. Once staging is repaired, running the job again retries them.
+    Clean batches make up the tables under ``strict_storage``. All rows of failed batches go to
+    ``failed_batches``, the violations with their reason; once staging is repaired, running the job again
+    retries them. The result has each batch's numbers of offered, violating and loaded rows.
     """
     root = output_folder(spark, output)
     batch = ["table_name", "batch_start"]
     documents = read_inserts(spark, data_dir).selectExpr(
         "change_id", "entity", "data", f"{floor_minutes('amnd_date', LOAD_INTERVAL_MINUTES)} AS batch_start"
     )
-    offered = materialize(
-        union_all(offered_rows(documents, table).withColumn("table_name", F.lit(table.name)) for table in STORAGE_TABLES)
-    )
+    offered = materialize(offered_rows(documents, *STORAGE_TABLES), partition_by="table_name")
     report = SnapshotTable(root / "batch_log").publish(
         offered.groupBy(*batch)
         .agg(F.count("*").alias("offered_rows"), F.count("reason").alias("violations"))
         .selectExpr("*", "if(violations = 0, offered_rows, 0) AS loaded_rows")
     )
     failed = report.where("violations > 0")
+    clean_rows, failed_rows = (skew_join(offered, failed, batch, how) for how in ("left_anti", "left_semi"))
 
-    def store_clean_batches(table: StorageTable) -> None:
-        rows = skew_join(offered.where(F.col("table_name") == table.name), failed, batch, "left_anti")
-        keys = [F.monotonically_increasing_id().alias("id")] if table.is_link else []
-        SnapshotTable(root / "storage" / table.name).publish(rows.select(*keys, *table.columns, "change_id"))
+    def store(table: StorageTable) -> None:
+        keys = ["monotonically_increasing_id() + 1 AS id"] if table.is_link else []
+        rows = clean_rows.where(f"table_name = '{table.name}'").selectExpr(*keys, *table.columns, "change_id")
+        SnapshotTable(root / f"strict_storage/{table.name}").publish(rows)
 
-    keep_failed = partial(SnapshotTable(root / "failed_batches").publish, skew_join(offered, failed, batch, "left_semi"))
-    run_together(spark, [keep_failed, *(partial(store_clean_batches, table) for table in STORAGE_TABLES)])
+    keep_failed = partial(SnapshotTable(root / "failed_batches").publish, failed_rows)
+    run_together(spark, [keep_failed, *(partial(store, table) for table in STORAGE_TABLES)])
     return report
 
 
 def append_link_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the staged move links to a copy of ``creature_move``, with gapless keys after the stored ones.
 
-    Keys follow the order of the feed, so they don't depend on how the input is split. Running the job
-    again appends only changes that it hasn't seen.
+    Keys follow the order of the feed and of each document's list, so they don't depend on how the input is
+    split. Invalid elements use no key. Running the job again appends only changes that it hasn't seen. The
+    result has the appended links.
     """
     storage = Storage(output_folder(spark, output))
     table = storage.table(CREATURE_MOVE)
-    documents = read_inserts(spark, data_dir, CREATURE_MOVE.entity).select("change_id", "entity", "data")
-    if table.batches():
+    table.claim("append_link_keys")
+    storage.seed(CREATURE_MOVE, read_input(spark, data_dir, CREATURE_MOVE.name))
+
+    feed = inserts(read_input(spark, data_dir, "staged_docs"), CREATURE_MOVE.entity)
+    documents = feed.select("change_id", "entity", "data")
+    batch = table.next_batch()
+    if batch > 1:
         documents = documents.join(table.read().select("change_id").distinct(), "change_id", "left_anti")
-    links, _ = run_together(
-        spark,
-        [
-            partial(materialize, valid(offered_rows(documents, CREATURE_MOVE)).drop("entity")),
-            partial(storage.seed, CREATURE_MOVE, read_input(spark, data_dir, CREATURE_MOVE.name)),
-        ],
-    )
-    keyed = with_row_number(links, ["change_id", "position"], "id", first=next_free_key(table.read()))
-    table.append(keyed, table.next_batch())
-    return table.read().where("change_id IS NOT NULL").select("id", "change_id", "position", *CREATURE_MOVE.columns)
+    # Documents are put in order before they are flattened, so the far more numerous links are never shuffled.
+    links = valid(offered_rows(documents.repartitionByRange("change_id"), CREATURE_MOVE))
+    columns = ["change_id", "position", *CREATURE_MOVE.columns]
+    table.append(number_ranges(links.select(*columns), columns[:2], "id", first=next_free_key(table.read())), batch)
+    return table.read().where("change_id IS NOT NULL").select("id", *columns)

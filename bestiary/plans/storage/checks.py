@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.model import LINK_TABLES, STORED_TABLES, StorageTable
-from bestiary.operators.frames import union_all
+from bestiary.operators.frames import local_rows, union_all
 from bestiary.sources.inputs import StoredTables, read_input
 
 # The entity table that each checked link column points into.
@@ -27,7 +29,11 @@ LINK_FLAGS = {
 
 
 def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the creatures, moves, types and generations that links point to but storage doesn't hold."""
+    """Find the creatures, moves, types and generations that links point to but storage doesn't hold.
+
+    Each missing id has a row per link table and column, with its number of ``links`` and the lowest key
+    among them. Links are counted per id first, so a popular id is looked up once.
+    """
     tables = StoredTables(spark, data_dir)
 
     def orphans(table: str, column: str) -> DataFrame:
@@ -45,7 +51,10 @@ def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incomplete_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored creatures that lack moves, types, stats or a generation, and so drop out of marts."""
+    """List the stored creatures that lack moves, types, stats or a generation, and so drop out of marts.
+
+    A flag per link table tells what a creature has. An id with several names is listed under the smallest.
+    """
     flags = list(LINK_FLAGS.values())
     linked = union_all(
         read_input(spark, data_dir, table).selectExpr("creature_id", f"true AS {flag}")
@@ -61,23 +70,31 @@ def incomplete_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many repeated keys each stored table has, and how many of them disagree in their value."""
+    """Measure how many repeated and conflicting rows the append-only loads have left in each stored table.
 
-    def repeats(table: StorageTable) -> DataFrame:
-        values = [column for column in table.columns if column not in table.natural_key]
-        conflict = " OR ".join(f"min({value}) <> max({value})" for value in values) or "false"
-        return (
-            read_input(spark, data_dir, table.name)
-            .groupBy(*table.natural_key)
-            .agg(F.count("*").alias("copies"), F.expr(f"{conflict} AS conflicting"))
-            .selectExpr(
-                f"'{table.name}' AS table_name",
-                "coalesce(sum(copies), 0) AS row_count",
-                "count(*) AS key_count",
-                "count_if(copies > 1) AS repeated_keys",
-                "coalesce(max(copies), 0) AS max_copies",
-                "count_if(conflicting) AS conflicting_keys",
-            )
-        )
+    A row's key is an entity's id or both ends of a link. A key is repeated if it has several rows, and
+    conflicting if these differ in their name or their stat value.
+    """
 
-    return union_all(map(repeats, STORED_TABLES))
+    def per_key(tables: Sequence[StorageTable]) -> DataFrame:
+        rows = []
+        for table in tables:
+            key, value = table.natural_key, table.columns[-1]
+            columns = [f"'{table.name}' AS table_name", f"{key[0]} AS head", f"{key[-1]} AS tail", f"{value} AS value"]
+            rows.append(read_input(spark, data_dir, table.name).selectExpr(*columns))
+        keys = union_all(rows).groupBy("table_name", "head", "tail")
+        return keys.agg(F.count("*").alias("copies"), F.expr("min(value) <> max(value) AS conflicting"))
+
+    names = local_rows(spark, [(table.name,) for table in STORED_TABLES], "table_name string")
+    entity_tables = [table for table in STORED_TABLES if not table.is_link]
+    return (
+        union_all([per_key(entity_tables), per_key(LINK_TABLES), names])
+        .groupBy("table_name")
+        .agg(
+            F.expr("coalesce(sum(copies), 0) AS row_count"),
+            F.expr("count(copies) AS key_count"),
+            F.expr("count_if(copies > 1) AS repeated_keys"),
+            F.expr("coalesce(max(copies), 0) AS max_copies"),
+            F.expr("count_if(conflicting) AS conflicting_keys"),
+        )
+    )

@@ -27,12 +27,13 @@ def creature_documents(dim_creature: DataFrame, creature_stat: DataFrame) -> Dat
 def export_creature_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored creatures as JSON array files that route to ``creature``, and read them back.
 
-    Each run writes a complete new batch under ``export``, which replaces the one before.
+    A document has the shape of a reduced creature, so another warehouse can stage the files. An id with two
+    names gives two documents. The job writes a complete new batch under ``export``, which replaces the one
+    before, and returns the documents as it reads them from there.
     """
     tables = (read_input(spark, data_dir, name) for name in ("dim_creature", "creature_stat"))
     documents = materialize(creature_documents(*tables))
     export = BatchFolder(output_folder(spark, output) / "export")
     with export.writing() as pending:
-        text = F.to_json(F.struct(*documents.columns))
-        write_json_arrays(documents, pending, element=text, directory=F.lit("creatures"), ending=F.lit("creature"))
+        write_json_arrays(documents, pending, element="to_json(struct(*))", directory="'all'", ending="'creature'")
     return read_json_arrays(export.newest(), CREATURE_DOCUMENT_SCHEMA, ending="creature")

@@ -1,7 +1,7 @@
 """Merging staging into storage, in place of the appends that pile up repeats.
 
-Each job works on its own copy of a table, which starts from the stored one. The merged table is
-published as a new snapshot, so a stop leaves the earlier one whole, and a merge that changes nothing
+Each job works on its own copy of a table under ``merged_storage``, which starts from the stored one. The merged
+table is published as a new snapshot, so a stop leaves the earlier one whole, and a merge that changes nothing
 publishes nothing.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bestiary.concurrency import run_together
 from bestiary.functions.json_values import integer
-from bestiary.model import CREATURE_MOVE, CREATURE_STAT, ENTITY_TABLES
+from bestiary.model import CREATURE_MOVE, CREATURE_STAT, ENTITY_TABLES, StorageTable
 from bestiary.operators.frames import union_all
 from bestiary.operators.joins import skew_join
 from bestiary.operators.keys import next_free_key, with_unique_keys
@@ -30,6 +30,7 @@ from bestiary.plans.staging.feed import (
     with_identity,
 )
 from bestiary.plans.storage.tables import current_stats
+from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import StoredTables, read_input
 from bestiary.sources.scratch import materialize, materialize_and_measure, output_folder
 from bestiary.sources.tables import SnapshotTable
@@ -37,6 +38,11 @@ from bestiary.sources.tables import SnapshotTable
 _ACTION = "CASE WHEN stored IS NULL THEN 'inserted' WHEN staged <> stored THEN 'updated' ELSE 'unchanged' END AS action"
 
 
+def merged_table(root: Folder, table: StorageTable) -> SnapshotTable:
+    """The copy of a storage table that the merges keep under ``root``."""
+    return SnapshotTable(root / f"merged_storage/{table.name}")
+
+
 def _publish_changes(table: SnapshotTable, rows: DataFrame, changes: int) -> None:
     if changes or not table.batches():
         table.publish(rows)
@@ -45,11 +51,13 @@ def _publish_changes(table: SnapshotTable, rows: DataFrame, changes: int) -> Non
 def upsert_entities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge staged documents into the entity tables, so that every id has exactly one, current name.
 
-    The latest valid document gives the name. An id that was stored under several names keeps the smallest.
+    The latest valid document gives the name, and invalid ones are quarantined. An id that was stored under
+    several names starts from the smallest. The result says of every id whether it was ``inserted``,
+    ``updated`` or ``unchanged``.
     """
     root = output_folder(spark, output)
     originals = StoredTables(spark, data_dir)
-    copies = {table.entity: SnapshotTable(root / "storage" / table.name) for table in ENTITY_TABLES}
+    copies = {table.entity: merged_table(root, table) for table in ENTITY_TABLES}
     stored = union_all(
         copies[table.entity].read_or(originals[table.name]).withColumn("entity", F.lit(table.entity))
         for table in ENTITY_TABLES
@@ -67,53 +75,53 @@ def upsert_entities(spark: SparkSession, data_dir: str, output: str | None = Non
         **{entity: f"count_if(entity = '{entity}' AND action <> 'unchanged')" for entity in copies},
     )
     writes = [
-        partial(_publish_changes, copy, merged.where(F.col("entity") == entity).select("id", "name"), changes[entity])
+        partial(_publish_changes, copy, merged.where(f"entity = '{entity}'").select("id", "name"), changes[entity])
         for entity, copy in copies.items()
     ]
-    run_together(spark, [*writes, partial(SnapshotTable(root / "quarantine/entities").publish, invalid(documents))])
+    quarantine = partial(SnapshotTable(root / "quarantine/merged_entities").publish, invalid(documents))
+    run_together(spark, [*writes, quarantine])
     return merged
 
 
 def merge_creature_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert staged stat values into ``creature_stat``, leaving one row per creature and stat.
+    """Upsert staged stat values into ``creature_stat``, so that a reloaded creature's stats count once.
 
-    Stored rows keep their keys. A stat that a newer document lacks is kept.
+    The latest valid value of a stat wins, and invalid ones are quarantined. Stored rows keep their keys, and a
+    stat that a newer document lacks is kept. The result has each creature's stats with their old and new
+    values, and whether they were ``inserted``, ``updated`` or ``unchanged``.
     """
     root = output_folder(spark, output)
-    table = SnapshotTable(root / "storage" / CREATURE_STAT.name)
+    table = merged_table(root, CREATURE_STAT)
     stat = CREATURE_STAT.natural_key
     stored = current_stats(table.read_or(read_input(spark, data_dir, CREATURE_STAT.name)))
     documents = read_inserts(spark, data_dir, CREATURE_STAT.entity).select("entity", "data", *VERSION_ORDER)
-    offered = materialize(offered_rows(documents, CREATURE_STAT).drop("entity"))
-    staged = valid(offered).groupBy(*stat).agg(F.max_by("base_stat", F.struct(*VERSION_ORDER, "position")).alias("staged"))
+    offered = materialize(offered_rows(documents, CREATURE_STAT).drop("entity", "table_name"))
+    newest = F.max_by("base_stat", F.struct(*VERSION_ORDER, "position")).alias("staged")
     merged, measured = materialize_and_measure(
         stored.withColumnRenamed("base_stat", "stored")
-        .join(staged, stat, "full")
+        .join(valid(offered).groupBy(*stat).agg(newest), stat, "full")
         .selectExpr("id", *stat, "coalesce(staged, stored) AS base_stat", "stored AS old_base_stat", _ACTION),
         changes="count_if(action <> 'unchanged')",
         free_key="coalesce(max(id), 0) + 1",
     )
-    keyed = merged.where("id IS NOT NULL").unionByName(with_unique_keys(merged.where("id IS NULL"), measured["free_key"]))
-    run_together(
-        spark,
-        [
-            partial(_publish_changes, table, keyed.select("id", *CREATURE_STAT.columns), measured["changes"]),
-            partial(SnapshotTable(root / "quarantine" / CREATURE_STAT.name).publish, invalid(offered)),
-        ],
-    )
+    inserted = with_unique_keys(merged.where("id IS NULL"), measured["free_key"], source=merged)
+    keyed = merged.where("id IS NOT NULL").unionByName(inserted).select("id", *CREATURE_STAT.columns)
+    quarantine = partial(SnapshotTable(root / "quarantine/merged_stats").publish, invalid(offered))
+    run_together(spark, [partial(_publish_changes, table, keyed, measured["changes"]), quarantine])
     return merged.drop("id")
 
 
 def sync_creature_moves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace each restaged move's stored links with those of its latest document, and list the differences.
 
-    Kept links keep their keys, and moves without a document are left alone.
+    Only documents with an integer id and a list of learners count; an empty list removes all of a move's
+    links. Kept links keep their keys, and moves without a document are left alone. The result has each link
+    that was ``added`` or ``removed``.
     """
-    table = SnapshotTable(output_folder(spark, output) / "storage" / CREATURE_MOVE.name)
+    table = merged_table(output_folder(spark, output), CREATURE_MOVE)
     stored = table.read_or(read_input(spark, data_dir, CREATURE_MOVE.name))
-    shape = document_shape(CREATURE_MOVE.fields, CREATURE_MOVE.list_key)
     documents = (
-        with_parsed(read_inserts(spark, data_dir, CREATURE_MOVE.entity), "data", shape)
+        with_parsed(read_inserts(spark, data_dir, CREATURE_MOVE.entity), "data", document_shape(CREATURE_MOVE))
         .where(f"{integer('doc.id')} IS NOT NULL AND doc.learned_by_creature IS NOT NULL")
         .selectExpr(
             f"{integer('doc.id')} AS move_id",
@@ -121,7 +129,9 @@ def sync_creature_moves(spark: SparkSession, data_dir: str, output: str | None =
             *VERSION_ORDER,
         )
     )
-    restaged = materialize(latest(documents, ["move_id"], VERSION_ORDER))
+    restaged, free_key = run_together(
+        spark, [partial(materialize, latest(documents, ["move_id"], VERSION_ORDER)), partial(next_free_key, stored)]
+    )
     link = ["move_id", "creature_id"]
     wanted = restaged.selectExpr("move_id", "explode(learners) AS creature_id", "true AS wanted")
     present = skew_join(stored, restaged, ["move_id"], "left_semi").selectExpr(*link, "false AS wanted")
@@ -134,13 +144,16 @@ def sync_creature_moves(spark: SparkSession, data_dir: str, output: str | None =
         changes="count(*)",
     )
     kept = skew_join(stored, differences.where("action = 'removed'"), link, "left_anti")
-    added = with_unique_keys(differences.where("action = 'added'").select(*link), next_free_key(stored))
+    added = with_unique_keys(differences.where("action = 'added'").select(*link), free_key, source=differences)
     _publish_changes(table, kept.unionByName(added).select(*stored.columns), measured["changes"])
     return differences
 
 
 def deduplicate_creature_moves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite ``creature_move`` with one row per link, which keeps its lowest key and counts its copies."""
+    """Rewrite ``creature_move`` without the repeats that reloads left, as ``deduplicated/creature_move``.
+
+    Each link keeps its lowest key and gets its number of ``copies``.
+    """
     links = read_input(spark, data_dir, CREATURE_MOVE.name).groupBy(*CREATURE_MOVE.natural_key)
-    table = SnapshotTable(output_folder(spark, output) / "storage" / CREATURE_MOVE.name)
+    table = SnapshotTable(output_folder(spark, output) / f"deduplicated/{CREATURE_MOVE.name}")
     return table.publish(links.agg(F.min("id").alias("id"), F.count("*").alias("copies")))

@@ -1,17 +1,18 @@
-"""The writable storage tables."""
+"""The writable storage tables, and readings of them that see through repeated loads."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.model import STORAGE_TABLES, StorageTable
 from bestiary.operators.frames import spread
 from bestiary.operators.keys import next_free_key, with_unique_keys
-from bestiary.plans.staging.feed import invalid, offered_rows, valid
+from bestiary.plans.staging.feed import offered_rows
 from bestiary.sources.folders import Folder
-from bestiary.sources.scratch import cached
-from bestiary.sources.tables import AppendTable
+from bestiary.sources.tables import CheckedTable, append_checked
 
 # The batch that holds a table's copy of earlier rows. Loads number their batches from 1.
 SEED_BATCH = 0
@@ -27,37 +28,35 @@ class Storage:
         self.root = root
         self.lineage = lineage
 
-    def table(self, table: StorageTable) -> AppendTable:
-        return AppendTable(self.root / "storage" / table.name, f"{table.schema}, {self._origin(table)}")
-
-    def quarantine(self, table: StorageTable) -> AppendTable:
-        values = ", ".join(f"{field.column} {field.type}" for field in table.fields)
-        return AppendTable(self.root / "quarantine" / table.name, f"{self._origin(table)}, {values}, reason string")
+    def table(self, table: StorageTable) -> CheckedTable:
+        schema = f"{table.schema}, {self.lineage}" + (", position int" if table.is_link else "")
+        return CheckedTable(self.root / f"storage/{table.name}", self.root / f"quarantine/{table.name}", schema)
 
     def read_all(self) -> dict[str, DataFrame]:
         return {table.name: self.table(table).read() for table in STORAGE_TABLES}
 
     def seed(self, table: StorageTable, rows: DataFrame) -> None:
-        """Start a table from a copy of ``rows``, keys included. A second call changes nothing."""
-        self.table(table).append(rows, SEED_BATCH)
+        """Start a table from a copy of ``rows``, keys included. A table that has begun is left as it is."""
+        target = self.table(table)
+        if not target.batches():
+            target.append(rows, SEED_BATCH)
 
-    def load(self, table: StorageTable, documents: DataFrame, batch: int) -> None:
-        """Append the valid rows of a batch of staged ``documents`` and quarantine the others.
+    def load(self, tables: Sequence[StorageTable], documents: DataFrame, batch: int) -> None:
+        """Append a batch of staged ``documents`` to one link table, or to any number of entity tables.
 
-        No null reaches the table. Repeating a batch, wholly or after a stop within it, adds nothing twice.
+        Invalid rows are quarantined in the same pass, so no null reaches a table. Repeating a batch, wholly
+        or after a stop within it, adds nothing twice.
         """
+        rows = offered_rows(spread(documents), *tables)
+        if tables[0].is_link:
+            rows = with_unique_keys(rows, self._first_key(tables[0], batch), source=documents)
+        append_checked(rows, "table_name", {table.name: self.table(table) for table in tables}, batch)
+
+    def _first_key(self, table: StorageTable, batch: int) -> int:
+        """Keys rise from batch to batch, so only the last one has to be searched for the largest."""
         target = self.table(table)
-        with cached(offered_rows(spread(documents), table)) as offered:
-            rows = valid(offered)
-            if table.is_link:
-                # Keys rise from batch to batch, so the largest is in the last one.
-                earlier = target.batches(before=batch)
-                rows = with_unique_keys(rows, next_free_key(target.read_batches(earlier[-1:])) if earlier else 1)
-            target.append(rows, batch)
-            self.quarantine(table).append(invalid(offered), batch)
-
-    def _origin(self, table: StorageTable) -> str:
-        return f"{self.lineage}, position int" if table.is_link else self.lineage
+        earlier = target.batches(before=batch)
+        return next_free_key(target.read_batches(earlier[-1:])) if earlier else 1
 
 
 def current_stats(creature_stat: DataFrame) -> DataFrame:

@@ -2,46 +2,80 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bestiary.concurrency import run_together
-from bestiary.model import ENTITIES, STORAGE_TABLES
+from bestiary.model import ENTITIES, ENTITY_TABLES, LINK_TABLES, StorageTable
 from bestiary.plans.extraction.documents import latest_per_url, successful
 from bestiary.plans.extraction.run import LandingZone
-from bestiary.plans.marts.views import VIEWS, all_marts, create_view
+from bestiary.plans.marts.views import VIEWS, Marts
 from bestiary.plans.storage.tables import Storage
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import read_input
 from bestiary.sources.json_arrays import stream_file_writes
 from bestiary.sources.scratch import output_folder
-from bestiary.streaming.consumers import run_consumers
+from bestiary.streaming.consumers import Consumer, run_consumers
 from bestiary.streaming.loads import storage_load
 from bestiary.streaming.staging import Staging, landing_stream
 
-# Columns that storage rows take over from their staged document: name, type and SQL over the staged row.
-FILE_LINEAGE = (("filename", "string", "filename"), ("file_position", "int", "position"))
-RUN_LINEAGE = (("run_id", "bigint", "regexp_extract(filename, '/run_id=(-?[0-9]+)/[^/]*$', 1)"), *FILE_LINEAGE)
-
-
-def load_warehouse(
-    file_writes: DataFrame, root: Folder, lineage: tuple[tuple[str, str, str], ...], every: str | None = None
-) -> Storage:
-    """Stage a stream of landed files and run the nine loads, each a consumer of one staging table."""
-    staging = Staging(root)
-    storage = Storage(root, ", ".join(f"{name} {sql_type}" for name, sql_type, _ in lineage))
-    columns = [f"CAST({sql} AS {sql_type}) AS {name}" for name, sql_type, sql in lineage]
-    loads = [
-        storage_load(staging.stream(table.entity).selectExpr("entity", "data", *columns), storage, table)
-        for table in STORAGE_TABLES
-    ]
-    if every:
-        run_consumers([staging.consumer(file_writes), *loads], every)
-    else:
-        run_consumers([staging.consumer(file_writes)])
-        run_consumers(loads)
-    return storage
+
+class Lineage(NamedTuple):
+    """A column that storage rows take over from their staged document, as ``sql`` over the staged row."""
+
+    column: str
+    type: str
+    sql: str
+
+
+FILE_LINEAGE = (Lineage("filename", "string", "filename"), Lineage("file_position", "int", "position"))
+RUN_LINEAGE = (Lineage("run_id", "bigint", "regexp_extract(filename, '/run_id=(-?[0-9]+)/[^/]*$')"), *FILE_LINEAGE)
+
+
+class Warehouse:
+    """The staging and storage layers under ``root``, and the loads between them."""
+
+    def __init__(self, root: Folder, lineage: Sequence[Lineage] = FILE_LINEAGE):
+        self.staging = Staging(root)
+        self.storage = Storage(root, ", ".join(f"{entry.column} {entry.type}" for entry in lineage))
+        self._lineage = [f"CAST({entry.sql} AS {entry.type}) AS {entry.column}" for entry in lineage]
+
+    def load(self, file_writes: DataFrame, every: str | None = None) -> None:
+        """Stage a stream of landed files and fill the nine storage tables from staging.
+
+        Each link table has a consumer of its own, and the five entity tables share one.
+        """
+        stage = self.staging.consumer(file_writes)
+        loads = [self._storage_load(ENTITY_TABLES), *(self._storage_load([table]) for table in LINK_TABLES)]
+        if every:
+            run_consumers([stage, *loads], every)
+        else:
+            run_consumers([stage])
+            run_consumers(loads)
+
+    def create_mart_views(self) -> Marts:
+        marts = Marts(self.storage.read_all())
+        for name in VIEWS:
+            marts.create_view(name)
+        return marts
+
+    def create_views(self) -> None:
+        """Offer all layers to SQL: the marts and storage tables by name, and staging as ``staging_<entity>``.
+
+        In the staging views ``data`` is a VARIANT, so ``data:generation.id::int`` reads a path.
+        """
+        self.create_mart_views()
+        for name, rows in self.storage.read_all().items():
+            rows.createOrReplaceTempView(name)
+        for entity, table in self.staging.tables.items():
+            documents = table.read().withColumn("data", F.try_parse_json("data"))
+            documents.createOrReplaceTempView(f"staging_{entity.replace('-', '_')}")
+
+    def _storage_load(self, tables: Sequence[StorageTable]) -> Consumer:
+        documents = self.staging.stream(*(table.entity for table in tables))
+        return storage_load(documents.selectExpr("entity", "data", *self._lineage), self.storage, tables, "warehouse")
 
 
 def build_warehouse(
@@ -49,22 +83,25 @@ def build_warehouse(
 ) -> DataFrame:
     """Deploy the warehouse from nothing: stage the landed files, load storage and serve the four marts.
 
-    Files come from the ``landing`` folder if one is given, and otherwise from the ``landed_files`` log.
-    The marts are offered as views and returned together.
+    Files come from the ``landing`` folder if one is given, and otherwise from the ``landed_files`` log. Running
+    the job again takes in only new files. The marts are offered as views, and returned together by letter:
+    the counts per type (a) and move (b), the stat totals (c) and the type by generation grid (d).
     """
-    tables = load_warehouse(landing_stream(spark, data_dir, landing), output_folder(spark, output), FILE_LINEAGE, every).read_all()
-    run_together(spark, [partial(create_view, name, tables) for name in VIEWS])
-    return all_marts(tables)
+    warehouse = Warehouse(output_folder(spark, output))
+    warehouse.load(landing_stream(spark, data_dir, landing), every)
+    return warehouse.create_mart_views().all_rows()
 
 
 def crawl_to_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry each crawl run from raw documents through landing, staging and storage to its own four marts.
 
-    All runs go through the same jobs and tables, kept apart by ``run_id``.
+    All runs go through the same jobs and tables, kept apart by ``run_id``. The result has the shape of
+    :func:`build_warehouse`'s, per run.
     """
     root = output_folder(spark, output)
     responses = latest_per_url(successful(read_input(spark, data_dir, "api_responses")))
     landing = LandingZone(root)
     landing.land(responses.where(responses.endpoint.isin(*ENTITIES)))
-    storage = load_warehouse(stream_file_writes(landing.files.folder), root, RUN_LINEAGE)
-    return all_marts(storage.read_all(), within=["run_id"])
+    warehouse = Warehouse(root, RUN_LINEAGE)
+    warehouse.load(stream_file_writes(landing.files.folder))
+    return Marts(warehouse.storage.read_all(), within=["run_id"]).all_rows()

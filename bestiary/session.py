@@ -8,9 +8,15 @@ from pyspark.sql import SparkSession
 
 # Results are the same in any session. These settings only make the jobs faster and sturdier.
 RECOMMENDED_SETTINGS = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Joins rely on adaptive execution to broadcast what it measures to be small and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose partitions are measured to be this small hashes one side and sorts neither.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Every streaming query has a session of its own, and would otherwise compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

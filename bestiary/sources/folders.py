@@ -16,7 +16,9 @@ class Folder:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        below = Folder(self.spark, f"{self.path}/{name}")
+        below._files = self._files
+        return below
 
     def __repr__(self) -> str:
         return f"{type(self).__name__}({self.path!r})"
@@ -37,6 +39,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -55,6 +60,7 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self._files = parent._files
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder to ``target``, which must not exist."""

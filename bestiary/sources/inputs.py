@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.model import DIM_STAT, STORAGE_TABLES, STORED_TABLES
 from bestiary.operators.frames import no_rows
+from bestiary.sources.folders import Folder
 
 SCHEMAS = {
     "listing_pages": (
@@ -55,6 +56,7 @@ class StoredTables(Mapping[str, DataFrame]):
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream: the files it has now, then each file that is added."""
-    # A file stream accepts a single file only when it is named by a glob, hence the braces.
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
+    location = Folder(spark, f"{data_dir}/{table}.parquet")
+    # A file stream accepts a single file only when it is named by a glob, hence the braces.
+    return reader.parquet(f"{data_dir}/{{{table}}}.parquet" if location.is_file() else location.path)

@@ -17,8 +17,7 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from bestiary.sources.folders import Folder, OwnFolder
 from bestiary.sources.inputs import MICRO_BATCH_BYTES
@@ -31,26 +30,21 @@ FILE_BYTES = 8 * 2**20
 
 
 def write_json_arrays(
-    rows: DataFrame,
-    folder: OwnFolder,
-    *,
-    element: Column,
-    directory: Column,
-    ending: Column,
-    file_bytes: int = FILE_BYTES,
+    rows: DataFrame, folder: OwnFolder, *, element: str, directory: str, ending: str, file_bytes: int = FILE_BYTES
 ) -> None:
     """Write the JSON text ``element`` of each row to ``<directory>/part-<n>-<ending>.json``.
 
-    Rows are range partitioned, so a small group makes one file and a large one is shared by many tasks.
+    All three are SQL. Rows are range partitioned, so a small group makes one file and a large one is shared
+    by many tasks. That reads ``rows`` twice, so they should be stored.
     """
-    placed = rows.select(
-        directory.alias("directory"),
-        F.url_encode(ending).alias("ending"),
-        F.xxhash64(*rows.columns).alias("spread"),
-        element.cast("binary").alias("element"),
+    placed = rows.selectExpr(
+        f"{directory} AS directory",
+        f"url_encode({ending}) AS ending",
+        "xxhash64(*) AS salt",
+        f"CAST({element} AS binary) AS element",
     )
-    order = ["directory", "ending", "spread"]
-    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order, "element").drop("spread")
+    order = ["directory", "ending", "salt"]
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order, "element").drop("salt")
     folder.create()
     write = partial(_write_partition, re.sub("^s3[an]:", "s3:", folder.uri), file_bytes)
     ordered.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()

@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="bestiary-"))
         path = context.getCheckpointDir()
@@ -39,27 +39,23 @@ def output_folder(spark: SparkSession, output: str | None) -> Folder:
 
 def write_parquet(rows: DataFrame, folder: Folder, **measures: str) -> dict:
     """Write ``rows`` to a new folder and return the SQL aggregates in ``measures``, taken on the way."""
-    if not measures:
-        rows.write.parquet(folder.path)
-        return {}
     seen = Observation()
     rows.observe(seen, *(F.expr(sql).alias(name) for name, sql in measures.items())).write.parquet(folder.path)
     return seen.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them with their lineage cut."""
-    return materialize_and_measure(rows)[0]
+    folder = _new_folder(rows.sparkSession)
+    rows.write.parquet(folder.path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also return SQL aggregates of the rows at no further pass."""
-    spark = rows.sparkSession
-    folder = OwnFolder(_scratch(spark), "rows")
-    if (short_lived := _short_lived.get()) is not None:
-        short_lived.append(folder)
+    folder = _new_folder(rows.sparkSession)
     measured = write_parquet(rows, folder, **measures)
-    return spark.read.schema(rows.schema).parquet(folder.path), measured
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), measured
 
 
 @contextmanager
@@ -75,21 +71,14 @@ def short_lived_results() -> Iterator[None]:
             folder.remove()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` between the actions of a block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def _scratch(spark: SparkSession) -> OwnFolder:
+def _new_folder(spark: SparkSession) -> OwnFolder:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared.path)
     if key not in _application_scratch:
-        folder = OwnFolder(shared, "bestiary-scratch")
-        folder.remove_at_exit()
-        _application_scratch[key] = folder
-    return _application_scratch[key]
+        scratch = OwnFolder(shared, "bestiary-scratch")
+        scratch.remove_at_exit()
+        _application_scratch[key] = scratch
+    folder = OwnFolder(_application_scratch[key], "rows")
+    if (short_lived := _short_lived.get()) is not None:
+        short_lived.append(folder)
+    return folder

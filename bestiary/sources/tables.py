@@ -1,6 +1,6 @@
 """Output tables that survive a stop at any point.
 
-A table is a folder of plain Parquet batches, ``batch=<number>``. A batch is written under a hidden
+A table is a folder of plain Parquet partitions, ``batch=<number>``. A batch is written under a hidden
 name and then renamed, so readers see all of it or nothing, and writing a number again is a no-op.
 That turns the at-least-once calls of ``foreachBatch`` into exactly-once output. Like a streaming
 checkpoint, a table needs one writer at a time and a file system with atomic renames.
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,8 @@ from bestiary.sources.scratch import materialize, write_parquet
 
 _BATCH = "batch="
 _PENDING = "_pending"
+_WRITER = "_writer-"
+_NO_REASON = "none"
 
 
 class BatchFolder:
@@ -34,6 +35,14 @@ class BatchFolder:
         self.folder = folder
         self.spark = folder.spark
 
+    def claim(self, writer: str) -> None:
+        """Create the folder for ``writer`` alone. Another would take this one's batch numbers for its own."""
+        others = {name for name in self.folder.names() if name.startswith(_WRITER)} - {_WRITER + writer}
+        if others:
+            owner = others.pop().removeprefix(_WRITER)
+            raise RuntimeError(f"{self.folder.path} is written by {owner}; give {writer} another output folder")
+        (self.folder / f"{_WRITER}{writer}").create()
+
     def location(self, batch: int) -> Folder:
         return self.folder / f"{_BATCH}{batch}"
 
@@ -66,14 +75,6 @@ class BatchFolder:
             pending.remove()
             raise
 
-    def _scan(self, schema: str, batches: Sequence[int]) -> DataFrame:
-        """The Parquet rows of some batches, with their ``batch`` number."""
-        schema = f"{schema}, batch bigint"
-        if not batches:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self.location(batch).path for batch in batches))
-
 
 class AppendTable(BatchFolder):
     """A table whose rows are those of all its batches."""
@@ -82,30 +83,29 @@ class AppendTable(BatchFolder):
         super().__init__(folder)
         self.schema = schema
 
-    @cached_property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the declared columns of ``rows``, matched by name. Without rows nothing is committed."""
-        if self.has(batch):
-            return
+        """Add the declared columns of ``rows``, matched by name. Without rows nothing is committed.
+
+        The rows are computed even for a batch that the table has, because a stateful stream saves its
+        state only while its output is read.
+        """
         pending = OwnFolder(self.folder, _PENDING)
         try:
             declared = rows.to(StructType.fromDDL(self.schema))
-            if write_parquet(declared, pending / "rows", written="count(*)")["written"]:
+            if write_parquet(declared, pending / "rows", written="count(*)")["written"] and not self.has(batch):
                 pending.move_entry("rows", self.location(batch))
         finally:
             pending.remove()
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self.read_batches(self.batches(before))
-
-    def read_since(self, batch: int) -> DataFrame:
-        return self.read_batches([number for number in self.batches() if number >= batch])
+        """The rows of the batches ``before`` one, or of all. ``REFRESH TABLE`` extends a view of all."""
+        if before is None and self.folder.exists():
+            return self._scan([self.folder]).drop("batch")
+        return self.read_batches(self.batches(before)).drop("batch")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        return self._scan(self.schema, batches).drop("batch")
+        """The rows of some committed batches, with their ``batch`` number."""
+        return self._scan([self.location(batch) for batch in batches])
 
     def stream(self) -> DataFrame:
         """The table's rows as a stream: those it has now, then each batch as it is committed."""
@@ -113,21 +113,42 @@ class AppendTable(BatchFolder):
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MICRO_BATCH_BYTES)
         return reader.schema(self.schema).parquet(self.folder.path)
 
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        schema = f"{self.schema}, batch bigint"
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in folders))
+
+
+class CheckedTable(AppendTable):
+    """An append table with a ``quarantine``, which holds the rows that it refused, partitioned by ``reason``."""
 
-def append_routed(rows: DataFrame, column: str, tables: Mapping[str, AppendTable], batch: int) -> None:
-    """Append each row to the table that its ``column`` names, in one pass over the rows.
+    def __init__(self, folder: Folder, quarantine: Folder, schema: str):
+        super().__init__(folder, schema)
+        self.quarantine = AppendTable(quarantine, f"{schema}, reason string")
 
-    The tables share a schema. After a stop between two of them, the same call fills in the rest.
+
+def append_checked(rows: DataFrame, route: str, tables: Mapping[str, CheckedTable], batch: int) -> None:
+    """Append each row to the table that its column ``route`` names or, if it has a ``reason``, to its quarantine.
+
+    The tables share a schema, and all of them are written in one pass over the rows. After a stop between
+    two of their commits, the same call fills in the rest.
     """
     first = next(iter(tables.values()))
+    declared = rows.to(StructType.fromDDL(f"{first.schema}, {route} string, reason string"))
     pending = OwnFolder(first.folder, _PENDING)
     try:
-        declared = rows.to(StructType.fromDDL(f"{first.schema}, {column} string"))
-        declared.write.partitionBy(column).parquet(pending.path)
-        written = pending.names()
-        for value, table in tables.items():
-            if f"{column}={value}" in written and not table.has(batch):
-                pending.move_entry(f"{column}={value}", table.location(batch))
+        verdicts = declared.selectExpr(
+            "* EXCEPT (reason)", "reason IS NULL AS accepted", f"coalesce(reason, '{_NO_REASON}') AS reason"
+        )
+        verdicts.write.partitionBy(route, "accepted", "reason").parquet(pending.path)
+        for name, table in tables.items():
+            parts = {"accepted=false": table.quarantine, f"accepted=true/reason={_NO_REASON}": table}
+            for part, target in parts.items():
+                entry = f"{route}={name}/{part}"
+                if (pending / entry).exists() and not target.has(batch):
+                    pending.move_entry(entry, target.location(batch))
     finally:
         pending.remove()
 
@@ -145,15 +166,16 @@ class SnapshotTable(BatchFolder):
         super().__init__(folder)
         self._published: list[OwnFolder] = []
 
-    def publish(self, rows: DataFrame, batch: int | None = None, partition_by: str | None = None) -> DataFrame:
+    def publish(self, rows: DataFrame, batch: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
-        if batch is None or not self.has(batch):
-            with self.writing(batch) as pending:
-                rows.write.parquet(pending.path, partitionBy=partition_by)
-            self._published.append(pending)
-            if len(self._published) > self.KEPT_SNAPSHOTS:
-                self._published.pop(0).remove()
-        return self.spark.read.schema(rows.schema).parquet(self.newest().path)
+        if batch is not None and self.has(batch):
+            return self.read_or(rows)
+        with self.writing(batch) as snapshot:
+            rows.write.parquet(snapshot.path, partitionBy=partition_by)
+        self._published.append(snapshot)
+        if len(self._published) > self.KEPT_SNAPSHOTS:
+            self._published.pop(0).remove()
+        return self.spark.read.schema(rows.schema).parquet(snapshot.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.newest().path)
@@ -183,7 +205,7 @@ class UpsertTable(BatchFolder):
         """The rows as they were ``before`` a batch, or only those that match ``scope`` on its key columns."""
         batches = self.batches(before)
         last_rewrite = max(len(batches) - 1, 0) // self.REWRITE_EVERY * self.REWRITE_EVERY
-        rows = self._scan(self._changes.schema, batches[last_rewrite:])
+        rows = self._changes.read_batches(batches[last_rewrite:])
         if batches and scope is not None:
             rows = restrict_to(rows, scope)
         if len(batches) > last_rewrite + 1:
@@ -200,15 +222,22 @@ class UpsertTable(BatchFolder):
 
     def replace(self, scope: DataFrame, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the only rows that match ``scope``."""
-        gone = self.read(batch, scope).join(rows, self.key, "left_anti")
-        self.upsert(union_all([rows, gone.withColumn("deleted", F.lit(True))]), batch)
-
-    def accumulate(self, rows: DataFrame, batch: int, drop_when: str = "false", **merge: str) -> None:
-        """Fold ``rows`` into the stored ones, each value column by the SQL aggregate that ``merge`` names."""
-        rows = rows.select(*self.key, *merge)
-        merged = (
-            rows.unionByName(self.read(before=batch, scope=rows.select(*self.key)))
-            .groupBy(*self.key)
-            .agg(*(F.expr(f"{function}({column}) AS {column}") for column, function in merge.items()))
-        )
-        self.upsert(merged.withColumn("deleted", F.expr(drop_when)), batch)
+        if self.batches(before=batch):
+            gone = self.read(batch, scope).join(rows, self.key, "left_anti")
+            rows = union_all([rows, gone.withColumn("deleted", F.lit(True))])
+        self.upsert(rows, batch)
+
+    def accumulate(
+        self, rows: DataFrame, batch: int, merge: Mapping[str, str], derived: Mapping[str, str] | None = None
+    ) -> None:
+        """Fold ``rows`` into the stored ones, each value column by the SQL aggregate that ``merge`` names.
+
+        ``derived`` has the SQL of further columns, such as ``deleted``, over the merged values.
+        """
+        aggregates = [F.expr(f"{function}({column}) AS {column}") for column, function in merge.items()]
+        merged = rows.groupBy(*self.key).agg(*aggregates)
+        if self.batches(before=batch):
+            arrived = materialize(merged)
+            stored = self.read(before=batch, scope=arrived.select(*self.key))
+            merged = union_all([stored, arrived]).groupBy(*self.key).agg(*aggregates)
+        self.upsert(merged.selectExpr("*", *(f"{sql} AS {name}" for name, sql in (derived or {}).items())), batch)

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bestiary.sources.folders import Folder
 from bestiary.sources.scratch import short_lived_results
 
-# State is never evicted, so it belongs on disk and not on the heap. A session's own choice is respected.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -44,7 +41,7 @@ class Consumer:
             .option("checkpointLocation", (self.home / "_checkpoint").path)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.stream.sparkSession, STATE_ON_DISK):
+        with _stream_settings(self.stream.sparkSession):
             return writer.start()
 
 
@@ -64,14 +61,36 @@ def run_consumers(consumers: Sequence[Consumer], every: str | None = None) -> No
             query.stop()
 
 
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a consumer's ``stream`` once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them where they
+    are read. A row is new if all its copies so far bear the time of one micro-batch.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    copies = stamped.groupBy(*stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    return copies.where("_is_new").drop("_is_new")
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those ``settings`` that the session doesn't have."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those of the settings below that it lacks. A query copies them when it starts."""
+    settings = {
+        # State is never evicted, so it belongs on disk and not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # A megabyte of compressed JSON is too much parsing to be the smallest task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Otherwise a micro-batch starts a task for each of its files just to look up the file's size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    with _settings_lock:
+        lent = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

@@ -2,94 +2,105 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bestiary.functions.times import floor_minutes
 from bestiary.operators.frames import union_all
-from bestiary.operators.ordering import with_ordered_columns
+from bestiary.operators.ordering import largest_group, with_ordered_columns
 from bestiary.plans.extraction.documents import successful
 from bestiary.plans.extraction.listings import PAGE_ORDER, crawl_pages, generation_probes, usable_pages
 from bestiary.sources.inputs import stream_input
 from bestiary.sources.scratch import output_folder
 from bestiary.sources.tables import AppendTable, UpsertTable
-from bestiary.streaming.consumers import Consumer, run_consumers
-from bestiary.streaming.regrouping import regrouping_consumer
+from bestiary.streaming.consumers import Consumer, first_copies, run_consumers
+from bestiary.streaming.regrouping import RegroupedTable
 
 # A longer pause between two requests ends a session. It must be a minute or more; see ``_sessions``.
 SESSION_GAP = "INTERVAL 60 SECONDS"
 
+_COUNTS_SCHEMA = "requests bigint, failures bigint"
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream of document requests, each once however often the log repeats it."""
-    return stream_input(spark, data_dir, "api_responses").drop("url", "body").dropDuplicates(["response_id"])
 
-
-def _request_counts() -> list[Column]:
-    return [F.count("*").alias("requests"), F.expr("count_if(http_status IS DISTINCT FROM 200) AS failures")]
+def _requests(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:
+    """The stream of document requests, each once however often the log repeats it, as counts of one."""
+    responses = stream_input(spark, data_dir, "api_responses")
+    requests = first_copies(responses.select("response_id", subject, "fetched_at", "http_status"))
+    return requests.selectExpr(subject, "fetched_at", "1L AS requests", "if(http_status = 200, 0L, 1L) AS failures")
 
 
 def stream_fetch_errors(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Watch each endpoint's share of failed requests over ten-minute intervals that start every five."""
-    schema = "endpoint string, interval_start timestamp_ntz, requests bigint, failures bigint, failure_share double"
-    metrics = UpsertTable(output_folder(spark, output) / "metrics/fetch_errors", schema, ["endpoint", "interval_start"])
-    counts = (
-        _requests(spark, data_dir)
-        .groupBy("endpoint", F.window("fetched_at", "10 minutes", "5 minutes"))
-        .agg(*_request_counts())
-        .selectExpr("*", "window.start AS interval_start", "failures / requests AS failure_share")
-    )
-    run_consumers([Consumer(counts, metrics.upsert, metrics.folder)], every)
+    """Watch each endpoint's share of failed requests over ten-minute intervals that start every five.
+
+    A request fails if it times out or has any status but 200. The counts are kept in ``metrics/fetch_errors``.
+    """
+    schema = f"endpoint string, interval_start timestamp_ntz, {_COUNTS_SCHEMA}, failure_share double"
+    metrics = UpsertTable(output_folder(spark, output) / "metrics/fetch_errors", schema, ["interval_start", "endpoint"])
+
+    def update(requests: DataFrame, batch: int) -> None:
+        windows = requests.withColumn("window", F.window("fetched_at", "10 minutes", "5 minutes"))
+        metrics.accumulate(
+            windows.selectExpr("*", "window.start AS interval_start"),
+            batch,
+            merge={"requests": "sum", "failures": "sum"},
+            derived={"failure_share": "failures / requests"},
+        )
+
+    run_consumers([Consumer(_requests(spark, data_dir, "endpoint"), update, metrics.folder)], every)
     return metrics.read()
 
 
+def _busy_minutes(requests: DataFrame) -> DataFrame:
+    minutes = requests.selectExpr(
+        "*", f"{floor_minutes('fetched_at')} AS minute", "fetched_at AS session_start", "fetched_at AS session_end"
+    )
+    return _merge_spells(minutes, "minute")
+
+
+def _merge_spells(spells: DataFrame, by: str) -> DataFrame:
+    return spells.groupBy("run_id", by).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("failures").alias("failures"),
+    )
+
+
 def _sessions(minutes: DataFrame) -> DataFrame:
     """Stitch each run's busy minutes into sessions.
 
     No pause within a minute is long enough to end a session, so the window sees one row per minute of a
-    run, however many requests it made. A minute that was reported again counts with its fullest report.
+    run, however many requests it made.
     """
-    fullest = minutes.groupBy("run_id", "minute").agg(
-        F.min("first_at").alias("first_at"), *(F.max(name).alias(name) for name in ("last_at", "requests", "failures"))
-    )
     in_run = Window.partitionBy("run_id").orderBy("minute")
-    return (
-        fullest.withColumn("paused_at", F.lag("last_at").over(in_run))
-        .withColumn("session", F.expr(f"count_if(first_at > paused_at + {SESSION_GAP})").over(in_run))
-        .groupBy("run_id", "session")
-        .agg(
-            F.min("first_at").alias("session_start"),
-            F.max("last_at").alias("session_end"),
-            F.sum("requests").alias("requests"),
-            F.sum("failures").alias("failures"),
-        )
+    numbered = (
+        _merge_spells(minutes, "minute")
+        .withColumn("paused_at", F.lag("session_end").over(in_run))
+        .withColumn("session", F.expr(f"count_if(session_start > paused_at + {SESSION_GAP})").over(in_run))
     )
+    return _merge_spells(numbered, "session")
 
 
 def stream_crawl_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Split each crawl run into spells of activity, to reveal stalls. A late request may merge two spells."""
+    """Split each crawl run's requests into spells of activity, to reveal stalls.
+
+    A pause of more than a minute starts a new session, and a late request may merge two. The table
+    ``crawl_sessions`` has each session's first and last request time, its requests and its failures.
+    """
     root = output_folder(spark, output)
-    counts = "requests bigint, failures bigint"
-    minutes = AppendTable(
-        root / "state/busy_minutes",
-        f"run_id bigint, minute timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, {counts}",
-    )
-    sessions = UpsertTable(
-        root / "crawl_sessions",
-        f"run_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, {counts}",
-        ["run_id", "session_start"],
+    schema = f"run_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, {_COUNTS_SCHEMA}"
+    sessions = RegroupedTable(
+        facts=AppendTable(root / "state/busy_minutes", f"{schema}, minute timestamp_ntz"),
+        summarize=_busy_minutes,
+        group="run_id",
+        derive=_sessions,
+        result=UpsertTable(root / "crawl_sessions", schema, ["run_id", "session_start"]),
     )
-    activity = (
-        _requests(spark, data_dir)
-        .groupBy("run_id", F.expr(f"{floor_minutes('fetched_at')} AS minute"))
-        .agg(F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), *_request_counts())
-    )
-    run_consumers([regrouping_consumer(activity, minutes, "run_id", _sessions, sessions)], every)
-    return sessions.read()
+    return sessions.follow(_requests(spark, data_dir, "run_id"), every)
 
 
 def _progress(sightings: DataFrame) -> DataFrame:
@@ -110,27 +121,36 @@ def _progress(sightings: DataFrame) -> DataFrame:
 def stream_crawl_progress(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Track how many of its listed urls each crawl run has fetched, whichever log mentions a url first."""
+    """Track how many of its listed urls each crawl run has fetched, whichever log mentions a url first.
+
+    All usable pages list urls, and any response with status 200 fetches one. In the table ``crawl_progress``,
+    ``last_progress_at`` is when a run last fetched a url that it hadn't yet, and it is ``done`` when none is left.
+    """
     root = output_folder(spark, output)
-    sightings = AppendTable(
-        root / "state/url_sightings", "run_id bigint, url string, is_listed boolean, fetched_at timestamp_ntz"
-    )
-    progress = UpsertTable(
-        root / "crawl_progress",
-        "run_id bigint, listed bigint, fetched bigint, last_progress_at timestamp_ntz, done boolean",
-        ["run_id"],
+    sighting = "run_id bigint, url string, is_listed boolean, fetched_at timestamp_ntz"
+    schema = "run_id bigint, listed bigint, fetched bigint, last_progress_at timestamp_ntz, done boolean"
+    progress = RegroupedTable(
+        facts=AppendTable(root / "state/url_sightings", sighting),
+        group="run_id",
+        derive=_progress,
+        result=UpsertTable(root / "crawl_progress", schema, ["run_id"]),
     )
     # An empty page gives a null url, which counts for nothing but makes its run known.
     listed = usable_pages(crawl_pages(stream_input(spark, data_dir, "listing_pages"))).selectExpr(
         "run_id", "explode_outer(results.url) AS url", "true AS is_listed"
     )
     fetched = successful(stream_input(spark, data_dir, "api_responses")).select("run_id", "url", "fetched_at")
-    run_consumers([regrouping_consumer(union_all([listed, fetched]), sightings, "run_id", _progress, progress)], every)
-    return progress.read()
+    return progress.follow(union_all([listed, fetched]), every)
 
 
 def _alerts(probes: DataFrame) -> DataFrame:
-    compared = with_ordered_columns(probes.distinct(), ["site"], PAGE_ORDER, previous={"old_count": "declared"})
+    compared = with_ordered_columns(
+        probes.distinct(),
+        ["site"],
+        PAGE_ORDER,
+        previous={"old_count": "declared"},
+        group_rows=largest_group(probes, ["site"]),
+    )
     return compared.where("declared <> old_count").selectExpr("*", "fetched_at AS changed_at", "declared AS new_count")
 
 
@@ -139,17 +159,17 @@ def stream_generation_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a site declares another number of generations than in its probe before.
 
-    A late probe takes its proper place, and an alert that it makes untrue is withdrawn.
+    Failed probes are passed over. A late probe takes its proper place, and an alert that it makes untrue is
+    withdrawn from the table ``generation_alerts``.
     """
     root = output_folder(spark, output)
-    probes = AppendTable(
-        root / "state/generation_probes", "site string, fetched_at timestamp_ntz, page_id bigint, declared bigint"
-    )
-    alerts = UpsertTable(
-        root / "generation_alerts",
-        "page_id bigint, site string, changed_at timestamp_ntz, old_count bigint, new_count bigint",
-        ["site", "page_id"],
+    probe = "site string, fetched_at timestamp_ntz, page_id bigint, declared bigint"
+    schema = "page_id bigint, site string, changed_at timestamp_ntz, old_count bigint, new_count bigint"
+    alerts = RegroupedTable(
+        facts=AppendTable(root / "state/generation_probes", probe),
+        group="site",
+        derive=_alerts,
+        result=UpsertTable(root / "generation_alerts", schema, ["site", "page_id"]),
     )
-    usable = usable_pages(generation_probes(stream_input(spark, data_dir, "listing_pages")))
-    run_consumers([regrouping_consumer(usable, probes, "site", _alerts, alerts)], every)
-    return alerts.read()
+    probes = usable_pages(generation_probes(stream_input(spark, data_dir, "listing_pages")))
+    return alerts.follow(probes.select("site", *PAGE_ORDER, "declared"), every)

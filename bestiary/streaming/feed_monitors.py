@@ -12,38 +12,53 @@ from bestiary.functions.fingerprints import json_fingerprint
 from bestiary.functions.times import floor_minutes
 from bestiary.model import CREATURE_MOVE, DIM_CREATURE, LOAD_INTERVAL_MINUTES
 from bestiary.operators.frames import spread, union_all
-from bestiary.operators.joins import skew_join
+from bestiary.operators.joins import restrict_to, skew_join
 from bestiary.plans.staging.feed import inserts, offered_rows, valid, with_identity
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import read_input, stream_input
 from bestiary.sources.scratch import materialize, output_folder
 from bestiary.sources.tables import AppendTable, UpsertTable
 from bestiary.streaming.consumers import Consumer, run_consumers
+from bestiary.streaming.regrouping import RegroupedTable
+
+_INTERVAL = ["interval_start", "entity"]
+
+
+def _changes_per_file(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_INTERVAL, "filename").agg(
+        F.expr("count_if(change_type = 'INSERT') AS inserts"), F.expr("count_if(change_type = 'DELETE') AS deletes")
+    )
+
+
+def _volume(files: DataFrame) -> DataFrame:
+    return files.groupBy(*_INTERVAL).agg(
+        F.sum("inserts").alias("inserts"),
+        F.sum("deletes").alias("deletes"),
+        F.expr("count(DISTINCT if(inserts > 0, filename, NULL)) AS files"),
+    )
 
 
 def stream_staging_volume(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Count the inserts, deletes and files that each five-minute load interval brings to each staging table."""
-    interval = ["entity", "interval_start"]
-    schema = "entity string, interval_start timestamp_ntz, inserts bigint, deletes bigint, files bigint"
-    metrics = UpsertTable(output_folder(spark, output) / "metrics/staging_volume", schema, interval)
+    """Count the inserts, deletes and files that each five-minute load interval brings to each staging table.
+
+    A row counts in the interval of its load time, and a file in those to which it brought inserts. The counts
+    are kept in ``metrics/staging_volume``.
+    """
+    root = output_folder(spark, output)
+    counts = "entity string, interval_start timestamp_ntz, inserts bigint, deletes bigint"
+    volume = RegroupedTable(
+        facts=AppendTable(root / "state/changes_per_file", f"{counts}, filename string"),
+        summarize=_changes_per_file,
+        group="interval_start",
+        derive=_volume,
+        result=UpsertTable(root / "metrics/staging_volume", f"{counts}, files bigint", _INTERVAL),
+    )
     changes = stream_input(spark, data_dir, "staged_docs").selectExpr(
         "entity", f"{floor_minutes('amnd_date', LOAD_INTERVAL_MINUTES)} AS interval_start", "change_type", "filename"
     )
-    # A stream can't count distinct values, so each file is let through once, as a row of its own.
-    new_files = inserts(changes).dropDuplicates()
-    counts = (
-        union_all([changes.drop("filename"), new_files])
-        .groupBy(*interval)
-        .agg(
-            F.expr("count_if(change_type = 'INSERT') AS inserts"),
-            F.expr("count_if(change_type = 'DELETE') AS deletes"),
-            F.count("filename").alias("files"),
-        )
-    )
-    run_consumers([Consumer(counts, metrics.upsert, metrics.folder)], every)
-    return metrics.read()
+    return volume.follow(changes, every)
 
 
 class DistinctDocuments:
@@ -65,12 +80,16 @@ class DistinctDocuments:
             .where("id IS NOT NULL")
             .withColumns({"doc_id": F.col("id"), "fingerprint": json_fingerprint(F.col("data"))})
             .groupBy(*self.KEY)
-            .agg(F.min("change_id").alias("change_id"), F.count("*").alias("copies"), F.min_by("data", "change_id").alias("data"))
+            .agg(
+                F.min("change_id").alias("change_id"),
+                F.count("*").alias("copies"),
+                F.min_by("data", "change_id").alias("data"),
+            )
         )
         known = self.index.read(before=batch, scope=arrived.select(*self.KEY))
         writes = [
             partial(self.documents.append, arrived.join(known, list(self.KEY), "left_anti"), batch),
-            partial(self.index.accumulate, arrived, batch, change_id="min", copies="sum"),
+            partial(self.index.accumulate, arrived, batch, merge={"change_id": "min", "copies": "sum"}),
         ]
         run_together(documents.sparkSession, writes)
 
@@ -78,7 +97,12 @@ class DistinctDocuments:
 def stream_distinct_documents(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Drop restaged copies of unchanged documents, however their JSON is spelled and however late they come."""
+    """Drop restaged copies of unchanged documents, however their JSON is spelled and however late they come.
+
+    Two documents of an entity are copies if they are equal as JSON values: key order, spacing, escapes and the
+    spelling of numbers don't matter. The table ``distinct_documents`` gets each once. The result has the
+    lowest ``change_id`` and the number of ``copies`` of each. Documents without an integer id are left out.
+    """
     distinct = DistinctDocuments(output_folder(spark, output))
     documents = inserts(stream_input(spark, data_dir, "staged_docs")).select("change_id", "entity", "data")
     run_consumers([Consumer(documents, distinct.update, distinct.index.folder)], every)
@@ -92,38 +116,54 @@ class EarlyLinks:
     """
 
     LINK = ("creature_id", "move_id")
+    STATUS = "CASE WHEN creature_at IS NULL THEN 'pending' WHEN creature_at > linked_at THEN 'waited' ELSE 'ready' END"
 
     def __init__(self, root: Folder, dim_creature: DataFrame):
-        schema = "move_id bigint, creature_id bigint, linked_at timestamp_ntz, creature_at timestamp_ntz, status string"
-        self.pending = UpsertTable(root / "pending_links", schema, self.LINK)
-        self.released = UpsertTable(root / "released_links", schema, self.LINK)
-        self.arrivals = UpsertTable(root / "state/creature_arrivals", "creature_id bigint, creature_at timestamp_ntz", ["creature_id"])
-        self._stored = dim_creature.selectExpr("id AS creature_id").distinct()
+        link = "move_id bigint, creature_id bigint, linked_at timestamp_ntz, creature_at timestamp_ntz, status string"
+        arrival = "creature_id bigint, creature_at timestamp_ntz"
+        self.pending = UpsertTable(root / "pending_links", link, self.LINK)
+        self.released = UpsertTable(root / "released_links", link, self.LINK)
+        self.arrivals = UpsertTable(root / "state/creature_arrivals", arrival, ["creature_id"])
+        self._stored = dim_creature.selectExpr("id AS creature_id")
 
     def update(self, documents: DataFrame, batch: int) -> None:
-        documents = spread(documents)
-        links = valid(offered_rows(documents, CREATURE_MOVE)).selectExpr(*self.LINK, "amnd_date AS linked_at")
-        creatures = valid(offered_rows(documents, DIM_CREATURE)).selectExpr("id AS creature_id", "amnd_date AS creature_at")
-        news = materialize(skew_join(union_all([links, creatures]), self._stored, ["creature_id"], "left_anti"))
+        news = materialize(self._of_unstored_creatures(documents, batch))
         scope = news.select("creature_id")
-        self.arrivals.accumulate(news.where("move_id IS NULL"), batch, creature_at="min")
+        creatures = news.where("move_id IS NULL").withColumnRenamed("amnd_date", "creature_at")
+        self.arrivals.accumulate(creatures, batch, merge={"creature_at": "min"})
 
         known = [table.read(before=batch, scope=scope) for table in (self.pending, self.released)]
-        links = union_all([news.where("move_id IS NOT NULL"), *known]).groupBy(*self.LINK)
-        judged = materialize(
-            skew_join(links.agg(F.min("linked_at").alias("linked_at")), self.arrivals.read(scope=scope), ["creature_id"], "left").selectExpr(
-                "*", "CASE WHEN creature_at IS NULL THEN 'pending' WHEN creature_at > linked_at THEN 'waited' ELSE 'ready' END AS status"
-            )
+        links = (
+            union_all([news.where("move_id IS NOT NULL").withColumnRenamed("amnd_date", "linked_at"), *known])
+            .groupBy(*self.LINK)
+            .agg(F.min("linked_at").alias("linked_at"))
         )
-        self.released.upsert(judged.where("status <> 'pending'"), batch)
-        self.pending.replace(scope, judged.where("status = 'pending'"), batch)
+        timed = skew_join(links, self.arrivals.read(scope=scope), ["creature_id"], "left")
+        judged = materialize(timed.withColumn("status", F.expr(self.STATUS)))
+        release = partial(self.released.upsert, judged.where("status <> 'pending'"), batch)
+        hold = partial(self.pending.replace, scope, judged.where("status = 'pending'"), batch)
+        run_together(documents.sparkSession, [release, hold])
+
+    def _of_unstored_creatures(self, documents: DataFrame, batch: int) -> DataFrame:
+        """A batch's links, and with a null ``move_id`` its creatures, unless the creature is stored."""
+        rows = valid(offered_rows(spread(documents), CREATURE_MOVE, DIM_CREATURE))
+        rows, stored = rows.selectExpr("coalesce(creature_id, id) AS creature_id", "move_id", "amnd_date"), self._stored
+        if batch > 1:
+            # Once the backlog is worked off, a batch is small next to storage, which then needn't be shuffled.
+            rows = materialize(rows)
+            stored = restrict_to(stored, rows.select("creature_id"))
+        return skew_join(rows, stored.distinct(), ["creature_id"], "left_anti")
 
 
 def stream_early_links(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Hold move links whose creature hasn't been loaded yet, and release them when its document arrives."""
+    """Hold move links whose creature hasn't been loaded yet, and release them when its document arrives.
+
+    Only creatures that storage lacks are watched. A link is ``pending``, without a time limit, until its creature
+    is staged. Then it has ``waited`` if the creature's first load came after its own, and otherwise was ``ready``.
+    """
     links = EarlyLinks(output_folder(spark, output), read_input(spark, data_dir, DIM_CREATURE.name))
-    documents = inserts(stream_input(spark, data_dir, "staged_docs"), "creature", "move")
-    run_consumers([Consumer(documents.select("entity", "data", "amnd_date"), links.update, links.pending.folder)], every)
+    feed = inserts(stream_input(spark, data_dir, "staged_docs"), "creature", "move")
+    run_consumers([Consumer(feed.select("entity", "data", "amnd_date"), links.update, links.pending.folder)], every)
     return links.released.read().unionByName(links.pending.read())

@@ -6,9 +6,12 @@ changes in that summary. No document is parsed twice, and no link is counted twi
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bestiary.concurrency import run_together
 from bestiary.functions.json_values import integer, string
 from bestiary.model import (
     CREATURE_GENERATION,
@@ -53,8 +56,9 @@ class LiveMoveCounts:
         )
 
     def update(self, documents: DataFrame, batch: int) -> None:
-        shape = document_shape([*DIM_MOVE.fields, *CREATURE_MOVE.fields], CREATURE_MOVE.list_key)
-        arrived = with_parsed(spread(documents), "data", shape).selectExpr(
+        if batch > 1 and documents.isEmpty():
+            return
+        arrived = with_parsed(spread(documents), "data", document_shape(DIM_MOVE, CREATURE_MOVE)).selectExpr(
             f"{integer('doc.id')} AS id",
             f"{string('doc.name')} AS name",
             "1L AS copies",
@@ -87,10 +91,9 @@ class LiveStatTotals:
         self.mart = UpsertTable(root / "marts/stat_totals", "name string, creatures bigint, stat_sum bigint", ["name"])
 
     def update(self, documents: DataFrame, batch: int) -> None:
-        shape = document_shape([*DIM_CREATURE.fields, *CREATURE_STAT.fields], CREATURE_STAT.list_key)
         value = f"nvl2({integer('entry.stat.id')}, {integer('entry.base_stat', 'int')}, NULL)"
         values = f"array_compact(transform(doc.stats, entry -> {value}))"
-        parsed = with_parsed(spread(documents), "data", shape).selectExpr(
+        parsed = with_parsed(spread(documents), "data", document_shape(DIM_CREATURE, CREATURE_STAT)).selectExpr(
             f"{integer('doc.id')} AS id",
             f"{string('doc.name')} AS name",
             f"aggregate({values}, CAST(NULL AS bigint), (total, value) -> coalesce(total, 0) + value) AS stat_sum",
@@ -99,15 +102,15 @@ class LiveStatTotals:
         arrived = materialize(parsed.where("id IS NOT NULL AND name IS NOT NULL"))
         before = self.creatures.read(before=batch, scope=arrived.select("id"))
         after = latest(arrived.unionByName(before), ["id"], VERSION_ORDER)
-        self.creatures.upsert(after, batch)
-
         changes = union_all(
             [
                 after.selectExpr("name", "1L AS creatures", "stat_sum"),
                 before.selectExpr("name", "-1L AS creatures", "-stat_sum AS stat_sum"),
             ]
         ).where("stat_sum IS NOT NULL")
-        self.mart.accumulate(changes, batch, creatures="sum", stat_sum="sum", drop_when="creatures = 0")
+        sums = {"creatures": "sum", "stat_sum": "sum"}
+        update_mart = partial(self.mart.accumulate, changes, batch, merge=sums, derived={"deleted": "creatures = 0"})
+        run_together(documents.sparkSession, [partial(self.creatures.upsert, after, batch), update_mart])
 
 
 class LiveTypeGenerationCounts:
@@ -121,19 +124,18 @@ class LiveTypeGenerationCounts:
     MART_SCHEMA = "type string, generation string, creature_count bigint"
 
     def __init__(self, root: Folder):
-        schema = "source string, id bigint, name string, creature_id bigint, type_id bigint, generation_id bigint"
+        schema = "table_name string, id bigint, name string, creature_id bigint, type_id bigint, generation_id bigint"
         self.rows = AppendTable(root / "state/type_generation_rows", schema)
         self.mart = SnapshotTable(root / "marts/type_generation_counts")
 
     def update(self, documents: DataFrame, batch: int) -> None:
-        documents = spread(documents)
-        arrived = (valid(offered_rows(documents, table)).withColumn("source", F.lit(table.name)) for table in self.SOURCES)
-        self.rows.append(union_all(arrived), batch)
-
+        self.rows.append(valid(offered_rows(spread(documents), *self.SOURCES)), batch)
+        if not self.rows.has(batch):
+            return
         after = self._tables(self.rows.read())
         if self.rows.batches(before=batch):
             before = self._tables(self.rows.read(before=batch))
-            moved = materialize(self._moved_creatures(before, self._tables(self.rows.read_since(batch))))
+            moved = materialize(self._moved_creatures(before, self._tables(self.rows.read_batches([batch]))))
             changes = [self._cells(after, 1, moved), self._cells(before, -1, moved), self.read(before=batch)]
         else:
             changes = [self._cells(after, 1)]
@@ -144,14 +146,15 @@ class LiveTypeGenerationCounts:
         return self.mart.read_or(no_rows(self.mart.spark, self.MART_SCHEMA), before)
 
     def _tables(self, rows: DataFrame) -> dict[str, DataFrame]:
-        return {table.name: rows.where(f"source = '{table.name}'").select(*table.columns) for table in self.SOURCES}
+        return {table.name: rows.where(f"table_name = '{table.name}'").select(*table.columns) for table in self.SOURCES}
 
     @staticmethod
     def _moved_creatures(before: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
         moved = [new["dim_creature"].selectExpr("id AS creature_id")]
         for kind in ("type", "generation"):
             renamed = new[f"dim_{kind}"].subtract(before[f"dim_{kind}"]).selectExpr(f"id AS {kind}_id")
-            moved += [new[f"creature_{kind}"], skew_join(before[f"creature_{kind}"], renamed, [f"{kind}_id"], "left_semi")]
+            moved.append(skew_join(before[f"creature_{kind}"], renamed, [f"{kind}_id"], "left_semi"))
+            moved.append(new[f"creature_{kind}"])
         return union_all(moved).select("creature_id").distinct()
 
     @staticmethod
@@ -170,7 +173,11 @@ def _staged(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
 def stream_move_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the move mart current as staged move documents arrive on top of the stored tables."""
+    """Keep the move mart current as staged move documents arrive on top of the stored tables.
+
+    After every batch ``marts/move_counts`` is what the move mart would be had the batch been loaded: a restaged
+    move adds its row and its links again.
+    """
     stored = (read_input(spark, data_dir, table.name) for table in (DIM_MOVE, CREATURE_MOVE))
     live = LiveMoveCounts(output_folder(spark, output), *stored)
     run_consumers([Consumer(_staged(spark, data_dir, "move"), live.update, live.mart.folder)], every)
@@ -180,7 +187,11 @@ def stream_move_counts(
 def stream_stat_totals(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the stat totals per creature name current, counting only each creature's latest document."""
+    """Keep the stat totals per creature name current, counting only each creature's latest document.
+
+    ``marts/stat_totals`` has each name's number of ``creatures`` with valid stats and the sum of these. A name
+    that all its creatures have given up disappears, and an older document that arrives late changes nothing.
+    """
     live = LiveStatTotals(output_folder(spark, output))
     run_consumers([Consumer(_staged(spark, data_dir, "creature"), live.update, live.mart.folder)], every)
     return live.mart.read()
@@ -189,7 +200,11 @@ def stream_stat_totals(
 def stream_type_generation_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the zero-filled type by generation mart current while its documents arrive in any order."""
+    """Keep the zero-filled type by generation mart current while its documents arrive in any order.
+
+    ``marts/type_generation_counts`` counts distinct creatures, from staged documents alone. A creature counts
+    once it, its links and the type and generation that they lead to have all arrived, however far apart.
+    """
     live = LiveTypeGenerationCounts(output_folder(spark, output))
     documents = _staged(spark, data_dir, *(table.entity for table in live.SOURCES))
     run_consumers([Consumer(documents, live.update, live.mart.folder)], every)

@@ -1,7 +1,9 @@
-"""The nine loads that move staged changes into storage, each exactly once.
+"""The loads that move staged changes into storage, each exactly once.
 
 Every load is a streaming query with its own position in the feed, so none waits for another, and a
-link may be stored before the entities that it joins.
+link may be stored before the entities that it joins. Loads only append: a document that is staged twice
+is stored twice, and a deletion in staging removes nothing. A row with an invalid value goes to its table's
+quarantine and holds up no other. A trigger that finds no new rows commits nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from bestiary.model import (
     STORED_TABLES,
     StorageTable,
 )
-from bestiary.operators.frames import union_all
+from bestiary.operators.frames import local_rows, union_all
 from bestiary.plans.staging.feed import inserts
 from bestiary.plans.storage.tables import Storage
 from bestiary.sources.inputs import read_input, stream_input
@@ -31,83 +33,110 @@ from bestiary.sources.scratch import output_folder
 from bestiary.streaming.consumers import Consumer, run_consumers
 
 
-def storage_load(documents: DataFrame, storage: Storage, table: StorageTable) -> Consumer:
-    """The load of one table from a stream of its entity's staged ``documents``."""
-    return Consumer(documents, partial(storage.load, table), storage.table(table).folder)
+def storage_load(documents: DataFrame, storage: Storage, tables: Sequence[StorageTable], job: str) -> Consumer:
+    """The load of one link table, or of some entity tables, from a stream of their staged ``documents``."""
+    for table in tables:
+        storage.table(table).claim(job)
+    return Consumer(documents, partial(storage.load, tables), storage.table(tables[0]).folder)
 
 
-def _load_feed(storage: Storage, data_dir: str, tables: Sequence[StorageTable], every: str | None) -> None:
-    feed = stream_input(storage.root.spark, data_dir, "staged_docs").select("change_id", "entity", "change_type", "data")
-    run_consumers([storage_load(inserts(feed, table.entity), storage, table) for table in tables], every)
-
-
-def _load_links(spark: SparkSession, data_dir: str, output: str | None, every: str | None, table: StorageTable) -> DataFrame:
-    storage = Storage(output_folder(spark, output))
-    _load_feed(storage, data_dir, [table], every)
-    return storage.table(table).read().where("change_id IS NOT NULL").select("change_id", "position", "id", *table.columns)
+def _feed_load(data_dir: str, storage: Storage, tables: Sequence[StorageTable], job: str) -> Consumer:
+    feed = inserts(stream_input(storage.root.spark, data_dir, "staged_docs"), *(table.entity for table in tables))
+    return storage_load(feed.select("change_id", "entity", "data"), storage, tables, job)
 
 
 def load_entities(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
-    """Move new staged documents into the five entity tables as typed id and name rows."""
+    """Move new staged documents into the five entity tables as typed id and name rows.
+
+    A document needs an integer id and a string name, which is kept verbatim. One pass over the feed fills
+    all five tables. The result has every loaded row with its ``change_id`` and ``entity``.
+    """
     storage = Storage(output_folder(spark, output))
-    _load_feed(storage, data_dir, ENTITY_TABLES, every)
+    run_consumers([_feed_load(data_dir, storage, ENTITY_TABLES, "load_entities")], every)
     return union_all(
         storage.table(table).read().selectExpr("change_id", f"'{table.entity}' AS entity", "id", "name")
         for table in ENTITY_TABLES
-    ).where("change_id IS NOT NULL")
+    )
+
+
+def _load_links(
+    table: StorageTable, spark: SparkSession, data_dir: str, output: str | None, every: str | None
+) -> DataFrame:
+    """Run one link load and return its rows, each with its generated ``id`` and its place in the feed."""
+    storage = Storage(output_folder(spark, output))
+    run_consumers([_feed_load(data_dir, storage, [table], f"load_{table.name}s")], every)
+    return storage.table(table).read().select("change_id", "position", "id", *table.columns)
 
 
 def load_creature_moves(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Flatten new staged move documents into a link for each creature that learns the move."""
-    return _load_links(spark, data_dir, output, every, CREATURE_MOVE)
+    """Flatten new staged move documents into a link for each creature that learns the move.
+
+    Each element of ``learned_by_creature`` gives a row if both its id and the document's are integers.
+    """
+    return _load_links(CREATURE_MOVE, spark, data_dir, output, every)
 
 
 def load_creature_types(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Flatten new staged type documents into a link for each creature of the type."""
-    return _load_links(spark, data_dir, output, every, CREATURE_TYPE)
+    """Flatten new staged type documents into a link for each creature of the type.
+
+    Each element of ``creature`` gives a row if both its creature's id and the document's are integers.
+    Links are written by the task that read them and never grouped by type, since a few types hold them all.
+    """
+    return _load_links(CREATURE_TYPE, spark, data_dir, output, every)
 
 
 def load_creature_stats(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Flatten new staged creature documents into a row for each stat, with its value."""
-    return _load_links(spark, data_dir, output, every, CREATURE_STAT)
+    """Flatten new staged creature documents into a row for each stat, with its value.
+
+    Each element of ``stats`` gives a row if both ids are integers and its ``base_stat`` is one of 32 bits.
+    """
+    return _load_links(CREATURE_STAT, spark, data_dir, output, every)
 
 
 def load_creature_generations(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Link every variety in new staged species documents to its species' generation."""
-    return _load_links(spark, data_dir, output, every, CREATURE_GENERATION)
+    """Link every variety in new staged species documents to its species' generation.
+
+    Each element of ``varieties`` gives a row if both its creature's id and the generation's are integers.
+    The species' own id and name aren't stored.
+    """
+    return _load_links(CREATURE_GENERATION, spark, data_dir, output, every)
 
 
 def refresh_storage(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Run all nine loads on top of copies of the stored tables, and report how each table has grown."""
+    """Run nine independent loads on top of copies of the stored tables, and report how each table has grown.
+
+    The report has a row per table: its rows before, those added and rejected, its rows afterwards, and how
+    many distinct entities or links these are. Pass ``every="5 minutes"`` to keep the loads running.
+    """
     storage = Storage(output_folder(spark, output))
-    run_together(spark, [partial(storage.seed, table, read_input(spark, data_dir, table.name)) for table in STORED_TABLES])
-    _load_feed(storage, data_dir, STORAGE_TABLES, every)
+    loads = [_feed_load(data_dir, storage, [table], "refresh_storage") for table in STORAGE_TABLES]
+    copies = [partial(storage.seed, table, read_input(spark, data_dir, table.name)) for table in STORED_TABLES]
+    run_together(spark, copies)
+    run_consumers(loads, every)
     return _growth(storage)
 
 
 def _growth(storage: Storage) -> DataFrame:
-    """Count the tables' rows in one aggregation. Rows without a change are those of the first copy."""
-    keyed = union_all(
-        storage.table(table).read().selectExpr(
-            f"'{table.name}' AS table_name", f"{table.natural_key[0]} AS head", f"{table.natural_key[-1]} AS tail", "change_id"
-        )
-        for table in STORAGE_TABLES
-    )
-    keys = keyed.groupBy("table_name", "head", "tail").agg(F.count("*").alias("held"), F.count("change_id").alias("added"))
-    rejects = (storage.quarantine(table).read().selectExpr(f"'{table.name}' AS table_name", "reason") for table in STORAGE_TABLES)
-    names = storage.root.spark.sql("SELECT explode(:names) AS table_name", {"names": [table.name for table in STORAGE_TABLES]})
+    """Count all tables in one aggregation. Rows without a change are those of the first copy."""
+    names = local_rows(storage.root.spark, [(table.name,) for table in STORAGE_TABLES], "table_name string")
+    rows, rejects = [], []
+    for table in STORAGE_TABLES:
+        target, name, key = storage.table(table), f"'{table.name}' AS table_name", table.natural_key
+        rows.append(target.read().selectExpr(name, f"{key[0]} AS head", f"{key[-1]} AS tail", "change_id"))
+        rejects.append(target.quarantine.read().selectExpr(name, "reason"))
+    keys = union_all(rows).groupBy("table_name", "head", "tail")
     return (
-        union_all([keys, *rejects, names])
+        union_all([keys.agg(F.count("*").alias("held"), F.count("change_id").alias("added")), *rejects, names])
         .groupBy("table_name")
         .agg(
             F.expr("coalesce(sum(held - added), 0) AS rows_before"),

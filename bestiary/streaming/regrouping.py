@@ -3,32 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from bestiary.operators.joins import restrict_to
 from bestiary.sources.scratch import materialize
 from bestiary.sources.tables import AppendTable, UpsertTable
-from bestiary.streaming.consumers import Consumer
+from bestiary.streaming.consumers import Consumer, run_consumers
 
+Step = Callable[[DataFrame], DataFrame]
 
-def regrouping_consumer(
-    stream: DataFrame, facts: AppendTable, group: str, derive: Callable[[DataFrame], DataFrame], result: UpsertTable
-) -> Consumer:
-    """A consumer that keeps ``result`` equal to ``derive`` of all rows of ``stream`` so far.
 
-    The rows are kept in ``facts``. ``derive`` must treat each value of ``group`` by itself, because after a
-    batch it is run only on the groups that the batch touched, whose result rows it replaces.
+@dataclass(frozen=True)
+class RegroupedTable:
+    """A ``result`` that is kept equal to ``derive`` of all ``facts`` so far.
+
+    Each batch of a stream is added to the facts, after ``summarize`` has shrunk it, if there is one. ``derive``
+    must treat each value of the column ``group`` by itself, because it is run only on the groups that a batch
+    touched, whose result rows it replaces.
     """
 
-    def update(rows: DataFrame, batch: int) -> None:
-        facts.append(rows, batch)
-        if not facts.has(batch):
+    facts: AppendTable
+    group: str
+    derive: Step
+    result: UpsertTable
+    summarize: Step | None = None
+
+    def follow(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Consume ``stream`` and return the result."""
+        run_consumers([Consumer(stream, self.update, self.result.folder)], every)
+        return self.result.read()
+
+    def update(self, rows: DataFrame, batch: int) -> None:
+        self.facts.append(self.summarize(rows) if self.summarize else rows, batch)
+        if not self.facts.has(batch):
             return
-        if not facts.batches(before=batch):
-            result.upsert(derive(facts.read()), batch)
+        if not self.facts.batches(before=batch):
+            self.result.upsert(self.derive(self.facts.read()), batch)
             return
-        touched = materialize(facts.read_since(batch).select(group).distinct())
-        result.replace(touched, derive(restrict_to(facts.read(), touched)), batch)
-
-    return Consumer(stream.select(*facts.columns), update, result.folder)
+        touched = materialize(self.facts.read_batches([batch]).select(self.group).distinct())
+        self.result.replace(touched, self.derive(restrict_to(self.facts.read(), touched)), batch)

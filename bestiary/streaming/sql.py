@@ -17,18 +17,17 @@ def _loaded(table: str) -> str:
     return f"(SELECT * FROM loaded WHERE table_name = '{table}')"
 
 
+def _loaded_links(table: str, columns: str) -> str:
+    return _of_feed(f"SELECT change_id, position, creature_id, {columns} FROM {_loaded(table)}")
+
+
 LOAD_ENTITIES = _of_feed("SELECT change_id, entity, id, name FROM loaded WHERE table_name LIKE 'dim%'")
 
 # The rows that each link load adds, without their generated keys.
-LOADED_LINKS = {
-    table: _of_feed(f"SELECT change_id, position, creature_id, other_id AS {columns} FROM {_loaded(table)}")
-    for table, columns in (
-        ("creature_generation", "generation_id"),
-        ("creature_move", "move_id"),
-        ("creature_stat", "stat_id, base_stat"),
-        ("creature_type", "type_id"),
-    )
-}
+LOAD_CREATURE_GENERATIONS = _loaded_links("creature_generation", "other_id AS generation_id")
+LOAD_CREATURE_MOVES = _loaded_links("creature_move", "other_id AS move_id")
+LOAD_CREATURE_STATS = _loaded_links("creature_stat", "other_id AS stat_id, base_stat")
+LOAD_CREATURE_TYPES = _loaded_links("creature_type", "other_id AS type_id")
 
 REFRESH_STORAGE = _of_feed(
     """everything AS (
@@ -44,8 +43,9 @@ REFRESH_STORAGE = _of_feed(
     names(table_name) AS (VALUES
         ('dim_creature'), ('dim_generation'), ('dim_move'), ('dim_stat'), ('dim_type'),
         ('creature_generation'), ('creature_move'), ('creature_stat'), ('creature_type'))""",
-    """SELECT table_name, count(*) FILTER (fate = 'kept') AS rows_before, count(*) FILTER (fate = 'added') AS rows_added,
-              count(*) FILTER (fate = 'rejected') AS rows_rejected, count(*) FILTER (fate <> 'rejected') AS rows_after,
+    """SELECT table_name, count(*) FILTER (fate = 'kept') AS rows_before,
+              count(*) FILTER (fate = 'added') AS rows_added, count(*) FILTER (fate = 'rejected') AS rows_rejected,
+              count(*) FILTER (fate <> 'rejected') AS rows_after,
               count(DISTINCT key) FILTER (fate <> 'rejected') AS distinct_keys
        FROM names LEFT JOIN everything USING (table_name) GROUP BY ALL""",
 )

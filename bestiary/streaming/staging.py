@@ -14,48 +14,43 @@ from bestiary.plans.staging.files import split_files, with_entity
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import stream_input
 from bestiary.sources.json_arrays import stream_file_writes
-from bestiary.sources.scratch import cached, output_folder
-from bestiary.sources.tables import AppendTable, append_routed
+from bestiary.sources.scratch import output_folder
+from bestiary.sources.tables import AppendTable, CheckedTable, append_checked
 from bestiary.streaming.consumers import Consumer, run_consumers
 
 STAGED_SCHEMA = "filename string, position int, doc_id bigint, data string, amnd_user string, amnd_date timestamp_ntz"
 
 
 class Staging:
-    """The six staging tables under ``root``, the history of the paths loaded and the broken files."""
+    """The six staging tables under ``root``, and the ``history`` of the paths that the loader has seen.
+
+    A table's quarantine has a row for each broken file, with its whole content as ``data``.
+    """
 
     def __init__(self, root: Folder):
-        self.tables = {entity: AppendTable(root / "staging" / entity, STAGED_SCHEMA) for entity in ENTITIES}
-        self.history = AppendTable(root / "load_history", "file_id bigint, path string, entity string, documents bigint")
-        self.quarantine = AppendTable(root / "quarantine/files", "file_id bigint, path string, content string, reason string")
+        self.tables = {
+            entity: CheckedTable(root / f"staging/{entity}", root / f"quarantine/files/{entity}", STAGED_SCHEMA)
+            for entity in ENTITIES
+        }
+        self.history = AppendTable(root / "load_history", "path string, file_id bigint")
 
     def consumer(self, file_writes: DataFrame) -> Consumer:
-        routed = with_entity(file_writes).where("entity IS NOT NULL").select("file_id", "path", "entity", "content")
+        routed = with_entity(file_writes).where("entity IS NOT NULL").select("file_id", "path", "content")
         return Consumer(routed, self.stage, self.history.folder)
 
     def stage(self, writes: DataFrame, batch: int) -> None:
         """Load the first write of each path that no earlier batch has seen, even if that write is broken."""
-        firsts = writes.groupBy("path").agg(F.expr("min_by(struct(file_id, entity, content), file_id) AS write"))
-        files = firsts.join(self.history.read(before=batch), "path", "left_anti").select("path", "write.*")
-        with cached(split_files(files)) as elements:
-            documents = elements.where("position IS NOT NULL").selectExpr(
-                "*", "path AS filename", "current_user() AS amnd_user", "localtimestamp() AS amnd_date"
-            )
-            broken = elements.where("documents IS NULL").selectExpr(
-                "*", "if(content IS NULL, 'no_content', 'not_one_array') AS reason"
-            )
-            run_together(
-                writes.sparkSession,
-                [
-                    partial(append_routed, documents, "entity", self.tables, batch),
-                    partial(self.quarantine.append, broken, batch),
-                    partial(self.history.append, elements.where("coalesce(position, 0) = 0"), batch),
-                ],
-            )
-
-    def stream(self, entity: str) -> DataFrame:
-        """One staging table's documents as a stream, for a consumer of its own."""
-        return self.tables[entity].stream().withColumn("entity", F.lit(entity))
+        first_write = [F.min("file_id").alias("file_id"), F.min_by("content", "file_id").alias("content")]
+        files = writes.groupBy("path").agg(*first_write).join(self.history.read(before=batch), "path", "left_anti")
+        documents = split_files(with_entity(files)).selectExpr(
+            "*", "path AS filename", "current_user() AS amnd_user", "localtimestamp() AS amnd_date"
+        )
+        load = partial(append_checked, documents, "entity", self.tables, batch)
+        run_together(writes.sparkSession, [load, partial(self.history.append, files, batch)])
+
+    def stream(self, *entities: str) -> DataFrame:
+        """Some staging tables' documents as a stream, for a consumer of its own."""
+        return union_all(self.tables[entity].stream().withColumn("entity", F.lit(entity)) for entity in entities)
 
     def read(self) -> DataFrame:
         return union_all(table.read().withColumn("entity", F.lit(entity)) for entity, table in self.tables.items())
@@ -71,7 +66,9 @@ def stage_landed_files(
 ) -> DataFrame:
     """Load landed JSON array files into the staging table that their name selects, a row per element.
 
-    Files that are already there are loaded first. Each row gets its file name, the user and the load time.
+    Files that are already there are loaded first. A path is loaded once, so a refresh needs a new name.
+    Content that isn't one JSON array is quarantined whole, and paths that end in no entity's name are
+    ignored. Each row gets its file name, its position in the file, the loading user and the load time.
     """
     staging = Staging(output_folder(spark, output))
     run_consumers([staging.consumer(landing_stream(spark, data_dir, landing))], every)
