@@ -32,13 +32,14 @@ def is_array(value: str) -> str:
 
 def has_elements(value: str) -> str:
     """Whether the value is an array with at least one element."""
-    return f"(try_variant_get({value}, '$[0]') IS NOT NULL)"
+    return f"coalesce(array_size(try_cast({value} AS array<struct<>>)) > 0, false)"
 
 
 def integer(value: str, sql_type: str = "bigint") -> str:
     """A whole JSON number or a string of ASCII digits that fits ``sql_type``; otherwise NULL."""
-    digits = f"{is_kind(value, 'STRING')} AND CAST({value} AS string) NOT RLIKE '[^0-9]'"
-    return f"CASE WHEN {is_kind(value, 'BIGINT')} OR ({digits}) THEN try_cast({value} AS {sql_type}) END"
+    text = f"to_json({value})"
+    quoted_digits = f"""regexp_extract({text}, '^"([0-9]+)"$')"""
+    return f"try_cast(if({is_kind(value, 'BIGINT')}, {text}, {quoted_digits}) AS {sql_type})"
 
 
 def string(value: str) -> str:

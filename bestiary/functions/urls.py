@@ -5,7 +5,7 @@ from __future__ import annotations
 
 def segment_id(url: str) -> str:
     """The second-last slash-separated segment as a bigint: 12 for ``/move/12/``, NULL for ``/move/12``."""
-    return _captured_number(url, "(?:^|/)([0-9]+)/[^/]*$")
+    return _captured_number(f"substring_index({url}, '/', -2)", "^([0-9]+)/")
 
 
 def digit_run_id(url: str) -> str:

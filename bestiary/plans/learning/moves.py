@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.operators.frames import union_all
+from bestiary.operators.frames import spread, union_all
 from bestiary.operators.joins import skew_join
 from bestiary.operators.ordering import with_ordered_columns
 from bestiary.operators.ranking import top_per_group
@@ -39,7 +39,8 @@ def recommend(links: DataFrame, types: DataFrame, count: int) -> DataFrame:
     learners, measured = materialize_and_measure(_learners(links), moves="count(*)")
     memberships = materialize(_peer_groups(links, learners, types))
     pages = _ranking_pages(links, memberships, measured["moves"])
-    wanted = memberships.selectExpr("*", f"explode(sequence(0L, (moves + {count - 1}) DIV {PAGE_MOVES})) AS page")
+    last_page = f"(moves + {count - 1}) DIV {PAGE_MOVES}"
+    wanted = spread(memberships).selectExpr("*", f"explode(sequence(0L, {last_page})) AS page")
     needed = f"slice(ranking, 1, least(moves + {count} - page * {PAGE_MOVES}, {PAGE_MOVES}))"
     candidates = skew_join(wanted, pages, [*_GROUP, "page"]).selectExpr("creature_id", f"inline({needed})")
     unlearned = (

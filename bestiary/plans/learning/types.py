@@ -6,10 +6,14 @@ it stays a table and is joined, where a library classifier would hold it in one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bestiary.operators.frames import no_rows, union_all
 from bestiary.operators.joins import skew_join
+from bestiary.operators.ordering import with_ordered_columns
 from bestiary.plans.storage.tables import current_stats, distinct_links
 from bestiary.sources.inputs import StoredTables
 from bestiary.sources.scratch import materialize, materialize_and_measure
@@ -23,6 +27,9 @@ STAT_BAND = 20
 # Every feature is taken to have this many more creatures, typed like the population at large.
 SMOOTHING = 16
 
+# This many types are scored side by side in one row, so that a feature is joined once and not once per type.
+PANEL_TYPES = 24
+
 
 def creature_features(creature_move: DataFrame, creature_stat: DataFrame) -> DataFrame:
     """A hashed ``feature`` for each distinct move of a creature, and one for the level of each of its stats."""
@@ -36,35 +43,57 @@ def classify(features: DataFrame, labels: DataFrame, creatures: DataFrame) -> Da
 
     ``confidence`` is that type's posterior probability. Without labels there are no rows.
     """
-    sizes, measured = materialize_and_measure(
-        labels.groupBy("type_id").count(),
-        labels="sum(count)",
-        commonest="max(struct(count, type_id)).type_id",
-        its_share="max(count) / sum(count)",
+    sizes, measured = materialize_and_measure(labels.groupBy("type_id").count(), types="count(*)", labels="sum(count)")
+    if not measured["types"]:
+        return no_rows(labels.sparkSession, "creature_id bigint, predicted_type_id bigint, confidence double")
+    slots = range(min(measured["types"], PANEL_TYPES))
+    types = with_ordered_columns(sizes, [], ["type_id"], running={"n": "1"}, group_rows=measured["types"]).selectExpr(
+        "type_id",
+        f"count / {measured['labels']} AS prior",
+        f"(n - 1) DIV {PANEL_TYPES} AS panel",
+        f"(n - 1) % {PANEL_TYPES} AS slot",
     )
-    priors = sizes.select("type_id", (F.col("count") / F.lit(measured["labels"])).alias("prior"))
+
+    def by_slot(value: str) -> list[str]:
+        return [f"max(if(slot = {slot}, {value}, NULL))" for slot in slots]
+
     together = skew_join(features, labels, ["creature_id"]).groupBy("feature", "type_id").count()
-    weights = skew_join(together, priors, ["type_id"]).selectExpr(
-        "feature", "type_id", "prior", f"log1p(count / ({SMOOTHING} * prior)) AS evidence"
+    weights = (
+        skew_join(together, types, ["type_id"])
+        .selectExpr("*", f"log1p(count / ({SMOOTHING} * prior)) AS evidence")
+        .groupBy("feature", "panel")
+        .agg(_array(by_slot("evidence"), "evidence"))
     )
-    # A type never seen with a creature's features has no evidence, and of those only the commonest can win.
-    fallback = creatures.withColumns(
-        {"type_id": F.lit(measured["commonest"]), "prior": F.lit(measured["its_share"]), "evidence": F.lit(0.0)}
+    panels = types.groupBy("panel").agg(_array(by_slot("type_id"), "type_ids"), _array(by_slot("ln(prior)"), "priors"))
+
+    # Each creature is scored on every panel, even where none of its features has been seen.
+    every_panel = creatures.selectExpr("*", f"explode(sequence(0L, {(measured['types'] - 1) // PANEL_TYPES})) AS panel")
+    matched = skew_join(skew_join(features, creatures, ["creature_id"], "left_semi"), weights, ["feature"])
+    evidence = (
+        union_all([matched, every_panel])
+        .groupBy("creature_id", "panel")
+        .agg(_array([f"coalesce(sum(evidence[{slot}]), 0)" for slot in slots], "evidence"))
     )
-    asked = skew_join(features, creatures, ["creature_id"], "left_semi")
-    odds = (
-        skew_join(asked, weights, ["feature"])
-        .drop("feature")
-        .unionByName(fallback.where("type_id IS NOT NULL"))
-        .groupBy("creature_id", "type_id", "prior")
-        .agg(F.sum("evidence").alias("evidence"))
-        .withColumn("most", F.max("evidence").over(Window.partitionBy("creature_id")))
-        .selectExpr("*", "prior * exp(evidence - most) AS odds")
+    scores = _array([f"priors[{slot}] + evidence[{slot}]" for slot in slots], "scores")
+    return _likeliest(skew_join(evidence, panels, ["panel"]).select("creature_id", "type_ids", scores))
+
+
+def _array(elements: Sequence[str], name: str) -> Column:
+    return F.expr(f"array({', '.join(elements)}) AS {name}")
+
+
+def _likeliest(panels: DataFrame) -> DataFrame:
+    """Each creature's best of the ``type_ids`` on its panels, and that type's share of the exponential ``scores``."""
+    winners = panels.withColumn("best", F.array_max("scores")).selectExpr(
+        "creature_id",
+        "best",
+        "type_ids[array_position(scores, best) - 1] AS type_id",
+        "aggregate(scores, 0D, (total, score) -> total + coalesce(exp(score - best), 0)) AS odds",
     )
-    unseen_odds = "greatest(1 - sum(prior), 0) * exp(-max(most))"
-    return odds.groupBy("creature_id").agg(
-        F.expr("max_by(type_id, struct(odds, type_id)) AS predicted_type_id"),
-        F.expr(f"max(odds) / (sum(odds) + {unseen_odds}) AS confidence"),
+    overall = winners.withColumn("top", F.max("best").over(Window.partitionBy("creature_id")))
+    return overall.groupBy("creature_id").agg(
+        F.expr("min(if(best = top, type_id, NULL)) AS predicted_type_id"),
+        F.expr("1 / sum(odds * exp(best - top)) AS confidence"),
     )
 
 

@@ -94,25 +94,33 @@ def offered_rows(documents: DataFrame, *tables: StorageTable) -> DataFrame:
     ``position``. The columns of other tables are null. ``reason`` is null for a valid row and otherwise
     names its first fault. All columns of ``documents`` but ``data`` are carried along.
     """
-    own = documents.where(is_one_of("entity", (table.entity for table in tables)))
-    is_for = {table: f"{_is_of(table)} AND position IS {'NOT NULL' if table.is_link else 'NULL'}" for table in tables}
-    cells = [(is_for[table], field) for table in tables for field in table.fields]
+    own = documents.where(is_one_of("entity", dict.fromkeys(table.entity for table in tables)))
+    link_table, entity_table = (
+        first_match((_is_of(table), literal(table.name)) for table in tables if table.is_link == is_link)
+        for is_link in (True, False)
+    )
+    rows = flatten(own, tables, typed).selectExpr("*", f"nvl2(position, {link_table}, {entity_table}) AS table_name")
+
+    # Tables that share a field share its branch, which keeps the generated code small enough to be compiled.
+    fields = {
+        field: is_one_of("table_name", (table.name for table in tables if field in table.fields))
+        for table in tables
+        for field in table.fields
+    }
 
     def column(name: str) -> str:
-        return f"{first_match((when, flattened(field)) for when, field in cells if field.column == name)} AS {name}"
-
-    no_object = ("NOT is_object", "if(position IS NULL, 'unreadable', 'bad_element')")
-    no_value = [(f"{when} AND {flattened(field)} IS NULL", f"'invalid_{field.column}'") for when, field in cells]
-    return (
-        flatten(own, tables, typed)
-        .where(" OR ".join(is_for.values()))
-        .selectExpr(
-            *(name for name in documents.columns if name != "data"),
-            f"{first_match((when, literal(table.name)) for table, when in is_for.items())} AS table_name",
-            "position",
-            *map(column, dict.fromkeys(field.column for _, field in cells)),
-            f"{first_match([no_object, *no_value])} AS reason",
-        )
+        sources = ((applies, flattened(field)) for field, applies in fields.items() if field.column == name)
+        return f"{first_match(sources)} AS {name}"
+
+    faults = [("NOT is_object", "nvl2(position, 'bad_element', 'unreadable')")]
+    for field, applies in fields.items():
+        faults.append((f"{flattened(field)} IS NULL AND {applies}", f"'invalid_{field.column}'"))
+    return rows.where("table_name IS NOT NULL").selectExpr(
+        *(name for name in documents.columns if name != "data"),
+        "table_name",
+        "position",
+        *map(column, dict.fromkeys(field.column for field in fields)),
+        f"{first_match(faults)} AS reason",
     )
 
 

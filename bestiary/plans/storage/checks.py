@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.model import LINK_TABLES, STORED_TABLES, StorageTable
-from bestiary.operators.frames import local_rows, union_all
+from bestiary.operators.frames import union_all
+from bestiary.plans.storage.tables import COMMON_KEY, report_per_table, with_common_key
 from bestiary.sources.inputs import StoredTables, read_input
 
 # The entity table that each checked link column points into.
@@ -75,26 +76,19 @@ def storage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     A row's key is an entity's id or both ends of a link. A key is repeated if it has several rows, and
     conflicting if these differ in their name or their stat value.
     """
+    stored = StoredTables(spark, data_dir)
 
-    def per_key(tables: Sequence[StorageTable]) -> DataFrame:
-        rows = []
-        for table in tables:
-            key, value = table.natural_key, table.columns[-1]
-            columns = [f"'{table.name}' AS table_name", f"{key[0]} AS head", f"{key[-1]} AS tail", f"{value} AS value"]
-            rows.append(read_input(spark, data_dir, table.name).selectExpr(*columns))
-        keys = union_all(rows).groupBy("table_name", "head", "tail")
+    def per_key(tables: Iterable[StorageTable]) -> DataFrame:
+        rows = (with_common_key(stored[table.name], table, f"{table.columns[-1]} AS value") for table in tables)
+        keys = union_all(rows).groupBy(*COMMON_KEY)
         return keys.agg(F.count("*").alias("copies"), F.expr("min(value) <> max(value) AS conflicting"))
 
-    names = local_rows(spark, [(table.name,) for table in STORED_TABLES], "table_name string")
-    entity_tables = [table for table in STORED_TABLES if not table.is_link]
-    return (
-        union_all([per_key(entity_tables), per_key(LINK_TABLES), names])
-        .groupBy("table_name")
-        .agg(
-            F.expr("coalesce(sum(copies), 0) AS row_count"),
-            F.expr("count(copies) AS key_count"),
-            F.expr("count_if(copies > 1) AS repeated_keys"),
-            F.expr("coalesce(max(copies), 0) AS max_copies"),
-            F.expr("count_if(conflicting) AS conflicting_keys"),
-        )
+    return report_per_table(
+        per_key(table for table in STORED_TABLES if not table.is_link).unionByName(per_key(LINK_TABLES)),
+        STORED_TABLES,
+        row_count="sum(copies)",
+        key_count="count(*)",
+        repeated_keys="count_if(copies > 1)",
+        max_copies="max(copies)",
+        conflicting_keys="count_if(conflicting)",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.model import STORAGE_TABLES, StorageTable
-from bestiary.operators.frames import spread
+from bestiary.operators.frames import local_rows, spread
 from bestiary.operators.keys import next_free_key, with_unique_keys
 from bestiary.plans.staging.feed import offered_rows
 from bestiary.sources.folders import Folder
@@ -17,6 +17,9 @@ from bestiary.sources.tables import CheckedTable, append_checked
 # The batch that holds a table's copy of earlier rows. Loads number their batches from 1.
 SEED_BATCH = 0
 
+# What a row is about, in any table: the table, and an entity's id twice or the two ends of a link.
+COMMON_KEY = ("table_number", "head", "tail")
+
 
 class Storage:
     """The nine append-only tables under ``root``, each with a quarantine for the rows that it rejects.
@@ -59,6 +62,21 @@ class Storage:
         return next_free_key(target.read_batches(earlier[-1:])) if earlier else 1
 
 
+def with_common_key(rows: DataFrame, table: StorageTable, *columns: str) -> DataFrame:
+    """SQL ``columns`` of a table's rows beside the :data:`COMMON_KEY`, so that several tables can share a shuffle."""
+    key = table.natural_key
+    number = STORAGE_TABLES.index(table)
+    return rows.selectExpr(f"{number} AS table_number", f"{key[0]} AS head", f"{key[-1]} AS tail", *columns)
+
+
+def report_per_table(rows: DataFrame, tables: Sequence[StorageTable], **measures: str) -> DataFrame:
+    """The SQL aggregates ``measures`` over the rows of each ``table_number``, with zeros for a table without any."""
+    numbered = [(STORAGE_TABLES.index(table), table.name) for table in tables]
+    names = local_rows(rows.sparkSession, numbered, "table_number int, table_name string")
+    counts = rows.groupBy("table_number").agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    return names.join(counts, "table_number", "left").drop("table_number").fillna(0)
+
+
 def current_stats(creature_stat: DataFrame) -> DataFrame:
     """Each creature's value of each stat: that of the row loaded last, whose ``id`` is kept."""
     return creature_stat.groupBy("creature_id", "stat_id").agg(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +24,37 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many blocks are using each setting that has been lent to a session.
+_loans: Counter[tuple[SparkSession, str]] = Counter()
+_loans_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``, which sets its own."""
     builder = SparkSession.builder.appName("bestiary").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those ``settings`` for which the session's owner has made no choice."""
+    with _loans_lock:
+        lent = [name for name in settings if _loans[spark, name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            _loans[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _loans_lock:
+            for name in lent:
+                _loans[spark, name] -= 1
+                if not _loans[spark, name]:
+                    del _loans[spark, name]
+                    spark.conf.unset(name)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list many folders or files with a task per core, where Spark would start one for each."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return lent_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -19,6 +19,7 @@ import pyarrow.fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
+from bestiary.session import listing_per_core
 from bestiary.sources.folders import Folder, OwnFolder
 from bestiary.sources.inputs import MICRO_BATCH_BYTES
 
@@ -52,8 +53,9 @@ def write_json_arrays(
 
 def read_json_arrays(folder: Folder, schema: str, ending: str = "") -> DataFrame:
     """One typed row per element of the files below ``folder`` whose names end in ``<ending>.json``."""
-    reader = folder.spark.read.schema(schema)
-    return reader.json(folder.path, mode="FAILFAST", recursiveFileLookup=True, pathGlobFilter=f"*{ending}.json")
+    reader = folder.spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter=f"*{ending}.json")
+    with listing_per_core(folder.spark):
+        return reader.json(folder.path, mode="FAILFAST")
 
 
 def stream_file_writes(folder: Folder) -> DataFrame:

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bestiary.session import lent_settings, listing_per_core
 from bestiary.sources.folders import Folder
 from bestiary.sources.scratch import short_lived_results
 
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_settings_lock = threading.Lock()
+# A query copies these when it starts, unless the session has its own.
+STREAM_SETTINGS = {
+    # State is never evicted, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A megabyte of compressed JSON is too much parsing to be the smallest task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 
 @dataclass(frozen=True)
@@ -41,7 +49,7 @@ class Consumer:
             .option("checkpointLocation", (self.home / "_checkpoint").path)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _stream_settings(self.stream.sparkSession):
+        with lent_settings(self.stream.sparkSession, STREAM_SETTINGS):
             return writer.start()
 
 
@@ -51,14 +59,15 @@ def run_consumers(consumers: Sequence[Consumer], every: str | None = None) -> No
     If one fails, the others are stopped and the failure is raised.
     """
     running: list[StreamingQuery] = []
-    try:
-        for consumer in consumers:
-            running.append(consumer.start(every))
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        for query in running:
-            query.stop()
+    with listing_per_core(consumers[0].stream.sparkSession):
+        try:
+            for consumer in consumers:
+                running.append(consumer.start(every))
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in running:
+                query.stop()
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
@@ -70,27 +79,3 @@ def first_copies(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     copies = stamped.groupBy(*stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
     return copies.where("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the session those of the settings below that it lacks. A query copies them when it starts."""
-    settings = {
-        # State is never evicted, so it belongs on disk and not on the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # A megabyte of compressed JSON is too much parsing to be the smallest task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-        # Otherwise a micro-batch starts a task for each of its files just to look up the file's size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    with _settings_lock:
-        lent = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in lent:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in lent:
-                spark.conf.unset(name)

@@ -25,9 +25,9 @@ from bestiary.model import (
     STORED_TABLES,
     StorageTable,
 )
-from bestiary.operators.frames import local_rows, union_all
+from bestiary.operators.frames import union_all
 from bestiary.plans.staging.feed import inserts
-from bestiary.plans.storage.tables import Storage
+from bestiary.plans.storage.tables import COMMON_KEY, Storage, report_per_table, with_common_key
 from bestiary.sources.inputs import read_input, stream_input
 from bestiary.sources.scratch import output_folder
 from bestiary.streaming.consumers import Consumer, run_consumers
@@ -128,21 +128,15 @@ def refresh_storage(
 
 def _growth(storage: Storage) -> DataFrame:
     """Count all tables in one aggregation. Rows without a change are those of the first copy."""
-    names = local_rows(storage.root.spark, [(table.name,) for table in STORAGE_TABLES], "table_name string")
-    rows, rejects = [], []
-    for table in STORAGE_TABLES:
-        target, name, key = storage.table(table), f"'{table.name}' AS table_name", table.natural_key
-        rows.append(target.read().selectExpr(name, f"{key[0]} AS head", f"{key[-1]} AS tail", "change_id"))
-        rejects.append(target.quarantine.read().selectExpr(name, "reason"))
-    keys = union_all(rows).groupBy("table_name", "head", "tail")
-    return (
-        union_all([keys.agg(F.count("*").alias("held"), F.count("change_id").alias("added")), *rejects, names])
-        .groupBy("table_name")
-        .agg(
-            F.expr("coalesce(sum(held - added), 0) AS rows_before"),
-            F.expr("coalesce(sum(added), 0) AS rows_added"),
-            F.expr("count(reason) AS rows_rejected"),
-            F.expr("coalesce(sum(held), 0) AS rows_after"),
-            F.expr("count(held) AS distinct_keys"),
-        )
+    rows = union_all(with_common_key(storage.table(table).read(), table, "change_id") for table in STORAGE_TABLES)
+    keys = rows.groupBy(*COMMON_KEY).agg(F.count("*").alias("held"), F.count("change_id").alias("added"))
+    rejects = (with_common_key(storage.table(table).quarantine.read(), table, "reason") for table in STORAGE_TABLES)
+    return report_per_table(
+        keys.unionByName(union_all(rejects), allowMissingColumns=True),
+        STORAGE_TABLES,
+        rows_before="sum(held - added)",
+        rows_added="sum(added)",
+        rows_rejected="count(reason)",
+        rows_after="sum(held)",
+        distinct_keys="count(held)",
     )
