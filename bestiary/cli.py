@@ -1,4 +1,4 @@
-"""The command line: ``python -m bestiary <job> <data folder> [options]``."""
+"""The command line: ``python -m bestiary <job> <data folder>``, or ``python -m bestiary sql <warehouse> <query>``."""
 
 from __future__ import annotations
 
@@ -9,42 +9,50 @@ import logging
 from collections.abc import Sequence
 from typing import get_args
 
-from bestiary.jobs import all_jobs, options
+from bestiary.jobs import all_jobs
+from bestiary.plans.warehouse import query_warehouse
 from bestiary.session import build_session
 
-_OPTION_HELP = {
-    "output": "folder for the job's tables; give the same one again to resume or refresh them",
+_HELP = {
+    "data_dir": "folder that holds the input tables",
+    "day": "check only this day (YYYY-MM-DD)",
     "every": "keep running and take in new input on this schedule, such as '5 minutes'",
     "landing": "folder of landed files to watch, in place of the landed_files table",
-    "day": "check only this day (YYYY-MM-DD)",
+    "output": "folder for the job's tables; give the same one again to resume or refresh them",
+    "statement": "a Spark SQL query over the staging, storage and mart views",
+    "warehouse": "output folder of build_warehouse",
 }
 _SHOWN_ROWS = 20
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each job, whose options are the job's optional parameters."""
+    """A subcommand for each job, whose arguments are the job's parameters."""
     parser = argparse.ArgumentParser(prog="bestiary", description="Run one job of the warehouse.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job in {**all_jobs(), "sql": query_warehouse}.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder that holds the input tables")
+        command.set_defaults(job=job)
+        for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
+            _add_parameter(command, parameter)
         command.add_argument("--master", help="Spark master URL, if not run under spark-submit")
         command.add_argument("--report", help="new folder to write the whole result to, in place of showing its top")
-        for option in options(job):
-            kind = (get_args(option.annotation) or (option.annotation,))[0]
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                type=dt.date.fromisoformat if kind is dt.date else kind,
-                default=option.default,
-                help=_OPTION_HELP.get(option.name, "default: %(default)s"),
-            )
     return parser
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    text = _HELP.get(parameter.name, "default: %(default)s")
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, help=text)
+        return
+    kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
+    parse = dt.date.fromisoformat if kind is dt.date else kind
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", type=parse, default=parameter.default, help=text)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     chosen = vars(build_parser().parse_args(arguments))
-    job, master, report = all_jobs()[chosen.pop("job")], chosen.pop("master"), chosen.pop("report")
+    job, master, report = chosen.pop("job"), chosen.pop("master"), chosen.pop("report")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("bestiary").setLevel(logging.INFO)
     result = job(build_session(master), **chosen)

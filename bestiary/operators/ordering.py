@@ -40,6 +40,10 @@ def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
     return rows.groupBy(*group).count().selectExpr("coalesce(max(count), 0)").first()[0]
 
 
+def fits_one_task(group_rows: int) -> bool:
+    return group_rows <= WINDOW_ROWS
+
+
 def with_ordered_columns(
     rows: DataFrame,
     group: Sequence[str],
@@ -58,7 +62,7 @@ def with_ordered_columns(
     as ``group_rows``, which spares small groups the slicing.
     """
     previous, following, running = previous or {}, following or {}, running or {}
-    if group_rows is not None and group_rows <= WINDOW_ROWS:
+    if group_rows is not None and fits_one_task(group_rows):
         window = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumns(_window_columns(window, previous, following, running))
 

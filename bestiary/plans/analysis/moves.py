@@ -6,10 +6,12 @@ These jobs go by the ids in the link tables, whether or not the entities are sto
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bestiary.concurrency import run_together
 from bestiary.operators.components import connected_components
 from bestiary.operators.cooccurrence import frequent_pairs
 from bestiary.operators.frames import union_all
@@ -44,15 +46,15 @@ def typical_moves_by_type(spark: SparkSession, data_dir: str, places: int = 10,
     memberships = types.unionByName(types.selectExpr("creature_id", "NULL AS type_id").distinct())
     links = _move_links(spark, data_dir)
     members = memberships.join(links.select("creature_id").distinct(), "creature_id", "left_semi")
-    sizes, measured = materialize_and_measure(
-        members.groupBy("type_id").agg(F.count("*").alias("members")), population="coalesce(max(members), 0)"
-    )
-    counts = materialize(
+    sizes = members.groupBy("type_id").agg(F.count("*").alias("members"))
+    counts = (
         skew_join(links.distinct(), memberships, ["creature_id"])
         .groupBy("type_id", "move_id")
         .agg(F.count("*").alias("shared"))
         .where(f"shared >= {min_shared}")
     )
+    measure_sizes = partial(materialize_and_measure, sizes, population="coalesce(max(members), 0)")
+    (sizes, measured), counts = run_together(spark, [measure_sizes, partial(materialize, counts)])
     learners = counts.where("type_id IS NULL").selectExpr("move_id", "shared AS learners")
     # 25 decimal places keep apart any two fractions of counts below three trillion, which doubles don't.
     share = F.expr("CAST(shared AS decimal(24, 11)) / CAST(learners AS decimal(13, 0))")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions import urls
 from bestiary.operators.chains import walk_from
 from bestiary.operators.frames import union_all
 from bestiary.operators.joins import skew_join
+from bestiary.operators.ordering import with_ordered_columns
 from bestiary.operators.ranking import latest
 from bestiary.plans.extraction.listings import (
     LISTING,
@@ -145,15 +146,20 @@ def crawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listing = ["site", "endpoint", "run_id"]
     pages = latest_pages(_usable_crawl_pages(spark, data_dir), ["declared", "results"], listing)
-    resources = materialize(
+    resources, measured = materialize_and_measure(
         pages.selectExpr(*listing, "declared", "inline_outer(results)")
         .groupBy(*listing, "url")
-        .agg(F.min("name").alias("name"), F.max("declared").alias("declared"))
+        .agg(F.min("name").alias("name"), F.max("declared").alias("declared")),
+        runs="approx_count_distinct(run_id)",
     )
     complete = resources.groupBy(*listing).agg(F.expr("count(url) = max(declared) AS complete")).where("complete")
-    crawls = Window.partitionBy("site", "endpoint").orderBy("run_id")
-    neighbours = complete.select(
-        *listing, F.lag("run_id").over(crawls).alias("earlier"), F.lead("run_id").over(crawls).alias("later")
+    neighbours = with_ordered_columns(
+        complete,
+        ["site", "endpoint"],
+        ["run_id"],
+        previous={"earlier": "run_id"},
+        following={"later": "run_id"},
+        group_rows=measured["runs"],
     )
     # A resource is the new side of its own listing's comparison and the old side of the next one's.
     sides = skew_join(resources.where("url IS NOT NULL"), neighbours, listing).selectExpr(

@@ -68,6 +68,31 @@ def crawl_rate_audit(spark: SparkSession, data_dir: str, limit: int = 10) -> Dat
     )
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which failures are worth retrying, by what became of the urls whose first request in a run failed.
+
+    Per endpoint and ``first_status``, which is null for a timeout, the result has the number of such ``urls``, how
+    many were ``retried`` and ``recovered``, and the longest wait from first request to first success.
+    """
+    requests = read_input(spark, data_dir, "api_responses").drop("body").distinct()
+    return (
+        requests.groupBy("run_id", "endpoint", "url")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min_by("http_status", F.struct(*RESPONSE_ORDER)).alias("first_status"),
+            F.expr("min(fetched_at) FILTER (WHERE http_status = 200) - min(fetched_at) AS wait"),
+        )
+        .where("first_status IS DISTINCT FROM 200")
+        .groupBy("endpoint", "first_status")
+        .agg(
+            F.count("*").alias("urls"),
+            F.expr("count_if(attempts > 1) AS retried"),
+            F.count("wait").alias("recovered"),
+            F.max("wait").cast("decimal(19, 6)").cast("double").alias("longest_wait_seconds"),
+        )
+    )
+
+
 def link_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the links between a creature and a type or move that only one of their two documents lists.
 

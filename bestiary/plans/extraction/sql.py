@@ -134,6 +134,17 @@ CRAWL_RATE_AUDIT = statement(
        FROM loads GROUP BY ALL""",
 )
 
+RETRY_OUTCOMES = statement(
+    """tried AS (
+        SELECT endpoint, count(DISTINCT response_id) AS attempts,
+               first(http_status ORDER BY fetched_at, response_id) AS first_status,
+               epoch_us(min(fetched_at) FILTER (http_status = 200)) - epoch_us(min(fetched_at)) AS wait
+        FROM api_responses GROUP BY run_id, endpoint, url)""",
+    """SELECT endpoint, first_status, count(*) AS urls, count(*) FILTER (attempts > 1) AS retried,
+              count(wait) AS recovered, max(wait) / 1e6 AS longest_wait_seconds
+       FROM tried WHERE coalesce(first_status, 0) <> 200 GROUP BY ALL""",
+)
+
 LINK_CROSS_CHECK = statement(
     LATEST_RESPONSES,
     f"""claims AS (

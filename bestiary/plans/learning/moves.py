@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bestiary.operators.frames import spread, union_all
 from bestiary.operators.joins import skew_join
-from bestiary.operators.ordering import with_ordered_columns
+from bestiary.operators.ordering import fits_one_task, with_ordered_columns
 from bestiary.operators.ranking import top_per_group
 from bestiary.plans.storage.tables import distinct_links
 from bestiary.sources.inputs import read_input
@@ -37,15 +37,18 @@ def recommend(links: DataFrame, types: DataFrame, count: int) -> DataFrame:
     """
     links = materialize(links)
     learners, measured = materialize_and_measure(_learners(links), moves="count(*)")
-    memberships = materialize(_peer_groups(links, learners, types))
+    memberships, largest = materialize_and_measure(_peer_groups(links, learners, types), moves="nvl(max(moves), 0)")
     pages = _ranking_pages(links, memberships, measured["moves"])
     last_page = f"(moves + {count - 1}) DIV {PAGE_MOVES}"
     wanted = spread(memberships).selectExpr("*", f"explode(sequence(0L, {last_page})) AS page")
     needed = f"slice(ranking, 1, least(moves + {count} - page * {PAGE_MOVES}, {PAGE_MOVES}))"
     candidates = skew_join(wanted, pages, [*_GROUP, "page"]).selectExpr("creature_id", f"inline({needed})")
+    rows = union_all([candidates.drop("rank"), links])
+    if fits_one_task(largest["moves"]):
+        # One shuffle then serves both the grouping and the ranking.
+        rows = rows.repartition("creature_id")
     unlearned = (
-        union_all([candidates.drop("rank"), links])
-        .groupBy("creature_id", "move_id")
+        rows.groupBy("creature_id", "move_id")
         .agg(F.max("score").alias("score"), F.expr("any(score IS NULL) AS is_learned"))
         .where("NOT is_learned")
     )

@@ -22,8 +22,11 @@ MAIN_STATS = 6
 # The stat values that imputation holds back: those whose two ids differ by a multiple of 10.
 HIDDEN_VALUE = "pmod(creature_id, 10) = pmod(stat_id, 10)"
 
-# k-means can settle in a poor optimum, so it is started several times and the tightest result is kept.
-KMEANS_SEEDS = (1, 2, 3)
+# k-means can settle in a poor optimum, so it is started more than once and the tightest result is kept.
+KMEANS_SEEDS = (1, 2)
+
+# Stats are whole numbers, so a start is finished once no centre moves by a whole point.
+KMEANS_TOLERANCE = 1.0
 
 
 def main_stats(creature_stat: DataFrame) -> list[int]:
@@ -55,8 +58,8 @@ def cluster_stat_profiles(spark: SparkSession, data_dir: str, builds: int = 6) -
     if not measured["points"]:
         return no_rows(spark, "creature_id bigint, stat_total bigint, cluster int")
     points = points.withColumn("features", array_to_vector("values"))
-    starts = (KMeans(k=builds, seed=seed, maxIter=40, tol=0.5, predictionCol="cluster") for seed in KMEANS_SEEDS)
-    models = run_together(spark, [partial(start.fit, points) for start in starts])
+    kmeans = partial(KMeans, k=builds, maxIter=40, tol=KMEANS_TOLERANCE, predictionCol="cluster")
+    models = run_together(spark, [partial(kmeans(seed=seed).fit, points) for seed in KMEANS_SEEDS])
     best = min(models, key=lambda model: model.summary.trainingCost)
     total = "aggregate(values, 0L, (total, value) -> total + bigint(value)) AS stat_total"
     return best.transform(points).selectExpr("creature_id", total, "cluster")

@@ -27,6 +27,9 @@ STAT_BAND = 20
 # Every feature is taken to have this many more creatures, typed like the population at large.
 SMOOTHING = 16
 
+# Evidence is rounded to a binary fraction, so its sums are exact and don't depend on the order of the rows.
+EVIDENCE_STEPS = 2**16
+
 # This many types are scored side by side in one row, so that a feature is joined once and not once per type.
 PANEL_TYPES = 24
 
@@ -58,9 +61,10 @@ def classify(features: DataFrame, labels: DataFrame, creatures: DataFrame) -> Da
         return [f"max(if(slot = {slot}, {value}, NULL))" for slot in slots]
 
     together = skew_join(features, labels, ["creature_id"]).groupBy("feature", "type_id").count()
+    log_ratio = f"log1p(count / ({SMOOTHING} * prior))"
     weights = (
         skew_join(together, types, ["type_id"])
-        .selectExpr("*", f"log1p(count / ({SMOOTHING} * prior)) AS evidence")
+        .selectExpr("*", f"rint({log_ratio} * {EVIDENCE_STEPS}) / {EVIDENCE_STEPS} AS evidence")
         .groupBy("feature", "panel")
         .agg(_array(by_slot("evidence"), "evidence"))
     )

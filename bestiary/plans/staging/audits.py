@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.json_values import has_elements, integer, is_absent, is_array, is_kind, shape, typed
@@ -11,7 +11,6 @@ from bestiary.operators.frames import local_rows, union_all
 from bestiary.operators.parsing import with_parsed
 from bestiary.plans.staging.feed import VERSION_ORDER, flatten, flattened, own_list, read_inserts, with_identity
 from bestiary.sources.inputs import read_input
-from bestiary.sources.scratch import materialize
 
 _VALUE_CLASSES = ("native", "converted", "absent", "invalid")
 
@@ -82,24 +81,27 @@ def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     A document is ``unidentified`` without an integer id, current if it is the latest of its entity and id,
     and otherwise ``superseded``, be it by a row that was put in by hand and has no file.
     """
-    identified = with_identity(read_inserts(spark, data_dir))
-    documents = materialize(identified.select("entity", "id", "filename", *VERSION_ORDER))
-    current = (
-        documents.where("id IS NOT NULL")
-        .groupBy("entity", "id")
-        .agg(F.max_by("filename", F.struct(*VERSION_ORDER)).alias("filename"))
-        .selectExpr("filename", "true AS is_current")
+    # One pass gives the totals of each file, and for each resource the file of its latest document.
+    totals = (
+        with_identity(read_inserts(spark, data_dir))
+        .groupingSets([["filename"], ["id", "entity"]], "id", "entity", "filename")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("id").alias("identified"),
+            F.min("amnd_date").alias("loaded_at"),
+            F.max_by("filename", F.struct(*VERSION_ORDER)).alias("last_file"),
+        )
     )
+    of_file = "FILTER (WHERE entity IS NULL)"
     return (
-        union_all([documents.select("filename", "id", "amnd_date"), current])
-        .where("filename IS NOT NULL")
-        .groupBy("filename")
+        totals.where("last_file IS NOT NULL")
+        .groupBy(F.col("last_file").alias("filename"))
         .agg(
-            F.count("amnd_date").alias("documents"),
-            F.expr("count(amnd_date) - count(id) AS unidentified"),
-            F.count("is_current").alias("current_documents"),
-            F.expr("count(id) - count(is_current) AS superseded"),
-            F.min("amnd_date").alias("loaded_at"),
+            F.expr(f"sum(rows) {of_file} AS documents"),
+            F.expr(f"sum(rows - identified) {of_file} AS unidentified"),
+            F.expr("count(id) AS current_documents"),
+            F.expr(f"sum(identified) {of_file} - count(id) AS superseded"),
+            F.expr(f"min(loaded_at) {of_file} AS loaded_at"),
         )
     )
 
@@ -137,24 +139,27 @@ def catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show day by day how many new resources of each entity reached staging, with a running total.
 
     A resource is new on the day of its earliest load. Every entity has a row for each day from the feed's
-    first to its last, quiet days included. Both windows run over a row per entity, or per entity and day.
+    first to its last, quiet days included. The windows see no more than a row per entity and calendar day.
     """
-    daily = materialize(
+    busy_days = (
         with_identity(read_inserts(spark, data_dir))
         .where("id IS NOT NULL")
         .groupBy("entity", "id")
-        .agg(F.min("amnd_date").cast("date").alias("day"), F.max("amnd_date").cast("date").alias("last_day"))
-        .groupBy("entity", "day")
-        .agg(F.count("*").alias("new_resources"), F.max("last_day").alias("last_day"))
+        .agg(F.min("amnd_date").cast("date").alias("busy_day"), F.max("amnd_date").cast("date").alias("last_day"))
+        .groupBy("entity", "busy_day")
+        .agg(F.count("*").alias("new"), F.max("last_day").alias("last_day"))
     )
-    calendar = (
-        daily.groupBy("entity")
-        .agg(F.expr("min(min(day)) OVER () AS first_day"), F.expr("max(max(last_day)) OVER () AS last_day"))
-        .selectExpr("entity", "explode(sequence(first_day, last_day)) AS day")
+    # A busy day stands for the quiet days after it, and an entity's first for those before it as well.
+    in_order = "OVER (PARTITION BY entity ORDER BY busy_day)"
+    stretches = busy_days.selectExpr(
+        "*",
+        f"if(row_number() {in_order} = 1, min(busy_day) OVER (), busy_day) AS first_covered",
+        f"coalesce(lead(busy_day) {in_order} - 1, max(last_day) OVER ()) AS last_covered",
+        f"sum(new) {in_order} AS total",
     )
-    so_far = Window.partitionBy("entity").orderBy("day")
-    return (
-        calendar.join(daily.drop("last_day"), ["entity", "day"], "left")
-        .fillna({"new_resources": 0})
-        .withColumn("total_resources", F.sum("new_resources").over(so_far))
+    return stretches.selectExpr("*", "explode(sequence(first_covered, last_covered)) AS day").selectExpr(
+        "entity",
+        "day",
+        "if(day = busy_day, new, 0) AS new_resources",
+        "if(day < busy_day, 0, total) AS total_resources",
     )

@@ -95,11 +95,11 @@ def offered_rows(documents: DataFrame, *tables: StorageTable) -> DataFrame:
     names its first fault. All columns of ``documents`` but ``data`` are carried along.
     """
     own = documents.where(is_one_of("entity", dict.fromkeys(table.entity for table in tables)))
-    link_table, entity_table = (
+    link, entity = (
         first_match((_is_of(table), literal(table.name)) for table in tables if table.is_link == is_link)
         for is_link in (True, False)
     )
-    rows = flatten(own, tables, typed).selectExpr("*", f"nvl2(position, {link_table}, {entity_table}) AS table_name")
+    rows = with_opaque_column(flatten(own, tables, typed), "table_name", f"nvl2(position, {link}, {entity})")
 
     # Tables that share a field share its branch, which keeps the generated code small enough to be compiled.
     fields = {

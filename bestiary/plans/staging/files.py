@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from bestiary.functions.json_values import integer, is_object
 from bestiary.functions.sql_text import first_match, literal
-from bestiary.model import ENTITIES
+from bestiary.model import ENTITIES, STORAGE_TABLES
 from bestiary.operators.frames import spread
 from bestiary.operators.joins import skew_join
 from bestiary.operators.parsing import with_parsed
+from bestiary.plans.staging.feed import offered_rows
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize
 
@@ -24,6 +25,12 @@ def with_entity(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"{route} AS entity")
 
 
+def first_writes(writes: DataFrame) -> DataFrame:
+    """The first write of each path that routes to an ``entity``, which is the only one that is ever loaded."""
+    routed = with_entity(writes).where("entity IS NOT NULL").groupBy("path")
+    return with_entity(routed.agg(F.min("file_id").alias("file_id"), F.min_by("content", "file_id").alias("content")))
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """One row per element of each file's ``content``, with its ``position``, ``doc_id`` and JSON ``data``.
 
@@ -83,3 +90,21 @@ def file_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
             "outcome = 'skipped' AND digest IS DISTINCT FROM first_digest AS lost_update",
         )
     )
+
+
+def file_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the loads on the landed files without writing anything, to find the files that need repair.
+
+    The result has a row per file and storage table that it feeds, with the rows that would be stored and those
+    that would be rejected, and the position in the file of the first document with a rejected row.
+    """
+    documents = split_files(first_writes(read_input(spark, data_dir, "landed_files"))).where("reason IS NULL")
+    return (
+        offered_rows(documents.selectExpr("path", "position AS document", "entity", "data"), *STORAGE_TABLES)
+        .groupBy("path", "table_name")
+        .agg(
+            F.expr("count_if(reason IS NULL) AS valid_rows"),
+            F.count("reason").alias("rejected_rows"),
+            F.expr("min(document) FILTER (WHERE reason IS NOT NULL) AS first_faulty_document"),
+        )
+    )

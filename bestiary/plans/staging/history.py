@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.model import CREATURE_STAT
+from bestiary.model import CREATURE_STAT, LINK_TABLES, STORAGE_TABLES
+from bestiary.operators.frames import spread
 from bestiary.operators.ordering import largest_group, with_ordered_columns
 from bestiary.operators.ranking import latest
 from bestiary.plans.staging.feed import VERSION_ORDER, offered_rows, read_inserts, valid, with_identity
+from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize, output_folder
 from bestiary.sources.tables import SnapshotTable
 
@@ -82,3 +84,21 @@ def stat_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("old_value <> new_value")
         .selectExpr("change_id", "stat_id", "creature_id", "amnd_date AS changed_at", "old_value", "new_value")
     )
+
+
+def retracted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the storage rows that the loads append although staging has deleted every document that gave them.
+
+    Loads ignore deletions, so these rows stay in the marts until someone removes them. An entity row has its ``id``
+    and ``name``, and a link its ``creature_id``, the ``linked_id`` of its other end and any ``base_stat``. ``copies``
+    says how often the feed inserted the row.
+    """
+    changes = spread(read_input(spark, data_dir, "staged_docs").select("change_type", "entity", "data"))
+    linked_id = F.coalesce(*(table.natural_key[-1] for table in LINK_TABLES)).alias("linked_id")
+    return (
+        valid(offered_rows(changes, *STORAGE_TABLES))
+        .groupBy("table_name", "id", "name", "creature_id", linked_id, "base_stat")
+        .agg(F.expr("count_if(change_type = 'INSERT') AS copies"), F.expr("count_if(change_type = 'DELETE') AS gone"))
+        .where("copies BETWEEN 1 AND gone")
+        .drop("gone")
+    )

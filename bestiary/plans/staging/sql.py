@@ -9,6 +9,7 @@ from bestiary.plans.sql_fragments import (
     elements,
     integer,
     newest,
+    parsed,
     statement,
 )
 
@@ -34,6 +35,27 @@ FILE_LOAD_HISTORY = statement(
        FROM writes w JOIN writes f ON f.file_id = w.first_id""",
 )
 
+FILE_LOAD_PREVIEW = statement(
+    FILE_WRITES,
+    """docs AS (
+        SELECT path, entity, unnest(json_extract(items, '$[*]')) AS doc,
+               CAST(generate_subscripts(json_extract(items, '$[*]'), 1) - 1 AS INTEGER) AS document
+        FROM writes WHERE file_id = first_id)""",
+    STORAGE_ROWS,
+    """SELECT path, table_name, count(*) FILTER (ok) AS valid_rows, count(*) FILTER (NOT ok) AS rejected_rows,
+              min(document) FILTER (NOT ok) AS first_faulty_document
+       FROM offered GROUP BY ALL""",
+)
+
+RETRACTED_ROWS = statement(
+    f"docs AS (SELECT change_type, entity, {parsed('data')} AS doc FROM staged_docs)",
+    STORAGE_ROWS,
+    """SELECT table_name, id, name, creature_id, other_id AS linked_id,
+              if(table_name = 'creature_stat', base_stat, NULL) AS base_stat,
+              count(*) FILTER (change_type = 'INSERT') AS copies
+       FROM loaded GROUP BY ALL HAVING copies BETWEEN 1 AND count(*) FILTER (change_type = 'DELETE')""",
+)
+
 CAST_AUDIT = statement(
     STAGED_DOCUMENTS,
     f"""classes AS (

@@ -92,6 +92,15 @@ def build_warehouse(
     return warehouse.create_mart_views().all_rows()
 
 
+def query_warehouse(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+    """Run a SQL query over the staging, storage and mart views of a warehouse that has been built."""
+    root = Folder(spark, warehouse)
+    if not (root / "storage").exists():
+        raise FileNotFoundError(f"{warehouse} holds no warehouse; build_warehouse makes one")
+    Warehouse(root).create_views()
+    return spark.sql(statement)
+
+
 def crawl_to_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry each crawl run from raw documents through landing, staging and storage to its own four marts.
 

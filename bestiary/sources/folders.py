@@ -25,7 +25,7 @@ class Folder:
 
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _java_class(self.spark, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -49,7 +49,11 @@ class Folder:
         """The names of the folder's entries; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # A table gains a batch every few minutes, so its paths are fetched from the JVM as one string.
+        entries = self._files.listStatus(self._location)
+        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 class OwnFolder(Folder):
@@ -84,3 +88,7 @@ class OwnFolder(Folder):
         self._files.mkdirs(target._location.getParent())
         if not self._files.rename(source._location, target._location):
             raise OSError(f"could not rename {source.path} to {target.path}")
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -6,6 +6,7 @@ read them know their true size.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from bestiary.sources.folders import Folder, OwnFolder
 
+log = logging.getLogger(__name__)
+
 _application_scratch: dict[tuple[str, str], OwnFolder] = {}
 _short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
 
@@ -34,7 +37,9 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
     """Where a job keeps its tables and progress: ``output``, or a new folder for a one-off run."""
-    return Folder(spark, output) if output else OwnFolder(shared_folder(spark), "bestiary-output")
+    folder = Folder(spark, output) if output else OwnFolder(shared_folder(spark), "bestiary-output")
+    log.info("the job's tables are in %s", folder.path)
+    return folder
 
 
 def write_parquet(rows: DataFrame, folder: Folder, **measures: str) -> dict:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +16,8 @@ from bestiary.session import lent_settings, listing_per_core
 from bestiary.sources.folders import Folder
 from bestiary.sources.scratch import short_lived_results
 
+log = logging.getLogger(__name__)
+
 # A query copies these when it starts, unless the session has its own.
 STREAM_SETTINGS = {
     # State is never evicted, so it belongs on disk and not on the heap.
@@ -42,6 +47,7 @@ class Consumer:
         def handle_batch(rows: DataFrame, batch_id: int) -> None:
             with short_lived_results():
                 self.handle(rows, batch_id + 1)
+            log.info("finished batch %d of %s", batch_id + 1, self.home.path)
 
         writer = (
             self.stream.writeStream.outputMode("update")
@@ -56,18 +62,23 @@ class Consumer:
 def run_consumers(consumers: Sequence[Consumer], every: str | None = None) -> None:
     """Run consumers side by side until their input is worked off or, with ``every``, until they are stopped.
 
-    If one fails, the others are stopped and the failure is raised.
+    If one fails, the others first work off their input, and then the failure is raised. With ``every`` they
+    are stopped at once, so that whatever supervises the job can restart them all.
     """
-    running: list[StreamingQuery] = []
-    with listing_per_core(consumers[0].stream.sparkSession):
-        try:
-            for consumer in consumers:
-                running.append(consumer.start(every))
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
-        finally:
-            for query in running:
-                query.stop()
+    with listing_per_core(consumers[0].stream.sparkSession), ExitStack() as cleanup:
+        queries = []
+        for consumer in consumers:
+            queries.append(consumer.start(every))
+            cleanup.callback(queries[-1].stop)
+        if every:
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+        for query in queries:
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+        for query in queries:
+            if failure := query.exception():
+                raise failure
 
 
 def first_copies(stream: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def stream_distinct_documents(
 class EarlyLinks:
     """Move links to creatures that storage lacks: ``pending`` until the creature is staged, then ``released``.
 
-    A late document can move either time back, so the links of every creature in a batch are judged again.
+    A late document can move either time back, so the links of every creature in a batch get a new status.
     """
 
     LINK = ("creature_id", "move_id")
@@ -139,9 +139,9 @@ class EarlyLinks:
             .agg(F.min("linked_at").alias("linked_at"))
         )
         timed = skew_join(links, self.arrivals.read(scope=scope), ["creature_id"], "left")
-        judged = materialize(timed.withColumn("status", F.expr(self.STATUS)))
-        release = partial(self.released.upsert, judged.where("status <> 'pending'"), batch)
-        hold = partial(self.pending.replace, scope, judged.where("status = 'pending'"), batch)
+        updated = materialize(timed.withColumn("status", F.expr(self.STATUS)))
+        release = partial(self.released.upsert, updated.where("status <> 'pending'"), batch)
+        hold = partial(self.pending.replace, scope, updated.where("status = 'pending'"), batch)
         run_together(documents.sparkSession, [release, hold])
 
     def _of_unstored_creatures(self, documents: DataFrame, batch: int) -> DataFrame:

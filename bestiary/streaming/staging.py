@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bestiary.concurrency import run_together
 from bestiary.model import ENTITIES
 from bestiary.operators.frames import union_all
-from bestiary.plans.staging.files import split_files, with_entity
+from bestiary.plans.staging.files import first_writes, split_files
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import stream_input
 from bestiary.sources.json_arrays import stream_file_writes
@@ -35,14 +35,12 @@ class Staging:
         self.history = AppendTable(root / "load_history", "path string, file_id bigint")
 
     def consumer(self, file_writes: DataFrame) -> Consumer:
-        routed = with_entity(file_writes).where("entity IS NOT NULL").select("file_id", "path", "content")
-        return Consumer(routed, self.stage, self.history.folder)
+        return Consumer(file_writes.select("file_id", "path", "content"), self.stage, self.history.folder)
 
     def stage(self, writes: DataFrame, batch: int) -> None:
         """Load the first write of each path that no earlier batch has seen, even if that write is broken."""
-        first_write = [F.min("file_id").alias("file_id"), F.min_by("content", "file_id").alias("content")]
-        files = writes.groupBy("path").agg(*first_write).join(self.history.read(before=batch), "path", "left_anti")
-        documents = split_files(with_entity(files)).selectExpr(
+        files = first_writes(writes).join(self.history.read(before=batch), "path", "left_anti")
+        documents = split_files(files).selectExpr(
             "*", "path AS filename", "current_user() AS amnd_user", "localtimestamp() AS amnd_date"
         )
         load = partial(append_checked, documents, "entity", self.tables, batch)

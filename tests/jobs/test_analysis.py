@@ -90,6 +90,6 @@ def test_frequent_moves_keep_their_bounds(run):
 
 
 def test_frequent_moves_survive_a_flood_of_rare_ones(spark, tmp_path):
-    moves = [-1] * 1100 + [-2] * 450 + list(range(12 * TRACKED_MOVES))
+    moves = [5_000_000_001] * 1100 + [-2] * 450 + list(range(12 * TRACKED_MOVES))
     data_dir = write_tables(tmp_path, creature_move=[(key, key, move) for key, move in enumerate(moves)])
     assert_frequent_moves_keep_their_bounds(approx_frequent_moves(spark, data_dir).collect(), data_dir)

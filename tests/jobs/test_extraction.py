@@ -28,7 +28,12 @@ from bestiary.plans.extraction.listing_checks import (
     url_ids,
 )
 from bestiary.plans.extraction.manifests import fetch_manifests, missing_documents, read_manifests
-from bestiary.plans.extraction.response_checks import crawl_rate_audit, link_cross_check, species_ancestry
+from bestiary.plans.extraction.response_checks import (
+    crawl_rate_audit,
+    link_cross_check,
+    retry_outcomes,
+    species_ancestry,
+)
 from bestiary.plans.extraction.run import Extraction, extract_run
 from bestiary.plans.extraction.shapes import schema_profile
 from bestiary.sources.inputs import read_input
@@ -36,7 +41,7 @@ from bestiary.sources.tables import BatchFolder, SnapshotTable
 from tests.support import plain
 from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import SITE, START, dumps, url
-from tests.support.results import assert_matches_sql, assert_same_rows, for_job, for_jobs, query
+from tests.support.results import assert_same_rows, for_job, for_jobs, query
 from tests.support.tables import add_rows, visible_files, write_tables
 
 
@@ -70,6 +75,7 @@ def landed_documents(folder: str) -> Counter:
         listing_completeness: sql.LISTING_COMPLETENESS,
         missing_documents: sql.MISSING_DOCUMENTS,
         plan_listing_pages: sql.PLAN_LISTING_PAGES,
+        retry_outcomes: sql.RETRY_OUTCOMES,
         schema_profile: sql.SCHEMA_PROFILE,
         species_ancestry: sql.SPECIES_ANCESTRY,
         url_ids: sql.URL_IDS,

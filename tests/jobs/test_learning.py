@@ -61,6 +61,12 @@ def test_held_out_types_influence_nothing(spark, odd_dir, tmp_path):
     assert_same_rows(changed, predict_creature_types(spark, odd_dir).collect())
 
 
+def test_predictions_do_not_depend_on_how_many_types_share_a_row(spark, odd_dir, monkeypatch):
+    expected = predict_creature_types(spark, odd_dir).collect()
+    monkeypatch.setattr("bestiary.plans.learning.types.PANEL_TYPES", 3)
+    assert_same_rows(predict_creature_types(spark, odd_dir), expected)
+
+
 def test_nothing_is_predicted_without_labels(spark, tmp_path):
     data_dir = write_tables(tmp_path, creature_move=[(1, 5, 1), (2, 6, 1)], creature_type=[(1, 5, 1)])
     assert predict_creature_types(spark, data_dir).isEmpty()
@@ -142,7 +148,9 @@ def test_each_creature_is_suggested_ten_moves_that_it_lacks(run, dataset):
         assert found > sum(move in links[creature] for creature, moves in guesses.items() for move in moves)
 
 
-def test_hidden_links_influence_nothing(spark, odd_dir, tmp_path):
+def test_neither_hidden_links_nor_the_partitioning_influence_suggestions(spark, odd_dir, tmp_path, request):
+    expected = suggest_moves(spark, odd_dir).collect()
     tables = link_tables(odd_dir)
     tables["creature_move"] = [row for row in tables["creature_move"] if not is_hidden(*row[1:])]
-    assert_same_rows(suggest_moves(spark, write_tables(tmp_path, **tables)), suggest_moves(spark, odd_dir).collect())
+    request.getfixturevalue("sliced_windows")
+    assert_same_rows(suggest_moves(spark, write_tables(tmp_path, **tables)), expected)

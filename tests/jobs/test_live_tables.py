@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial
 
-import pytest
-
 from bestiary.streaming import sql
 from bestiary.streaming.crawl_monitors import (
     stream_crawl_progress,

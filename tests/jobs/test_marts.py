@@ -30,7 +30,7 @@ from bestiary.sources.folders import Folder
 from tests.support import plain
 from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import START, dumps
-from tests.support.results import assert_matches_sql, assert_same_rows, for_job, for_jobs, query
+from tests.support.results import assert_same_rows, for_job, for_jobs, query
 from tests.support.tables import add_rows, visible_files, write_tables
 
 

@@ -15,8 +15,8 @@ from bestiary.plans.staging.audits import (
     file_lineage,
     linkless_documents,
 )
-from bestiary.plans.staging.files import file_load_history
-from bestiary.plans.staging.history import compact_staging, entity_name_history, stat_change_log
+from bestiary.plans.staging.files import file_load_history, file_load_preview
+from bestiary.plans.staging.history import compact_staging, entity_name_history, retracted_rows, stat_change_log
 from bestiary.sources.tables import SnapshotTable
 from bestiary.streaming.staging import Staging, stage_landed_files
 from tests.support import plain
@@ -35,7 +35,9 @@ from tests.support.tables import add_rows, read_rows, write_tables
         entity_name_history: sql.ENTITY_NAME_HISTORY,
         file_lineage: sql.FILE_LINEAGE,
         file_load_history: sql.FILE_LOAD_HISTORY,
+        file_load_preview: sql.FILE_LOAD_PREVIEW,
         linkless_documents: sql.LINKLESS_DOCUMENTS,
+        retracted_rows: sql.RETRACTED_ROWS,
         stat_change_log: sql.STAT_CHANGE_LOG,
     }
 )

@@ -17,8 +17,8 @@ from itertools import count
 START = dt.datetime(2024, 3, 10, 1, 50)
 SITE = "https://fauna.example/api/v2/"
 
-# Names that differ only in case, spacing or Unicode form, and two that UTF-16 would order the wrong way round.
-NAMES = ["ash", "Ash", "ash ", "", "café", "café", 'say "hi"\\', "a\tb\n", "～", "\U0001f409", "7"]
+# Names that differ only in case, spacing or Unicode form, and two that UTF-16 would put in the wrong order.
+NAMES = ["ash", "Ash", "ash ", "", "caf\u00e9", "cafe\u0301", 'say "hi"\\', "a\tb\n", "～", "\U0001f409", "7"]
 
 ODD_VALUES = [
     *(None, True, -7, 2**63, 7.0, Decimal("7"), Decimal("0.12345678901234567890123")),

@@ -78,7 +78,7 @@ def test_impossible_paths_are_refused(paths):
 
 _VALUES = st.recursive(
     st.sampled_from([None, True, 3, "x", "/a/5/"]),
-    lambda inner: st.lists(inner, max_size=2) | st.fixed_dictionaries({"a": inner}, optional={"b": inner, "url": inner}),
+    lambda part: st.lists(part, max_size=2) | st.fixed_dictionaries({"a": part}, optional={"b": part, "url": part}),
     max_leaves=8,
 )
 _PATHS = st.sampled_from(["a", "a.a", "a.b", "a.url", "a.a.a", "a.a.url", "a.b.a"])
