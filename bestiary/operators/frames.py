@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A small input is dealt to no more tasks than this per split, so a large cluster doesn't grind it into tiny files.
+TASKS_PER_SPLIT = 8
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
@@ -40,7 +43,12 @@ def with_opaque_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a ``scan`` of fewer splits than cores before heavy work per row. A large input is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or (tasks := spread_tasks(scan)) == scan.rdd.getNumPartitions():
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(tasks)
+
+
+def spread_tasks(scan: DataFrame) -> int:
+    """The number of partitions that :func:`spread` leaves a ``scan`` with."""
+    splits = max(scan.rdd.getNumPartitions(), 1)
+    return max(splits, min(splits * TASKS_PER_SPLIT, scan.sparkSession.sparkContext.defaultParallelism))

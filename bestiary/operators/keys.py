@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.operators.frames import spread_tasks
+
 # The low 33 bits of a monotonically increasing id count the rows of its partition from 0.
 INDEX_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
 
@@ -17,11 +19,11 @@ def next_free_key(table: DataFrame) -> int:
 def with_unique_keys(rows: DataFrame, first: int, source: DataFrame) -> DataFrame:
     """Add an ``id`` of at least ``first`` that no two rows share, without a shuffle or a counting pass.
 
-    The rows are held to n partitions, one per split of the scan ``source`` that they stem from, or per
-    core. The p-th takes every n-th key from ``first + p``, so gaps stay as small as the partitions are even.
-    The result must be written before its keys are used. For gapless, repeatable keys see
+    The rows are held to n partitions, as many as the scan ``source`` that they stem from has when spread. The
+    p-th takes every n-th key from ``first + p``, so gaps stay as small as the partitions are even. The result
+    must be written before its keys are used. For gapless, repeatable keys see
     :func:`bestiary.operators.ordering.with_row_number`.
     """
-    lanes = max(source.rdd.getNumPartitions(), source.sparkSession.sparkContext.defaultParallelism)
+    lanes = spread_tasks(source)
     key = f"{INDEX_IN_PARTITION} * {lanes} + spark_partition_id() + {first}"
     return rows.coalesce(lanes).withColumn("id", F.expr(key))

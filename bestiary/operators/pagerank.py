@@ -55,9 +55,15 @@ def bipartite_pagerank(
 def _adjacency(edges: DataFrame, chunk_neighbours: int) -> tuple[DataFrame, int]:
     """One side's chunks of neighbours with each node's degree, and the number of its nodes."""
     degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    degrees, measured = materialize_and_measure(degrees, nodes="count(*)")
+    # All other nodes are counted under a null node, so what is stored is small and Spark can see that it is.
+    hubs, measured = materialize_and_measure(
+        degrees.groupBy(F.expr(f"if(degree > {chunk_neighbours}, node, NULL) AS node")).agg(
+            F.max("degree").alias("degree"), F.count("*").alias("nodes")
+        ),
+        nodes="coalesce(sum(nodes), 0)",
+    )
     chunks = (
-        skew_join(edges, degrees.where(f"degree > {chunk_neighbours}"), ["node"], "left")
+        skew_join(edges, hubs, ["node"], "left")
         .groupBy("node", F.expr(f"coalesce(pmod(xxhash64(neighbour), ceil(degree / {chunk_neighbours})), 0) AS chunk"))
         .agg(F.collect_list("neighbour").alias("neighbours"), F.expr("coalesce(max(degree), count(*)) AS degree"))
     )

@@ -89,10 +89,9 @@ def rare_move_families(spark: SparkSession, data_dir: str, max_learners: int = 1
     A family is named after its smallest id, and a creature that shares no rare move is a family of one.
     Each learner of a rare move is tied to the move's first learner, which connects them all.
     """
-    links = _move_links(spark, data_dir)
+    links = _move_links(spark, data_dir).distinct()
     rare = (
-        links.distinct()
-        .groupBy("move_id")
+        links.groupBy("move_id")
         .agg(F.count("*").alias("learners"), F.min("creature_id").alias("first_learner"))
         .where(f"learners <= {max_learners}")
     )

@@ -9,9 +9,12 @@ from bestiary.operators.frames import union_all
 from bestiary.operators.gaps import with_gaps
 from bestiary.operators.grid import zero_filled
 from bestiary.operators.joins import skew_join
-from bestiary.plans.marts.views import Tables
+from bestiary.plans.marts.views import Marts, Tables
 from bestiary.plans.storage.tables import distinct_links
 from bestiary.sources.inputs import StoredTables
+from bestiary.sources.scratch import materialize
+
+_ROSTER = ["merged", "roster"]
 
 
 def named_links(tables: Tables, kind: str) -> DataFrame:
@@ -27,6 +30,27 @@ def creature_cells(tables: Tables) -> DataFrame:
     return generations.join(named_links(tables, "type"), "creature_id")
 
 
+def move_rosters(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The roster of each ``move_name``, and each roster's distinct learners.
+
+    A name with one id uses that id's roster, so links stay narrow and aren't copied for an id's other names. Only
+    the few names with several ids get a ``merged`` roster of their own.
+    """
+    moves = tables["dim_move"].selectExpr("id AS move_id", "name AS move_name")
+    names = materialize(
+        moves.groupBy("move_name")
+        .agg(F.min("move_id").alias("move_id"), F.expr("min(move_id) < max(move_id) AS merged"))
+        .selectExpr("move_name", "merged", "if(merged, monotonically_increasing_id(), move_id) AS roster")
+    )
+    merged_ids = skew_join(moves, names.where("merged"), ["move_name"]).select("move_id", *_ROSTER).distinct()
+    links = tables["creature_move"]
+    learners = [
+        links.selectExpr("creature_id", "false AS merged", "move_id AS roster"),
+        skew_join(links, merged_ids, ["move_id"]).select("creature_id", *_ROSTER),
+    ]
+    return names, union_all(learners).distinct()
+
+
 def move_counts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each move's distinct stored learners, and show by how much the move mart overstates them.
 
@@ -34,17 +58,14 @@ def move_counts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     over ``creature_count`` is the ``inflation``.
     """
     tables = StoredTables(spark, data_dir)
-    moves = tables["dim_move"].groupBy(F.col("id").alias("move_id"), F.col("name").alias("move_name")).count()
-    stored = tables["dim_creature"].selectExpr("id AS creature_id", "true AS is_stored").distinct()
-    learners = (
-        skew_join(tables["creature_move"], moves, ["move_id"])
-        .groupBy("move_name", "creature_id")
-        .agg(F.sum("count").alias("matches"))
-    )
+    names, learners = move_rosters(tables)
+    stored = tables["dim_creature"].selectExpr("id AS creature_id").distinct()
+    counts = skew_join(learners, stored, ["creature_id"], "left_semi").groupBy(*_ROSTER).count()
     return (
-        skew_join(learners, stored, ["creature_id"], "left")
-        .groupBy("move_name")
-        .agg(F.sum("matches").alias("mart_count"), F.count("is_stored").alias("creature_count"))
+        Marts(tables)
+        .move_counts.toDF("move_name", "mart_count")
+        .join(skew_join(names, counts, _ROSTER), "move_name", "left")
+        .selectExpr("move_name", "mart_count", "coalesce(count, 0) AS creature_count")
         .selectExpr("*", "mart_count - creature_count AS inflation")
     )
 
@@ -75,12 +96,11 @@ def move_generation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Moves and generations go by name. A creature needn't be stored, and one in two generations counts in both.
     """
     tables = StoredTables(spark, data_dir)
-    moves = tables["dim_move"].selectExpr("id AS move_id", "name AS move_name")
-    learners = skew_join(tables["creature_move"], moves.distinct(), ["move_id"]).select("move_name", "creature_id")
-    placed = skew_join(learners.distinct(), named_links(tables, "generation"), ["creature_id"])
-    counted = placed.withColumn("creature_count", F.lit(1))
+    names, learners = move_rosters(tables)
+    placed = skew_join(learners, named_links(tables, "generation"), ["creature_id"])
+    counts = placed.groupBy(*_ROSTER, "generation").agg(F.count("*").alias("creature_count"))
     generations = tables["dim_generation"].selectExpr("name AS generation")
-    return zero_filled(counted, moves.select("move_name"), generations, "creature_count")
+    return zero_filled(skew_join(names, counts, _ROSTER), names.select("move_name"), generations, "creature_count")
 
 
 def move_gaps_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from bestiary.jobs import Job
 from bestiary.operators import ordering
 from bestiary.session import build_session
 from bestiary.sources.folders import Folder
+from tests.support.failures import stoppable_commits
 from tests.support.odd_catalogue import odd_tables
-from tests.support.results import Run, run_job
+from tests.support.runs import Run, run_once, run_staggered
 from tests.support.tables import write_tables
 
 
@@ -28,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.default.parallelism": "3",
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -35,7 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # A task gets two attempts, as it gets several on a cluster.
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with stoppable_commits():
+        yield session
     session.stop()
 
 
@@ -87,7 +90,8 @@ def finished_runs(
     with ThreadPoolExecutor(os.cpu_count()) as pool:
         for job, name in dict.fromkeys((params["job"], params["dataset"]) for params in asked):
             folder = Folder(spark, str(tmp_path_factory.mktemp(job.__name__)))
-            runs[job, name] = pool.submit(run_job, job, request.getfixturevalue(f"{name}_dir"), folder)
+            runner, source = (run_staggered, "odd") if name == "staggered" else (run_once, name)
+            runs[job, name] = pool.submit(runner, job, request.getfixturevalue(f"{source}_dir"), folder)
     return runs
 
 

@@ -23,7 +23,8 @@ from bestiary.plans.analysis.moves import (
     typical_moves_by_type,
 )
 from bestiary.plans.sql_fragments import CURRENT_STATS, DISTINCT_LINKS
-from tests.support.results import assert_matches_sql, for_job, for_jobs, query
+from tests.support.results import assert_matches_sql, query
+from tests.support.runs import for_job, for_jobs
 from tests.support.tables import write_tables
 
 

@@ -41,7 +41,8 @@ from bestiary.sources.tables import BatchFolder, SnapshotTable
 from tests.support import plain
 from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import SITE, START, dumps, url
-from tests.support.results import assert_same_rows, for_job, for_jobs, query
+from tests.support.results import assert_same_rows, query
+from tests.support.runs import for_job, for_jobs
 from tests.support.tables import add_rows, visible_files, write_tables
 
 
@@ -120,7 +121,7 @@ def test_restarted_extraction_lands_each_document_once(spark, tmp_path, output,
     responses = [response(1, 1, name="vigor"), response(2, 2)]
     data_dir = write_tables(tmp_path, listing_pages=[page(1, 1, 2, 3)], api_responses=responses)
     job = partial(extract_run, spark, data_dir, output.path)
-    stop_after_commits(commits, job)
+    stop_after_commits(commits, output, job)
     assert_same_rows(job(), [(1, "stat", 3, 1, 1, 1)])
     assert list(landed_documents((output / "landing").path).values()) == [1]
 

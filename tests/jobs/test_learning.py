@@ -11,7 +11,8 @@ import numpy as np
 from bestiary.plans.learning.moves import suggest_moves
 from bestiary.plans.learning.stats import cluster_stat_profiles, impute_base_stats
 from bestiary.plans.learning.types import predict_creature_types
-from tests.support.results import assert_same_rows, for_job
+from tests.support.results import assert_same_rows
+from tests.support.runs import for_job, on_datasets
 from tests.support.tables import read_rows, write_tables
 
 
@@ -54,17 +55,20 @@ def test_types_are_predicted_for_untyped_and_held_out_creatures(run, dataset):
         assert fmean((guess in truth) - (commonest in truth) for guess, truth in answers) >= 0.4
 
 
-def test_held_out_types_influence_nothing(spark, odd_dir, tmp_path):
-    tables = link_tables(odd_dir)
+@on_datasets("odd")
+@for_job(predict_creature_types)
+def test_held_out_types_influence_nothing(spark, run, tmp_path):
+    tables = link_tables(run.data_dir)
     tables["creature_type"] = [row if row[1] % 5 else (*row[:2], 77) for row in tables["creature_type"]]
     changed = predict_creature_types(spark, write_tables(tmp_path, **tables))
-    assert_same_rows(changed, predict_creature_types(spark, odd_dir).collect())
+    assert_same_rows(changed, run.rows)
 
 
-def test_predictions_do_not_depend_on_how_many_types_share_a_row(spark, odd_dir, monkeypatch):
-    expected = predict_creature_types(spark, odd_dir).collect()
+@on_datasets("odd")
+@for_job(predict_creature_types)
+def test_predictions_do_not_depend_on_how_many_types_share_a_row(spark, run, monkeypatch):
     monkeypatch.setattr("bestiary.plans.learning.types.PANEL_TYPES", 3)
-    assert_same_rows(predict_creature_types(spark, odd_dir), expected)
+    assert_same_rows(predict_creature_types(spark, run.data_dir), run.rows)
 
 
 def test_nothing_is_predicted_without_labels(spark, tmp_path):
@@ -118,10 +122,12 @@ def test_hidden_and_absent_stats_are_estimated(run, dataset):
         assert error <= 0.75 * math.dist(truth, [means[row.stat_id] for row in hidden])
 
 
-def test_hidden_stats_influence_nothing(spark, odd_dir, tmp_path):
-    stats = [(*row[:3], 123) if is_hidden(*row[1:3]) else row for row in link_tables(odd_dir)["creature_stat"]]
+@on_datasets("odd")
+@for_job(impute_base_stats)
+def test_hidden_stats_influence_nothing(spark, run, tmp_path):
+    stats = [(*row[:3], 123) if is_hidden(*row[1:3]) else row for row in link_tables(run.data_dir)["creature_stat"]]
     changed = impute_base_stats(spark, write_tables(tmp_path, creature_stat=stats))
-    assert_same_rows(changed, impute_base_stats(spark, odd_dir).collect())
+    assert_same_rows(changed, run.rows)
 
 
 @for_job(suggest_moves)
@@ -148,9 +154,10 @@ def test_each_creature_is_suggested_ten_moves_that_it_lacks(run, dataset):
         assert found > sum(move in links[creature] for creature, moves in guesses.items() for move in moves)
 
 
-def test_neither_hidden_links_nor_the_partitioning_influence_suggestions(spark, odd_dir, tmp_path, request):
-    expected = suggest_moves(spark, odd_dir).collect()
-    tables = link_tables(odd_dir)
+@on_datasets("odd")
+@for_job(suggest_moves)
+def test_neither_hidden_links_nor_the_partitioning_influence_suggestions(spark, run, tmp_path, request):
+    tables = link_tables(run.data_dir)
     tables["creature_move"] = [row for row in tables["creature_move"] if not is_hidden(*row[1:])]
     request.getfixturevalue("sliced_windows")
-    assert_same_rows(suggest_moves(spark, write_tables(tmp_path, **tables)), expected)
+    assert_same_rows(suggest_moves(spark, write_tables(tmp_path, **tables)), run.rows)

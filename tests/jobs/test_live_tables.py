@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
 from bestiary.streaming import sql
 from bestiary.streaming.crawl_monitors import (
@@ -20,14 +19,14 @@ from bestiary.streaming.feed_monitors import (
 )
 from bestiary.streaming.live_marts import stream_move_counts, stream_stat_totals, stream_type_generation_counts
 from tests.support import plain
-from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import SITE, START, dumps
-from tests.support.results import assert_matches_sql, assert_same_rows, for_job, for_jobs
-from tests.support.tables import add_rows, arrivals, write_tables
+from tests.support.results import assert_same_rows
+from tests.support.runs import for_job, for_jobs, on_datasets
+from tests.support.tables import add_rows, write_tables
 
-STREAMED = ["api_responses", "listing_pages", "staged_docs"]
 
-each_job = for_jobs(
+@on_datasets("sample", "odd", "empty", "staggered")
+@for_jobs(
     {
         stream_crawl_progress: sql.STREAM_CRAWL_PROGRESS,
         stream_crawl_sessions: sql.STREAM_CRAWL_SESSIONS,
@@ -40,42 +39,19 @@ each_job = for_jobs(
         stream_type_generation_counts: sql.STREAM_TYPE_GENERATION_COUNTS,
     }
 )
-
-
-def in_three_batches(job, spark, source_dir, folder, output):
-    """A job's table after its input has arrived in three shuffled parts, with a stop in the second."""
-    for part, data_dir in enumerate(arrivals(source_dir, folder, STREAMED, parts=3)):
-        run = partial(job, spark, data_dir, output.path)
-        if part == 1:
-            stop_after_commits(1, run)
-        else:
-            table = run()
-    return table
-
-
-def change(change_id: int, entity: str, **document: object) -> tuple:
-    return change_id, entity, "INSERT", dumps(document), None, None, START + dt.timedelta(hours=change_id)
-
-
-@each_job
 def test_result_matches_sql(run, statement):
     run.assert_matches(statement)
 
 
-@each_job
-def test_late_rows_and_a_stop_change_nothing(spark, odd_dir, tmp_path, output, job, statement):
-    assert_matches_sql(in_three_batches(job, spark, odd_dir, tmp_path, output), odd_dir, statement)
-
-
+@on_datasets("sample", "odd", "empty", "staggered")
 @for_job(stream_distinct_documents)
-def test_copies_are_found_however_they_are_spelled(run):
+def test_each_distinct_document_is_written_once_however_it_is_spelled(run):
     assert_same_rows(run.rows, plain.distinct_documents(run.data_dir))
+    assert DistinctDocuments(run.output).documents.read().count() == len(run.rows)
 
 
-def test_each_distinct_document_is_written_once_across_batches(spark, odd_dir, tmp_path, output):
-    expected = list(plain.distinct_documents(odd_dir))
-    assert_same_rows(in_three_batches(stream_distinct_documents, spark, odd_dir, tmp_path, output), expected)
-    assert DistinctDocuments(output).documents.read().count() == len(expected)
+def change(change_id: int, entity: str, **document: object) -> tuple:
+    return change_id, entity, "INSERT", dumps(document), None, None, START + dt.timedelta(hours=change_id)
 
 
 def test_name_disappears_when_its_last_creature_gives_it_up(spark, tmp_path, output):

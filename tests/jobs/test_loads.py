@@ -19,8 +19,9 @@ from bestiary.streaming.loads import (
 )
 from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import START
-from tests.support.results import assert_matches_sql, assert_same_rows, for_jobs, query
-from tests.support.tables import add_rows, arrivals, visible_files, write_tables
+from tests.support.results import assert_matches_sql, assert_same_rows, query
+from tests.support.runs import for_job, for_jobs, on_datasets
+from tests.support.tables import add_rows, visible_files, write_tables
 
 
 def change(change_id: int, entity: str, data: str | None, change_type: str = "INSERT") -> tuple:
@@ -46,19 +47,17 @@ def test_links_match_sql_and_have_unique_keys(run, statement):
     assert len({row.id for row in run.rows} - {None}) == len(run.rows)
 
 
-def test_stopped_refreshes_neither_lose_nor_repeat_rows(spark, odd_dir, tmp_path, output):
-    for commits, data_dir in zip((3, 7), arrivals(odd_dir, tmp_path, ["staged_docs"], parts=2)):
-        job = partial(refresh_storage, spark, data_dir, output.path)
-        stop_after_commits(commits, job)
-        report = job()
-    assert_matches_sql(report, odd_dir, sql.REFRESH_STORAGE)
+@on_datasets("staggered")
+@for_job(refresh_storage)
+def test_stopped_refresh_neither_loses_nor_repeats_rows_or_keys(run):
+    run.assert_matches(sql.REFRESH_STORAGE)
     for table in LINK_TABLES:
-        assert Storage(output).table(table).read().selectExpr("count(*) = count(DISTINCT id)").first()[0]
+        assert Storage(run.output).table(table).read().selectExpr("count(*) = count(DISTINCT id)").first()[0]
 
 
 def test_entity_load_stopped_between_two_tables_fills_in_the_rest(spark, odd_dir, output):
     job = partial(load_entities, spark, odd_dir, output.path)
-    stop_after_commits(3, job)
+    stop_after_commits(3, output, job)
     assert_matches_sql(job(), odd_dir, sql.LOAD_ENTITIES)
 
 

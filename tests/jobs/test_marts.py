@@ -30,7 +30,8 @@ from bestiary.sources.folders import Folder
 from tests.support import plain
 from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import START, dumps
-from tests.support.results import assert_same_rows, for_job, for_jobs, query
+from tests.support.results import assert_same_rows, query
+from tests.support.runs import for_job, for_jobs
 from tests.support.tables import add_rows, visible_files, write_tables
 
 
@@ -75,7 +76,7 @@ def test_sorted_view_follows_the_positions(spark, odd_dir, job):
 def test_warehouse_takes_in_only_new_files_and_its_views_follow(spark, tmp_path, output):
     data_dir = write_tables(tmp_path, landed_files=[type_file(1, "mist", 7)])
     job = partial(build_warehouse, spark, data_dir, output.path)
-    stop_after_commits(3, job)
+    stop_after_commits(3, output, job)
     job()
     files = visible_files(output.path)
     job()
@@ -129,5 +130,5 @@ def test_each_crawl_run_gets_its_own_marts(run, tmp_path):
 def test_crawl_stopped_in_every_stage_repeats_no_rows(spark, odd_dir, tmp_path, output):
     job = partial(crawl_to_marts, spark, odd_dir, output.path)
     for commits in (2, 4, 8):
-        stop_after_commits(commits, job)
+        stop_after_commits(commits, output, job)
     assert_same_rows(job(), marts_per_run(odd_dir, tmp_path))

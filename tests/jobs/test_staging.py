@@ -22,7 +22,8 @@ from bestiary.streaming.staging import Staging, stage_landed_files
 from tests.support import plain
 from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import START
-from tests.support.results import assert_matches_sql, assert_same_rows, for_job, for_jobs
+from tests.support.results import assert_matches_sql, assert_same_rows
+from tests.support.runs import for_job, for_jobs, on_datasets
 from tests.support.tables import add_rows, read_rows, write_tables
 
 
@@ -65,7 +66,7 @@ def test_restart_loads_no_path_twice(spark, tmp_path, output, commits):
     writes = [(1, "move.json", START, '[{"id": 1}]'), (2, "type.json", START, "[{")]
     data_dir = write_tables(tmp_path, landed_files=writes)
     job = partial(stage_landed_files, spark, data_dir, output.path)
-    stop_after_commits(commits, job)
+    stop_after_commits(commits, output, job)
     paths = ["move.json", "type.json", "new/type.json"]
     add_rows(data_dir, "landed_files", [(n, path, START, '[{"id": 2}]') for n, path in enumerate(paths, 3)])
 
@@ -88,10 +89,11 @@ def test_landing_folder_is_backfilled_and_then_followed(spark, tmp_path, empty_d
     assert_same_rows(job().select("entity", "doc_id"), [("stat", 1), ("stat", 2), ("move", 5)])
 
 
-def test_compaction_quarantines_documents_without_an_id(spark, odd_dir, output):
-    compact_staging(spark, odd_dir, output.path)
-    quarantined = SnapshotTable(output / "compacted_staging").read().where("section = 'quarantine'")
-    inserts = (row for row in read_rows(odd_dir, "staged_docs") if row.change_type == "INSERT")
+@on_datasets("odd")
+@for_job(compact_staging)
+def test_compaction_quarantines_documents_without_an_id(run):
+    quarantined = SnapshotTable(run.output / "compacted_staging").read().where("section = 'quarantine'")
+    inserts = (row for row in read_rows(run.data_dir, "staged_docs") if row.change_type == "INSERT")
     unidentified = (row for row in inserts if plain.integer(plain.at(plain.loads(row.data), "id")) is None)
     expected = [(row.change_id, row.data, True) for row in unidentified]
     assert_same_rows(quarantined.selectExpr("change_id", "data", "reason IS NOT NULL"), expected)

@@ -23,7 +23,8 @@ from bestiary.sources.tables import BatchFolder, SnapshotTable
 from bestiary.streaming.staging import stage_landed_files
 from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import START
-from tests.support.results import assert_matches_sql, assert_same_rows, for_jobs
+from tests.support.results import assert_matches_sql, assert_same_rows
+from tests.support.runs import for_job, for_jobs, on_datasets
 from tests.support.tables import add_rows, read_rows, visible_files, write_tables
 
 
@@ -45,8 +46,10 @@ def test_result_matches_sql(run, statement):
     run.assert_matches(statement)
 
 
-def test_strict_load_stores_clean_batches_and_keeps_failed_ones(spark, odd_dir, output):
-    batches = strict_load_batches(spark, odd_dir, output.path).collect()
+@on_datasets("odd")
+@for_job(strict_load_batches)
+def test_strict_load_stores_clean_batches_and_keeps_failed_ones(run):
+    batches, output = run.rows, run.output
     for table in STORAGE_TABLES:
         stored = SnapshotTable(output / f"strict_storage/{table.name}").read().collect()
         assert len(stored) == sum(batch.loaded_rows for batch in batches if batch.table_name == table.name)
@@ -115,7 +118,7 @@ def test_stopped_deduplication_leaves_the_earlier_table_whole(spark, tmp_path, o
     job = partial(deduplicate_creature_moves, spark, data_dir, output.path)
     job()
     add_rows(data_dir, "creature_move", [(3, 7, 8)])
-    stop_after_commits(0, job)
+    stop_after_commits(0, output, job)
     assert_same_rows(SnapshotTable(output / "deduplicated/creature_move").read(), [(5, 6, 1, 2)])
 
 

@@ -12,7 +12,8 @@ from bestiary.plans.extraction.document_types import MIN_VALUES
 from bestiary.plans.extraction.typed_tables import TypedTables, evolve_document_schemas
 from tests.support import plain
 from tests.support.odd_catalogue import START
-from tests.support.results import assert_same_rows, for_job
+from tests.support.results import assert_same_rows
+from tests.support.runs import for_job
 from tests.support.tables import add_rows, read_rows, write_tables
 
 

@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 from unittest.mock import patch
 
 import pytest
 
-from bestiary.sources.folders import OwnFolder
+from bestiary.sources.folders import Folder, OwnFolder
 
-MESSAGE = "stopped by the test"
+_MESSAGE = "stopped by the test"
+_rename = OwnFolder._rename
 
+# For each output folder that is to be stopped, a countdown of the commits that it has left.
+_countdowns: dict[str, Iterator[int]] = {}
 
-def stop_after_commits(commits: int, job: Callable[[], object]) -> None:
-    """Run a job that is stopped as soon as it has committed that many batches to its tables."""
-    rename, attempts = OwnFolder._rename, count(1)
 
-    def rename_until_stopped(*arguments) -> None:
-        attempt = next(attempts)
-        if attempt <= commits:
-            rename(*arguments)
-        if attempt >= commits:
-            raise OSError(MESSAGE)
+def stoppable_commits():
+    """A context in which :func:`stop_after_commits` works, for several output folders at a time."""
+    return patch.object(OwnFolder, "_rename", _rename_until_stopped)
 
-    with patch.object(OwnFolder, "_rename", rename_until_stopped), pytest.raises(Exception, match=MESSAGE):
-        job()
+
+def stop_after_commits(commits: int, output: Folder, job: Callable[[], object]) -> None:
+    """Run a job that is stopped as soon as it has committed that many batches to the tables under ``output``."""
+    _countdowns[output.path] = count(commits - 1, -1)
+    try:
+        with pytest.raises(Exception, match=_MESSAGE):
+            job()
+    finally:
+        del _countdowns[output.path]
+
+
+def _rename_until_stopped(folder: OwnFolder, source: Folder, target: Folder) -> None:
+    countdowns = (countdown for root, countdown in list(_countdowns.items()) if target.path.startswith(f"{root}/"))
+    left = next(map(next, countdowns), 1)
+    if left >= 0:
+        _rename(folder, source, target)
+    if left <= 0:
+        raise OSError(_MESSAGE)

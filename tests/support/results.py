@@ -1,52 +1,18 @@
-"""Running jobs, and comparing results as multisets of rows."""
+"""Comparing results as multisets of rows."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from bestiary.jobs import Job, options
-from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import SCHEMAS
 
 
-@dataclass(frozen=True, repr=False)
-class Run:
-    """What a job returned for a data folder, and where it wrote its tables."""
-
-    data_dir: str
-    output: Folder
-    columns: list[str]
-    rows: list[Row]
-
-    def assert_matches(self, statement: str) -> None:
-        columns, expected = query(self.data_dir, statement)
-        assert self.columns == columns
-        assert_same_rows(self.rows, expected)
-
-
-def run_job(job: Job, data_dir: str, output: Folder) -> Run:
-    writes = any(option.name == "output" for option in options(job))
-    result = job(output.spark, data_dir, **({"output": output.path} if writes else {}))
-    return Run(data_dir, output, result.columns, result.collect())
-
-
-def for_job(job: Job) -> pytest.MarkDecorator:
-    """Say which job's ``run`` a test gets."""
-    return pytest.mark.parametrize("job", [job], ids=[job.__name__])
-
-
-def for_jobs(statements: Mapping[Job, str]) -> pytest.MarkDecorator:
-    """Repeat a test for each ``job``, with the SQL ``statement`` of its result."""
-    return pytest.mark.parametrize(("job", "statement"), statements.items(), ids=[job.__name__ for job in statements])
-
-
 def query(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
