@@ -29,9 +29,11 @@ def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each job, whose arguments are the job's parameters."""
     parser = argparse.ArgumentParser(prog="bestiary", description="Run one job of the warehouse.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {**all_jobs(), "sql": query_warehouse}.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for name, job in sorted({**all_jobs(), "sql": query_warehouse}.items()):
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
             _add_parameter(command, parameter)

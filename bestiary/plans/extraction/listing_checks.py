@@ -105,7 +105,7 @@ def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     reported with zeros.
     """
     pages = crawl_pages(read_input(spark, data_dir, "listing_pages"))
-    counted = latest_pages(usable_pages(pages), ["declared", "is_last", "results.url AS urls"])
+    counted = latest_pages(usable_pages(pages), ["declared", "is_last", "urls"])
     # A page without elements keeps one row, so the rows at no or the first position stand for the pages.
     elements = counted.selectExpr(*LISTING, "declared", "is_last", "posexplode_outer(urls) AS (position, url)")
     return (
@@ -129,7 +129,7 @@ def url_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     The first rule needs the final slash, and the second needs the API's version to be the only number before
     the id. So they don't ``agree`` on sites with a port or without a version. A rule that finds nothing gives null.
     """
-    listed = usable_pages(read_input(spark, data_dir, "listing_pages")).selectExpr("explode(results.url) AS url")
+    listed = usable_pages(read_input(spark, data_dir, "listing_pages")).selectExpr("explode(urls) AS url")
     return (
         listed.where("url IS NOT NULL")
         .distinct()
@@ -145,9 +145,9 @@ def crawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     removed resources. Resources are matched by url, and one that is listed twice bears its smallest name.
     """
     listing = ["site", "endpoint", "run_id"]
-    pages = latest_pages(_usable_crawl_pages(spark, data_dir), ["declared", "results"], listing)
+    pages = latest_pages(_usable_crawl_pages(spark, data_dir), ["declared", "names", "urls"], listing)
     resources, measured = materialize_and_measure(
-        pages.selectExpr(*listing, "declared", "inline_outer(results)")
+        pages.selectExpr(*listing, "declared", "inline_outer(arrays_zip(names, urls)) AS (name, url)")
         .groupBy(*listing, "url")
         .agg(F.min("name").alias("name"), F.max("declared").alias("declared")),
         runs="approx_count_distinct(run_id)",
@@ -188,7 +188,7 @@ def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     also has the numbers of pages and elements on the way, and the last offset reached.
     """
     all_pages = crawl_pages(read_input(spark, data_dir, "listing_pages"))
-    columns = ["is_last", f"{urls.page_offset('next_url')} AS target", "size(results) AS elements"]
+    columns = ["is_last", f"{urls.page_offset('next_url')} AS target", "elements"]
     pages = materialize(latest_pages(usable_pages(all_pages), columns).withColumnRenamed("page_offset", "node"))
     existing = pages.selectExpr(*LISTING, "node AS target", "true AS leads_on")
     visited = skew_join(

@@ -32,15 +32,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Add what each page declares, and the ``reason`` why it is unusable, which is null for a usable page.
 
     A usable page has status 200 and a JSON object with an integer ``count`` and a ``results`` array.
-    In ``results``, names and urls that are no strings are null.
+    Its ``elements`` are counted, and their ``names`` and ``urls`` listed, with null for whatever is no string.
     """
-    resource = f"struct({string('r.name')} AS name, {string('r.url')} AS url)"
     return with_parsed(spread(pages), "body", LISTING_SCHEMA).selectExpr(
         *pages.columns,
         f"{integer('doc.count')} AS declared",
         f"{is_absent('doc.next')} AS is_last",
         f"{string('doc.next')} AS next_url",
-        f"transform(doc.results, r -> {resource}) AS results",
+        "array_size(doc.results) AS elements",
+        f"transform(doc.results, element -> {string('element.name')}) AS names",
+        f"transform(doc.results, element -> {string('element.url')}) AS urls",
         f"""CASE WHEN http_status IS DISTINCT FROM 200 THEN 'failed_request'
                  WHEN doc IS NULL THEN 'unreadable'
                  WHEN {integer("doc.count")} IS NULL THEN 'bad_count'
@@ -60,5 +61,5 @@ def latest_pages(usable: DataFrame, columns: Sequence[str], listing: Sequence[st
 
 def listed_urls(pages: DataFrame) -> DataFrame:
     """The distinct urls that each listing holds."""
-    counted = latest_pages(usable_pages(crawl_pages(pages)), ["results.url AS urls"])
+    counted = latest_pages(usable_pages(crawl_pages(pages)), ["urls"])
     return counted.selectExpr(*LISTING, "explode(urls) AS url").where("url IS NOT NULL").distinct()

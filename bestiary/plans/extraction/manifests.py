@@ -31,17 +31,17 @@ def manifest_entries(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         *page,
         *PAGE_ORDER,
         "reason",
-        "nvl2(reason, NULL, results) AS results",
+        "nvl2(reason, NULL, arrays_zip(names, urls)) AS results",
         "nvl2(reason, body, NULL) AS body",
         # The usable pages of an offset compete with each other, an unusable one only with its own copies.
         "nvl2(reason, page_id, NULL) AS failed_page",
     )
-    reason = "coalesce(reason, nvl2(resource.url, NULL, 'no_url')) AS reason"
+    reason = "coalesce(reason, nvl2(resource.urls, NULL, 'no_url')) AS reason"
     rows = materialize(
         latest(attempts, [*page, "failed_page"], PAGE_ORDER)
         .selectExpr(*page, "page_id", "reason", "body", "posexplode_outer(results) AS (position, resource)")
         .where("position IS NOT NULL OR reason IS NOT NULL")
-        .selectExpr(*page, "position", "resource.*", "page_id", reason, "body")
+        .selectExpr(*page, "position", "resource.names AS name", "resource.urls AS url", "page_id", reason, "body")
     )
     return rows.where("reason IS NULL").drop("page_id", "reason", "body"), rows.where("reason IS NOT NULL")
 

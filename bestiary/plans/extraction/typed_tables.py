@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +33,8 @@ from bestiary.sources.scratch import materialize, output_folder
 from bestiary.sources.tables import AppendTable
 from bestiary.streaming.consumers import Consumer, run_consumers
 
-# Schemas are worked out in memory. Documents with more paths than this use keys as data and can't be typed.
-MAX_PATHS = 20_000
+# Schemas are worked out in memory, from no more than this many of the commonest paths and kinds.
+MAX_PATHS = 5_000
 
 _RAW_BODY = "_raw_body"
 
@@ -43,7 +43,8 @@ class TypedTables:
     """A typed table per endpoint, and the ``registry`` of established kinds that their schemas follow from.
 
     Documents stay as they were written, in a folder per schema version, and are widened when read. A value that
-    doesn't fit its field is null there, and its document keeps the raw body in ``rescued``.
+    doesn't fit its field is null there, and its document keeps the raw body in ``rescued``. If documents use
+    keys as data, and so have more paths than a schema can hold, their batch is also kept raw in ``untyped``.
     """
 
     LINEAGE = "response_id bigint, run_id bigint, url string, fetched_at timestamp_ntz"
@@ -51,11 +52,12 @@ class TypedTables:
     def __init__(self, root: Folder):
         self.root = root
         self.registry = AppendTable(root / "schema_registry", ESTABLISHED_SCHEMA)
+        self.untyped = AppendTable(root / "untyped_documents", f"{self.LINEAGE}, endpoint string, body string")
         self._seen = AppendTable(root / "state/typed_responses", "response_id bigint")
 
     def established(self, before: int | None = None) -> dict[str, list[Established]]:
-        """Each endpoint's established kinds, oldest first."""
-        return _by_endpoint(Established(*row) for row in _bounded(self.registry.read(before)))
+        """Each endpoint's established kinds, oldest first. There are at most :data:`MAX_PATHS` in all."""
+        return _by_endpoint(Established(*row) for row in self.registry.read(before).collect())
 
     def ingest(self, responses: DataFrame, batch: int) -> None:
         """Widen the schemas as far as a batch of responses calls for, and append its new JSON objects."""
@@ -67,10 +69,8 @@ class TypedTables:
         documents = materialize(objects.sortWithinPartitions("endpoint"))
 
         known = [entry for entries in self.established(before=batch).values() for entry in entries]
-        profile = _bounded(profile_json(documents, "endpoint", "body", "fetched_at", POINTERS))
-        added = list(newly_established(profile, known, batch))
+        added = self._establish(documents, known, batch)
         writes = [partial(self._append, documents, entries, batch) for entries in _by_endpoint(known + added).values()]
-        self.registry.append(local_rows(self.root.spark, added, ESTABLISHED_SCHEMA).coalesce(1), batch)
         run_together(self.root.spark, [*writes, partial(self._seen.append, documents, batch)])
 
     def read(self, entries: Sequence[Established]) -> DataFrame:
@@ -94,6 +94,16 @@ class TypedTables:
         per_endpoint = union_all(tables).groupBy("endpoint").agg(*sizes)
         return local_rows(spark, changes, CHANGE_SCHEMA).join(per_endpoint, "endpoint")
 
+    def _establish(self, documents: DataFrame, known: Sequence[Established], batch: int) -> list[Established]:
+        """Register the kinds that a batch adds. A path is never rarer than those below it, so it comes first."""
+        tallies = profile_json(documents, "endpoint", "body", "fetched_at", POINTERS)
+        profile = tallies.orderBy(F.desc("documents"), "path", "endpoint", "kind").take(MAX_PATHS + 1)
+        added, room = list(newly_established(profile, known, batch)), MAX_PATHS - len(known)
+        if len(profile) > MAX_PATHS or len(added) > room:
+            self.untyped.append(documents, batch)
+        self.registry.append(local_rows(self.root.spark, added[:room], ESTABLISHED_SCHEMA).coalesce(1), batch)
+        return added[:room]
+
     def _append(self, documents: DataFrame, entries: Sequence[Established], batch: int) -> None:
         own = documents.where(F.col("endpoint") == entries[0].endpoint)
         kind = document_type(entries)
@@ -111,13 +121,6 @@ class TypedTables:
         return AppendTable(folder, f"{self.LINEAGE}, {document}, rescued string")
 
 
-def _bounded(rows: DataFrame) -> list[Row]:
-    taken = rows.take(MAX_PATHS + 1)
-    if len(taken) > MAX_PATHS:
-        raise ValueError(f"the documents have more than {MAX_PATHS} paths; see schema_profile for which")
-    return taken
-
-
 def _by_endpoint(entries: Iterable[Established]) -> dict[str, list[Established]]:
     grouped = defaultdict(list)
     for entry in sorted(entries):

@@ -27,8 +27,12 @@ SCHEMAS = {
     **{table.name: table.schema for table in STORED_TABLES},
 }
 
-# A backlog is worked off in micro-batches of about this size, so a restart repeats no more than that.
-MICRO_BATCH_BYTES = 2**40
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in micro-batches of about this size, so a restart repeats no more than that.
+    "maxBytesPerTrigger": 2**40,
+    # A file that is moved in keeps its old date, and still counts.
+    "maxFileAge": "36500d",
+}
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -56,7 +60,7 @@ class StoredTables(Mapping[str, DataFrame]):
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream: the files it has now, then each file that is added."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**FILE_STREAM_OPTIONS)
     location = Folder(spark, f"{data_dir}/{table}.parquet")
     # A file stream accepts a single file only when it is named by a glob, hence the braces.
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet" if location.is_file() else location.path)

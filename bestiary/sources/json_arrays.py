@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from bestiary.session import listing_per_core
 from bestiary.sources.folders import Folder, OwnFolder
-from bestiary.sources.inputs import MICRO_BATCH_BYTES
+from bestiary.sources.inputs import FILE_STREAM_OPTIONS
 
 # The task-side code travels with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,8 +64,7 @@ def stream_file_writes(folder: Folder) -> DataFrame:
     files = (
         folder.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.json", maxBytesPerTrigger=MICRO_BATCH_BYTES)
-        .option("maxFileAge", "36500d")  # A file that is moved in keeps its old date, and still counts.
+        .options(recursiveFileLookup=True, pathGlobFilter="*.json", **FILE_STREAM_OPTIONS)
         .load(folder.path)
     )
     return files.selectExpr(

@@ -19,13 +19,12 @@ from bestiary.operators.frames import no_rows, union_all
 from bestiary.operators.joins import restrict_to
 from bestiary.operators.ranking import latest
 from bestiary.sources.folders import Folder, OwnFolder
-from bestiary.sources.inputs import MICRO_BATCH_BYTES
+from bestiary.sources.inputs import FILE_STREAM_OPTIONS
 from bestiary.sources.scratch import materialize, write_parquet
 
 _BATCH = "batch="
 _PENDING = "_pending"
 _WRITER = "_writer-"
-_NO_REASON = "none"
 
 
 class BatchFolder:
@@ -110,7 +109,7 @@ class AppendTable(BatchFolder):
     def stream(self) -> DataFrame:
         """The table's rows as a stream: those it has now, then each batch as it is committed."""
         self.folder.create()
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MICRO_BATCH_BYTES)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
         return reader.schema(self.schema).parquet(self.folder.path)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
@@ -137,18 +136,19 @@ def append_checked(rows: DataFrame, route: str, tables: Mapping[str, CheckedTabl
     """
     first = next(iter(tables.values()))
     declared = rows.to(StructType.fromDDL(f"{first.schema}, {route} string, reason string"))
+    verdicts = declared.selectExpr(
+        f"* EXCEPT ({route}, reason)",
+        f"{route} || nvl2(reason, '-refused', '') AS destination",
+        "coalesce(reason, 'none') AS reason",
+    )
     pending = OwnFolder(first.folder, _PENDING)
     try:
-        verdicts = declared.selectExpr(
-            "* EXCEPT (reason)", "reason IS NULL AS accepted", f"coalesce(reason, '{_NO_REASON}') AS reason"
-        )
-        verdicts.write.partitionBy(route, "accepted", "reason").parquet(pending.path)
+        verdicts.write.partitionBy("destination", "reason").parquet(pending.path)
         for name, table in tables.items():
-            parts = {"accepted=false": table.quarantine, f"accepted=true/reason={_NO_REASON}": table}
+            parts = {f"destination={name}-refused": table.quarantine, f"destination={name}/reason=none": table}
             for part, target in parts.items():
-                entry = f"{route}={name}/{part}"
-                if (pending / entry).exists() and not target.has(batch):
-                    pending.move_entry(entry, target.location(batch))
+                if (pending / part).exists() and not target.has(batch):
+                    pending.move_entry(part, target.location(batch))
     finally:
         pending.remove()
 

@@ -137,7 +137,7 @@ def stream_crawl_progress(
     )
     # An empty page gives a null url, which counts for nothing but makes its run known.
     listed = usable_pages(crawl_pages(stream_input(spark, data_dir, "listing_pages"))).selectExpr(
-        "run_id", "explode_outer(results.url) AS url", "true AS is_listed"
+        "run_id", "explode_outer(urls) AS url", "true AS is_listed"
     )
     fetched = successful(stream_input(spark, data_dir, "api_responses")).select("run_id", "url", "fetched_at")
     return progress.follow(union_all([listed, fetched]), every)

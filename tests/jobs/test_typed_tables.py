@@ -5,8 +5,6 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
-import pytest
-
 from bestiary.plans.extraction import typed_tables
 from bestiary.plans.extraction.document_types import MIN_VALUES
 from bestiary.plans.extraction.typed_tables import TypedTables, evolve_document_schemas
@@ -59,8 +57,9 @@ def test_stray_value_is_rescued_and_widens_nothing(spark, tmp_path, output):
     assert_same_rows(documents, [(1, 40, None), (1, 40, None), (2, None, json.dumps(stray))])
 
 
-def test_keys_used_as_data_are_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(typed_tables, "MAX_PATHS", 3)
-    data_dir = write_tables(tmp_path, api_responses=responses(0, [{str(n): n} for n in range(4)]))
-    with pytest.raises(Exception, match="more than 3 paths"):
-        evolve_document_schemas(spark, data_dir)
+def test_keys_used_as_data_leave_the_common_fields_typed_and_lose_nothing(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(typed_tables, "MAX_PATHS", 2)
+    rows = responses(0, [{"id": n, "power": 5, str(n): True} for n in range(4)])
+    log = evolve_document_schemas(spark, write_tables(tmp_path, api_responses=rows), output.path)
+    assert_same_rows(log.select("field", "typed_documents"), [("id", 4), ("power", 4)])
+    assert_same_rows(TypedTables(output).untyped.read().select("body"), [row[-1:] for row in rows])
