@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from bestiary.operators.joins import skew_join
 from bestiary.operators.ordering import with_ordered_columns
 from bestiary.operators.ranking import top_per_group
-from bestiary.plans.marts.distinct_counts import named_links
-from bestiary.plans.storage.tables import current_stat_totals, current_stats, distinct_links
+from bestiary.plans.storage.current import (
+    current_stat_packs,
+    current_stat_totals,
+    distinct_links,
+    named_links,
+    sets_per_creature,
+    unpack_stats,
+)
 from bestiary.sources.inputs import StoredTables, read_input
 from bestiary.sources.scratch import materialize_and_measure, output_folder
 from bestiary.sources.tables import SnapshotTable
@@ -30,14 +36,10 @@ def creature_profiles(spark: SparkSession, data_dir: str, output: str | None = N
     link table is reduced to a row per creature before it is joined, so repeats multiply nothing.
     """
     tables = StoredTables(spark, data_dir)
-
-    def names(kind: str) -> DataFrame:
-        links = named_links(tables, kind).groupBy("creature_id")
-        return links.agg(F.sort_array(F.collect_list(kind)).alias(f"{kind}s"))
-
+    names = sets_per_creature(named_links(tables, "type"), named_links(tables, "generation"))
     moves = tables["creature_move"].groupBy("creature_id").agg(F.count_distinct("move_id").alias("move_count"))
     profiles = tables["dim_creature"].groupBy(F.col("id").alias("creature_id")).agg(F.min("name").alias("name"))
-    for part in (names("type"), names("generation"), moves, current_stat_totals(tables["creature_stat"])):
+    for part in (names, moves, current_stat_totals(tables["creature_stat"])):
         profiles = profiles.join(part, "creature_id", "left")
     return SnapshotTable(output_folder(spark, output) / "creature_profiles").publish(
         profiles.selectExpr(
@@ -102,7 +104,8 @@ def stat_summary_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = StoredTables(spark, data_dir)
     group = ["type_id", "stat_id"]
-    values = skew_join(current_stats(tables["creature_stat"]), distinct_links(tables["creature_type"]), ["creature_id"])
+    packs, types = current_stat_packs(tables["creature_stat"]), distinct_links(tables["creature_type"])
+    values = unpack_stats(skew_join(packs, types, ["creature_id"]))
     counts, measured = materialize_and_measure(
         values.groupBy(*group, "base_stat").agg(F.count("*").alias("n")), span=_span("base_stat")
     )

@@ -6,22 +6,18 @@ These jobs go by the ids in the link tables, whether or not the entities are sto
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.concurrency import run_together
 from bestiary.operators.components import connected_components
 from bestiary.operators.cooccurrence import frequent_pairs
-from bestiary.operators.frames import union_all
 from bestiary.operators.joins import skew_join
 from bestiary.operators.pagerank import bipartite_pagerank
 from bestiary.operators.ranking import top_per_group
 from bestiary.operators.set_similarity import similar_sets
-from bestiary.plans.storage.tables import distinct_links
+from bestiary.plans.storage.current import distinct_links, sets_per_creature
 from bestiary.sources.inputs import StoredTables, read_input
-from bestiary.sources.scratch import materialize, materialize_and_measure
 
 # 2^14 registers give distinct counts a standard error of about 0.8 percent.
 HLL_PRECISION = 14
@@ -42,25 +38,24 @@ def typical_moves_by_type(spark: SparkSession, data_dir: str, places: int = 10,
     that learn a move, divided by that of the population. A move needs ``min_shared`` learners within the type.
     """
     types = distinct_links(read_input(spark, data_dir, "creature_type"))
-    # Every typed creature also belongs to the null type, whose counts are those of the whole population.
-    memberships = types.unionByName(types.selectExpr("creature_id", "NULL AS type_id").distinct())
+    # Counted under just the first of its types, a creature counts once in the population.
+    memberships = types.selectExpr("*", "type_id = min(type_id) OVER (PARTITION BY creature_id) AS is_first")
     links = _move_links(spark, data_dir)
-    members = memberships.join(links.select("creature_id").distinct(), "creature_id", "left_semi")
-    sizes = members.groupBy("type_id").agg(F.count("*").alias("members"))
-    counts = (
+    sizes = (
+        memberships.join(links.select("creature_id").distinct(), "creature_id", "left_semi")
+        .groupBy("type_id")
+        .agg(F.count("*").alias("members"), F.expr("sum(count_if(is_first)) OVER () AS population"))
+    )
+    candidates = (
         skew_join(links.distinct(), memberships, ["creature_id"])
         .groupBy("type_id", "move_id")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count("*").alias("shared"), F.expr("sum(count_if(is_first)) OVER (PARTITION BY move_id) AS learners"))
         .where(f"shared >= {min_shared}")
     )
-    measure_sizes = partial(materialize_and_measure, sizes, population="coalesce(max(members), 0)")
-    (sizes, measured), counts = run_together(spark, [measure_sizes, partial(materialize, counts)])
-    learners = counts.where("type_id IS NULL").selectExpr("move_id", "shared AS learners")
     # 25 decimal places keep apart any two fractions of counts below three trillion, which doubles don't.
     share = F.expr("CAST(shared AS decimal(24, 11)) / CAST(learners AS decimal(13, 0))")
-    candidates = counts.where("type_id IS NOT NULL").join(learners, "move_id")
     typical = top_per_group(candidates, ["type_id"], [share.desc(), F.desc("shared"), "move_id"], places)
-    lift = f"shared * {measured['population']}D / (double(members) * learners) AS lift"
+    lift = "double(shared) * population / (double(members) * learners) AS lift"
     return typical.join(sizes, "type_id").selectExpr("type_id", "place", "move_id", "shared", lift)
 
 
@@ -116,18 +111,14 @@ def approx_move_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     HyperLogLog sketches. Only these are copied to each combination, so every link is sketched once.
     """
     tables = StoredTables(spark, data_dir)
-    traits = (
-        union_all([tables["creature_type"], tables["creature_generation"]])
-        .groupBy("creature_id")
-        .agg(*(F.expr(f"sort_array(collect_set({kind}_id)) AS {kind}s") for kind in ("type", "generation")))
-    )
+    traits = sets_per_creature(tables["creature_type"].drop("id"), tables["creature_generation"].drop("id"))
     counted = ("creature", "move")
     return (
         skew_join(tables["creature_move"], traits, ["creature_id"])
-        .groupBy(F.xxhash64("types", "generations"), "types", "generations")
+        .groupBy(F.xxhash64("type_ids", "generation_ids"), "type_ids", "generation_ids")
         .agg(*(F.hll_sketch_agg(f"{kind}_id", HLL_PRECISION).alias(kind) for kind in counted))
-        .withColumn("type_id", F.explode("types"))
-        .withColumn("generation_id", F.explode("generations"))
+        .withColumn("type_id", F.explode("type_ids"))
+        .withColumn("generation_id", F.explode("generation_ids"))
         .groupBy("type_id", "generation_id")
         .agg(*(F.hll_sketch_estimate(F.hll_union_agg(kind)).alias(f"approx_{kind}s") for kind in counted))
     )

@@ -80,8 +80,13 @@ def rejected_documents(reduced: DataFrame) -> DataFrame:
 
 
 def write_run_files(rows: DataFrame, element: str, folder: OwnFolder) -> None:
-    """Write the SQL ``element`` to array files per run and endpoint: ``run_id=<run>/part-<n>-<endpoint>.json``."""
-    write_json_arrays(rows, folder, element=element, directory="'run_id=' || run_id", ending="endpoint")
+    """Write the SQL ``element`` to array files per run and endpoint: ``run_id=<run>/part-<n>-<endpoint>.json``.
+
+    The rows are range partitioned, so a small listing makes one file and a large one is shared by many tasks. That
+    reads them twice, so they should be stored.
+    """
+    placed = rows.repartitionByRange("run_id", "endpoint", F.xxhash64(*rows.columns))
+    write_json_arrays(placed, folder, element=element, directory="'run_id=' || run_id", ending="endpoint")
 
 
 def land_documents(accepted: DataFrame, landing: BatchFolder, batch: int | None = None) -> None:

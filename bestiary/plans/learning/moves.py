@@ -14,7 +14,7 @@ from bestiary.operators.frames import spread, union_all
 from bestiary.operators.joins import skew_join
 from bestiary.operators.ordering import fits_one_task, with_ordered_columns
 from bestiary.operators.ranking import top_per_group
-from bestiary.plans.storage.tables import distinct_links
+from bestiary.plans.storage.current import distinct_links
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize, materialize_and_measure
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bestiary.operators.frames import no_rows, union_all
 from bestiary.operators.joins import skew_join
 from bestiary.operators.ordering import with_ordered_columns
-from bestiary.plans.storage.tables import current_stats, distinct_links
+from bestiary.plans.storage.current import current_stat_packs, distinct_links, unpack_stats
 from bestiary.sources.inputs import StoredTables
 from bestiary.sources.scratch import materialize, materialize_and_measure
 
@@ -38,7 +38,7 @@ def creature_features(creature_move: DataFrame, creature_stat: DataFrame) -> Dat
     """A hashed ``feature`` for each distinct move of a creature, and one for the level of each of its stats."""
     moves = distinct_links(creature_move).selectExpr("creature_id", "xxhash64(move_id) AS feature")
     level = f"xxhash64(stat_id, base_stat DIV {STAT_BAND}) AS feature"
-    return moves.unionByName(current_stats(creature_stat).selectExpr("creature_id", level))
+    return moves.unionByName(unpack_stats(current_stat_packs(creature_stat)).selectExpr("creature_id", level))
 
 
 def classify(features: DataFrame, labels: DataFrame, creatures: DataFrame) -> DataFrame:

@@ -9,25 +9,27 @@ from bestiary.operators.frames import union_all
 from bestiary.operators.gaps import with_gaps
 from bestiary.operators.grid import zero_filled
 from bestiary.operators.joins import skew_join
-from bestiary.plans.marts.views import Marts, Tables
-from bestiary.plans.storage.tables import distinct_links
+from bestiary.plans.marts.views import Marts
+from bestiary.plans.storage.current import Tables, distinct_links, named_links, sets_per_creature
 from bestiary.sources.inputs import StoredTables
 from bestiary.sources.scratch import materialize
 
 _ROSTER = ["merged", "roster"]
 
 
-def named_links(tables: Tables, kind: str) -> DataFrame:
-    """The distinct pairs of a ``creature_id`` and the name of a stored type or generation that it has."""
-    names = tables[f"dim_{kind}"].selectExpr(f"id AS {kind}_id", f"name AS {kind}").distinct()
-    return skew_join(tables[f"creature_{kind}"], names, [f"{kind}_id"]).select("creature_id", kind).distinct()
+def creature_kinds(tables: Tables) -> DataFrame:
+    """The ``creature_count`` of the stored creatures with each set of ``types`` and of ``generations``, by name.
 
-
-def creature_cells(tables: Tables) -> DataFrame:
-    """Each stored creature once for every combination of its ``type`` and ``generation`` names."""
+    Creatures that lack either are left out.
+    """
     stored = tables["dim_creature"].selectExpr("id AS creature_id").distinct()
-    generations = named_links(tables, "generation").join(stored, "creature_id")
-    return generations.join(named_links(tables, "type"), "creature_id")
+    return (
+        sets_per_creature(named_links(tables, "type"), named_links(tables, "generation"))
+        .where("size(types) > 0 AND size(generations) > 0")
+        .join(stored, "creature_id", "left_semi")
+        .groupBy("types", "generations")
+        .agg(F.count("*").alias("creature_count"))
+    )
 
 
 def move_rosters(tables: Tables) -> tuple[DataFrame, DataFrame]:
@@ -76,13 +78,15 @@ def type_generation_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     ``level`` tells a ``cell`` from the subtotal of a ``type`` or a ``generation`` and from the ``total``. A creature
     with two types is in two cells, so a subtotal may be less than the sum of its cells. Empty cells are left out.
     """
-    level = "decode(grouping_id(), 0, 'cell', 1, 'type', 2, 'generation', 'total') AS level"
+    level = "nvl2(type, nvl2(generation, 'cell', 'type'), nvl2(generation, 'generation', 'total'))"
+    # Each kind of creature also counts once under a null type and once under a null generation.
     counts = (
-        creature_cells(StoredTables(spark, data_dir))
-        .cube("type", "generation")
-        .agg(F.expr(level), F.count_distinct("creature_id").alias("creature_count"))
+        creature_kinds(StoredTables(spark, data_dir))
+        .selectExpr("*", "explode(array_append(types, NULL)) AS type")
+        .selectExpr("*", "explode(array_append(generations, NULL)) AS generation")
+        .withColumn("level", F.expr(level))
     )
-    # A cube of no rows has no total.
+    # The total is there even if no creature counts.
     return (
         union_all([counts, spark.sql("SELECT 'total' AS level, 0L AS creature_count")])
         .groupBy("level", "type", "generation")
@@ -97,7 +101,7 @@ def move_generation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = StoredTables(spark, data_dir)
     names, learners = move_rosters(tables)
-    placed = skew_join(learners, named_links(tables, "generation"), ["creature_id"])
+    placed = skew_join(learners, named_links(tables, "generation").distinct(), ["creature_id"])
     counts = placed.groupBy(*_ROSTER, "generation").agg(F.count("*").alias("creature_count"))
     generations = tables["dim_generation"].selectExpr("name AS generation")
     return zero_filled(skew_join(names, counts, _ROSTER), names.select("move_name"), generations, "creature_count")
@@ -123,13 +127,8 @@ def type_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     are then read off the few distinct sets and not off each creature.
     """
     tables = StoredTables(spark, data_dir)
-    type_sets = (
-        named_links(tables, "type")
-        .groupBy("creature_id")
-        .agg(F.expr("sort_array(collect_list(type)) AS types"))
-        .groupBy("types")
-        .agg(F.count("*").alias("creature_count"))
-    )
+    creatures = sets_per_creature(named_links(tables, "type"))
+    type_sets = creatures.groupBy("types").agg(F.count("*").alias("creature_count"))
     pairs = type_sets.selectExpr("*", "explode(types) AS type_a").selectExpr("*", "explode(types) AS type_b")
     axes = (tables["dim_type"].selectExpr(f"name AS {side}") for side in ("type_a", "type_b"))
     return zero_filled(pairs, *axes, "creature_count").where("type_a < type_b")

@@ -7,7 +7,7 @@ are counted per id before any join, so a popular move is never shuffled as more
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,10 +18,9 @@ from bestiary.operators.gaps import with_gaps
 from bestiary.operators.grid import zero_filled
 from bestiary.operators.joins import skew_join
 from bestiary.operators.ordering import with_row_number
+from bestiary.plans.storage.current import Tables
 from bestiary.sources.inputs import StoredTables
 
-Tables = Mapping[str, DataFrame]
-
 
 class Marts:
     """The amounts behind the marts of some storage ``tables``, which ``within`` columns may split into warehouses."""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import skew_join
-from bestiary.plans.storage.tables import current_stats
+from bestiary.plans.storage.current import current_stat_packs
 from bestiary.sources.inputs import read_input
 from bestiary.sources.json_arrays import read_json_arrays, write_json_arrays
-from bestiary.sources.scratch import materialize, output_folder
+from bestiary.sources.scratch import output_folder
 from bestiary.sources.tables import BatchFolder
 
 CREATURE_DOCUMENT_SCHEMA = "id bigint, name string, stats array<struct<base_stat: int, stat: struct<id: bigint>>>"
@@ -17,11 +17,16 @@ CREATURE_DOCUMENT_SCHEMA = "id bigint, name string, stats array<struct<base_stat
 
 def creature_documents(dim_creature: DataFrame, creature_stat: DataFrame) -> DataFrame:
     """A reduced document for each distinct id and name, with the current value of each stat in id order."""
-    entries = "sort_array(collect_list(struct(stat_id, base_stat)))"
-    stats = f"transform({entries}, entry -> struct(entry.base_stat, struct(entry.stat_id AS id) AS stat)) AS stats"
-    nested = current_stats(creature_stat).groupBy(F.col("creature_id").alias("id")).agg(F.expr(stats))
+    entry = "struct(base_stat, struct(pack.first_stat_id + slot AS id) AS stat)"
+    entries = f"flatten(transform(packs, pack -> transform(pack.values, (base_stat, slot) -> {entry})))"
+    nested = (
+        current_stat_packs(creature_stat)
+        .groupBy(F.col("creature_id").alias("id"))
+        .agg(F.expr("sort_array(collect_list(struct(first_stat_id, values))) AS packs"))
+    )
     documents = skew_join(dim_creature.distinct(), nested, ["id"], "left")
-    return documents.selectExpr("id", "name", "coalesce(stats, array()) AS stats")
+    stats = f"filter({entries}, entry -> entry.base_stat IS NOT NULL)"
+    return documents.selectExpr("id", "name", f"coalesce({stats}, array()) AS stats")
 
 
 def export_creature_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,7 +37,7 @@ def export_creature_documents(spark: SparkSession, data_dir: str, output: str |
     before, and returns the documents as it reads them from there.
     """
     tables = (read_input(spark, data_dir, name) for name in ("dim_creature", "creature_stat"))
-    documents = materialize(creature_documents(*tables))
+    documents = creature_documents(*tables)
     export = BatchFolder(output_folder(spark, output) / "export")
     with export.writing() as pending:
         write_json_arrays(documents, pending, element="to_json(struct(*))", directory="'all'", ending="'creature'")

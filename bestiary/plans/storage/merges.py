@@ -29,7 +29,6 @@ from bestiary.plans.staging.feed import (
     valid,
     with_identity,
 )
-from bestiary.plans.storage.tables import current_stats
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import StoredTables, read_input
 from bestiary.sources.scratch import materialize, materialize_and_measure, output_folder
@@ -93,12 +92,13 @@ def merge_creature_stats(spark: SparkSession, data_dir: str, output: str | None
     root = output_folder(spark, output)
     table = merged_table(root, CREATURE_STAT)
     stat = CREATURE_STAT.natural_key
-    stored = current_stats(table.read_or(read_input(spark, data_dir, CREATURE_STAT.name)))
+    stored = table.read_or(read_input(spark, data_dir, CREATURE_STAT.name))
     documents = read_inserts(spark, data_dir, CREATURE_STAT.entity).select("entity", "data", *VERSION_ORDER)
     offered = materialize(offered_rows(documents, CREATURE_STAT).drop("entity", "table_name"))
     newest = F.max_by("base_stat", F.struct(*VERSION_ORDER, "position")).alias("staged")
     merged, measured = materialize_and_measure(
-        stored.withColumnRenamed("base_stat", "stored")
+        stored.groupBy(*stat)
+        .agg(F.max("id").alias("id"), F.max_by("base_stat", "id").alias("stored"))
         .join(valid(offered).groupBy(*stat).agg(newest), stat, "full")
         .selectExpr("id", *stat, "coalesce(staged, stored) AS base_stat", "stored AS old_base_stat", _ACTION),
         changes="count_if(action <> 'unchanged')",

@@ -1,4 +1,4 @@
-"""The writable storage tables, and readings of them that see through repeated loads."""
+"""The writable storage tables, and reports over all of them."""
 
 from __future__ import annotations
 
@@ -75,20 +75,3 @@ def report_per_table(rows: DataFrame, tables: Sequence[StorageTable], **measures
     names = local_rows(rows.sparkSession, numbered, "table_number int, table_name string")
     counts = rows.groupBy("table_number").agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
     return names.join(counts, "table_number", "left").drop("table_number").fillna(0)
-
-
-def current_stats(creature_stat: DataFrame) -> DataFrame:
-    """Each creature's value of each stat: that of the row loaded last, whose ``id`` is kept."""
-    return creature_stat.groupBy("creature_id", "stat_id").agg(
-        F.max("id").alias("id"), F.max_by("base_stat", "id").alias("base_stat")
-    )
-
-
-def current_stat_totals(creature_stat: DataFrame) -> DataFrame:
-    """Each creature's ``stat_total`` over its current stats, so that a reloaded stat counts once."""
-    return current_stats(creature_stat).groupBy("creature_id").agg(F.sum("base_stat").alias("stat_total"))
-
-
-def distinct_links(links: DataFrame) -> DataFrame:
-    """A link table without its generated key and the repeats that reloads leave."""
-    return links.drop("id").distinct()

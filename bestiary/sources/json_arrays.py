@@ -35,17 +35,13 @@ def write_json_arrays(
 ) -> None:
     """Write the JSON text ``element`` of each row to ``<directory>/part-<n>-<ending>.json``.
 
-    All three are SQL. Rows are range partitioned, so a small group makes one file and a large one is shared
-    by many tasks. That reads ``rows`` twice, so they should be stored.
+    All three are SQL. Each task writes files of its own, so partition the rows by file name beforehand to get
+    few files. Tasks sort their rows, which makes a repeated attempt write the very same files.
     """
     placed = rows.selectExpr(
-        f"{directory} AS directory",
-        f"url_encode({ending}) AS ending",
-        "xxhash64(*) AS salt",
-        f"CAST({element} AS binary) AS element",
+        f"{directory} AS directory", f"url_encode({ending}) AS ending", f"CAST({element} AS binary) AS element"
     )
-    order = ["directory", "ending", "salt"]
-    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order, "element").drop("salt")
+    ordered = placed.sortWithinPartitions("directory", "ending", "element")
     folder.create()
     write = partial(_write_partition, re.sub("^s3[an]:", "s3:", folder.uri), file_bytes)
     ordered.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
@@ -76,26 +72,27 @@ def stream_file_writes(folder: Folder) -> DataFrame:
 
 
 def _write_partition(uri: str, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write one sorted partition. A repeated attempt gives the same files the same content."""
+    """Write one sorted partition, each file under a hidden name first."""
     files, root = pyarrow.fs.FileSystem.from_uri(uri)
-    partition = TaskContext.get().partitionId()
-    written = 0
-    for (directory, ending, part), elements in groupby(_assign_files(batches, file_bytes), itemgetter(0)):
+    partition, written = TaskContext.get().partitionId(), 0
+    for directory, ending, elements in _file_contents(batches, file_bytes):
         files.create_dir(f"{root}/{directory}")
         attempt = f"{root}/{directory}/.{uuid.uuid4().hex}"
-        with files.open_output_stream(attempt, buffer_size=2**16) as out:
-            for index, (_, element) in enumerate(elements):
-                out.write((b"," if index else b"[") + element)
-            out.write(b"]")
-        files.move(attempt, f"{root}/{directory}/part-{partition:05d}-{part:03d}-{ending}.json")
+        with files.open_output_stream(attempt) as out:
+            out.write(b"[" + b",".join(elements) + b"]")
+        files.move(attempt, f"{root}/{directory}/part-{partition:05d}-{written:03d}-{ending}.json")
         written += 1
     yield pa.record_batch({"files": [written]})
 
 
-def _assign_files(batches: Iterable[pa.RecordBatch], file_bytes: int) -> Iterator[tuple[tuple, bytes]]:
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for group, members in groupby(rows, itemgetter(0, 1)):
-        offset = 0
+def _file_contents(batches: Iterable[pa.RecordBatch], file_bytes: int) -> Iterator[tuple[str, str, list[bytes]]]:
+    rows = (row for batch in batches for row in zip(*(column.to_numpy(False) for column in batch.columns)))
+    for name, members in groupby(rows, itemgetter(0, 1)):
+        elements, size = [], 0
         for _, _, element in members:
-            yield (*group, offset // file_bytes), element
-            offset += len(element) + 1
+            if size >= file_bytes:
+                yield *name, elements
+                elements, size = [], 0
+            elements.append(element)
+            size += len(element) + 1
+        yield *name, elements

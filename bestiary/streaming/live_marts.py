@@ -28,7 +28,7 @@ from bestiary.operators.grid import zero_filled
 from bestiary.operators.joins import skew_join
 from bestiary.operators.parsing import with_parsed
 from bestiary.operators.ranking import latest
-from bestiary.plans.marts.distinct_counts import creature_cells
+from bestiary.plans.marts.distinct_counts import creature_kinds
 from bestiary.plans.marts.views import move_mart
 from bestiary.plans.staging.feed import VERSION_ORDER, document_shape, inserts, offered_rows, valid
 from bestiary.sources.folders import Folder
@@ -163,7 +163,11 @@ class LiveTypeGenerationCounts:
             keys = {"dim_creature": "id", "creature_type": "creature_id", "creature_generation": "creature_id"}
             own = {name: skew_join(tables[name], creatures.toDF(key), [key], "left_semi") for name, key in keys.items()}
             tables = {**tables, **own}
-        return creature_cells(tables).selectExpr("type", "generation", f"{sign}L AS creature_count")
+        return (
+            creature_kinds(tables)
+            .withColumn("type", F.explode("types"))
+            .selectExpr("type", "explode(generations) AS generation", f"{sign} * creature_count AS creature_count")
+        )
 
 
 def _staged(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
