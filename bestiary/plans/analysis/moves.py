@@ -26,6 +26,9 @@ HLL_PRECISION = 14
 TRACKED_MOVES = 8192
 SKETCH_MERGERS = 64
 
+# Moves are reported from this estimated share on, which is further from 1 and 0.5 percent than the sketch can err.
+FREQUENT_SHARE = 0.0075
+
 
 def _move_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "creature_move").select("creature_id", "move_id")
@@ -115,6 +118,7 @@ def approx_move_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = ("creature", "move")
     return (
         skew_join(tables["creature_move"], traits, ["creature_id"])
+        # Spark sorts the rows to aggregate many sketches, and a leading number sorts far faster than arrays.
         .groupBy(F.xxhash64("type_ids", "generation_ids"), "type_ids", "generation_ids")
         .agg(*(F.hll_sketch_agg(f"{kind}_id", HLL_PRECISION).alias(kind) for kind in counted))
         .withColumn("type_id", F.explode("type_ids"))
@@ -136,9 +140,9 @@ def approx_frequent_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(move_id, {TRACKED_MOVES}) AS sketch"), F.count("*").alias("links"))
     )
     # With a constant group there is no row for an empty table; merging no sketches at all would fail.
-    heaviest = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_MOVES}), 200) AS moves"),
-        F.sum("links").alias("total_links"),
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_MOVES}) AS sketch"), F.sum("links").alias("total_links")
     )
-    moves = heaviest.selectExpr("inline(moves) AS (move_id, approx_links)", "total_links")
-    return moves.where("approx_links >= 0.0075 * total_links")
+    heaviest = f"approx_top_k_estimate(sketch, {int(1 / FREQUENT_SHARE)})"
+    moves = merged.selectExpr(f"inline({heaviest}) AS (move_id, approx_links)", "total_links")
+    return moves.where(f"approx_links >= {FREQUENT_SHARE} * total_links")

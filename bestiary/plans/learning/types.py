@@ -50,29 +50,13 @@ def classify(features: DataFrame, labels: DataFrame, creatures: DataFrame) -> Da
     if not measured["types"]:
         return no_rows(labels.sparkSession, "creature_id bigint, predicted_type_id bigint, confidence double")
     slots = range(min(measured["types"], PANEL_TYPES))
-    types = with_ordered_columns(sizes, [], ["type_id"], running={"n": "1"}, group_rows=measured["types"]).selectExpr(
-        "type_id",
-        f"count / {measured['labels']} AS prior",
-        f"(n - 1) DIV {PANEL_TYPES} AS panel",
-        f"(n - 1) % {PANEL_TYPES} AS slot",
-    )
-
-    def by_slot(value: str) -> list[str]:
-        return [f"max(if(slot = {slot}, {value}, NULL))" for slot in slots]
-
-    together = skew_join(features, labels, ["creature_id"]).groupBy("feature", "type_id").count()
-    log_ratio = f"log1p(count / ({SMOOTHING} * prior))"
-    weights = (
-        skew_join(together, types, ["type_id"])
-        .selectExpr("*", f"rint({log_ratio} * {EVIDENCE_STEPS}) / {EVIDENCE_STEPS} AS evidence")
-        .groupBy("feature", "panel")
-        .agg(_array(by_slot("evidence"), "evidence"))
-    )
-    panels = types.groupBy("panel").agg(_array(by_slot("type_id"), "type_ids"), _array(by_slot("ln(prior)"), "priors"))
+    types = _placed_on_panels(sizes, **measured)
+    panels = types.groupBy("panel").agg(_by_slot("type_id", slots, "type_ids"), _by_slot("ln(prior)", slots, "priors"))
 
+    asked = skew_join(features, creatures, ["creature_id"], "left_semi")
+    matched = skew_join(asked, _weights(features, labels, types, slots), ["feature"])
     # Each creature is scored on every panel, even where none of its features has been seen.
     every_panel = creatures.selectExpr("*", f"explode(sequence(0L, {(measured['types'] - 1) // PANEL_TYPES})) AS panel")
-    matched = skew_join(skew_join(features, creatures, ["creature_id"], "left_semi"), weights, ["feature"])
     evidence = (
         union_all([matched, every_panel])
         .groupBy("creature_id", "panel")
@@ -82,6 +66,29 @@ def classify(features: DataFrame, labels: DataFrame, creatures: DataFrame) -> Da
     return _likeliest(skew_join(evidence, panels, ["panel"]).select("creature_id", "type_ids", scores))
 
 
+def _placed_on_panels(sizes: DataFrame, types: int, labels: int) -> DataFrame:
+    """Each type's ``prior``, and the ``panel`` and ``slot`` in which it is scored."""
+    numbered = with_ordered_columns(sizes, [], ["type_id"], running={"number": "1"}, group_rows=types)
+    return numbered.selectExpr(
+        "type_id",
+        f"count / {labels} AS prior",
+        f"(number - 1) DIV {PANEL_TYPES} AS panel",
+        f"(number - 1) % {PANEL_TYPES} AS slot",
+    )
+
+
+def _weights(features: DataFrame, labels: DataFrame, types: DataFrame, slots: range) -> DataFrame:
+    """The model: per feature and panel, the ``evidence`` that the feature gives for each of the panel's types."""
+    together = skew_join(features, labels, ["creature_id"]).groupBy("feature", "type_id").count()
+    evidence = f"rint(log1p(count / ({SMOOTHING} * prior)) * {EVIDENCE_STEPS}) / {EVIDENCE_STEPS} AS evidence"
+    weighed = skew_join(together, types, ["type_id"]).selectExpr("*", evidence)
+    return weighed.groupBy("feature", "panel").agg(_by_slot("evidence", slots, "evidence"))
+
+
+def _by_slot(value: str, slots: range, name: str) -> Column:
+    return _array([f"max(if(slot = {slot}, {value}, NULL))" for slot in slots], name)
+
+
 def _array(elements: Sequence[str], name: str) -> Column:
     return F.expr(f"array({', '.join(elements)}) AS {name}")
 
