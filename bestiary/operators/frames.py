@@ -48,6 +48,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks)
 
 
+def spread_batch(batch: DataFrame) -> DataFrame:
+    """Like :func:`spread`, but with as many tasks as a micro-batch's bytes call for, which may be just one."""
+    return batch if spread_tasks(batch) == batch.rdd.getNumPartitions() else batch.hint("rebalance")
+
+
 def spread_tasks(scan: DataFrame) -> int:
     """The number of partitions that :func:`spread` leaves a ``scan`` with."""
     splits = max(scan.rdd.getNumPartitions(), 1)

@@ -12,6 +12,7 @@ from bestiary.operators.frames import union_all
 from bestiary.plans.extraction.documents import land_documents, latest_per_url, reduce_documents, successful
 from bestiary.plans.extraction.listings import LISTING, crawl_pages
 from bestiary.plans.extraction.manifests import manifest_entries, read_manifests, write_manifests
+from bestiary.session import SMALL_TASKS, lent_settings
 from bestiary.sources.folders import Folder, OwnFolder
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import output_folder
@@ -42,7 +43,8 @@ class LandingZone:
         reduced = reduce_documents(responses).selectExpr(
             *RESOURCE, "response_id", "coalesce(document, body) AS document", "reason", "'ledger' AS target"
         )
-        append_checked(reduced, "target", {"ledger": self.ledger}, next_batch)
+        with lent_settings(self.ledger.spark, SMALL_TASKS):
+            append_checked(reduced, "target", {"ledger": self.ledger}, next_batch)
         for batch in sorted(set(self.ledger.batches()) - set(self.files.batches())):
             land_documents(self.ledger.read_batches([batch]), self.files, batch)
 

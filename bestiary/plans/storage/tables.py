@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.model import STORAGE_TABLES, StorageTable
-from bestiary.operators.frames import local_rows, spread
+from bestiary.operators.frames import local_rows, spread_batch
 from bestiary.operators.keys import next_free_key, with_unique_keys
 from bestiary.plans.staging.feed import offered_rows
 from bestiary.sources.folders import Folder
@@ -50,7 +50,7 @@ class Storage:
         Invalid rows are quarantined in the same pass, so no null reaches a table. Repeating a batch, wholly
         or after a stop within it, adds nothing twice.
         """
-        rows = offered_rows(spread(documents), *tables)
+        rows = offered_rows(spread_batch(documents), *tables)
         if tables[0].is_link:
             rows = with_unique_keys(rows, self._first_key(tables[0], batch), source=documents)
         append_checked(rows, "table_name", {table.name: self.table(table) for table in tables}, batch)

@@ -24,6 +24,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For steps that parse what they have shuffled: a megabyte of compressed JSON is too much to be the smallest task.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 # How many blocks are using each setting that has been lent to a session.
 _loans: Counter[tuple[SparkSession, str]] = Counter()
 _loans_lock = threading.Lock()

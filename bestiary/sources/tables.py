@@ -205,11 +205,16 @@ class UpsertTable(BatchFolder):
         """The rows as they were ``before`` a batch, or only those that match ``scope`` on its key columns."""
         batches = self.batches(before)
         last_rewrite = max(len(batches) - 1, 0) // self.REWRITE_EVERY * self.REWRITE_EVERY
-        rows = self._changes.read_batches(batches[last_rewrite:])
-        if batches and scope is not None:
-            rows = restrict_to(rows, scope)
-        if len(batches) > last_rewrite + 1:
-            rows = latest(rows, self.key, ["batch"])
+        whole, later = batches[last_rewrite : last_rewrite + 1], batches[last_rewrite + 1 :]
+        if whole and scope is not None:
+            rows = latest(restrict_to(self._changes.read_batches(whole + later), scope), self.key, ["batch"])
+        else:
+            rows = self._changes.read_batches(whole)
+            if later:
+                # While the changes are few, Spark broadcasts their keys and the bulk of the table isn't shuffled.
+                changes = self._changes.read_batches(later)
+                kept = rows.join(changes, self.key, "left_anti").select(*rows.columns)
+                rows = kept.unionByName(latest(changes, self.key, ["batch"]))
         return rows.where("deleted IS NOT TRUE").drop("batch", "deleted")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bestiary.session import lent_settings, listing_per_core
+from bestiary.session import SMALL_TASKS, lent_settings, listing_per_core
 from bestiary.sources.folders import Folder
 from bestiary.sources.scratch import short_lived_results
 
@@ -26,8 +26,7 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A megabyte of compressed JSON is too much parsing to be the smallest task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    **SMALL_TASKS,
 }
 
 

@@ -11,7 +11,7 @@ from bestiary.concurrency import run_together
 from bestiary.functions.fingerprints import json_fingerprint
 from bestiary.functions.times import floor_minutes
 from bestiary.model import CREATURE_MOVE, DIM_CREATURE, LOAD_INTERVAL_MINUTES
-from bestiary.operators.frames import spread, union_all
+from bestiary.operators.frames import spread_batch, union_all
 from bestiary.operators.joins import restrict_to, skew_join
 from bestiary.plans.staging.feed import inserts, offered_rows, valid, with_identity
 from bestiary.sources.folders import Folder
@@ -76,7 +76,7 @@ class DistinctDocuments:
 
     def update(self, documents: DataFrame, batch: int) -> None:
         arrived = materialize(
-            with_identity(spread(documents))
+            with_identity(spread_batch(documents))
             .where("id IS NOT NULL")
             .withColumns({"doc_id": F.col("id"), "fingerprint": json_fingerprint(F.col("data"))})
             .groupBy(*self.KEY)
@@ -146,7 +146,7 @@ class EarlyLinks:
 
     def _of_unstored_creatures(self, documents: DataFrame, batch: int) -> DataFrame:
         """A batch's links, and with a null ``move_id`` its creatures, unless the creature is stored."""
-        rows = valid(offered_rows(spread(documents), CREATURE_MOVE, DIM_CREATURE))
+        rows = valid(offered_rows(spread_batch(documents), CREATURE_MOVE, DIM_CREATURE))
         rows, stored = rows.selectExpr("coalesce(creature_id, id) AS creature_id", "move_id", "amnd_date"), self._stored
         if batch > 1:
             # Once the backlog is worked off, a batch is small next to storage, which then needn't be shuffled.

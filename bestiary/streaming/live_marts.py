@@ -23,9 +23,9 @@ from bestiary.model import (
     DIM_MOVE,
     DIM_TYPE,
 )
-from bestiary.operators.frames import no_rows, spread, union_all
+from bestiary.operators.frames import no_rows, spread_batch, union_all
 from bestiary.operators.grid import zero_filled
-from bestiary.operators.joins import skew_join
+from bestiary.operators.joins import restrict_to, skew_join
 from bestiary.operators.parsing import with_parsed
 from bestiary.operators.ranking import latest
 from bestiary.plans.marts.distinct_counts import creature_kinds
@@ -41,45 +41,50 @@ from bestiary.streaming.consumers import Consumer, run_consumers
 class LiveMoveCounts:
     """The move mart, from ``tallies`` of each move id's links and of its rows under each name.
 
-    One changed count can change the gaps of any other move, so the mart is rewritten from the tallies,
-    which are as many as the moves. The stored links are read just once.
+    The stored tables are tallied with the first batch. A later one recounts only the ids that it mentions. One
+    changed count can change the gaps of any other move, so the mart itself is then written anew.
     """
 
     def __init__(self, root: Folder, dim_move: DataFrame, creature_move: DataFrame):
-        self.tallies = SnapshotTable(root / "state/move_tallies")
+        self.tallies = AppendTable(root / "state/move_tallies", "id bigint, name string, copies bigint, links bigint")
         self.mart = SnapshotTable(root / "marts/move_counts")
-        self._stored = union_all(
-            [
-                dim_move.selectExpr("id", "name", "1L AS copies", "0L AS links"),
-                creature_move.groupBy(F.col("move_id").alias("id")).agg(F.count("*").alias("links")),
-            ]
-        )
+        links = creature_move.groupBy(F.col("move_id").alias("id")).agg(F.count("*").alias("links"))
+        self._stored = union_all([dim_move.selectExpr("id", "name", "1L AS copies"), links])
 
     def update(self, documents: DataFrame, batch: int) -> None:
-        if batch > 1 and documents.isEmpty():
-            return
-        arrived = with_parsed(spread(documents), "data", document_shape(DIM_MOVE, CREATURE_MOVE)).selectExpr(
-            f"{integer('doc.id')} AS id",
-            f"{string('doc.name')} AS name",
-            "1L AS copies",
-            f"array_size(filter(doc.learned_by_creature, learner -> {integer('learner.id')} IS NOT NULL)) AS links",
-        )
-        tallies = (
-            self.tallies.read_or(self._stored, before=batch)
-            .unionByName(arrived.where("id IS NOT NULL"))
-            .groupBy("id", "name")
-            .agg(F.sum("copies").alias("copies"), F.sum("links").alias("links"))
-        )
-        self.mart.publish(self._mart_of(self.tallies.publish(tallies, batch)), batch)
+        arrived = self._tally(documents)
+        self.tallies.append(arrived.unionByName(self._stored) if batch == 1 else arrived, batch)
+        if batch == 1:
+            self.mart.publish(move_mart(self._counts(self.tallies.read())), batch)
+        elif self.tallies.has(batch):
+            touched = self.tallies.read_batches([batch]).select("id")
+            parts = [
+                self.mart.read().selectExpr("move_name AS name", "creature_count"),
+                self._counts(restrict_to(self.tallies.read(), touched)),
+                self._counts(restrict_to(self.tallies.read(before=batch), touched), sign=-1),
+            ]
+            counts = union_all(parts).groupBy("name").agg(F.sum("creature_count").alias("creature_count"))
+            self.mart.publish(move_mart(counts), batch)
 
     def read(self) -> DataFrame:
-        return self.mart.read() if self.mart.batches() else self._mart_of(self._stored)
+        return self.mart.read() if self.mart.batches() else move_mart(self._counts(self._stored))
+
+    @staticmethod
+    def _tally(documents: DataFrame) -> DataFrame:
+        links = f"array_size(filter(doc.learned_by_creature, learner -> {integer('learner.id')} IS NOT NULL))"
+        return (
+            with_parsed(spread_batch(documents), "data", document_shape(DIM_MOVE, CREATURE_MOVE))
+            .selectExpr(f"{integer('doc.id')} AS id", f"{string('doc.name')} AS name", f"{links} AS links")
+            .where("id IS NOT NULL")
+            .groupBy("id", "name")
+            .agg(F.count("*").alias("copies"), F.sum("links").alias("links"))
+        )
 
     @staticmethod
-    def _mart_of(tallies: DataFrame) -> DataFrame:
+    def _counts(tallies: DataFrame, sign: int = 1) -> DataFrame:
         links = tallies.groupBy("id").agg(F.sum("links").alias("links")).where("links > 0")
         named = skew_join(tallies.where("name IS NOT NULL").drop("links"), links, ["id"])
-        return move_mart(named.groupBy("name").agg(F.expr("sum(copies * links) AS creature_count")))
+        return named.groupBy("name").agg(F.expr(f"{sign} * sum(copies * links) AS creature_count"))
 
 
 class LiveStatTotals:
@@ -93,7 +98,7 @@ class LiveStatTotals:
     def update(self, documents: DataFrame, batch: int) -> None:
         value = f"nvl2({integer('entry.stat.id')}, {integer('entry.base_stat', 'int')}, NULL)"
         values = f"array_compact(transform(doc.stats, entry -> {value}))"
-        parsed = with_parsed(spread(documents), "data", document_shape(DIM_CREATURE, CREATURE_STAT)).selectExpr(
+        parsed = with_parsed(spread_batch(documents), "data", document_shape(DIM_CREATURE, CREATURE_STAT)).selectExpr(
             f"{integer('doc.id')} AS id",
             f"{string('doc.name')} AS name",
             f"aggregate({values}, CAST(NULL AS bigint), (total, value) -> coalesce(total, 0) + value) AS stat_sum",
@@ -129,7 +134,9 @@ class LiveTypeGenerationCounts:
         self.mart = SnapshotTable(root / "marts/type_generation_counts")
 
     def update(self, documents: DataFrame, batch: int) -> None:
-        self.rows.append(valid(offered_rows(spread(documents), *self.SOURCES)), batch)
+        # Sorted by table, the files let each table's readers skip the rows of the others.
+        arrived = valid(offered_rows(spread_batch(documents), *self.SOURCES)).sortWithinPartitions("table_name")
+        self.rows.append(arrived, batch)
         if not self.rows.has(batch):
             return
         after = self._tables(self.rows.read())
