@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bestiary.operators.joins import skew_join
-from bestiary.sources.scratch import materialize_and_measure
+from bestiary.sources.scratch import LoopState
 
 
 def find_roots(pointers: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -28,9 +28,9 @@ def find_roots(pointers: DataFrame, within: Sequence[str]) -> DataFrame:
         "if(target IS NULL, 0L, 1L) AS depth",
         "if(target IS NULL, 'rooted', NULL) AS status",
     )
-    open_before = None
+    stored, open_before = LoopState(), None
     while True:
-        state, measured = materialize_and_measure(state, open="count_if(status IS NULL)")
+        state, measured = stored.advance(state, open="count_if(status IS NULL)")
         # When a pass settles nothing, all open nodes point to open nodes, and always will.
         if measured["open"] in (0, open_before):
             break
@@ -58,10 +58,10 @@ def walk_from(pointers: DataFrame, within: Sequence[str], start: str) -> DataFra
     first reaches each. A walk ends at a null or unknown target, or where it meets itself.
     """
     state = pointers.selectExpr(*within, "node", "target", f"if({start}, 0L, NULL) AS step")
-    stride = 1
+    stored, stride = LoopState(), 1
     while True:
         # Steps below the stride are known. A walk that has fewer nodes, or no node a stride ahead, is over.
-        state, measured = materialize_and_measure(
+        state, measured = stored.advance(
             state, farthest="max(step)", going_on="count_if(step = 0 AND target IS NOT NULL)"
         )
         if measured["farthest"] != stride - 1 or not measured["going_on"]:

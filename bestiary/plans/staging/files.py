@@ -16,7 +16,7 @@ from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize
 
 # A fraction this long may have been rounded on its way through a double.
-_LONG_FRACTION = "[.][0-9]{12}"
+_LONG_FRACTION = "[.][0-9]{8}"
 
 
 def with_entity(files: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bestiary.session import is_local
 from bestiary.sources.folders import Folder, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="bestiary-"))
         path = context.getCheckpointDir()
@@ -58,9 +59,23 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also return SQL aggregates of the rows at no further pass."""
-    folder = _new_folder(rows.sparkSession)
-    measured = write_parquet(rows, folder, **measures)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), measured
+    return LoopState().advance(rows, **measures)
+
+
+class LoopState:
+    """The stored state of an iteration. Each version replaces the one before, so a long loop needs no more room."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+        """Store ``rows`` and return them with their SQL aggregates. The version before can no longer be read."""
+        folder = _new_folder(rows.sparkSession)
+        measured = write_parquet(rows, folder, **measures)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), measured
 
 
 @contextmanager

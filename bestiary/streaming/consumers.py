@@ -8,27 +8,16 @@ from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bestiary.session import SMALL_TASKS, lent_settings, listing_per_core
+from bestiary.session import SMALL_TASKS, is_local, lent_settings, listing_per_core
 from bestiary.sources.folders import Folder
 from bestiary.sources.scratch import short_lived_results
 
 log = logging.getLogger(__name__)
 
-# A query copies these when it starts, unless the session has its own.
-STREAM_SETTINGS = {
-    # State is never evicted, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    **SMALL_TASKS,
-}
-
 
 @dataclass(frozen=True)
 class Consumer:
@@ -54,7 +43,7 @@ class Consumer:
             .option("checkpointLocation", (self.home / "_checkpoint").path)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with lent_settings(self.stream.sparkSession, STREAM_SETTINGS):
+        with lent_settings(self.stream.sparkSession, _stream_settings(self.stream.sparkSession)):
             return writer.start()
 
 
@@ -89,3 +78,19 @@ def first_copies(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     copies = stamped.groupBy(*stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
     return copies.where("_is_new").drop("_is_new")
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a query copies when it starts, unless the session has settings of its own."""
+    store = "spark.sql.streaming.stateStore"
+    settings = {
+        # State is never evicted, so it belongs on disk and not on the heap.
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        **SMALL_TASKS,
+    }
+    if is_local(spark):
+        # Partitions with state are never merged, and one machine gains nothing from Spark's default of 200 stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

@@ -55,8 +55,8 @@ def url(endpoint: str, resource_id: int, site: str = SITE) -> str:
     return f"{site}{endpoint}/{resource_id}/"
 
 
-def odd_tables() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     return {
         "listing_pages": _with_repeats(rng, _listing_pages(rng)),
         "api_responses": _with_repeats(rng, _api_responses(rng)),

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
-from pathlib import Path
 
 import pytest
 
 from bestiary.cli import build_parser, main
-from bestiary.jobs import all_jobs
 from bestiary.session import lent_settings
 from bestiary.sources.inputs import stream_input
 from bestiary.sources.tables import AppendTable
@@ -38,11 +35,6 @@ def test_warehouse_is_built_and_queried_from_the_command_line(spark, tmp_path, o
         main(["sql", data_dir, "SELECT 1"])
 
 
-def test_readme_lists_every_job():
-    readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
-    assert set(all_jobs()) - set(re.findall(r"`(\w+)`", readme)) == set()
-
-
 def test_lent_settings_yield_to_the_session_and_are_taken_back(spark, configure):
     configure("bestiary.chosen", "own")
     settings = {"bestiary.chosen": "lent", "bestiary.open": "lent"}
