@@ -75,23 +75,35 @@ class _Node:
 
 
 def newly_established(profile: Iterable[Row], known: Iterable[Established], version: int) -> Iterator[Established]:
-    """A path without a kind gets its commonest one. Further kinds must be frequent, and null always counts."""
+    """A path without a kind gets its commonest one. Further kinds must be frequent, and null always counts.
+
+    The ``profile`` must list a path before those below it. What lies within a stray value is passed over.
+    """
     kinds_of, tallies_of = defaultdict(set), defaultdict(list)
     for entry in known:
         kinds_of[entry.endpoint, entry.path].add(entry.kind)
     for tally in profile:
         tallies_of[tally.endpoint, tally.path].append(tally)
     for (endpoint, path), tallies in tallies_of.items():
-        values = {tally.kind: tally.occurrences for tally in tallies if tally.kind != "null"}
-        enough = max(MIN_VALUES, MIN_SHARE * sum(values.values()))
-        kinds = {kind for kind, count in values.items() if count >= enough} | {"null"}
-        if values and kinds_of[endpoint, path] <= {"null"}:
-            kinds.add(max(sorted(values), key=values.get))
+        parent, nested, step = path.rpartition("/")
+        if nested and ("array" if step == _ELEMENT else "object") not in kinds_of[endpoint, parent]:
+            continue
+        added = _kinds_to_establish(tallies, kinds_of[endpoint, path])
+        kinds_of[endpoint, path] |= added
         for tally in tallies:
-            if tally.kind in kinds - kinds_of[endpoint, path]:
+            if tally.kind in added:
                 yield Established(endpoint, version, tally.first_seen, path, tally.kind)
 
 
+def _kinds_to_establish(tallies: list[Row], known: set[str]) -> set[str]:
+    values = {tally.kind: tally.occurrences for tally in tallies if tally.kind != "null"}
+    enough = max(MIN_VALUES, MIN_SHARE * sum(values.values()))
+    kinds = {kind for kind, count in values.items() if count >= enough} | {"null"}
+    if values and known <= {"null"}:
+        kinds.add(max(sorted(values), key=values.get))
+    return kinds - known
+
+
 def document_type(entries: Iterable[Established]) -> T.DataType:
     """The type of one endpoint's documents."""
     root = _Node({"object"})

@@ -49,9 +49,10 @@ def test_table_widens_and_keeps_its_older_documents(spark, tmp_path, output):
 
 
 def test_stray_value_is_rescued_and_widens_nothing(spark, tmp_path, output):
-    stray = {"id": 2, "power": "high"}
+    stray = {"id": 2, "power": {"value": 90}}
     data_dir = write_tables(tmp_path, api_responses=responses(0, [{"id": 1, "power": 40}] * 2 + [stray]))
-    evolve_document_schemas(spark, data_dir, output.path)
+    log = evolve_document_schemas(spark, data_dir, output.path)
+    assert_same_rows(log.select("field", "new_type"), [("id", "bigint"), ("power", "bigint")])
     tables = TypedTables(output)
     documents = tables.read(tables.established()["move"]).select("document.id", "document.power", "rescued")
     assert_same_rows(documents, [(1, 40, None), (1, 40, None), (2, None, json.dumps(stray))])
