@@ -106,3 +106,18 @@ MOVE_CENTRALITY = statement(
     "SELECT id AS move_id, degree AS learners, score FROM scores WHERE step = 10 AND kind = 'move'",
     recursive=True,
 )
+
+# The exact figures that the estimating jobs are held against.
+EXACT_MOVE_VARIETY = statement(
+    DISTINCT_LINKS,
+    """SELECT type_id, generation_id, count(DISTINCT creature_id) AS creatures, count(DISTINCT move_id) AS moves
+       FROM learns JOIN has_type USING (creature_id) JOIN has_generation USING (creature_id) GROUP BY ALL""",
+)
+
+STAT_TOTALS_BY_GENERATION = statement(
+    CURRENT_STATS,
+    DISTINCT_LINKS,
+    "SELECT generation_id, list(stat_total) AS totals FROM totals JOIN has_generation USING (creature_id) GROUP BY ALL",
+)
+
+LINKS_PER_MOVE = "SELECT move_id, count(*) AS links FROM creature_move GROUP BY ALL"

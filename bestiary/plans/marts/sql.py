@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from bestiary.plans.sql_fragments import FILE_WRITES, STORAGE_ROWS, gaps, statement
+from bestiary.plans.sql_fragments import gaps, statement
 
 _CHAINS = """
     dim_type t JOIN creature_type ct ON ct.type_id = t.id JOIN dim_creature c ON c.id = ct.creature_id
     JOIN creature_generation cg ON cg.creature_id = c.id JOIN dim_generation g ON g.id = cg.generation_id"""
 
-_AMOUNTS = f"""amounts AS (
+MART_AMOUNTS = f"""amounts AS (
     SELECT 'a' AS mart, name, '' AS generation, count(type_id) AS amount
     FROM dim_type d LEFT JOIN creature_type ON type_id = d.id GROUP BY name
     UNION ALL
@@ -23,29 +23,29 @@ _AMOUNTS = f"""amounts AS (
     GROUP BY name, generation)"""
 
 MART_TYPE_COUNTS = statement(
-    _AMOUNTS, f"SELECT name, amount AS creature_count, {gaps('amount', 'name')} FROM amounts WHERE mart = 'a'"
+    MART_AMOUNTS, f"SELECT name, amount AS creature_count, {gaps('amount', 'name')} FROM amounts WHERE mart = 'a'"
 )
 
 MART_MOVE_COUNTS = statement(
-    _AMOUNTS,
+    MART_AMOUNTS,
     f"SELECT name AS move_name, amount AS creature_count, {gaps('amount', 'name')} FROM amounts WHERE mart = 'b'",
 )
 
 MART_STAT_TOTALS = statement(
-    _AMOUNTS,
+    MART_AMOUNTS,
     """SELECT name, amount AS stat_sum, row_number() OVER (ORDER BY amount DESC, name) AS position
        FROM amounts WHERE mart = 'c'""",
 )
 
 MART_TYPE_GENERATION_COUNTS = statement(
-    _AMOUNTS,
+    MART_AMOUNTS,
     """SELECT name AS type, generation, amount AS creature_count,
               row_number() OVER (ORDER BY name, generation) AS position
        FROM amounts WHERE mart = 'd'""",
 )
 
 MART_TOP_TEN = statement(
-    _AMOUNTS,
+    MART_AMOUNTS,
     """SELECT mart, CAST(row_number() OVER (
                   PARTITION BY mart
                   ORDER BY CASE mart WHEN 'c' THEN -amount WHEN 'd' THEN 0 ELSE amount END, name, generation
@@ -53,29 +53,6 @@ MART_TOP_TEN = statement(
        FROM amounts QUALIFY position <= 10""",
 )
 
-# The four marts of the warehouse that the rows of ``docs`` would fill.
-MARTS_OF_DOCUMENTS = (
-    STORAGE_ROWS,
-    *(
-        f"dim_{kind} AS (SELECT id, name FROM loaded WHERE table_name = 'dim_{kind}')"
-        for kind in ("creature", "generation", "move", "type")
-    ),
-    *(
-        f"""creature_{kind} AS (
-            SELECT creature_id, other_id AS {kind}_id, base_stat FROM loaded WHERE table_name = 'creature_{kind}')"""
-        for kind in ("generation", "move", "stat", "type")
-    ),
-    _AMOUNTS,
-    f"""SELECT *, {gaps("amount", "name", "mart")} FROM amounts WHERE mart IN ('a', 'b')
-        UNION ALL SELECT *, NULL, NULL FROM amounts WHERE mart IN ('c', 'd')""",
-)
-
-BUILD_WAREHOUSE = statement(
-    FILE_WRITES,
-    "docs AS (SELECT entity, unnest(json_extract(items, '$[*]')) AS doc FROM writes WHERE file_id = first_id)",
-    *MARTS_OF_DOCUMENTS,
-)
-
 MOVE_COUNTS_DEDUPLICATED = """
 SELECT *, mart_count - creature_count AS inflation FROM (
     SELECT name AS move_name, count(*) AS mart_count,

@@ -19,9 +19,12 @@ RECOMMENDED_SETTINGS = {
     # Every streaming query has a session of its own, and would otherwise compile the same code again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without the web UI, nobody reads the call sites and detailed plans that Spark would record at every step.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
+    # Load times are stamped in the session's zone.
+    "spark.sql.session.timeZone": "UTC",
 }
 
 # For steps that parse what they have shuffled: a megabyte of compressed JSON is too much to be the smallest task.

@@ -22,7 +22,6 @@ from bestiary.plans.analysis.moves import (
     similar_move_sets,
     typical_moves_by_type,
 )
-from bestiary.plans.sql_fragments import CURRENT_STATS, DISTINCT_LINKS
 from tests.support.results import assert_matches_sql, query
 from tests.support.runs import for_job, for_jobs
 from tests.support.tables import write_tables
@@ -53,9 +52,7 @@ def test_result_is_the_same_when_a_histogram_spans_several_tasks(spark, odd_dir,
 
 @for_job(approx_move_variety)
 def test_variety_is_within_five_percent(run):
-    exact = """SELECT type_id, generation_id, count(DISTINCT creature_id), count(DISTINCT move_id)
-               FROM learns JOIN has_type USING (creature_id) JOIN has_generation USING (creature_id) GROUP BY ALL"""
-    counts = {row[:2]: row[2:] for row in query(run.data_dir, f"WITH {DISTINCT_LINKS} {exact}")[1]}
+    counts = {row[:2]: row[2:] for row in query(run.data_dir, sql.EXACT_MOVE_VARIETY)[1]}
     assert sorted(row[:2] for row in run.rows) == sorted(counts)
     for row in run.rows:
         assert row[2:] == pytest.approx(counts[row[:2]], rel=0.05)
@@ -63,8 +60,7 @@ def test_variety_is_within_five_percent(run):
 
 @for_job(approx_stat_total_quantiles)
 def test_quantiles_are_totals_of_nearly_the_right_rank(run):
-    exact = "SELECT generation_id, list(stat_total) FROM totals JOIN has_generation USING (creature_id) GROUP BY ALL"
-    generations = dict(query(run.data_dir, f"WITH {CURRENT_STATS}, {DISTINCT_LINKS} {exact}")[1])
+    generations = dict(query(run.data_dir, sql.STAT_TOTALS_BY_GENERATION)[1])
     assert sorted(row.generation_id for row in run.rows) == sorted(generations)
     for row in run.rows:
         totals = generations[row.generation_id]
@@ -76,7 +72,7 @@ def test_quantiles_are_totals_of_nearly_the_right_rank(run):
 
 
 def assert_frequent_moves_keep_their_bounds(found: list, data_dir: str) -> None:
-    counts = dict(query(data_dir, "SELECT move_id, count(*) FROM creature_move GROUP BY ALL")[1])
+    counts = dict(query(data_dir, sql.LINKS_PER_MOVE)[1])
     total = sum(counts.values())
     assert {move for move, links in counts.items() if links >= 0.01 * total} <= {row.move_id for row in found}
     for row in found:

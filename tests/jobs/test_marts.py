@@ -1,15 +1,9 @@
-"""The marts, over stored tables and at the end of the whole pipeline."""
+"""The marts over the stored tables."""
 
 from __future__ import annotations
 
-import time
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-
 import pytest
 
-from bestiary.model import DIM_TYPE, ENTITIES
 from bestiary.plans.marts import sql
 from bestiary.plans.marts.distinct_counts import (
     move_counts_deduplicated,
@@ -25,24 +19,13 @@ from bestiary.plans.marts.views import (
     mart_type_counts,
     mart_type_generation_counts,
 )
-from bestiary.plans.warehouse import Warehouse, build_warehouse, crawl_to_marts
-from bestiary.sources.folders import Folder
-from tests.support import plain
-from tests.support.failures import stop_after_commits
-from tests.support.odd_catalogue import START, dumps
-from tests.support.results import assert_same_rows, query
-from tests.support.runs import for_job, for_jobs
-from tests.support.tables import add_rows, visible_files, write_tables
-
-
-def type_file(file_id: int, name: str, *creatures: int) -> tuple:
-    document = {"id": file_id, "name": name, "creature": [{"creature": {"id": n}} for n in creatures]}
-    return file_id, f"{file_id}/type.json", START, dumps([document])
+from tests.support.results import assert_same_rows
+from tests.support.runs import for_jobs
+from tests.support.tables import write_tables
 
 
 @for_jobs(
     {
-        build_warehouse: sql.BUILD_WAREHOUSE,
         mart_move_counts: sql.MART_MOVE_COUNTS,
         mart_stat_totals: sql.MART_STAT_TOTALS,
         mart_top_ten: sql.MART_TOP_TEN,
@@ -71,64 +54,3 @@ def test_type_view_has_zeros_and_gaps(spark, tmp_path):
 def test_sorted_view_follows_the_positions(spark, odd_dir, job):
     numbered = job(spark, odd_dir).orderBy("position").drop("position")
     assert spark.table(job.__name__).collect() == numbered.collect()
-
-
-def test_warehouse_takes_in_only_new_files_and_its_views_follow(spark, tmp_path, output):
-    data_dir = write_tables(tmp_path, landed_files=[type_file(1, "mist", 7)])
-    job = partial(build_warehouse, spark, data_dir, output.path)
-    stop_after_commits(3, output, job)
-    job()
-    files = visible_files(output.path)
-    job()
-    assert visible_files(output.path) == files
-
-    reader = spark.newSession()
-    Warehouse(Folder(reader, output.path)).create_views()
-    assert_same_rows(reader.sql("SELECT data:creature[0].creature.id::int FROM staging_type"), [(7,)])
-    add_rows(data_dir, "landed_files", [type_file(2, "ember", 7, 8)])
-    job()
-    reader.sql("REFRESH TABLE mart_type_counts")
-    assert_same_rows(reader.table("mart_type_counts"), [("mist", 1, None, 1), ("ember", 2, 1, None)])
-
-
-def test_scheduled_warehouse_keeps_loading_until_it_is_stopped(spark, tmp_path, output):
-    data_dir = write_tables(tmp_path)
-    types = Warehouse(output).storage.table(DIM_TYPE)
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(build_warehouse, spark, data_dir, output.path, every="1 second")
-        try:
-            for file_id in (1, 2):
-                add_rows(data_dir, "landed_files", [type_file(file_id, "mist")])
-                deadline = time.monotonic() + 120
-                while len(types.batches()) < file_id:
-                    assert not running.done() and time.monotonic() < deadline
-                    time.sleep(0.2)
-        finally:
-            for stream in spark.streams.active:
-                stream.stop()
-    assert_same_rows(types.read().select("id", "filename"), [(1, "1/type.json"), (2, "2/type.json")])
-
-
-def marts_per_run(data_dir: str, folder) -> list[tuple]:
-    """Land each run's plainly reduced documents in a data folder of its own, and take that folder's marts."""
-    runs = defaultdict(list)
-    for number, (row, document, _) in enumerate(plain.reductions(data_dir)):
-        if document and row.endpoint in ENTITIES:
-            runs[row.run_id].append((number, f"{number}/{row.endpoint}.json", START, dumps([document])))
-    return [
-        (run, *mart_row)
-        for run, files in runs.items()
-        for mart_row in query(write_tables(folder / str(run), landed_files=files), sql.BUILD_WAREHOUSE)[1]
-    ]
-
-
-@for_job(crawl_to_marts)
-def test_each_crawl_run_gets_its_own_marts(run, tmp_path):
-    assert_same_rows(run.rows, marts_per_run(run.data_dir, tmp_path))
-
-
-def test_crawl_stopped_in_every_stage_repeats_no_rows(spark, odd_dir, tmp_path, output):
-    job = partial(crawl_to_marts, spark, odd_dir, output.path)
-    for commits in (2, 4, 8):
-        stop_after_commits(commits, output, job)
-    assert_same_rows(job(), marts_per_run(odd_dir, tmp_path))

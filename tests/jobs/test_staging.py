@@ -62,7 +62,7 @@ def test_staging_holds_every_element_with_its_value(run):
 
 @pytest.mark.parametrize("commits", [1, 2, 3])
 def test_restart_loads_no_path_twice(spark, tmp_path, output, commits):
-    # The second file is cut off on purpose.
+    # The cut-off second file is made up for the test.
     writes = [(1, "move.json", START, '[{"id": 1}]'), (2, "type.json", START, "[{")]
     data_dir = write_tables(tmp_path, landed_files=writes)
     job = partial(stage_landed_files, spark, data_dir, output.path)

@@ -26,6 +26,8 @@ ODD_VALUES = [
     *([], [None], [7], [[]], [{}], {}),
 ]
 LARGE_INTEGERS = [2**31 - 1, 2**31, str(2**31), 2**63 - 1]
+
+# Bodies that are no JSON object, made up for the tests.
 UNREADABLE = [None, "", "null", "7", '"text"', "[]", "<html>", '{"id": 1, "na', "{'id': 1}", '{"id": 1, "name": "a"} x']
 
 

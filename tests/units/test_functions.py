@@ -34,7 +34,7 @@ def reduced(spark, bodies: list[str], paths: list[str]) -> list[tuple]:
 
 def test_only_exactly_one_strict_json_value_is_read(spark):
     sound = ["{}", ' {"a": 1}\n']
-    # Corrupted on purpose, each in a way that some lenient parser lets through.
+    # Made up for the test, each corrupted in a way that some lenient parser lets through.
     broken = ['{"a": 1} x', "{} {}", "{},{}", "{}]", '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}']
     broken += ['{"a": "\t"}', '{"a": 1 /* note */}', "[{}]", "", None]
     parsed = with_parsed(texts(spark, sound + broken), "text", "struct<a: variant>")
