@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.json_values import has_elements, integer, is_absent, is_array, is_kind, shape, typed
-from bestiary.model import DIM_CREATURE, ENTITY_TABLES, LINK_TABLES, STORAGE_TABLES, STORED_TABLES
+from bestiary.functions.sql_text import first_match
+from bestiary.model import DIM_CREATURE, ENTITY_TABLES, LINK_TABLES, STORAGE_TABLES, STORED_TABLES, Field
 from bestiary.operators.frames import local_rows, union_all
 from bestiary.operators.parsing import with_parsed
 from bestiary.plans.staging.feed import VERSION_ORDER, flatten, flattened, own_list, read_inserts, with_identity
@@ -16,24 +17,24 @@ _VALUE_CLASSES = ("native", "converted", "absent", "invalid")
 
 
 def _value_class(value: str, sql_type: str) -> str:
-    native = is_kind(value, "STRING" if sql_type == "string" else "BIGINT")
-    return f"""CASE WHEN {is_absent(value)} THEN 'absent' WHEN {typed(value, sql_type)} IS NULL THEN 'invalid'
-                    WHEN {native} THEN 'native' ELSE 'converted' END"""
-
-
-def _examined_fields() -> str:
-    """SQL for an array with the name of each audited field and its class, if a flattened row has the field."""
-    examined = {field.path: ("position IS NULL", field) for field in DIM_CREATURE.fields}
+    """SQL for the index of a value's class in ``_VALUE_CLASSES``."""
+    conditions = {
+        "absent": is_absent(value),
+        "invalid": f"{typed(value, sql_type)} IS NULL",
+        "native": is_kind(value, "STRING" if sql_type == "string" else "BIGINT"),
+        "converted": "true",
+    }
+    return first_match((condition, str(_VALUE_CLASSES.index(name))) for name, condition in conditions.items())
+
+
+def _audited_fields() -> dict[str, tuple[str, Field]]:
+    """Each field by its name in the audit, with the SQL condition under which a flattened row has it."""
+    fields = {field.path: ("NOT is_element", field) for field in DIM_CREATURE.fields}
     for table in LINK_TABLES:
         for field in table.fields:
             name = f"{table.list_key}.{field.path}" if field.in_element else field.path
-            place = "position IS NOT NULL" if field.in_element else "position IS NULL"
-            examined.setdefault(name, (f"entity = '{table.entity}' AND {place}", field))
-    entries = (
-        f"struct('{name}' AS field, if({applies}, {flattened(field)}, NULL) AS class)"
-        for name, (applies, field) in examined.items()
-    )
-    return f"array({', '.join(entries)})"
+            fields.setdefault(name, (f"entity = '{table.entity}' AND is_element = {field.in_element}", field))
+    return fields
 
 
 def cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +45,18 @@ def cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Fields of a list are examined once per element.
     """
     rows = flatten(read_inserts(spark, data_dir).select("entity", "data"), STORAGE_TABLES, _value_class)
+    # Rows are counted by their combination of classes, and only those few are taken apart by field.
+    combinations = rows.groupBy("entity", F.isnotnull("position").alias("is_element"), "of_document", "of_element")
+    entries = (
+        f"struct('{name}' AS field, if({applies}, {flattened(field)}, NULL) AS class)"
+        for name, (applies, field) in _audited_fields().items()
+    )
     return (
-        rows.selectExpr("entity", f"inline({_examined_fields()})")
+        combinations.count()
+        .selectExpr("entity", "count", f"inline(array({', '.join(entries)}))")
         .where("class IS NOT NULL")
         .groupBy("entity", "field")
-        .agg(*(F.expr(f"count_if(class = '{name}') AS {name}") for name in _VALUE_CLASSES))
+        .agg(*(F.expr(f"sum(if(class = {index}, count, 0)) AS {name}") for index, name in enumerate(_VALUE_CLASSES)))
     )
 
 

@@ -17,7 +17,9 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from bestiary.session import listing_per_core
 from bestiary.sources.folders import Folder, OwnFolder
@@ -49,20 +51,16 @@ def write_json_arrays(
 
 def read_json_arrays(folder: Folder, schema: str, ending: str = "") -> DataFrame:
     """One typed row per element of the files below ``folder`` whose names end in ``<ending>.json``."""
-    reader = folder.spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter=f"*{ending}.json")
-    with listing_per_core(folder.spark):
-        return reader.json(folder.path, mode="FAILFAST")
+    # An array can't be split, and reading a small file as one value costs a fraction of reading it by lines.
+    files = _load_whole_files(folder.spark.read, folder, ending)
+    elements = F.from_json(files.content.cast("string"), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return files.select(F.inline(elements))
 
 
 def stream_file_writes(folder: Folder) -> DataFrame:
     """The files below ``folder``, present and future, in the shape of the ``landed_files`` table."""
     folder.create()
-    files = (
-        folder.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.json", **FILE_STREAM_OPTIONS)
-        .load(folder.path)
-    )
+    files = _load_whole_files(folder.spark.readStream.options(**FILE_STREAM_OPTIONS), folder)
     return files.selectExpr(
         "unix_micros(modificationTime) AS file_id",
         "path",
@@ -71,6 +69,13 @@ def stream_file_writes(folder: Folder) -> DataFrame:
     )
 
 
+def _load_whole_files(reader: DataFrameReader | DataStreamReader, folder: Folder, ending: str = "") -> DataFrame:
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{ending}.json")
+    with listing_per_core(folder.spark):
+        return reader.load(folder.path, "binaryFile", schema)
+
+
 def _write_partition(uri: str, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write one sorted partition, each file under a hidden name first."""
     files, root = pyarrow.fs.FileSystem.from_uri(uri)

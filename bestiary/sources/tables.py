@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from bestiary.operators.frames import no_rows, union_all
 from bestiary.operators.joins import restrict_to
 from bestiary.operators.ranking import latest
+from bestiary.session import listing_per_core
 from bestiary.sources.folders import Folder, OwnFolder
 from bestiary.sources.inputs import FILE_STREAM_OPTIONS
 from bestiary.sources.scratch import materialize, write_parquet
@@ -117,7 +118,8 @@ class AppendTable(BatchFolder):
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(folder.path for folder in folders))
+        with listing_per_core(self.spark):
+            return reader.parquet(*(folder.path for folder in folders))
 
 
 class CheckedTable(AppendTable):
