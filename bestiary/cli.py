@@ -20,6 +20,7 @@ _HELP = {
     "landing": "folder of landed files to watch, in place of the landed_files table",
     "output": "folder for the job's tables; give the same one again to resume or refresh them",
     "statement": "a Spark SQL query over the staging, storage and mart views",
+    "table": "replay only this storage table's quarantine",
     "warehouse": "output folder of build_warehouse",
 }
 _SHOWN_ROWS = 20

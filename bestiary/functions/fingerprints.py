@@ -2,51 +2,42 @@
 
 from __future__ import annotations
 
-import re
-import sys
+from bestiary.functions.json_numbers import EXACT_DIGITS, JSON_STRING, boxed
+from bestiary.functions.sql_text import literal
 
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_MAY_BE_INEXACT = f"[0-9](?:[eE][-+]?[0-9]|[0-9.]{{{EXACT_DIGITS}}})"
+_TOKEN = f'{JSON_STRING}|[-0-9][-+.0-9eE]*+|[^-0-9"]++'
 
-# The task-side code travels with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A variant holds plain numbers of this many digits exactly, and all others as doubles.
-EXACT_DIGITS = 38
+def json_fingerprint(text: str) -> str:
+    """SQL for the SHA-256 of valid JSON ``text``, blind to key order, spacing, escapes and the spelling of numbers.
 
-_INEXACT_NUMBER = f"[0-9](?:[eE][-+]?[0-9]|[0-9.]{{{EXACT_DIGITS}}})"
-_STRING_OR_NUMBER = re.compile(r'"(?:[^"\\]|\\.)*"|(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?')
-
-
-def json_fingerprint(text: Column) -> Column:
-    """The SHA-256 of valid JSON ``text``, blind to key order, spacing, escapes and the spelling of numbers.
-
-    A trip through VARIANT normalizes all of that but exponents and very long numbers. Only the rare
-    texts that may hold one are handed to Python first.
+    A trip through VARIANT normalizes all of that but exponents and very long numbers. Only the rare texts that may
+    hold one are taken apart first.
     """
-    respelled = F.udf(respell_numbers, "string", useArrow=True)(F.when(text.rlike(_INEXACT_NUMBER), text))
-    return F.unhex(F.sha2(F.to_json(F.try_parse_json(F.coalesce(respelled, text))), 256))
-
-
-def respell_numbers(text: str | None) -> str | None:
-    """Give each number of a JSON text the one spelling that its value has, in a form that parses exactly."""
-    return text and _STRING_OR_NUMBER.sub(_respell, text)
-
-
-def _respell(token: re.Match) -> str:
-    sign, whole, fraction, exponent = token.groups("")
-    if not whole:
-        return token.group()
-    padded = (whole + fraction).lstrip("0")
-    digits = padded.rstrip("0")
-    if not digits:
-        return "0"
-    point = len(padded) - len(fraction) + int(exponent or 0)
-    if abs(point) <= EXACT_DIGITS:
-        before = digits[: max(point, 0)].ljust(point, "0") or "0"
-        after = "0" * -point + digits[max(point, 0) :]
-        plain = f"{before}.{after}".rstrip(".")
-        if len(plain) <= EXACT_DIGITS:
-            return sign + plain
-    return f'{{"\\u0000number":"{sign}0.{digits}e{point}"}}'
+    respelled = f"if({text} RLIKE {literal(_MAY_BE_INEXACT)}, {respell_numbers(text)}, {text})"
+    return f"unhex(sha2(to_json(try_parse_json({respelled})), 256))"
+
+
+def respell_numbers(text: str) -> str:
+    """SQL that gives each number of a JSON text the one spelling that its value has, in a form that parses exactly."""
+
+    def part(pattern: str) -> str:
+        return f"regexp_extract(token, '{pattern}')"
+
+    # A number is taken apart as 0.<digits> times ten to the power of <point>.
+    padded = f"trim(LEADING '0' FROM replace({part('^-?([0-9.]+)')}, '.', ''))"
+    exponent = f"if(token RLIKE '[eE]', try_cast({part('[eE](.*)')} AS decimal(37)), 0)"
+    number = f"""struct(token, if(startswith(token, '-'), '-', '') AS sign, trim(TRAILING '0' FROM {padded}) AS digits,
+                        length({padded}) - length({part("[.]([0-9]+)")}) + {exponent} AS point)"""
+    spelling = f"""CASE
+        WHEN n.token NOT RLIKE '^[-0-9]' THEN n.token
+        WHEN n.digits = '' THEN '0'
+        WHEN n.point IS NULL THEN {boxed("n.token")}
+        WHEN greatest(n.point, length(n.digits) - least(n.point, 0)) > {EXACT_DIGITS}
+            THEN {boxed("n.sign || '0.' || n.digits || 'e' || n.point")}
+        WHEN n.point <= 0 THEN n.sign || '0.' || repeat('0', int(-n.point)) || n.digits
+        WHEN n.point >= length(n.digits) THEN n.sign || rpad(n.digits, int(n.point), '0')
+        ELSE n.sign || left(n.digits, int(n.point)) || '.' || substring(n.digits, int(n.point) + 1) END"""
+    tokens = f"regexp_extract_all({text}, {literal(_TOKEN)}, 0)"
+    return f"array_join(transform(transform({tokens}, token -> {number}), n -> {spelling}), '')"

@@ -1,104 +1,86 @@
 """Profiling JSON documents of unknown shape and depth.
 
-SQL can't recurse into a value, so each task walks its documents in Python and sends on one tally per
-path and kind. Spark adds the tallies up; the flattened values themselves are never shuffled.
+Each document is unfolded within its own row, a level at a time for as many levels as it has, and reduced to one
+tally per path and kind. Spark adds the tallies up; the flattened values themselves are never shuffled.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The task-side code travels with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from bestiary.functions.json_numbers import JSON_STRING
+from bestiary.functions.json_values import is_array, is_object
+from bestiary.functions.sql_text import literal
+from bestiary.operators.frames import with_opaque_column
+from bestiary.operators.parsing import with_parsed
 
 
 @dataclass(frozen=True)
 class Notation:
-    """How a profile spells paths and names kinds. Whatever is spelled alike is counted together."""
-
-    separator: str
-    element: str
-    kinds: Mapping[type, str]
-    escapes: Mapping[int, str] | None = None
+    """How a profile spells paths and kinds. Whatever is spelled alike is counted together.
 
+    ``key`` is SQL over an object's ``key``, and ``whole_number`` the kind of a number without fraction or exponent.
+    """
 
-JSON_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-DOTTED = Notation(separator=".", element="[]", kinds=JSON_KINDS)
+    separator: str = "."
+    element: str = "[]"
+    key: str = "key"
+    whole_number: str = "number"
 
 
-def profile_json(rows: DataFrame, group: str, text: str, time: str, notation: Notation = DOTTED) -> DataFrame:
-    """Per string ``group``, ``path`` and ``kind``: the values, the documents holding one, and their time span.
+def profile_json(rows: DataFrame, group: str, text: str, time: str, notation: Notation = Notation()) -> DataFrame:
+    """Per ``group``, ``path`` and ``kind``: the values, the documents holding one, and their time span.
 
     Texts that are no strictly valid JSON object are passed over.
     """
-    schema = f"{group} string, path string, kind string, n bigint, docs bigint, low timestamp_ntz, high timestamp_ntz"
+    objects = with_parsed(rows.select(group, text, time), text, "variant").where(is_object("doc"))
+    values = with_opaque_column(objects, "values", f"sort_array({_unfolded('doc', _depth(text), notation)})")
+    last_of_kind = "filter(transform(values, (value, i) -> i), i -> values[i] IS DISTINCT FROM get(values, i + 1))"
+    tally = "struct(values[last].path, values[last].kind, last - coalesce(get(lasts, i - 1), -1) AS count)"
     return (
-        rows.select(group, text, time)
-        .mapInArrow(partial(_tally, notation), schema)
-        .groupBy(group, "path", "kind")
+        with_opaque_column(values, "lasts", last_of_kind)
+        .selectExpr(group, time, f"inline(transform(lasts, (last, i) -> {tally})) AS (path, kind, count)")
+        .groupBy(group, F.expr(f"substring(path, {len(notation.separator) + 1})").alias("path"), "kind")
         .agg(
-            F.sum("n").alias("occurrences"),
-            F.sum("docs").alias("documents"),
-            F.min("low").alias("first_seen"),
-            F.max("high").alias("last_seen"),
+            F.sum("count").alias("occurrences"),
+            F.count("*").alias("documents"),
+            F.min(time).alias("first_seen"),
+            F.max(time).alias("last_seen"),
         )
     )
 
 
-def _tally(notation: Notation, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [pa.string()] * 3 + [pa.int64()] * 2 + [pa.timestamp("us")] * 2
-    for batch in batches:
-        tallies: dict[tuple, list] = {}
-        groups, texts, times = batch.columns
-        for group, text, time in zip(groups.to_pylist(), texts.to_pylist(), times.cast(pa.int64()).to_pylist()):
-            for (path, kind), values in Counter(_walk(text, notation)).items():
-                tally = tallies.setdefault((group, path, kind), [0, 0, time, time])
-                tally[:] = tally[0] + values, tally[1] + 1, min(tally[2], time), max(tally[3], time)
-        # An escaped half of a surrogate pair is valid JSON but no valid text.
-        rows = [(group, path.encode(errors="replace"), kind, *tally) for (group, path, kind), tally in tallies.items()]
-        if rows:
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
-            yield pa.record_batch(columns, names=[batch.schema.names[0], "path", "kind", "n", "docs", "low", "high"])
-
-
-def _walk(text: str | None, notation: Notation) -> Iterator[tuple[str, str]]:
-    """The path and kind of every value below the root object."""
-    try:
-        root = json.loads(text or "", parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return
-    escapes, kinds = notation.escapes, notation.kinds
-    containers = [("", root)] if isinstance(root, dict) else []
-    for prefix, container in containers:
-        if isinstance(container, dict):
-            members = ((prefix + (key.translate(escapes) if escapes else key), v) for key, v in container.items())
-        else:
-            members = ((prefix, value) for value in container)
-        for path, value in members:
-            yield path, kinds[type(value)]
-            if isinstance(value, dict):
-                containers.append((path + notation.separator, value))
-            elif isinstance(value, list):
-                containers.append((path + notation.element, value))
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _depth(text: str) -> str:
+    """SQL for how deeply the brackets of a valid JSON text nest."""
+    everything_else = literal(JSON_STRING + r'|[^"\[\]{}]++')
+    brackets = f"replace(translate(regexp_replace({text}, {everything_else}, ''), '{{}}', '[]'), '][', '')"
+    level = "so_far.level + if(bracket = '[', 1, -1)"
+    step = f"(so_far, bracket) -> struct({level} AS level, greatest(so_far.deepest, so_far.level) AS deepest)"
+    return f"aggregate(split({brackets}, ''), struct(0 AS level, 1 AS deepest), {step}).deepest"
+
+
+def _unfolded(root: str, depth: str, notation: Notation) -> str:
+    """SQL for the ``path`` and ``kind`` of every value below a variant. Each path begins with the separator."""
+    kind = f"""CASE WHEN {is_object("value")} THEN 'object' WHEN {is_array("value")} THEN 'array'
+        ELSE decode(schema_of_variant(value), 'STRING', 'string', 'BIGINT', '{notation.whole_number}',
+                    'VOID', 'null', 'BOOLEAN', 'boolean', 'number') END"""
+
+    def node(step: str) -> str:
+        return f"named_struct('path', parent.path || {step}, 'kind', {kind}, 'value', value)"
+
+    member = node(f"{literal(notation.separator)} || {notation.key}")
+    children = f"""CASE parent.kind
+        WHEN 'object'
+            THEN map_values(transform_values(CAST(parent.value AS map<string, variant>), (key, value) -> {member}))
+        WHEN 'array' THEN transform(CAST(parent.value AS array<variant>), value -> {node(literal(notation.element))})
+        ELSE array() END"""
+    listed = "transform(level, found -> named_struct('path', found.path, 'kind', found.kind))"
+    deeper = f"""transform(array(flatten(transform(walk.level, parent -> {children}))),
+                           level -> named_struct('level', level, 'passed', walk.passed || {listed}))[0]"""
+    state = "struct<level: array<struct<path: string, kind: string, value: variant>>, "
+    state += "passed: array<struct<path: string, kind: string>>>"
+    start = f"CAST(struct(array(struct('', 'object', {root})), array()) AS {state})"
+    return f"aggregate(sequence(1, {depth}), {start}, (walk, number) -> {deeper}).passed"

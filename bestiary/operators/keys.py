@@ -16,14 +16,14 @@ def next_free_key(table: DataFrame) -> int:
     return table.agg(F.expr("coalesce(max(id), 0) + 1")).first()[0]
 
 
-def with_unique_keys(rows: DataFrame, first: int, source: DataFrame) -> DataFrame:
+def with_unique_keys(rows: DataFrame, first: int, source: DataFrame, further_tasks: int = 0) -> DataFrame:
     """Add an ``id`` of at least ``first`` that no two rows share, without a shuffle or a counting pass.
 
-    The rows are held to n partitions, as many as the scan ``source`` that they stem from has when spread. The
-    p-th takes every n-th key from ``first + p``, so gaps stay as small as the partitions are even. The result
-    must be written before its keys are used. For gapless, repeatable keys see
-    :func:`bestiary.operators.ordering.with_row_number`.
+    The rows are held to n partitions: as many as the scan ``source`` that they stem from has when spread, and
+    ``further_tasks`` for rows that come by another way. The p-th takes every n-th key from ``first + p``, so gaps
+    stay as small as the partitions are even. The result must be written before its keys are used. For gapless,
+    repeatable keys see :func:`bestiary.operators.ordering.with_row_number`.
     """
-    lanes = spread_tasks(source)
+    lanes = spread_tasks(source) + further_tasks
     key = f"{INDEX_IN_PARTITION} * {lanes} + spark_partition_id() + {first}"
     return rows.coalesce(lanes).withColumn("id", F.expr(key))

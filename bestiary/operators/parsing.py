@@ -2,31 +2,65 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
+from bestiary.functions.json_numbers import box_inexact_numbers
 from bestiary.functions.json_values import typed
 from bestiary.functions.sql_text import identifier, literal
 from bestiary.operators.frames import with_opaque_column
 
-# Spark stops reading after the first JSON value and so accepts trailing garbage. The text is therefore
-# parsed as the first of two array elements: it was exactly one value if this mark comes second.
-_END_MARK = "end of text 5f0c9a7e"
+# Spark stops reading after the first JSON value and so accepts trailing garbage. The text is therefore parsed as the
+# first of two array elements: it was exactly one value if this mark, which no text can know, comes second.
+_END_MARK = uuid.uuid4().hex
+
+# No shorter text can outgrow the 128 MiB of a variant.
+_ALWAYS_FITS_BYTES = 16 * 2**20
 
 
 def with_parsed(rows: DataFrame, text: str, sql_type: str, name: str = "doc") -> DataFrame:
-    """Add the column ``text`` parsed as ``sql_type``, once per row.
+    """Add the column ``text`` parsed as ``sql_type``, once per row. It may also be a variant already.
 
     The result is NULL unless the text is exactly one valid JSON value of that kind. Within it, any
     part that is missing or of another kind is NULL and leaves its siblings intact. Leaves are best
-    declared ``variant`` and read with :mod:`bestiary.functions.json_values`.
+    declared ``variant`` and read with :mod:`bestiary.functions.json_values`. A valid text that is too large for a
+    variant fails the job, because it would otherwise pass for unreadable.
     """
-    framed = rows.selectExpr("*", f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')) AS _framed""")
+    if holds_variants(rows, text):
+        return with_opaque_column(rows, name, f"try_variant_get({text}, '$', {literal(sql_type)})")
+    frame = f"""concat('[', {text}, ',"{_END_MARK}"]')"""
+    framed = rows.selectExpr("*", f"{_unless_too_large(f'try_parse_json({frame})', text)} AS _framed")
     whole = f"try_variant_get(_framed, '$[1]', 'string') = '{_END_MARK}'"
     value = f"CASE WHEN {whole} THEN try_variant_get(_framed, '$[0]', {literal(sql_type)}) END"
     return with_opaque_column(framed, name, value).drop("_framed")
 
 
+def with_elements(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the elements of the column ``text`` as variants, or NULL unless it is exactly one valid JSON array.
+
+    Only each element has to fit a variant, and no number changes its value. Compute the result within
+    :func:`bestiary.session.exact_variants`.
+    """
+    frame = f"""concat('[', {box_inexact_numbers(text)}, ',["{_END_MARK}"]]')"""
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    parsed = _unless_too_large(f"from_json({frame}, 'array<array<variant>>', {strict})", text)
+    whole = f"try_cast(get(get(_framed, 1), 0) AS string) = '{_END_MARK}'"
+    return with_opaque_column(rows, "_framed", parsed).selectExpr(
+        *rows.columns, f"CASE WHEN {whole} THEN _framed[0] END AS {name}"
+    )
+
+
+def holds_variants(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, VariantType)
+
+
+def _unless_too_large(parsed: str, text: str) -> str:
+    too_large = f"octet_length({text}) > {_ALWAYS_FITS_BYTES} AND json_array_length(concat('[', {text}, ',0]')) = 2"
+    return f"coalesce({parsed}, CASE WHEN {too_large} THEN raise_error('a JSON value is too large for a variant') END)"
+
+
 def with_typed(rows: DataFrame, text: str, schema: str, name: str = "doc") -> DataFrame:
     """Add the column ``text`` read as a ``schema`` of structs, arrays, integers and strings.
 

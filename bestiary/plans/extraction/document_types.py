@@ -1,139 +1,91 @@
-"""From the kinds of value seen at each path of some documents to a Spark type that only ever widens.
+"""From the kinds of value seen at each path of some documents to types that only ever widen.
 
-A type follows from the kinds that are *established* at each path. Kinds are only ever added, so a bigint can
-become a double, and anything a string of JSON text, but never the other way. A stray value establishes nothing.
+A path's type follows from the set of all kinds seen there so far, so it doesn't depend on how the documents were
+batched. Whole numbers and fractions make a double, and any other mixture a VARIANT. Keys that aren't plain names,
+such as ids and dates, are data: they get no field, and are kept in their object's map :data:`OTHER_KEYS`.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import Column, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from bestiary.operators.json_profile import JSON_KINDS, Notation
-
-# A further kind is established at a path once a batch has this many such values, and this share of them.
-MIN_VALUES = 10
-MIN_SHARE = 0.05
-
-# Paths as JSON pointers, which can be split again, and whole numbers apart from fractions.
-_ELEMENT = "~*"
-POINTERS = Notation("/", f"/{_ELEMENT}", {**JSON_KINDS, int: "integer"}, str.maketrans({"~": "~0", "/": "~1"}))
-
-ESTABLISHED_SCHEMA = "endpoint string, version int, since timestamp_ntz, path string, kind string"
-CHANGE_SCHEMA = "endpoint string, field string, since timestamp_ntz, change string, old_type string, new_type string"
-
-
-class Established(NamedTuple):
-    """A kind of value that belongs to a path, from the schema ``version`` on."""
-
-    endpoint: str
-    version: int
-    since: dt.datetime
-    path: str
-    kind: str
-
-
-@dataclass
-class _Node:
-    """A place in the documents: the kinds established there, and the places below it."""
-
-    kinds: set[str] = field(default_factory=set)
-    children: dict[str, _Node] = field(default_factory=dict)
-
-    def add(self, entry: Established) -> _Node:
-        node = self
-        for step in entry.path.split("/"):
-            node = node.children.setdefault(step, _Node())
-        node.kinds |= {entry.kind} - {"null"}
-        return node
-
-    def data_type(self) -> T.DataType:
-        if self.kinds == {"object"}:
-            members = {_key(step): child for step, child in self.children.items() if step != _ELEMENT}
-            # Parquet has no empty struct, and Spark none with two names that differ only in case.
-            if not members or len({key.lower() for key in members}) < len(members):
-                return T.MapType(T.StringType(), T.StringType())
-            return T.StructType([T.StructField(key, child.data_type()) for key, child in members.items()])
-        if self.kinds == {"array"}:
-            return T.ArrayType(self.children.get(_ELEMENT, _Node()).data_type())
-        if self.kinds and self.kinds <= {"integer", "number"}:
-            return T.DoubleType() if "number" in self.kinds else T.LongType()
-        return T.BooleanType() if self.kinds == {"boolean"} else T.StringType()
-
-    def label(self) -> str:
-        """The type without its members, which have labels of their own."""
-        if self.kinds in (set(), {"object"}, {"array"}):
-            return min(self.kinds, default="null")
-        return self.data_type().simpleString()
-
-
-def newly_established(profile: Iterable[Row], known: Iterable[Established], version: int) -> Iterator[Established]:
-    """A path without a kind gets its commonest one. Further kinds must be frequent, and null always counts.
-
-    The ``profile`` must list a path before those below it. What lies within a stray value is passed over.
-    """
-    kinds_of, tallies_of = defaultdict(set), defaultdict(list)
-    for entry in known:
-        kinds_of[entry.endpoint, entry.path].add(entry.kind)
-    for tally in profile:
-        tallies_of[tally.endpoint, tally.path].append(tally)
-    for (endpoint, path), tallies in tallies_of.items():
-        parent, nested, step = path.rpartition("/")
-        if nested and ("array" if step == _ELEMENT else "object") not in kinds_of[endpoint, parent]:
-            continue
-        added = _kinds_to_establish(tallies, kinds_of[endpoint, path])
-        kinds_of[endpoint, path] |= added
-        for tally in tallies:
-            if tally.kind in added:
-                yield Established(endpoint, version, tally.first_seen, path, tally.kind)
-
-
-def _kinds_to_establish(tallies: list[Row], known: set[str]) -> set[str]:
-    values = {tally.kind: tally.occurrences for tally in tallies if tally.kind != "null"}
-    enough = max(MIN_VALUES, MIN_SHARE * sum(values.values()))
-    kinds = {kind for kind, count in values.items() if count >= enough} | {"null"}
-    if values and known <= {"null"}:
-        kinds.add(max(sorted(values), key=values.get))
-    return kinds - known
-
-
-def document_type(entries: Iterable[Established]) -> T.DataType:
-    """The type of one endpoint's documents."""
-    root = _Node({"object"})
-    for entry in entries:
-        root.add(entry)
-    return root.data_type()
-
-
-def type_changes(entries: Iterable[Established]) -> Iterator[tuple]:
-    """Replay one endpoint's entries as the additions and widenings of its fields, in :data:`CHANGE_SCHEMA`."""
-    root, labels = _Node(), {}
-    for entry in entries:
-        old, new = labels.get(entry.path), root.add(entry).label()
-        labels[entry.path] = new
-        if old != new:
-            name = ".".join(map(_key, entry.path.replace(f"/{_ELEMENT}", "[]").split("/")))
-            yield entry.endpoint, name, entry.since, "widened" if old else "added", old, new
-
-
-def widen(value: Column, old: T.DataType, new: T.DataType) -> Column:
-    """A ``value`` that was written under an ``old`` type, as the ``new`` one."""
-    if old == new:
-        return value
-    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
-        kept = {member.name: widen(value[member.name], member.dataType, new[member.name].dataType) for member in old}
-        return F.when(value.isNotNull(), F.struct(*(kept.get(name, F.lit(None)) for name in new.names)).cast(new))
-    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
-        return F.transform(value, lambda element: widen(element, old.elementType, new.elementType))
-    return F.get(F.from_json(F.to_json(F.array(value)), T.ArrayType(new)), 0)
-
-
-def _key(step: str) -> str:
-    return step.replace("~1", "/").replace("~0", "~")
+
+from bestiary.functions.sql_text import identifier, is_one_of, literal
+from bestiary.operators.json_profile import Notation
+
+OTHER_KEYS = "_other_keys"
+
+# The steps of a path that stand for any element of an array, and for any key that is data.
+_ELEMENT, _ANY_KEY = "[]", "*"
+FIELD_PATHS = Notation(
+    element=f".{_ELEMENT}", key=f"if(key RLIKE r'\\A\\pL[\\pL_ -]*\\z', key, '{_ANY_KEY}')", whole_number="bigint"
+)
+
+
+def type_changes(kinds: DataFrame) -> DataFrame:
+    """From when each ``kind`` was ``first_seen`` at a ``path``, the times at which its field was added or widened."""
+    field = ["endpoint", "path"]
+    in_order = Window.partitionBy(*field).orderBy("since", "kind")
+    return (
+        kinds.groupBy(*field, "kind")
+        .agg(F.min("first_seen").alias("since"))
+        .withColumn("kinds", F.collect_set("kind").over(in_order))
+        .withColumn("new_type", F.expr(_merged("kinds")))
+        .withColumn("old_type", F.lag("new_type").over(in_order))
+        .where("new_type IS DISTINCT FROM old_type")
+        .selectExpr(
+            "endpoint",
+            f"replace(path, '.{_ELEMENT}', '{_ELEMENT}') AS field",
+            "since",
+            "nvl2(old_type, 'widened', 'added') AS change",
+            "old_type",
+            "new_type",
+        )
+    )
+
+
+def field_types(kinds: DataFrame) -> DataFrame:
+    """Per ``endpoint``, a map from each path to the ``types`` that all kinds seen there merge to."""
+    merged = kinds.groupBy("endpoint", "path").agg(F.expr(f"{_merged('collect_set(kind)')} AS type"))
+    return merged.groupBy("endpoint").agg(F.expr("map_from_entries(collect_list(struct(path, type))) AS types"))
+
+
+def typed_document(value: str, types: Mapping[str, str]) -> str:
+    """SQL for the variant ``value`` as the nested type that one endpoint's :func:`field_types` spell out."""
+    steps_below = defaultdict(list)
+    for path in sorted(types):
+        parent, dot, step = path.rpartition(".")
+        steps_below[parent + dot].append(step)
+
+    def convert(variant: str, path: str) -> str:
+        if types.get(path) == "array":
+            item = f"item{path.count('.')}"
+            return f"transform(try_cast({variant} AS array<variant>), {item} -> {convert(item, f'{path}.{_ELEMENT}')})"
+        if types.get(path) == "object":
+            return convert_object(variant, f"{path}.")
+        return variant if types.get(path, "null") in ("null", "variant") else f"try_cast({variant} AS {types[path]})"
+
+    def convert_object(variant: str, prefix: str) -> str:
+        # Spark can't tell apart two fields that differ only in case, so one of them is left with the other keys.
+        names = list({step.lower(): step for step in steps_below[prefix] if step != _ANY_KEY}.values())
+        entries = f"try_cast({variant} AS map<string, variant>)"
+        if not names:
+            return entries
+        holder = f"holder{prefix.count('.')}"
+        members = [f"{literal(name)}, {convert(f'{holder}.{identifier(name)}', prefix + name)}" for name in names]
+        if len(names) < len(steps_below[prefix]):
+            members.append(f"'{OTHER_KEYS}', map_filter({entries}, (key, member) -> NOT {is_one_of('key', names)})")
+        split = f"try_cast({variant} AS struct<{', '.join(f'{identifier(name)}: variant' for name in names)}>)"
+        return f"get(transform(array_compact(array({split})), {holder} -> named_struct({', '.join(members)})), 0)"
+
+    return convert_object(value, "")
+
+
+def _merged(kinds: str) -> str:
+    """SQL for the type that holds all ``kinds``, without the members of an object or array."""
+    listed = f"array_join(sort_array(array_remove({kinds}, 'null')), ' ')"
+    return f"""CASE WHEN {listed} = '' THEN 'null' WHEN {listed} IN ('number', 'bigint number') THEN 'double'
+                    WHEN contains({listed}, ' ') THEN 'variant' ELSE {listed} END"""

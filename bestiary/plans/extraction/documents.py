@@ -14,13 +14,14 @@ from bestiary.functions.projection import Projection, fault
 from bestiary.functions.sql_text import first_match, literal
 from bestiary.model import DECLARED_PATHS
 from bestiary.operators.frames import spread, with_opaque_column
+from bestiary.operators.joins import skew_join
 from bestiary.operators.parsing import with_parsed, with_typed
 from bestiary.operators.ranking import latest
 from bestiary.sources.folders import Folder, OwnFolder
 from bestiary.sources.inputs import read_input
-from bestiary.sources.json_arrays import write_json_arrays
-from bestiary.sources.scratch import materialize, output_folder
-from bestiary.sources.tables import BatchFolder, SnapshotTable
+from bestiary.sources.json_arrays import PublishedFiles, write_json_arrays
+from bestiary.sources.scratch import materialize, materialize_and_measure, output_folder
+from bestiary.sources.tables import SnapshotTable
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
 
@@ -75,6 +76,31 @@ def reduce_latest(responses: DataFrame, paths: Mapping[str, Sequence[str]] = DEC
     return latest_per_url(reduce_documents(spread(successful(responses)), paths))
 
 
+def latest_answers(responses: DataFrame) -> DataFrame:
+    """Which successful response is each run's last for a url, and the endpoint that it was ``requested_as``."""
+    heads = successful(responses).selectExpr("run_id", "url", *RESPONSE_ORDER, "endpoint AS requested_as")
+    return latest_per_url(heads)
+
+
+def reduce_answers(responses: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add to some :func:`latest_answers` their reduction by the paths of the ``endpoint`` that each has been given.
+
+    Bodies are reduced where they are read, and only within the range of the ids in question, which rise with time. So
+    no accepted body is shuffled, unless it has to be reduced as another endpoint than it was requested as.
+    """
+    answers, measured = materialize_and_measure(
+        answers, low="min(response_id)", high="max(response_id)", foreign="count_if(endpoint <> requested_as)"
+    )
+    key = ["response_id", "endpoint"]
+    bodies = successful(responses).where(F.col("response_id").between(measured["low"], measured["high"]))
+    bodies = bodies.select(*key, "body")
+    offered = spread(bodies)
+    if measured["foreign"]:
+        foreign = materialize(answers.where("endpoint <> requested_as").select(*key).distinct())
+        offered = offered.unionByName(skew_join(bodies.drop("endpoint"), foreign, ["response_id"]))
+    return answers.drop("requested_as").join(reduce_documents(offered).dropDuplicates(key), key)
+
+
 def rejected_documents(reduced: DataFrame) -> DataFrame:
     return reduced.where("reason IS NOT NULL").select("run_id", "url", "response_id", "endpoint", "reason", "body")
 
@@ -89,10 +115,9 @@ def write_run_files(rows: DataFrame, element: str, folder: OwnFolder) -> None:
     write_json_arrays(placed, folder, element=element, directory="'run_id=' || run_id", ending="endpoint")
 
 
-def land_documents(accepted: DataFrame, landing: BatchFolder, batch: int | None = None) -> None:
-    """Commit reduced documents as one batch of files that the staging loader can route."""
-    with landing.writing(batch) as pending:
-        write_run_files(accepted.select("run_id", "endpoint", "url", "document"), "document", pending)
+def write_documents(accepted: DataFrame, folder: OwnFolder) -> None:
+    """Write reduced documents as files that the staging loader can route."""
+    write_run_files(accepted.select("run_id", "endpoint", "url", "document"), "document", folder)
 
 
 def project_endpoint(
@@ -108,7 +133,7 @@ def process_documents(spark: SparkSession, data_dir: str, output: str | None = N
     """Reduce every fetched document to its id, name and declared paths, and land it in a JSON array file.
 
     Each crawl run's last successful response for a url counts, and urls within it become ids. The job writes
-    a complete new batch under ``processed``, which replaces the one before, and puts the documents that can't
+    a complete new set under ``processed``, which replaces the one before, and puts the documents that can't
     be reduced into ``quarantine/documents``. The result has what each landed document holds: its generation,
     the ``linked_ids`` of its list and their ``base_stats``, each null where the endpoint has no such thing.
     """
@@ -116,7 +141,12 @@ def process_documents(spark: SparkSession, data_dir: str, output: str | None = N
     reduced = materialize(reduce_latest(read_input(spark, data_dir, "api_responses")))
     accepted = reduced.where("reason IS NULL")
     quarantine = partial(SnapshotTable(root / "quarantine/documents").publish, rejected_documents(reduced))
-    run_together(spark, [partial(land_documents, accepted, BatchFolder(root / "processed")), quarantine])
+
+    def publish() -> None:
+        with PublishedFiles(root / "processed").replacing() as pending:
+            write_documents(accepted, pending)
+
+    run_together(spark, [publish, quarantine])
     return with_typed(spread(accepted), "document", REDUCED_SCHEMA).selectExpr(
         "run_id",
         "url",

@@ -13,9 +13,9 @@ from bestiary.plans.extraction.documents import RESPONSE_ORDER, write_run_files
 from bestiary.plans.extraction.listings import LISTING, PAGE_ORDER, crawl_pages, listed_urls, parse_pages
 from bestiary.sources.folders import Folder, OwnFolder
 from bestiary.sources.inputs import read_input
-from bestiary.sources.json_arrays import read_json_arrays
+from bestiary.sources.json_arrays import PublishedFiles, read_json_arrays
 from bestiary.sources.scratch import materialize, output_folder
-from bestiary.sources.tables import BatchFolder, SnapshotTable
+from bestiary.sources.tables import SnapshotTable
 
 MANIFEST_SCHEMA = "run_id bigint, endpoint string, page_offset bigint, position int, name string, url string"
 
@@ -56,7 +56,7 @@ def read_manifests(folder: Folder) -> DataFrame:
 
 def publish_manifests(entries: DataFrame, folder: Folder) -> None:
     """Write a new set of manifests, which replaces the folder's earlier one once it is complete."""
-    with BatchFolder(folder).writing() as pending:
+    with PublishedFiles(folder).replacing() as pending:
         write_manifests(entries, pending)
 
 

@@ -8,45 +8,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.concurrency import run_together
-from bestiary.operators.frames import union_all
-from bestiary.plans.extraction.documents import land_documents, latest_per_url, reduce_documents, successful
+from bestiary.operators.frames import no_rows, union_all
+from bestiary.operators.joins import skew_join
+from bestiary.plans.extraction.documents import latest_answers, reduce_answers, write_documents
 from bestiary.plans.extraction.listings import LISTING, crawl_pages
 from bestiary.plans.extraction.manifests import manifest_entries, read_manifests, write_manifests
-from bestiary.session import SMALL_TASKS, lent_settings
 from bestiary.sources.folders import Folder, OwnFolder
 from bestiary.sources.inputs import read_input
-from bestiary.sources.scratch import output_folder
-from bestiary.sources.tables import BatchFolder, CheckedTable, SnapshotTable, append_checked
+from bestiary.sources.json_arrays import set_aside_files
+from bestiary.sources.scratch import materialize, output_folder
+from bestiary.sources.tables import AppendTable, BatchFolder, Journal, SnapshotTable
 
 RESOURCE = [*LISTING, "url"]
 
+# The files that one batch landed for one listing.
+DELIVERY = [*LISTING, "landing_batch"]
+
 
 class LandingZone:
-    """A landing folder that gets each run's document for a url exactly once, however often it is offered.
+    """A landing folder that shows each run's latest document for a url exactly once, however often it is offered.
 
-    Reduced documents are first committed to a ``ledger``, and rejected ones, with their raw body as the
-    ``document``, to its quarantine. The ``files`` follow from the ledger batch by batch, so a restart just
-    writes the batches that they still lack.
+    What becomes of each answer is first committed to a ``ledger``. The ``files`` and the ``quarantine`` follow from it
+    batch by batch, so a restart just writes what they still lack. When a newer answer supersedes a landed document,
+    the delivery that holds it is ``withdrawn``, and its other documents are landed again with the new batch.
     """
 
     def __init__(self, root: Folder):
-        schema = "run_id bigint, endpoint string, url string, response_id bigint, document string"
-        self.ledger = CheckedTable(root / "reduced_documents", root / "quarantine/reduced_documents", schema)
+        answer = "run_id bigint, endpoint string, url string, response_id bigint, reason string, body string"
+        self.ledger = Journal(root / "reduced_documents", f"{answer}, document string, landing_batch bigint")
+        self.quarantine = AppendTable(root / "quarantine/reduced_documents", answer)
+        self.withdrawn = AppendTable(root / "withdrawn_files", "run_id bigint, endpoint string, landing_batch bigint")
         self.files = BatchFolder(root / "landing")
 
-    def land(self, responses: DataFrame) -> None:
-        """Reduce and land ``responses``, one per resource. A rejected resource is retried with a newer one."""
-        next_batch = max(self.ledger.next_batch(), self.ledger.quarantine.next_batch())
-        if next_batch > 1:
-            responses = responses.join(self.ledger.read(), RESOURCE, "left_anti")
-            responses = responses.join(self.ledger.quarantine.read(), [*RESOURCE, "response_id"], "left_anti")
-        reduced = reduce_documents(responses).selectExpr(
-            *RESOURCE, "response_id", "coalesce(document, body) AS document", "reason", "'ledger' AS target"
-        )
-        with lent_settings(self.ledger.spark, SMALL_TASKS):
-            append_checked(reduced, "target", {"ledger": self.ledger}, next_batch)
-        for batch in sorted(set(self.ledger.batches()) - set(self.files.batches())):
-            land_documents(self.ledger.read_batches([batch]), self.files, batch)
+    def land(self, responses: DataFrame, answers: DataFrame) -> None:
+        """Reduce and land those of some latest ``answers``, one per resource, that the ledger doesn't have yet."""
+        self.ledger.carry_out(self._deliver)
+        batch = self.ledger.next_batch()
+        bystanders = no_rows(self.ledger.spark, self.ledger.schema)
+        if batch > 1:
+            standing = self._standing()
+            answers = materialize(answers.join(self.ledger.read(), [*RESOURCE, "response_id"], "left_anti"))
+            outdated = standing.join(answers, RESOURCE, "left_semi").select(*DELIVERY).distinct()
+            bystanders = skew_join(standing, materialize(outdated), DELIVERY).join(answers, RESOURCE, "left_anti")
+        entries = union_all([reduce_answers(responses, answers), bystanders])
+        self.ledger.append(entries.withColumn("landing_batch", F.lit(batch)), batch)
+        self.ledger.carry_out(self._deliver)
+
+    def _standing(self, before: int | None = None) -> DataFrame:
+        """The ledger's entries whose documents are in the landing folder."""
+        landed = self.ledger.read(before).where("reason IS NULL")
+        return skew_join(landed, self.withdrawn.read(before), DELIVERY, "left_anti")
+
+    def _deliver(self, entries: DataFrame, batch: int) -> None:
+        if batch > 1:
+            outdated = self._standing(batch).join(entries, RESOURCE, "left_semi").select(*DELIVERY).distinct()
+            self.withdrawn.append(outdated, batch)
+        if self.withdrawn.has(batch):
+            directory = f"concat('{self.files.PREFIX}', landing_batch, '/run_id=', run_id) AS directory"
+            names = self.withdrawn.read_batches([batch]).selectExpr(directory, "endpoint AS ending")
+            set_aside_files(names, self.files.folder)
+
+        def write_files() -> None:
+            if not self.files.has(batch):
+                with self.files.writing(batch) as pending:
+                    write_documents(entries.where("reason IS NULL"), pending)
+
+        keep_rejects = partial(self.quarantine.append, entries.where("reason IS NOT NULL"), batch)
+        run_together(self.ledger.spark, [write_files, keep_rejects])
 
 
 class Extraction:
@@ -72,8 +100,7 @@ class Extraction:
     def process(self, responses: DataFrame) -> None:
         """Read the manifests back and land each listed url's last answer, reduced as its listing's endpoint."""
         listed = self.listed.publish(read_manifests(self.manifests).select(*RESOURCE).distinct())
-        answers = latest_per_url(successful(responses).drop("endpoint"))
-        self.landing.land(answers.join(listed, ["run_id", "url"]))
+        self.landing.land(responses, latest_answers(responses).join(listed, ["run_id", "url"]))
         self._landed = True
 
     def cleanup(self) -> None:
@@ -84,12 +111,11 @@ class Extraction:
 
     def reconcile(self, pages: DataFrame) -> DataFrame:
         """Per listing, how many of its urls were landed, were rejected or have no document yet."""
-        ledger = self.landing.ledger
-        tables = {"is_listed": self.listed, "is_landed": ledger, "was_rejected": ledger.quarantine}
+        outcomes = self.landing.ledger.read().selectExpr(*RESOURCE, "landing_batch", "reason IS NULL AS is_landed")
         resources = (
-            union_all(table.read().selectExpr(*RESOURCE, f"true AS {flag}") for flag, table in tables.items())
+            union_all([self.listed.read().withColumn("is_listed", F.lit(True)), outcomes])
             .groupBy(*RESOURCE)
-            .agg(*(F.expr(f"count({flag}) > 0 AS {flag}") for flag in tables))
+            .agg(F.max("is_listed").alias("is_listed"), F.max_by("is_landed", "landing_batch").alias("is_landed"))
             .where("is_listed")
         )
         return (
@@ -98,8 +124,8 @@ class Extraction:
             .agg(
                 F.count("url").alias("listed"),
                 F.expr("count_if(is_landed) AS landed"),
-                F.expr("count_if(was_rejected AND NOT is_landed) AS rejected"),
-                F.expr("count_if(NOT (was_rejected OR is_landed)) AS missing"),
+                F.expr("count_if(NOT is_landed) AS rejected"),
+                F.expr("count(url) - count(is_landed) AS missing"),
             )
         )
 

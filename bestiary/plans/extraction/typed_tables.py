@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+import hashlib
+from collections.abc import Mapping
 from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bestiary.concurrency import run_together
-from bestiary.operators.frames import local_rows, no_rows, union_all
+from bestiary.operators.frames import no_rows
 from bestiary.operators.joins import restrict_to
 from bestiary.operators.json_profile import profile_json
 from bestiary.operators.parsing import with_parsed
-from bestiary.plans.extraction.document_types import (
-    CHANGE_SCHEMA,
-    ESTABLISHED_SCHEMA,
-    POINTERS,
-    Established,
-    document_type,
-    newly_established,
-    type_changes,
-    widen,
-)
+from bestiary.plans.extraction.document_types import FIELD_PATHS, field_types, type_changes, typed_document
 from bestiary.plans.extraction.documents import successful
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import stream_input
@@ -33,99 +23,63 @@ from bestiary.sources.scratch import materialize, output_folder
 from bestiary.sources.tables import AppendTable
 from bestiary.streaming.consumers import Consumer, run_consumers
 
-# Schemas are worked out in memory, from no more than this many of the commonest paths and kinds.
-MAX_PATHS = 5_000
-
-_RAW_BODY = "_raw_body"
-
 
 class TypedTables:
-    """A typed table per endpoint, and the ``registry`` of established kinds that their schemas follow from.
+    """A typed table per endpoint, the ``raw`` documents, and the ``registry`` of kinds that the schemas follow from.
 
-    Documents stay as they were written, in a folder per schema version, and are widened when read. A value that
-    doesn't fit its field is null there, and its document keeps the raw body in ``rescued``. If documents use
-    keys as data, and so have more paths than a schema can hold, their batch is also kept raw in ``untyped``.
+    A batch is written in the schema of its time, to a folder per schema. Widening rewrites nothing: batches from
+    before the newest schema are typed from their raw documents when the table is read.
     """
 
-    LINEAGE = "response_id bigint, run_id bigint, url string, fetched_at timestamp_ntz"
-
     def __init__(self, root: Folder):
         self.root = root
-        self.registry = AppendTable(root / "schema_registry", ESTABLISHED_SCHEMA)
-        self.untyped = AppendTable(root / "untyped_documents", f"{self.LINEAGE}, endpoint string, body string")
-        self._seen = AppendTable(root / "state/typed_responses", "response_id bigint")
-
-    def established(self, before: int | None = None) -> dict[str, list[Established]]:
-        """Each endpoint's established kinds, oldest first. There are at most :data:`MAX_PATHS` in all."""
-        return _by_endpoint(Established(*row) for row in self.registry.read(before).collect())
+        kinds = "endpoint string, path string, kind string, first_seen timestamp_ntz"
+        lineage = "response_id bigint, run_id bigint, url string, fetched_at timestamp_ntz"
+        self.registry = AppendTable(root / "schema_registry", kinds)
+        self.raw = AppendTable(root / "raw_documents", f"{lineage}, endpoint string, body string")
 
     def ingest(self, responses: DataFrame, batch: int) -> None:
         """Widen the schemas as far as a batch of responses calls for, and append its new JSON objects."""
         new = responses.distinct()
-        if self._seen.batches(before=batch):
-            seen = restrict_to(self._seen.read(before=batch), materialize(responses.select("response_id")))
+        if self.raw.batches(before=batch):
+            seen = restrict_to(self.raw.read(before=batch), materialize(responses.select("response_id")))
             new = new.join(seen, "response_id", "left_anti")
         objects = with_parsed(new, "body", "struct<>").where("doc IS NOT NULL").drop("doc")
-        documents = materialize(objects.sortWithinPartitions("endpoint"))
-
-        known = [entry for entries in self.established(before=batch).values() for entry in entries]
-        added = self._establish(documents, known, batch)
-        writes = [partial(self._append, documents, entries, batch) for entries in _by_endpoint(known + added).values()]
-        run_together(self.root.spark, [*writes, partial(self._seen.append, documents, batch)])
-
-    def read(self, entries: Sequence[Established]) -> DataFrame:
-        """All documents of the endpoint that ``entries`` are of, in its newest schema."""
-        newest = document_type(entries)
-        parts = []
-        for version in sorted({entry.version for entry in entries}):
-            then = [entry for entry in entries if entry.version <= version]
-            widened = widen(F.col("document"), document_type(then), newest)
-            parts.append(self._table(then).read().withColumn("document", widened))
-        return union_all(parts)
+        self.raw.append(objects.sortWithinPartitions("endpoint"), batch)
+        if not self.raw.has(batch):
+            return
+
+        documents = self.raw.read_batches([batch]).drop("batch")
+        self.registry.append(profile_json(documents, "endpoint", "body", "fetched_at", FIELD_PATHS), batch)
+        schemas = documents.select("endpoint").distinct().join(field_types(self.registry.read()), "endpoint", "left")
+
+        def append(endpoint: str, types: Mapping[str, str] | None) -> None:
+            self._table(endpoint, types or {}).append(_typed(documents, endpoint, types or {}), batch)
+
+        run_together(self.root.spark, [partial(append, *schema) for schema in schemas.collect()])
+
+    def read(self, endpoint: str) -> DataFrame:
+        """All documents of an endpoint, each as a ``document`` of its newest schema."""
+        schema = field_types(self.registry.read().where(F.col("endpoint") == endpoint)).first()
+        types = schema.types if schema else {}
+        table = self._table(endpoint, types)
+        older = self.raw.read(before=min(table.batches(), default=None))
+        return table.read().unionByName(_typed(older, endpoint, types))
 
     def change_log(self) -> DataFrame:
-        """Every addition and widening of a field, with the sizes of its endpoint's table."""
-        spark, established = self.root.spark, self.established()
-        changes = [change for entries in established.values() for change in type_changes(entries)]
-        tables = [no_rows(spark, "endpoint string, rescued string")]
-        for endpoint, entries in established.items():
-            tables.append(self.read(entries).select(F.lit(endpoint).alias("endpoint"), "rescued"))
-        sizes = [F.count("*").alias("typed_documents"), F.count("rescued").alias("rescued_documents")]
-        per_endpoint = union_all(tables).groupBy("endpoint").agg(*sizes)
-        return local_rows(spark, changes, CHANGE_SCHEMA).join(per_endpoint, "endpoint")
-
-    def _establish(self, documents: DataFrame, known: Sequence[Established], batch: int) -> list[Established]:
-        """Register the kinds that a batch adds. A path is never rarer than those below it, so it comes first."""
-        tallies = profile_json(documents, "endpoint", "body", "fetched_at", POINTERS)
-        profile = tallies.orderBy(F.desc("documents"), "path", "endpoint", "kind").take(MAX_PATHS + 1)
-        added, room = list(newly_established(profile, known, batch)), MAX_PATHS - len(known)
-        if len(profile) > MAX_PATHS or len(added) > room:
-            self.untyped.append(documents, batch)
-        self.registry.append(local_rows(self.root.spark, added[:room], ESTABLISHED_SCHEMA).coalesce(1), batch)
-        return added[:room]
-
-    def _append(self, documents: DataFrame, entries: Sequence[Established], batch: int) -> None:
-        own = documents.where(F.col("endpoint") == entries[0].endpoint)
-        kind = document_type(entries)
-        if isinstance(kind, T.StructType):
-            with_raw = T.StructType([*kind, T.StructField(_RAW_BODY, T.StringType())])
-            own = own.withColumn("parsed", F.from_json("body", with_raw, {"columnNameOfCorruptRecord": _RAW_BODY}))
-            typed = own.withColumns({"document": own.parsed.dropFields(_RAW_BODY), "rescued": own.parsed[_RAW_BODY]})
-        else:
-            typed = own.withColumn("document", F.from_json("body", kind))
-        self._table(entries).append(typed, batch)
-
-    def _table(self, entries: Sequence[Established]) -> AppendTable:
-        folder = self.root / f"typed/endpoint={quote(entries[-1].endpoint, safe='')}/version={entries[-1].version}"
-        document = T.StructType([T.StructField("document", document_type(entries))]).toDDL()
-        return AppendTable(folder, f"{self.LINEAGE}, {document}, rescued string")
-
-
-def _by_endpoint(entries: Iterable[Established]) -> dict[str, list[Established]]:
-    grouped = defaultdict(list)
-    for entry in sorted(entries):
-        grouped[entry.endpoint].append(entry)
-    return grouped
+        """Every addition and widening of a field, with the size of its endpoint's table."""
+        sizes = self.raw.read().groupBy("endpoint").agg(F.count("*").alias("typed_documents"))
+        return type_changes(self.registry.read()).join(sizes, "endpoint")
+
+    def _table(self, endpoint: str, types: Mapping[str, str]) -> AppendTable:
+        schema = _typed(no_rows(self.root.spark, self.raw.schema), endpoint, types).schema.toNullable().toDDL()
+        version = hashlib.sha256(schema.encode()).hexdigest()[:16]
+        return AppendTable(self.root / f"typed/endpoint={quote(endpoint, safe='')}/schema={version}", schema)
+
+
+def _typed(raw: DataFrame, endpoint: str, types: Mapping[str, str]) -> DataFrame:
+    parsed = with_parsed(raw.where(F.col("endpoint") == endpoint), "body", "variant")
+    return parsed.selectExpr("* EXCEPT (endpoint, body, doc)", f"{typed_document('doc', types)} AS document")
 
 
 def evolve_document_schemas(
@@ -134,7 +88,7 @@ def evolve_document_schemas(
     """Write each endpoint's documents to a table under ``typed``, which widens when the API adds or changes fields.
 
     The result has a row for each time that a field was ``added`` or ``widened``, with the time of the first such
-    document, the number of documents in the endpoint's table, and how many of them didn't fit and were rescued.
+    document and the number of documents in the endpoint's table. ``*`` in a field stands for keys that are data.
     """
     tables = TypedTables(output_folder(spark, output))
     responses = successful(stream_input(spark, data_dir, "api_responses"))

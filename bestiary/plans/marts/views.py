@@ -95,8 +95,10 @@ class Marts:
         """Take a ``measure`` of the ``links`` to each id, and add it up over the entity rows of each name."""
         key = [*self.within, f"{kind}_id"]
         per_id = self.tables[links].groupBy(*key).agg(F.expr(f"{measure} AS {amount}"))
-        matched = skew_join(self._entities(kind), per_id, key, how).groupBy(*self.within, F.col(kind).alias("name"))
-        return matched.agg(F.expr(f"coalesce(sum({amount}), 0) AS {amount}"))
+        # With their copies merged, neither side has a hot id, and the join can reuse the links' partitioning.
+        matched = self._entities(kind).groupBy(*key, kind).count().join(per_id, key, how)
+        per_name = matched.groupBy(*self.within, F.col(kind).alias("name"))
+        return per_name.agg(F.expr(f"coalesce(sum({amount} * count), 0) AS {amount}"))
 
     def _named_links(self, kind: str) -> DataFrame:
         key = [*self.within, f"{kind}_id"]

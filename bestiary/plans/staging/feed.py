@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.json_values import integer, shape, string, typed
 from bestiary.functions.sql_text import first_match, identifier, is_one_of, literal
-from bestiary.model import Field, StorageTable
+from bestiary.model import LINK_TABLES, Field, StorageTable
 from bestiary.operators.frames import spread, with_opaque_column
-from bestiary.operators.parsing import with_parsed
+from bestiary.operators.parsing import holds_variants, with_parsed
 from bestiary.sources.inputs import read_input
 
 # Of two versions of a document, the later load wins, and then the later place in the feed.
 VERSION_ORDER = ("amnd_date", "change_id")
 
+# A load deals out a list of more elements than this in chunks of this many.
+CHUNK_ELEMENTS = 2**14
+
+# Where an offered row comes from, and what it says, in the same columns for all tables. See :func:`in_common_shape`.
+PLACE = ("table_name", "change_id", "position")
+ROW_VALUES = ("ref_id", "creature_id", "name", "base_stat")
+
 
 def inserts(feed: DataFrame, *entities: str) -> DataFrame:
     """The feed's inserted documents, of some ``entities`` or of all. Loads ignore deletions."""
@@ -54,12 +61,15 @@ def own_list(tables: Sequence[StorageTable]) -> str:
     return first_match((_is_of(table), f"doc.{table.list_key}") for table in tables if table.is_link)
 
 
-def flatten(documents: DataFrame, tables: Sequence[StorageTable], read: Callable[[str, str], str]) -> DataFrame:
+def flatten(
+    documents: DataFrame, tables: Sequence[StorageTable], read: Callable[[str, str], str], in_chunks: bool = False
+) -> DataFrame:
     """A row for each document, with a null ``position``, and one for each element of its list.
 
     A document is parsed once, however many ``tables`` it feeds. ``read`` turns the SQL of a field's variant
     and its type into the SQL of what to keep of it, which is then found at :func:`flattened`. ``is_object``
-    tells whether the row's document or element is one. All columns but ``data`` are carried along.
+    tells whether the row's document or element is one. All columns but ``data`` are carried along. With ``in_chunks``
+    the lists are cut up and dealt out, so that many tasks read the elements of one.
     """
 
     def values(holder: str, in_element: bool) -> str:
@@ -72,22 +82,38 @@ def flatten(documents: DataFrame, tables: Sequence[StorageTable], read: Callable
     heads = with_opaque_column(parsed, "of_document", values("doc", in_element=False))
     if not any(table.is_link for table in tables):
         return heads.selectExpr(*carried, "CAST(NULL AS int) AS position", "doc IS NOT NULL AS is_object")
-    slots = f"posexplode(array(NULL) || coalesce({own_list(tables)}, array())) AS (slot, element)"
-    elements = heads.selectExpr(*carried, "doc IS NOT NULL AS readable", slots)
+    lists = heads.selectExpr(*carried, "doc IS NOT NULL AS readable", f"nvl({own_list(tables)}, array()) AS list")
+    skipped = "0"
+    if in_chunks:
+        starts = f"sequence(0, greatest(size(list) - 1, 0), {CHUNK_ELEMENTS})"
+        chunks = f"transform({starts}, start -> struct(start, slice(list, start + 1, {CHUNK_ELEMENTS})))"
+        lists = lists.selectExpr(*carried, "readable", f"inline({chunks}) AS (skipped, list)").hint("rebalance")
+        skipped = "skipped"
+    slots = lists.selectExpr("* EXCEPT (list)", "posexplode(array(NULL) || list) AS (slot, element)")
+    elements = slots.where(f"slot > 0 OR {skipped} = 0")
     return with_opaque_column(elements, "of_element", values("element", in_element=True)).selectExpr(
         *carried,
         "of_element",
-        "nullif(slot, 0) - 1 AS position",
+        f"{skipped} + nullif(slot, 0) - 1 AS position",
         "if(slot = 0, readable, element IS NOT NULL) AS is_object",
     )
 
 
+def has_long_list(documents: DataFrame, table: StorageTable) -> str:
+    """SQL that picks, without parsing them, the documents whose list for ``table`` is worth dealing out."""
+    if holds_variants(documents, "data"):
+        elements = f"array_size(try_variant_get(data, '$.{table.list_key}', 'array<struct<>>'))"
+    else:
+        elements = f"""octet_length(data) / {len('{"id":1},')}"""
+    return f"coalesce({elements} > {CHUNK_ELEMENTS}, false)"
+
+
 def flattened(field: Field) -> str:
     """SQL for what :func:`flatten` kept of a field."""
     return f"{'of_element' if field.in_element else 'of_document'}.{identifier(field.path)}"
 
 
-def offered_rows(documents: DataFrame, *tables: StorageTable) -> DataFrame:
+def offered_rows(documents: DataFrame, *tables: StorageTable, in_chunks: bool = False) -> DataFrame:
     """The rows that staged ``documents`` offer to some storage ``tables``, valid or not, by ``table_name``.
 
     An entity table is offered a row per document, and a link table one per list element, with its
@@ -99,7 +125,7 @@ def offered_rows(documents: DataFrame, *tables: StorageTable) -> DataFrame:
         first_match((_is_of(table), literal(table.name)) for table in tables if table.is_link == is_link)
         for is_link in (True, False)
     )
-    rows = with_opaque_column(flatten(own, tables, typed), "table_name", f"nvl2(position, {link}, {entity})")
+    rows = with_opaque_column(flatten(own, tables, typed, in_chunks), "table_name", f"nvl2(position, {link}, {entity})")
 
     # Tables that share a field share its branch, which keeps the generated code small enough to be compiled.
     fields = {
@@ -124,6 +150,15 @@ def offered_rows(documents: DataFrame, *tables: StorageTable) -> DataFrame:
     )
 
 
+def in_common_shape(offered: DataFrame, *columns: str) -> DataFrame:
+    """Rows offered to any of the nine tables as ``table_name``, ``position``, :data:`ROW_VALUES` and SQL ``columns``.
+
+    ``ref_id`` is an entity's id or the end of a link that is no creature, and an entity row has position 0.
+    """
+    ref_id = f"coalesce(id, {', '.join(table.natural_key[-1] for table in LINK_TABLES)}) AS ref_id"
+    return offered.selectExpr("table_name", "coalesce(position, 0) AS position", ref_id, *ROW_VALUES[1:], *columns)
+
+
 def valid(rows: DataFrame) -> DataFrame:
     return rows.where("reason IS NULL").drop("reason")
 

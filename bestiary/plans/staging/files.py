@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.functions.json_values import integer, is_object
+from bestiary.functions.json_values import integer
 from bestiary.functions.sql_text import first_match, literal
 from bestiary.model import ENTITIES, STORAGE_TABLES
 from bestiary.operators.frames import spread
 from bestiary.operators.joins import skew_join
-from bestiary.operators.parsing import with_parsed
+from bestiary.operators.parsing import with_elements
 from bestiary.plans.staging.feed import offered_rows
+from bestiary.session import exact_variants
 from bestiary.sources.inputs import read_input
-from bestiary.sources.scratch import materialize
-
-# A fraction this long may have been rounded on its way through a double.
-_LONG_FRACTION = "[.][0-9]{8}"
+from bestiary.sources.scratch import materialize, materialize_and_measure
 
 
 def with_entity(files: DataFrame) -> DataFrame:
@@ -25,41 +25,51 @@ def with_entity(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"{route} AS entity")
 
 
-def first_writes(writes: DataFrame) -> DataFrame:
-    """The first write of each path that routes to an ``entity``, which is the only one that is ever loaded."""
-    routed = with_entity(writes).where("entity IS NOT NULL").groupBy("path")
-    return with_entity(routed.agg(F.min("file_id").alias("file_id"), F.min_by("content", "file_id").alias("content")))
+def routed(writes: DataFrame) -> DataFrame:
+    return with_entity(writes).where("entity IS NOT NULL")
+
+
+def one_write_each(
+    writes: DataFrame, key: Sequence[str], pick: str = "min", done: DataFrame | None = None
+) -> DataFrame:
+    """Per ``key``, the write whose ``file_id`` the aggregate ``pick`` chooses, and none for the keys in ``done``.
+
+    The choice is made without the contents, which are shuffled only where several writes compete.
+    """
+    chosen = writes.groupBy(*key).agg(F.expr(f"{pick}(file_id) AS chosen_id"), F.count("*").alias("writes"))
+    if done is not None:
+        marked = chosen.join(done.selectExpr(*key, "true AS is_done"), list(key), "left")
+        chosen = marked.withColumn("chosen_id", F.expr("nvl2(is_done, NULL, chosen_id)"))
+    contested = chosen.where("writes > 1 OR chosen_id IS NULL").select(*key, "chosen_id")
+    contested, measured = materialize_and_measure(contested, keys="count(*)")
+    if not measured["keys"]:
+        return writes
+    winners = skew_join(writes, contested, key).where("file_id = chosen_id").dropDuplicates(list(key))
+    return skew_join(writes, contested, key, "left_anti").unionByName(winners.drop("chosen_id"))
+
+
+def first_writes(writes: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """The first write of each path that routes to an ``entity`` and isn't ``loaded`` yet. No other is ever loaded."""
+    return one_write_each(routed(writes), ["path"], done=loaded)
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """One row per element of each file's ``content``, with its ``position``, ``doc_id`` and JSON ``data``.
+    """One row per element of each file's ``content``, with its ``position``, ``doc_id`` and variant ``data``.
 
-    A file whose content isn't exactly one JSON array gives one row with a ``reason`` and that content as
-    its ``data``.
+    A file whose content isn't exactly one JSON array gives one row with a ``reason``, which alone keeps the content.
+    Compute the result within :func:`bestiary.session.exact_variants`.
     """
     others = [column for column in files.columns if column != "content"]
-    # Variants tell the elements' kinds, but they print slowly, and print 7.0 as 7, which the loads would then
-    # take for an integer. So the text of a document comes from a second parser.
-    elements = "arrays_zip(value, text)"
-    parsed = with_parsed(files, "content", "array<variant>", "value").selectExpr(
+    parsed = with_elements(files, "content", "elements").selectExpr(
         *others,
-        "value",
-        "from_json(nvl2(value, content, NULL), 'array<string>') AS text",
-        "nvl2(value, NULL, content) AS broken_content",
-        "CASE WHEN content IS NULL THEN 'no_content' WHEN value IS NULL THEN 'not_one_array' END AS reason",
+        "elements",
+        "nvl2(elements, NULL, content) AS broken",
+        "CASE WHEN content IS NULL THEN 'no_content' WHEN elements IS NULL THEN 'not_one_array' END AS reason",
     )
-    is_exact = f"{is_object('element.value')} AND element.text NOT RLIKE '{_LONG_FRACTION}'"
-    document_id = integer("try_variant_get(element.value, '$.id')")
     return (
-        parsed.selectExpr(*others, "broken_content", "reason", f"posexplode_outer({elements}) AS (position, element)")
+        parsed.selectExpr(*others, "broken AS content", "reason", "posexplode_outer(elements) AS (position, data)")
         .where("position IS NOT NULL OR reason IS NOT NULL")
-        .selectExpr(
-            *others,
-            "position",
-            f"{document_id} AS doc_id",
-            f"coalesce(broken_content, if({is_exact}, element.text, to_json(element.value))) AS data",
-            "reason",
-        )
+        .withColumn("doc_id", F.expr(integer("try_variant_get(data, '$.id')")))
     )
 
 
@@ -70,9 +80,10 @@ def file_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     if it isn't one JSON array, and otherwise ``loaded``, with its number of ``documents``. A skipped write with
     other content than the first is a ``lost_update``. Contents are compared by SHA-256, and so never joined.
     """
-    parsed = with_parsed(spread(read_input(spark, data_dir, "landed_files")), "content", "array<struct<>>")
-    writes = parsed.selectExpr("file_id", "path", "array_size(doc) AS length", "sha2(content, 256) AS digest")
-    writes = with_entity(materialize(writes.distinct()))
+    parsed = with_elements(spread(read_input(spark, data_dir, "landed_files")), "content", "elements")
+    writes = parsed.selectExpr("file_id", "path", "array_size(elements) AS length", "sha2(content, 256) AS digest")
+    with exact_variants(spark):
+        writes = with_entity(materialize(writes.distinct()))
     firsts = writes.groupBy("path").agg(
         F.min("file_id").alias("first_id"), F.min_by("digest", "file_id").alias("first_digest")
     )
@@ -99,7 +110,7 @@ def file_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     that would be rejected, and the position in the file of the first document with a rejected row.
     """
     documents = split_files(first_writes(read_input(spark, data_dir, "landed_files"))).where("reason IS NULL")
-    return (
+    report = (
         offered_rows(documents.selectExpr("path", "position AS document", "entity", "data"), *STORAGE_TABLES)
         .groupBy("path", "table_name")
         .agg(
@@ -108,3 +119,5 @@ def file_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(document) FILTER (WHERE reason IS NOT NULL) AS first_faulty_document"),
         )
     )
+    with exact_variants(spark):
+        return materialize(report)

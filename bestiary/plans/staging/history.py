@@ -9,11 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.model import CREATURE_STAT, LINK_TABLES, STORAGE_TABLES
-from bestiary.operators.frames import spread
+from bestiary.model import CREATURE_STAT, STORAGE_TABLES, STORED_TABLES
+from bestiary.operators.frames import spread, union_all
+from bestiary.operators.joins import skew_join
 from bestiary.operators.ordering import largest_group, with_ordered_columns
 from bestiary.operators.ranking import latest
-from bestiary.plans.staging.feed import VERSION_ORDER, offered_rows, read_inserts, valid, with_identity
+from bestiary.plans.staging.feed import (
+    ROW_VALUES,
+    VERSION_ORDER,
+    in_common_shape,
+    offered_rows,
+    read_inserts,
+    valid,
+    with_identity,
+)
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize, output_folder
 from bestiary.sources.tables import SnapshotTable
@@ -87,18 +96,42 @@ def stat_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retracted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the storage rows that the loads append although staging has deleted every document that gave them.
+    """List the rows that storage has, or the loads append, although staging has deleted every document that gave them.
 
-    Loads ignore deletions, so these rows stay in the marts until someone removes them. An entity row has its ``id``
-    and ``name``, and a link its ``creature_id``, the ``linked_id`` of its other end and any ``base_stat``. ``copies``
-    says how often the feed inserted the row.
+    Loads ignore deletions, so these rows stay in the marts until someone removes them. A deletion cancels one copy
+    that was stored or inserted before it, and never a later one. An entity row has its ``id`` and ``name``, and a
+    link its ``creature_id``, the ``linked_id`` of its other end and any ``base_stat``. ``copies`` says how often
+    storage holds the row once the feed is loaded.
     """
-    changes = spread(read_input(spark, data_dir, "staged_docs").select("change_type", "entity", "data"))
-    linked_id = F.coalesce(*(table.natural_key[-1] for table in LINK_TABLES)).alias("linked_id")
+    row = f"struct(table_name, {', '.join(ROW_VALUES)}) AS row"
+    feed = spread(read_input(spark, data_dir, "staged_docs").select("change_id", "change_type", "entity", "data"))
+    changes = in_common_shape(valid(offered_rows(feed, *STORAGE_TABLES)), "change_id", "change_type")
+    step = "decode(change_type, 'INSERT', 1, 'DELETE', -1, 0) AS step"
+    changes = materialize(changes.selectExpr(row, "change_id", step))
+    deleted = materialize(changes.where("step < 0").select("row").distinct())
+
+    stored = union_all(
+        read_input(spark, data_dir, table.name).selectExpr(f"'{table.name}' AS table_name", *table.columns)
+        for table in STORED_TABLES
+    )
+    stored = in_common_shape(stored.withColumn("position", F.lit(0))).selectExpr(row, "1 AS step")
+    steps = skew_join(union_all([changes, stored]), deleted, ["row"], "left_semi")
+    steps = materialize(steps.groupBy("row", "change_id").agg(F.sum("step").alias("step")))
+    # Stored rows have no change and come first. Nothing is left of a row whose balance ends at its lowest point.
+    balances = with_ordered_columns(
+        steps, ["row"], ["change_id"], running={"balance": "step"}, group_rows=largest_group(steps, ["row"])
+    )
     return (
-        valid(offered_rows(changes, *STORAGE_TABLES))
-        .groupBy("table_name", "id", "name", "creature_id", linked_id, "base_stat")
-        .agg(F.expr("count_if(change_type = 'INSERT') AS copies"), F.expr("count_if(change_type = 'DELETE') AS gone"))
-        .where("copies BETWEEN 1 AND gone")
-        .drop("gone")
+        balances.groupBy("row")
+        .agg(F.expr("sum(greatest(step, 0)) AS copies"), F.expr("sum(step) - least(min(balance), 0) AS remaining"))
+        .where("copies > 0 AND remaining = 0")
+        .selectExpr(
+            "row.table_name",
+            "nvl2(row.creature_id, NULL, row.ref_id) AS id",
+            "row.name",
+            "row.creature_id",
+            "nvl2(row.creature_id, row.ref_id, NULL) AS linked_id",
+            "row.base_stat",
+            "copies",
+        )
     )

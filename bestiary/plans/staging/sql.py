@@ -48,12 +48,27 @@ FILE_LOAD_PREVIEW = statement(
 )
 
 RETRACTED_ROWS = statement(
-    f"docs AS (SELECT change_type, entity, {parsed('data')} AS doc FROM staged_docs)",
+    f"docs AS (SELECT change_id, change_type, entity, {parsed('data')} AS doc FROM staged_docs)",
     STORAGE_ROWS,
+    """steps AS (
+        SELECT table_name, id, name, creature_id, other_id, base_stat, change_id, change_type = 'DELETE' AS deletes
+        FROM loaded
+        UNION ALL BY NAME SELECT 'dim_creature' AS table_name, * FROM dim_creature
+        UNION ALL BY NAME SELECT 'dim_generation' AS table_name, * FROM dim_generation
+        UNION ALL BY NAME SELECT 'dim_move' AS table_name, * FROM dim_move
+        UNION ALL BY NAME SELECT 'dim_type' AS table_name, * FROM dim_type
+        UNION ALL BY NAME SELECT 'creature_move' AS table_name, creature_id, move_id AS other_id FROM creature_move
+        UNION ALL BY NAME SELECT 'creature_type' AS table_name, creature_id, type_id AS other_id FROM creature_type
+        UNION ALL BY NAME SELECT 'creature_generation' AS table_name, creature_id, generation_id AS other_id
+            FROM creature_generation
+        UNION ALL BY NAME SELECT 'creature_stat' AS table_name, creature_id, stat_id AS other_id, base_stat
+            FROM creature_stat)""",
     """SELECT table_name, id, name, creature_id, other_id AS linked_id,
               if(table_name = 'creature_stat', base_stat, NULL) AS base_stat,
-              count(*) FILTER (change_type = 'INSERT') AS copies
-       FROM loaded GROUP BY ALL HAVING copies BETWEEN 1 AND count(*) FILTER (change_type = 'DELETE')""",
+              count(*) FILTER (deletes IS NOT TRUE) AS copies
+       FROM steps GROUP BY ALL
+       HAVING copies > 0 AND 0 = list_reduce(list(if(deletes, -1, 1) ORDER BY change_id NULLS FIRST),
+                                             lambda held, step: greatest(held + step, 0), 0)""",
 )
 
 CAST_AUDIT = statement(

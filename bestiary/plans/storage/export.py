@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from bestiary.operators.joins import skew_join
 from bestiary.plans.storage.current import current_stat_packs
 from bestiary.sources.inputs import read_input
-from bestiary.sources.json_arrays import read_json_arrays, write_json_arrays
+from bestiary.sources.json_arrays import PublishedFiles, read_json_arrays, write_json_arrays
 from bestiary.sources.scratch import output_folder
-from bestiary.sources.tables import BatchFolder
 
 CREATURE_DOCUMENT_SCHEMA = "id bigint, name string, stats array<struct<base_stat: int, stat: struct<id: bigint>>>"
 
@@ -33,12 +32,12 @@ def export_creature_documents(spark: SparkSession, data_dir: str, output: str |
     """Write the stored creatures as JSON array files that route to ``creature``, and read them back.
 
     A document has the shape of a reduced creature, so another warehouse can stage the files. An id with two
-    names gives two documents. The job writes a complete new batch under ``export``, which replaces the one
+    names gives two documents. The job publishes a complete new set under ``export``, which replaces the one
     before, and returns the documents as it reads them from there.
     """
     tables = (read_input(spark, data_dir, name) for name in ("dim_creature", "creature_stat"))
     documents = creature_documents(*tables)
-    export = BatchFolder(output_folder(spark, output) / "export")
-    with export.writing() as pending:
+    export = PublishedFiles(output_folder(spark, output) / "export")
+    with export.replacing() as pending:
         write_json_arrays(documents, pending, element="to_json(struct(*))", directory="'all'", ending="'creature'")
-    return read_json_arrays(export.newest(), CREATURE_DOCUMENT_SCHEMA, ending="creature")
+    return read_json_arrays(export.folder, CREATURE_DOCUMENT_SCHEMA, ending="creature")

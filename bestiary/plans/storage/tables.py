@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.model import STORAGE_TABLES, StorageTable
+from bestiary.concurrency import run_together
+from bestiary.model import ENTITY_TABLES, LINK_TABLES, STORAGE_TABLES, StorageTable
 from bestiary.operators.frames import local_rows, spread_batch
 from bestiary.operators.keys import next_free_key, with_unique_keys
-from bestiary.plans.staging.feed import offered_rows
+from bestiary.plans.staging.feed import has_long_list, offered_rows
 from bestiary.sources.folders import Folder
 from bestiary.sources.tables import CheckedTable, append_checked
 
 # The batch that holds a table's copy of earlier rows. Loads number their batches from 1.
 SEED_BATCH = 0
 
+# The tables that one pass fills: all entity tables, which share their columns, or one link table.
+LOAD_GROUPS = (ENTITY_TABLES, *((table,) for table in LINK_TABLES))
+
 # What a row is about, in any table: the table, and an entity's id twice or the two ends of a link.
 COMMON_KEY = ("table_number", "head", "tail")
 
@@ -48,11 +53,31 @@ class Storage:
         """Append a batch of staged ``documents`` to one link table, or to any number of entity tables.
 
         Invalid rows are quarantined in the same pass, so no null reaches a table. Repeating a batch, wholly
-        or after a stop within it, adds nothing twice.
+        or after a stop within it, adds nothing twice. Only very long lists are shuffled, to share them among tasks.
         """
-        rows = offered_rows(spread_batch(documents), *tables)
         if tables[0].is_link:
-            rows = with_unique_keys(rows, self._first_key(tables[0], batch), source=documents)
+            is_long = has_long_list(documents, tables[0])
+            rows = offered_rows(spread_batch(documents.where(f"NOT {is_long}")), *tables)
+            rows = rows.unionByName(offered_rows(documents.where(is_long), *tables, in_chunks=True))
+            chunk_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = with_unique_keys(rows, self._first_key(tables[0], batch), documents, chunk_tasks)
+        else:
+            rows = offered_rows(spread_batch(documents), *tables)
+        self._append(tables, rows, batch)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Append valid ``rows`` of any tables, stored in their common shape, as one batch. Links get unused keys."""
+
+        def append(tables: Sequence[StorageTable]) -> None:
+            own = rows.where(F.col("table_name").isin([table.name for table in tables]))
+            own = own.withColumnRenamed("ref_id", tables[0].natural_key[-1])
+            if tables[0].is_link:
+                own = with_unique_keys(own, self._first_key(tables[0], batch), source=rows)
+            self._append(tables, own, batch)
+
+        run_together(rows.sparkSession, [partial(append, tables) for tables in LOAD_GROUPS])
+
+    def _append(self, tables: Sequence[StorageTable], rows: DataFrame, batch: int) -> None:
         append_checked(rows, "table_name", {table.name: self.table(table) for table in tables}, batch)
 
     def _first_key(self, table: StorageTable, batch: int) -> int:

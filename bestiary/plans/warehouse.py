@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bestiary.model import ENTITIES, ENTITY_TABLES, LINK_TABLES, StorageTable
-from bestiary.plans.extraction.documents import latest_per_url, successful
-from bestiary.plans.extraction.run import LandingZone
+from bestiary.model import ENTITIES, StorageTable
+from bestiary.operators.joins import skew_join
+from bestiary.plans.extraction.documents import latest_answers
+from bestiary.plans.extraction.run import DELIVERY, LandingZone
 from bestiary.plans.marts.views import VIEWS, Marts
-from bestiary.plans.storage.tables import Storage
+from bestiary.plans.storage.tables import LOAD_GROUPS, Storage
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import read_input
 from bestiary.sources.json_arrays import stream_file_writes
@@ -31,7 +31,14 @@ class Lineage(NamedTuple):
 
 
 FILE_LINEAGE = (Lineage("filename", "string", "filename"), Lineage("file_position", "int", "position"))
-RUN_LINEAGE = (Lineage("run_id", "bigint", "regexp_extract(filename, '/run_id=(-?[0-9]+)/[^/]*$')"), *FILE_LINEAGE)
+
+_LANDED_NAME = "/batch=([0-9]+)/run_id=(-?[0-9]+)/[^/]*$"
+DELIVERY_LINEAGE = (
+    Lineage("landing_batch", "bigint", f"regexp_extract(filename, '{_LANDED_NAME}', 1)"),
+    Lineage("run_id", "bigint", f"regexp_extract(filename, '{_LANDED_NAME}', 2)"),
+    Lineage("endpoint", "string", "entity"),
+    *FILE_LINEAGE,
+)
 
 
 class Warehouse:
@@ -48,7 +55,7 @@ class Warehouse:
         Each link table has a consumer of its own, and the five entity tables share one.
         """
         stage = self.staging.consumer(file_writes)
-        loads = [self._storage_load(ENTITY_TABLES), *(self._storage_load([table]) for table in LINK_TABLES)]
+        loads = [self._storage_load(tables) for tables in LOAD_GROUPS]
         if every:
             run_consumers([stage, *loads], every)
         else:
@@ -70,8 +77,7 @@ class Warehouse:
         for name, rows in self.storage.read_all().items():
             rows.createOrReplaceTempView(name)
         for entity, table in self.staging.tables.items():
-            documents = table.read().withColumn("data", F.try_parse_json("data"))
-            documents.createOrReplaceTempView(f"staging_{entity.replace('-', '_')}")
+            table.read().drop("content").createOrReplaceTempView(f"staging_{entity.replace('-', '_')}")
 
     def _storage_load(self, tables: Sequence[StorageTable]) -> Consumer:
         documents = self.staging.stream(*(table.entity for table in tables))
@@ -104,13 +110,19 @@ def query_warehouse(spark: SparkSession, warehouse: str, statement: str) -> Data
 def crawl_to_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry each crawl run from raw documents through landing, staging and storage to its own four marts.
 
-    All runs go through the same jobs and tables, kept apart by ``run_id``. The result has the shape of
-    :func:`build_warehouse`'s, per run.
+    All runs go through the same jobs and tables, kept apart by ``run_id``. Storage only appends, so the marts leave
+    out the rows of files that a newer answer has withdrawn. The result has the shape of :func:`build_warehouse`'s,
+    per run.
     """
     root = output_folder(spark, output)
-    responses = latest_per_url(successful(read_input(spark, data_dir, "api_responses")))
+    responses = read_input(spark, data_dir, "api_responses")
+    answers = latest_answers(responses).selectExpr("*", "requested_as AS endpoint")
     landing = LandingZone(root)
-    landing.land(responses.where(responses.endpoint.isin(*ENTITIES)))
-    warehouse = Warehouse(root, RUN_LINEAGE)
+    landing.land(responses, answers.where(answers.endpoint.isin(*ENTITIES)))
+    warehouse = Warehouse(root, DELIVERY_LINEAGE)
     warehouse.load(stream_file_writes(landing.files.folder))
-    return Marts(warehouse.storage.read_all(), within=["run_id"]).all_rows()
+    tables = warehouse.storage.read_all()
+    if landing.withdrawn.batches():
+        withdrawn = landing.withdrawn.read()
+        tables = {name: skew_join(rows, withdrawn, DELIVERY, "left_anti") for name, rows in tables.items()}
+    return Marts(tables, within=["run_id"]).all_rows()

@@ -30,6 +30,15 @@ RECOMMENDED_SETTINGS = {
 # For steps that parse what they have shuffled: a megabyte of compressed JSON is too much to be the smallest task.
 SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
+# For steps whose purpose is few files, and not a task for every core.
+LARGE_FILES = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+
+# Spark would give up a whole file over a repeated key, and its Parquet writer would store 9.0 as the integer 9.
+EXACT_VARIANTS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
+
 # How many blocks are using each setting that has been lent to a session.
 _loans: Counter[tuple[SparkSession, str]] = Counter()
 _loans_lock = threading.Lock()
@@ -64,6 +73,16 @@ def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                     spark.conf.unset(name)
 
 
+@contextmanager
+def exact_variants(spark: SparkSession) -> Iterator[None]:
+    """Within the block, variants are parsed and stored as staging needs it."""
+    with lent_settings(spark, EXACT_VARIANTS):
+        for name, value in EXACT_VARIANTS.items():
+            if spark.conf.get(name).lower() != value:
+                raise RuntimeError(f"staged documents would be altered; unset {name} or set it to {value}")
+        yield
+
+
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list many folders or files with a task per core, where Spark would start one for each."""
     cores = str(spark.sparkContext.defaultParallelism)

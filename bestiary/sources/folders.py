@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# The hidden folder in which files stay on after newer ones have taken their place.
+REPLACED = "_replaced"
+
 
 class Folder:
     """A location that may or may not exist. It can be listed and written below, but never removed."""
@@ -36,6 +39,11 @@ class Folder:
         """The absolute, percent-encoded URI."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as SQL expects a location."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -49,17 +57,26 @@ class Folder:
         """The names of the folder's entries; none if it doesn't exist."""
         if not self.exists():
             return []
-        # A table gains a batch every few minutes, so its paths are fetched from the JVM as one string.
         entries = self._files.listStatus(self._location)
         paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = _java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(path.rpartition("/")[2] for path in path_list(self.spark, paths))
+
+    def set_aside(self, name: str) -> None:
+        """Keep an entry that has been replaced under :data:`REPLACED`, where readers of this folder don't see it."""
+        self._rename(self / name, self / f"{REPLACED}/{name}")
+
+    def _rename(self, source: Folder, target: Folder) -> None:
+        if target.exists():
+            raise FileExistsError(f"{target.path} already exists; is a second job writing to the same table?")
+        self._files.mkdirs(target._location.getParent())
+        if not self._files.rename(source._location, target._location):
+            raise OSError(f"could not rename {source.path} to {target.path}")
 
 
 class OwnFolder(Folder):
     """A folder with a new, unique name below ``parent``.
 
-    Nothing but this process's own output can be in it, which is why it alone can be moved or removed.
+    Nothing but this process's own output can be in it, which is why it alone can be removed.
     """
 
     def __init__(self, parent: Folder, prefix: str):
@@ -82,12 +99,10 @@ class OwnFolder(Folder):
         self.create()
         self._files.deleteOnExit(self._location)
 
-    def _rename(self, source: Folder, target: Folder) -> None:
-        if target.exists():
-            raise FileExistsError(f"{target.path} already exists; is a second job writing to the same table?")
-        self._files.mkdirs(target._location.getParent())
-        if not self._files.rename(source._location, target._location):
-            raise OSError(f"could not rename {source.path} to {target.path}")
+
+def path_list(spark: SparkSession, java_paths) -> list[str]:
+    """A Java array of paths. There may be very many, so they are fetched from the JVM as one string."""
+    return _java_class(spark, "scala.Predef").genericWrapArray(java_paths).mkString("\n").splitlines()
 
 
 def _java_class(spark: SparkSession, name: str):

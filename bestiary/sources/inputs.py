@@ -24,6 +24,19 @@ SCHEMAS = {
         "change_id bigint, entity string, change_type string, data string, filename string, amnd_user string, "
         "amnd_date timestamp_ntz"
     ),
+    "repaired_docs": "repair_id bigint, change_id bigint, repaired_at timestamp_ntz, data string",
+    "audit_crawl": (
+        "entry_id bigint, kind string, run_id bigint, endpoint string, logged_at timestamp_ntz, location string, "
+        "http_status int, body string"
+    ),
+    "audit_staged": (
+        "change_id bigint, entity string, data string, filename string, file_position int, amnd_user string, "
+        "amnd_date timestamp_ntz"
+    ),
+    "audit_loaded": (
+        "row_id bigint, target string, table_name string, change_id bigint, position int, ref_id bigint, "
+        "creature_id bigint, name string, base_stat int, reason string"
+    ),
     **{table.name: table.schema for table in STORED_TABLES},
 }
 

@@ -1,7 +1,11 @@
 """Files that each hold one JSON array, the interchange format of manifests and the landing folder.
 
 Spark's own writers can neither frame an array nor choose how a file name ends, and the loader routes
-by that ending. So the tasks stream their rows to the files themselves.
+by that ending. So the tasks copy slices of their Arrow buffers to the files themselves.
+
+Where new files replace earlier ones, each publication is a *set*: a folder ``set=<number>`` within a location that
+never changes. A set appears by one rename, and from then on the readers here pass over the location's earlier sets.
+These are then set aside, so that any other reader does too.
 """
 
 from __future__ import annotations
@@ -9,21 +13,24 @@ from __future__ import annotations
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from bestiary.session import listing_per_core
-from bestiary.sources.folders import Folder, OwnFolder
+from bestiary.sources.folders import REPLACED, Folder, OwnFolder, path_list
 from bestiary.sources.inputs import FILE_STREAM_OPTIONS
+from bestiary.sources.scratch import materialize
+from bestiary.sources.tables import BatchFolder
 
 # The task-side code travels with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +38,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # One task has to read a whole array, so a file is closed once it reaches this size.
 FILE_BYTES = 8 * 2**20
 
+SET_PREFIX = "set="
+
+# SQL for the set that the file at ``path`` belongs to, or an empty text.
+SET_OF_FILE = f"regexp_extract(path, '^(.*/{SET_PREFIX}[0-9]+)/')"
+
+
+class PublishedFiles(BatchFolder):
+    """A location that shows only the set of files that was published last."""
+
+    PREFIX = SET_PREFIX
+
+    @contextmanager
+    def replacing(self) -> Iterator[OwnFolder]:
+        """Give a hidden folder to write to, which takes the place of the earlier set if the block succeeds."""
+        with self.writing() as pending:
+            yield pending
+        for earlier in self.batches()[:-1]:
+            self.folder.set_aside(f"{self.PREFIX}{earlier}")
+
 
 def write_json_arrays(
     rows: DataFrame, folder: OwnFolder, *, element: str, directory: str, ending: str, file_bytes: int = FILE_BYTES
@@ -40,28 +66,31 @@ def write_json_arrays(
     All three are SQL. Each task writes files of its own, so partition the rows by file name beforehand to get
     few files. Tasks sort their rows, which makes a repeated attempt write the very same files.
     """
-    placed = rows.selectExpr(
-        f"{directory} AS directory", f"url_encode({ending}) AS ending", f"CAST({element} AS binary) AS element"
-    )
-    ordered = placed.sortWithinPartitions("directory", "ending", "element")
+    name = f"concat({directory}, '/', url_encode({ending})) AS name"
+    placed = rows.selectExpr(name, f"CAST(',' || {element} AS binary) AS element")
     folder.create()
-    write = partial(_write_partition, re.sub("^s3[an]:", "s3:", folder.uri), file_bytes)
-    ordered.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+    _in_tasks(placed.sortWithinPartitions("name", "element"), folder, partial(_write_partition, file_bytes))
+
+
+def read_whole_files(folder: Folder, ending: str = "") -> DataFrame:
+    """The ``path`` and ``content`` of the current files below ``folder`` whose names end in ``<ending>.json``."""
+    files = _load_whole_files(folder.spark.read, folder, ending)
+    return _current(files, files).selectExpr("path", "CAST(content AS string) AS content")
 
 
 def read_json_arrays(folder: Folder, schema: str, ending: str = "") -> DataFrame:
-    """One typed row per element of the files below ``folder`` whose names end in ``<ending>.json``."""
+    """One typed row per element of the files that :func:`read_whole_files` finds."""
     # An array can't be split, and reading a small file as one value costs a fraction of reading it by lines.
-    files = _load_whole_files(folder.spark.read, folder, ending)
-    elements = F.from_json(files.content.cast("string"), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return files.select(F.inline(elements))
+    elements = F.from_json("content", f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return read_whole_files(folder, ending).select(F.inline(elements))
 
 
 def stream_file_writes(folder: Folder) -> DataFrame:
-    """The files below ``folder``, present and future, in the shape of the ``landed_files`` table."""
+    """The files below ``folder``, current and future, in the shape of the ``landed_files`` table."""
     folder.create()
-    files = _load_whole_files(folder.spark.readStream.options(**FILE_STREAM_OPTIONS), folder)
-    return files.selectExpr(
+    # A file may be replaced between being listed and being read.
+    reader = folder.spark.readStream.options(ignoreMissingFiles=True, **FILE_STREAM_OPTIONS)
+    return _current(_load_whole_files(reader, folder), _load_whole_files(folder.spark.read, folder)).selectExpr(
         "unix_micros(modificationTime) AS file_id",
         "path",
         "CAST(modificationTime AS timestamp_ntz) AS landed_at",
@@ -69,6 +98,16 @@ def stream_file_writes(folder: Folder) -> DataFrame:
     )
 
 
+def publish_sets(locations: DataFrame, prepared: OwnFolder, root: Folder) -> None:
+    """Make each folder ``location`` below ``prepared`` the newest set of the same location below ``root``."""
+    _in_tasks(locations.select("location"), root, partial(_publish_sets, _task_uri(prepared)))
+
+
+def set_aside_files(names: DataFrame, folder: Folder) -> None:
+    """Set aside whatever files are still left of each ``directory`` and ``ending`` below ``folder``."""
+    _in_tasks(names.selectExpr("directory", "url_encode(ending) AS ending"), folder, _set_aside_files)
+
+
 def _load_whole_files(reader: DataFrameReader | DataStreamReader, folder: Folder, ending: str = "") -> DataFrame:
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{ending}.json")
@@ -76,28 +115,92 @@ def _load_whole_files(reader: DataFrameReader | DataStreamReader, folder: Folder
         return reader.load(folder.path, "binaryFile", schema)
 
 
-def _write_partition(uri: str, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _current(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``files`` but for those of sets that a ``listed`` one replaces, as a stopped publication leaves them."""
+    if not any(f"/{SET_PREFIX}" in path for path in path_list(listed.sparkSession, listed._jdf.inputFiles())):
+        return files
+    sets = listed.selectExpr(f"{SET_OF_FILE} AS folder").where("folder <> ''").distinct()
+    newest_first = Window.partitionBy(F.regexp_replace("folder", "[0-9]+$", "")).orderBy(
+        F.substring_index("folder", "=", -1).cast("bigint").desc()
+    )
+    replaced = materialize(sets.withColumn("age", F.row_number().over(newest_first)).where("age > 1"))
+    return files.join(replaced, F.expr(f"{SET_OF_FILE} = folder"), "left_anti")
+
+
+def _task_uri(folder: Folder) -> str:
+    return re.sub("^s3[an]:", "s3:", folder.uri)
+
+
+def _in_tasks(rows: DataFrame, folder: Folder, action: Callable[[pyarrow.fs.FileSystem, str, Iterable], None]) -> None:
+    """Let each task act on its batches, given the file system and the path of ``folder``."""
+    uri = _task_uri(folder)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(*pyarrow.fs.FileSystem.from_uri(uri), batches)
+        return iter(())
+
+    rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+
+
+def _write_partition(file_bytes: int, files: pyarrow.fs.FileSystem, root: str, batches: Iterable) -> None:
     """Write one sorted partition, each file under a hidden name first."""
-    files, root = pyarrow.fs.FileSystem.from_uri(uri)
-    partition, written = TaskContext.get().partitionId(), 0
-    for directory, ending, elements in _file_contents(batches, file_bytes):
-        files.create_dir(f"{root}/{directory}")
-        attempt = f"{root}/{directory}/.{uuid.uuid4().hex}"
+    partition = TaskContext.get().partitionId()
+    for written, (name, slices) in enumerate(_file_contents(batches, file_bytes)):
+        directory, _, ending = f"{root}/{name}".rpartition("/")
+        files.create_dir(directory)
+        attempt = f"{directory}/.{uuid.uuid4().hex}"
         with files.open_output_stream(attempt) as out:
-            out.write(b"[" + b",".join(elements) + b"]")
-        files.move(attempt, f"{root}/{directory}/part-{partition:05d}-{written:03d}-{ending}.json")
-        written += 1
-    yield pa.record_batch({"files": [written]})
-
-
-def _file_contents(batches: Iterable[pa.RecordBatch], file_bytes: int) -> Iterator[tuple[str, str, list[bytes]]]:
-    rows = (row for batch in batches for row in zip(*(column.to_numpy(False) for column in batch.columns)))
-    for name, members in groupby(rows, itemgetter(0, 1)):
-        elements, size = [], 0
-        for _, _, element in members:
-            if size >= file_bytes:
-                yield *name, elements
-                elements, size = [], 0
-            elements.append(element)
-            size += len(element) + 1
-        yield *name, elements
+            out.write(b"".join([b"[", slices[0][1:], *slices[1:], b"]"]))
+        files.move(attempt, f"{directory}/part-{partition:05d}-{written:03d}-{ending}.json")
+
+
+def _file_contents(batches: Iterable[pa.RecordBatch], file_bytes: int) -> Iterator[tuple[str, list[pa.Buffer]]]:
+    """Each file's name and its elements, which lie side by side in a batch's buffer with a comma before each."""
+    name, slices, size = None, [], 0
+    for batch in batches:
+        elements, runs = batch["element"].cast(pa.large_binary()), pc.run_end_encode(batch["name"])
+        _, offsets, data = elements.buffers()
+        offsets, start = np.frombuffer(offsets, np.int64, len(batch) + 1, elements.offset * 8), 0
+        for run_name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            while start < end:
+                if slices and (run_name != name or size >= file_bytes):
+                    yield name, slices
+                    slices, size = [], 0
+                stop = min(end, np.searchsorted(offsets, offsets[start] + file_bytes - size))
+                slices.append(data[offsets[start] : offsets[stop]])
+                name, size, start = run_name, size + slices[-1].size, stop
+    if slices:
+        yield name, slices
+
+
+def _publish_sets(prepared_uri: str, files: pyarrow.fs.FileSystem, root: str, batches: Iterable) -> None:
+    _, prepared = pyarrow.fs.FileSystem.from_uri(prepared_uri)
+    for batch in batches:
+        for location in batch["location"].to_pylist():
+            source, target = f"{prepared}/{location}", f"{root}/{location}"
+            sets = _names(files, target, f"{SET_PREFIX}[0-9]+")
+            numbers = sorted(int(name.removeprefix(SET_PREFIX)) for name in sets)
+            # An earlier attempt of this task may have moved the new set already.
+            if files.get_file_info(source).type != pyarrow.fs.FileType.NotFound:
+                numbers.append(max(numbers, default=0) + 1)
+                files.create_dir(target)
+                files.move(source, f"{target}/{SET_PREFIX}{numbers[-1]}")
+            _set_aside(files, target, [f"{SET_PREFIX}{number}" for number in numbers[:-1]])
+
+
+def _set_aside_files(files: pyarrow.fs.FileSystem, root: str, batches: Iterable) -> None:
+    for batch in batches:
+        for row in batch.to_pylist():
+            directory = f"{root}/{row['directory']}"
+            _set_aside(files, directory, _names(files, directory, rf"part-\d+-\d+-{re.escape(row['ending'])}\.json"))
+
+
+def _names(files: pyarrow.fs.FileSystem, directory: str, pattern: str) -> list[str]:
+    entries = files.get_file_info(pyarrow.fs.FileSelector(directory, allow_not_found=True))
+    return [entry.base_name for entry in entries if re.fullmatch(pattern, entry.base_name)]
+
+
+def _set_aside(files: pyarrow.fs.FileSystem, directory: str, names: list[str]) -> None:
+    for name in names:
+        files.create_dir(f"{directory}/{REPLACED}")
+        files.move(f"{directory}/{name}", f"{directory}/{REPLACED}/{name}")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -43,10 +43,11 @@ def output_folder(spark: SparkSession, output: str | None) -> Folder:
     return folder
 
 
-def write_parquet(rows: DataFrame, folder: Folder, **measures: str) -> dict:
+def write_parquet(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), **measures: str) -> dict:
     """Write ``rows`` to a new folder and return the SQL aggregates in ``measures``, taken on the way."""
     seen = Observation()
-    rows.observe(seen, *(F.expr(sql).alias(name) for name, sql in measures.items())).write.parquet(folder.path)
+    observed = rows.observe(seen, *(F.expr(sql).alias(name) for name, sql in measures.items()))
+    observed.write.parquet(folder.path, partitionBy=list(partition_by) or None)
     return seen.get
 
 

@@ -8,7 +8,7 @@ checkpoint, a table needs one writer at a time and a file system with atomic ren
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -18,12 +18,12 @@ from pyspark.sql.types import StructType
 from bestiary.operators.frames import no_rows, union_all
 from bestiary.operators.joins import restrict_to
 from bestiary.operators.ranking import latest
-from bestiary.session import listing_per_core
+from bestiary.session import LARGE_FILES, lent_settings, listing_per_core
 from bestiary.sources.folders import Folder, OwnFolder
 from bestiary.sources.inputs import FILE_STREAM_OPTIONS
-from bestiary.sources.scratch import materialize, write_parquet
+from bestiary.sources.scratch import materialize, short_lived_results, write_parquet
 
-_BATCH = "batch="
+_COMPACTED = "_compacted"
 _PENDING = "_pending"
 _WRITER = "_writer-"
 
@@ -31,27 +31,32 @@ _WRITER = "_writer-"
 class BatchFolder:
     """Numbered batches of files in any format."""
 
+    PREFIX = "batch="
+
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
 
+    def writers(self) -> set[str]:
+        """The job that has claimed the folder, if any."""
+        return {name.removeprefix(_WRITER) for name in self.folder.names() if name.startswith(_WRITER)}
+
     def claim(self, writer: str) -> None:
         """Create the folder for ``writer`` alone. Another would take this one's batch numbers for its own."""
-        others = {name for name in self.folder.names() if name.startswith(_WRITER)} - {_WRITER + writer}
-        if others:
-            owner = others.pop().removeprefix(_WRITER)
+        if others := self.writers() - {writer}:
+            owner = others.pop()
             raise RuntimeError(f"{self.folder.path} is written by {owner}; give {writer} another output folder")
         (self.folder / f"{_WRITER}{writer}").create()
 
     def location(self, batch: int) -> Folder:
-        return self.folder / f"{_BATCH}{batch}"
+        return self.folder / f"{self.PREFIX}{batch}"
 
     def has(self, batch: int) -> bool:
         return self.location(batch).exists()
 
     def batches(self, before: int | None = None) -> list[int]:
         """The committed batch numbers in ascending order, optionally only those below ``before``."""
-        numbers = (int(name.removeprefix(_BATCH)) for name in self.folder.names() if name.startswith(_BATCH))
+        numbers = (int(name.removeprefix(self.PREFIX)) for name in self.folder.names() if name.startswith(self.PREFIX))
         return sorted(number for number in numbers if before is None or number < before)
 
     def next_batch(self) -> int:
@@ -79,6 +84,9 @@ class BatchFolder:
 class AppendTable(BatchFolder):
     """A table whose rows are those of all its batches."""
 
+    # Columns of the schema by which each batch is split into folders.
+    PARTITION_BY: Sequence[str] = ()
+
     def __init__(self, folder: Folder, schema: str):
         super().__init__(folder)
         self.schema = schema
@@ -92,16 +100,40 @@ class AppendTable(BatchFolder):
         pending = OwnFolder(self.folder, _PENDING)
         try:
             declared = rows.to(StructType.fromDDL(self.schema))
-            if write_parquet(declared, pending / "rows", written="count(*)")["written"] and not self.has(batch):
+            measured = write_parquet(declared, pending / "rows", self.PARTITION_BY, written="count(*)")
+            if measured["written"] and not self.has(batch):
                 pending.move_entry("rows", self.location(batch))
         finally:
             pending.remove()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the batches ``before`` one, or of all. ``REFRESH TABLE`` extends a view of all."""
+        segments = self._segments()
+        merged_up_to = max(segments, default=-1)
         if before is None and self.folder.exists():
-            return self._scan([self.folder]).drop("batch")
-        return self.read_batches(self.batches(before)).drop("batch")
+            rows = self._scan([self.folder])
+        else:
+            rows = self.read_batches([batch for batch in self.batches(before) if batch > merged_up_to])
+        if segments:
+            merged = self._scan(list(segments.values()), self.folder / _COMPACTED).drop("up_to")
+            rows = rows.where(F.col("batch") > merged_up_to).unionByName(merged)
+            rows = rows if before is None else rows.where(F.col("batch") < before)
+        return rows.drop("batch")
+
+    def compact(self) -> None:
+        """Merge the batches since the last compaction into a segment of large files, which :meth:`read` then uses.
+
+        The batches themselves stay as they are, so streams over the table keep their place and see nothing twice.
+        """
+        merged_up_to = max(self._segments(), default=-1)
+        if batches := [batch for batch in self.batches() if batch > merged_up_to]:
+            rows = self.read_batches(batches).hint("rebalance", *self.PARTITION_BY)
+            with lent_settings(self.spark, LARGE_FILES), _Segments(self.folder).writing(batches[-1]) as segment:
+                rows.write.parquet(segment.path, partitionBy=list(self.PARTITION_BY))
+
+    def files(self) -> list[str]:
+        """The files that a reader of all rows opens."""
+        return self.read(before=self.next_batch()).inputFiles()
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some committed batches, with their ``batch`` number."""
@@ -113,15 +145,65 @@ class AppendTable(BatchFolder):
         reader = self.spark.readStream.options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
         return reader.schema(self.schema).parquet(self.folder.path)
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+    def _segments(self) -> dict[int, Folder]:
+        """The compacted segments, by the last batch that each holds."""
+        segments = _Segments(self.folder)
+        return {last: segments.location(last) for last in segments.batches()}
+
+    def _scan(self, folders: Sequence[Folder], base: Folder | None = None) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        reader = self.spark.read.schema(schema).option("basePath", (base or self.folder).path)
         with listing_per_core(self.spark):
             return reader.parquet(*(folder.path for folder in folders))
 
 
+class _Segments(BatchFolder):
+    PREFIX = "up_to="
+
+    def __init__(self, table: Folder):
+        super().__init__(table / _COMPACTED)
+
+
+class BucketedTable(AppendTable):
+    """State that is kept in hash buckets of one ``key`` column, so that looking keys up reads only their buckets."""
+
+    PARTITION_BY = ("bucket",)
+    BUCKETS = 32
+    COMPACT_EVERY = 64
+
+    def __init__(self, folder: Folder, schema: str, key: str):
+        super().__init__(folder, f"{schema}, bucket int")
+        self.key = key
+        self._bucket = F.expr(f"int(pmod(xxhash64({key}), {self.BUCKETS}))")
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        super().append(rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), batch)
+        if batch % self.COMPACT_EVERY == 0:
+            self.compact()
+
+    def read(self, before: int | None = None, scope: DataFrame | None = None) -> DataFrame:
+        """The rows ``before`` a batch, or only those whose key is in the stored rows ``scope``."""
+        rows = super().read(before)
+        if scope is not None:
+            touched = [bucket for (bucket,) in scope.select(self._bucket).distinct().collect()]
+            rows = restrict_to(rows.where(F.col("bucket").isin(touched)), scope.select(self.key))
+        return rows.drop("bucket")
+
+
+class Journal(AppendTable):
+    """Decisions that are committed in one step, and then carried out on other tables."""
+
+    def carry_out(self, step: Callable[[DataFrame, int], None]) -> None:
+        """Call ``step`` with the rows and number of each batch for which it hasn't finished. It must be repeatable."""
+        finished = self.folder / "_finished"
+        for batch in sorted(set(self.batches()) - set(map(int, finished.names()))):
+            with short_lived_results():
+                step(self.read_batches([batch]).drop("batch"), batch)
+            (finished / str(batch)).create()
+
+
 class CheckedTable(AppendTable):
     """An append table with a ``quarantine``, which holds the rows that it refused, partitioned by ``reason``."""
 

@@ -12,7 +12,7 @@ from bestiary.plans.extraction.documents import successful
 from bestiary.plans.extraction.listings import PAGE_ORDER, crawl_pages, generation_probes, usable_pages
 from bestiary.sources.inputs import stream_input
 from bestiary.sources.scratch import output_folder
-from bestiary.sources.tables import AppendTable, UpsertTable
+from bestiary.sources.tables import BucketedTable, UpsertTable
 from bestiary.streaming.consumers import Consumer, first_copies, run_consumers
 from bestiary.streaming.regrouping import RegroupedTable
 
@@ -94,19 +94,22 @@ def stream_crawl_sessions(
     root = output_folder(spark, output)
     schema = f"run_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, {_COUNTS_SCHEMA}"
     sessions = RegroupedTable(
-        facts=AppendTable(root / "state/busy_minutes", f"{schema}, minute timestamp_ntz"),
+        facts=BucketedTable(root / "state/busy_minutes", f"{schema}, minute timestamp_ntz", "run_id"),
         summarize=_busy_minutes,
-        group="run_id",
         derive=_sessions,
         result=UpsertTable(root / "crawl_sessions", schema, ["run_id", "session_start"]),
     )
     return sessions.follow(_requests(spark, data_dir, "run_id"), every)
 
 
+def _per_url(sightings: DataFrame) -> DataFrame:
+    per_url = sightings.groupBy("run_id", "url")
+    return per_url.agg(F.max("is_listed").alias("is_listed"), F.min("fetched_at").alias("fetched_at"))
+
+
 def _progress(sightings: DataFrame) -> DataFrame:
     return (
-        sightings.groupBy("run_id", "url")
-        .agg(F.max("is_listed").alias("is_listed"), F.min("fetched_at").alias("fetched_at"))
+        _per_url(sightings)
         .where("is_listed")
         .groupBy("run_id")
         .agg(
@@ -130,8 +133,8 @@ def stream_crawl_progress(
     sighting = "run_id bigint, url string, is_listed boolean, fetched_at timestamp_ntz"
     schema = "run_id bigint, listed bigint, fetched bigint, last_progress_at timestamp_ntz, done boolean"
     progress = RegroupedTable(
-        facts=AppendTable(root / "state/url_sightings", sighting),
-        group="run_id",
+        facts=BucketedTable(root / "state/url_sightings", sighting, "run_id"),
+        summarize=_per_url,
         derive=_progress,
         result=UpsertTable(root / "crawl_progress", schema, ["run_id"]),
     )
@@ -166,8 +169,7 @@ def stream_generation_alerts(
     probe = "site string, fetched_at timestamp_ntz, page_id bigint, declared bigint"
     schema = "page_id bigint, site string, changed_at timestamp_ntz, old_count bigint, new_count bigint"
     alerts = RegroupedTable(
-        facts=AppendTable(root / "state/generation_probes", probe),
-        group="site",
+        facts=BucketedTable(root / "state/generation_probes", probe, "site"),
         derive=_alerts,
         result=UpsertTable(root / "generation_alerts", schema, ["site", "page_id"]),
     )

@@ -17,7 +17,7 @@ from bestiary.plans.staging.feed import inserts, offered_rows, valid, with_ident
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import read_input, stream_input
 from bestiary.sources.scratch import materialize, output_folder
-from bestiary.sources.tables import AppendTable, UpsertTable
+from bestiary.sources.tables import AppendTable, BucketedTable, UpsertTable
 from bestiary.streaming.consumers import Consumer, run_consumers
 from bestiary.streaming.regrouping import RegroupedTable
 
@@ -49,9 +49,8 @@ def stream_staging_volume(
     root = output_folder(spark, output)
     counts = "entity string, interval_start timestamp_ntz, inserts bigint, deletes bigint"
     volume = RegroupedTable(
-        facts=AppendTable(root / "state/changes_per_file", f"{counts}, filename string"),
+        facts=BucketedTable(root / "state/changes_per_file", f"{counts}, filename string", "interval_start"),
         summarize=_changes_per_file,
-        group="interval_start",
         derive=_volume,
         result=UpsertTable(root / "metrics/staging_volume", f"{counts}, files bigint", _INTERVAL),
     )
@@ -78,7 +77,7 @@ class DistinctDocuments:
         arrived = materialize(
             with_identity(spread_batch(documents))
             .where("id IS NOT NULL")
-            .withColumns({"doc_id": F.col("id"), "fingerprint": json_fingerprint(F.col("data"))})
+            .withColumns({"doc_id": F.col("id"), "fingerprint": F.expr(json_fingerprint("data"))})
             .groupBy(*self.KEY)
             .agg(
                 F.min("change_id").alias("change_id"),

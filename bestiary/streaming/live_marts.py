@@ -25,7 +25,7 @@ from bestiary.model import (
 )
 from bestiary.operators.frames import no_rows, spread_batch, union_all
 from bestiary.operators.grid import zero_filled
-from bestiary.operators.joins import restrict_to, skew_join
+from bestiary.operators.joins import skew_join
 from bestiary.operators.parsing import with_parsed
 from bestiary.operators.ranking import latest
 from bestiary.plans.marts.distinct_counts import creature_kinds
@@ -34,7 +34,7 @@ from bestiary.plans.staging.feed import VERSION_ORDER, document_shape, inserts,
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import read_input, stream_input
 from bestiary.sources.scratch import materialize, output_folder
-from bestiary.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from bestiary.sources.tables import AppendTable, BucketedTable, SnapshotTable, UpsertTable
 from bestiary.streaming.consumers import Consumer, run_consumers
 
 
@@ -46,7 +46,8 @@ class LiveMoveCounts:
     """
 
     def __init__(self, root: Folder, dim_move: DataFrame, creature_move: DataFrame):
-        self.tallies = AppendTable(root / "state/move_tallies", "id bigint, name string, copies bigint, links bigint")
+        tally = "id bigint, name string, copies bigint, links bigint"
+        self.tallies = BucketedTable(root / "state/move_tallies", tally, "id")
         self.mart = SnapshotTable(root / "marts/move_counts")
         links = creature_move.groupBy(F.col("move_id").alias("id")).agg(F.count("*").alias("links"))
         self._stored = union_all([dim_move.selectExpr("id", "name", "1L AS copies"), links])
@@ -60,8 +61,8 @@ class LiveMoveCounts:
             touched = self.tallies.read_batches([batch]).select("id")
             parts = [
                 self.mart.read().selectExpr("move_name AS name", "creature_count"),
-                self._counts(restrict_to(self.tallies.read(), touched)),
-                self._counts(restrict_to(self.tallies.read(before=batch), touched), sign=-1),
+                self._counts(self.tallies.read(scope=touched)),
+                self._counts(self.tallies.read(before=batch, scope=touched), sign=-1),
             ]
             counts = union_all(parts).groupBy("name").agg(F.sum("creature_count").alias("creature_count"))
             self.mart.publish(move_mart(counts), batch)
@@ -121,55 +122,65 @@ class LiveStatTotals:
 class LiveTypeGenerationCounts:
     """Distinct creatures per type and generation, over the storage rows that have arrived so far.
 
-    A batch can only move the creatures that it mentions and those linked to an id that it gives a new
-    name. Their cells are counted with and without the batch, and the difference goes into the mart.
+    A batch can only move the creatures that it says something new about, and those linked to an id that it gives a
+    new name. Their cells are counted with and without the batch, and the difference goes into the mart. Only the
+    buckets of those creatures are read, except to find the creatures of a new name, which is rare.
     """
 
     SOURCES = (DIM_CREATURE, DIM_GENERATION, DIM_TYPE, CREATURE_GENERATION, CREATURE_TYPE)
     MART_SCHEMA = "type string, generation string, creature_count bigint"
 
     def __init__(self, root: Folder):
-        schema = "table_name string, id bigint, name string, creature_id bigint, type_id bigint, generation_id bigint"
-        self.rows = AppendTable(root / "state/type_generation_rows", schema)
+        fact = "table_name string, creature_id bigint, ref_id bigint"
+        self.facts = BucketedTable(root / "state/creature_facts", fact, "creature_id")
+        self.names = AppendTable(root / "state/type_generation_names", "table_name string, id bigint, name string")
         self.mart = SnapshotTable(root / "marts/type_generation_counts")
 
     def update(self, documents: DataFrame, batch: int) -> None:
-        # Sorted by table, the files let each table's readers skip the rows of the others.
-        arrived = valid(offered_rows(spread_batch(documents), *self.SOURCES)).sortWithinPartitions("table_name")
-        self.rows.append(arrived, batch)
-        if not self.rows.has(batch):
+        self._remember(materialize(valid(offered_rows(spread_batch(documents), *self.SOURCES))), batch)
+        if not (self.facts.has(batch) or self.names.has(batch)):
             return
-        after = self._tables(self.rows.read())
-        if self.rows.batches(before=batch):
-            before = self._tables(self.rows.read(before=batch))
-            moved = materialize(self._moved_creatures(before, self._tables(self.rows.read_batches([batch]))))
-            changes = [self._cells(after, 1, moved), self._cells(before, -1, moved), self.read(before=batch)]
+        if self.mart.batches(before=batch):
+            moved = materialize(self._moved_creatures(batch))
+            changes = [self._cells(1, None, moved), self._cells(-1, batch, moved), self.read(before=batch)]
         else:
-            changes = [self._cells(after, 1)]
-        axes = (after[f"dim_{kind}"].selectExpr(f"name AS {kind}") for kind in ("type", "generation"))
+            changes = [self._cells(1)]
+        names = self.names.read()
+        axes = (_of_table(names, f"dim_{kind}").selectExpr(f"name AS {kind}") for kind in ("type", "generation"))
         self.mart.publish(zero_filled(union_all(changes), *axes, "creature_count"), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.mart.read_or(no_rows(self.mart.spark, self.MART_SCHEMA), before)
 
-    def _tables(self, rows: DataFrame) -> dict[str, DataFrame]:
-        return {table.name: rows.where(f"table_name = '{table.name}'").select(*table.columns) for table in self.SOURCES}
-
-    @staticmethod
-    def _moved_creatures(before: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
-        moved = [new["dim_creature"].selectExpr("id AS creature_id")]
-        for kind in ("type", "generation"):
-            renamed = new[f"dim_{kind}"].subtract(before[f"dim_{kind}"]).selectExpr(f"id AS {kind}_id")
-            moved.append(skew_join(before[f"creature_{kind}"], renamed, [f"{kind}_id"], "left_semi"))
-            moved.append(new[f"creature_{kind}"])
+    def _remember(self, rows: DataFrame, batch: int) -> None:
+        """Append the names and the facts about creatures that no earlier batch has brought."""
+        is_name = F.col("table_name").isin(DIM_GENERATION.name, DIM_TYPE.name)
+        names = rows.where(is_name).select("table_name", "id", "name").subtract(self.names.read(before=batch))
+        facts = rows.where(~is_name).selectExpr(
+            "table_name", "coalesce(creature_id, id) AS creature_id", "coalesce(type_id, generation_id, id) AS ref_id"
+        )
+        new = facts.distinct()
+        if self.facts.batches(before=batch):
+            new = new.join(self.facts.read(before=batch, scope=facts), facts.columns, "left_anti")
+        writes = [partial(self.names.append, names, batch), partial(self.facts.append, new, batch)]
+        run_together(rows.sparkSession, writes)
+
+    def _moved_creatures(self, batch: int) -> DataFrame:
+        moved = [self.facts.read_batches([batch])] if self.facts.has(batch) else []
+        if self.names.has(batch):
+            link = "replace(table_name, 'dim_', 'creature_') AS table_name", "id AS ref_id"
+            named = self.names.read_batches([batch]).selectExpr(*link)
+            moved.append(skew_join(self.facts.read(before=batch), named, named.columns, "left_semi"))
         return union_all(moved).select("creature_id").distinct()
 
-    @staticmethod
-    def _cells(tables: dict[str, DataFrame], sign: int, creatures: DataFrame | None = None) -> DataFrame:
+    def _cells(self, sign: int, before: int | None = None, creatures: DataFrame | None = None) -> DataFrame:
+        facts, names = self.facts.read(before, creatures), self.names.read(before)
         if creatures is not None:
-            keys = {"dim_creature": "id", "creature_type": "creature_id", "creature_generation": "creature_id"}
-            own = {name: skew_join(tables[name], creatures.toDF(key), [key], "left_semi") for name, key in keys.items()}
-            tables = {**tables, **own}
+            facts = materialize(facts)
+        tables = {"dim_creature": _of_table(facts, "dim_creature").selectExpr("creature_id AS id")}
+        for kind in ("type", "generation"):
+            links = _of_table(facts, f"creature_{kind}").withColumnRenamed("ref_id", f"{kind}_id")
+            tables |= {f"dim_{kind}": _of_table(names, f"dim_{kind}"), f"creature_{kind}": links}
         return (
             creature_kinds(tables)
             .withColumn("type", F.explode("types"))
@@ -177,6 +188,10 @@ class LiveTypeGenerationCounts:
         )
 
 
+def _of_table(rows: DataFrame, name: str) -> DataFrame:
+    return rows.where(F.col("table_name") == name).drop("table_name")
+
+
 def _staged(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
     return inserts(stream_input(spark, data_dir, "staged_docs"), *entities).select("entity", "data", *VERSION_ORDER)
 

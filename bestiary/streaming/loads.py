@@ -40,7 +40,8 @@ def storage_load(documents: DataFrame, storage: Storage, tables: Sequence[Storag
     return Consumer(documents, partial(storage.load, tables), storage.table(tables[0]).folder)
 
 
-def _feed_load(data_dir: str, storage: Storage, tables: Sequence[StorageTable], job: str) -> Consumer:
+def feed_load(data_dir: str, storage: Storage, tables: Sequence[StorageTable], job: str) -> Consumer:
+    """A :func:`storage_load` of the documents in ``staged_docs``."""
     feed = inserts(stream_input(storage.root.spark, data_dir, "staged_docs"), *(table.entity for table in tables))
     return storage_load(feed.select("change_id", "entity", "data"), storage, tables, job)
 
@@ -52,7 +53,7 @@ def load_entities(spark: SparkSession, data_dir: str, output: str | None = None,
     all five tables. The result has every loaded row with its ``change_id`` and ``entity``.
     """
     storage = Storage(output_folder(spark, output))
-    run_consumers([_feed_load(data_dir, storage, ENTITY_TABLES, "load_entities")], every)
+    run_consumers([feed_load(data_dir, storage, ENTITY_TABLES, "load_entities")], every)
     return union_all(
         storage.table(table).read().selectExpr("change_id", f"'{table.entity}' AS entity", "id", "name")
         for table in ENTITY_TABLES
@@ -64,7 +65,7 @@ def _load_links(
 ) -> DataFrame:
     """Run one link load and return its rows, each with its generated ``id`` and its place in the feed."""
     storage = Storage(output_folder(spark, output))
-    run_consumers([_feed_load(data_dir, storage, [table], f"load_{table.name}s")], every)
+    run_consumers([feed_load(data_dir, storage, [table], f"load_{table.name}s")], every)
     return storage.table(table).read().select("change_id", "position", "id", *table.columns)
 
 
@@ -84,7 +85,7 @@ def load_creature_types(
     """Flatten new staged type documents into a link for each creature of the type.
 
     Each element of ``creature`` gives a row if both its creature's id and the document's are integers.
-    Links are written by the task that read them and never grouped by type, since a few types hold them all.
+    Links are never grouped by type, since a few types hold them all, and a very long list is shared among tasks.
     """
     return _load_links(CREATURE_TYPE, spark, data_dir, output, every)
 
@@ -119,7 +120,7 @@ def refresh_storage(
     many distinct entities or links these are. Pass ``every="5 minutes"`` to keep the loads running.
     """
     storage = Storage(output_folder(spark, output))
-    loads = [_feed_load(data_dir, storage, [table], "refresh_storage") for table in STORAGE_TABLES]
+    loads = [feed_load(data_dir, storage, [table], "refresh_storage") for table in STORAGE_TABLES]
     copies = [partial(storage.seed, table, read_input(spark, data_dir, table.name)) for table in STORED_TABLES]
     run_together(spark, copies)
     run_consumers(loads, every)

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from bestiary.operators.joins import restrict_to
 from bestiary.sources.scratch import materialize
-from bestiary.sources.tables import AppendTable, UpsertTable
+from bestiary.sources.tables import BucketedTable, UpsertTable
 from bestiary.streaming.consumers import Consumer, run_consumers
 
 Step = Callable[[DataFrame], DataFrame]
@@ -20,12 +19,11 @@ class RegroupedTable:
     """A ``result`` that is kept equal to ``derive`` of all ``facts`` so far.
 
     Each batch of a stream is added to the facts, after ``summarize`` has shrunk it, if there is one. ``derive``
-    must treat each value of the column ``group`` by itself, because it is run only on the groups that a batch
-    touched, whose result rows it replaces.
+    must treat each value of the facts' key by itself, because it is run only on the groups that a batch touched,
+    whose result rows it replaces. Only the buckets of those groups are read.
     """
 
-    facts: AppendTable
-    group: str
+    facts: BucketedTable
     derive: Step
     result: UpsertTable
     summarize: Step | None = None
@@ -42,5 +40,5 @@ class RegroupedTable:
         if not self.facts.batches(before=batch):
             self.result.upsert(self.derive(self.facts.read()), batch)
             return
-        touched = materialize(self.facts.read_batches([batch]).select(self.group).distinct())
-        self.result.replace(touched, self.derive(restrict_to(self.facts.read(), touched)), batch)
+        touched = materialize(self.facts.read_batches([batch]).select(self.facts.key).distinct())
+        self.result.replace(touched, self.derive(self.facts.read(scope=touched)), batch)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.concurrency import run_together
+from bestiary.functions.json_numbers import unboxed_json
 from bestiary.model import ENTITIES
 from bestiary.operators.frames import union_all
 from bestiary.plans.staging.files import first_writes, split_files
+from bestiary.session import exact_variants
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import stream_input
 from bestiary.sources.json_arrays import stream_file_writes
@@ -18,13 +20,15 @@ from bestiary.sources.scratch import output_folder
 from bestiary.sources.tables import AppendTable, CheckedTable, append_checked
 from bestiary.streaming.consumers import Consumer, run_consumers
 
-STAGED_SCHEMA = "filename string, position int, doc_id bigint, data string, amnd_user string, amnd_date timestamp_ntz"
+STAGED_SCHEMA = """
+    filename string, position int, doc_id bigint, data variant, amnd_user string, amnd_date timestamp_ntz,
+    content string"""
 
 
 class Staging:
     """The six staging tables under ``root``, and the ``history`` of the paths that the loader has seen.
 
-    A table's quarantine has a row for each broken file, with its whole content as ``data``.
+    A table's quarantine has a row for each broken file, and only there is ``content`` filled.
     """
 
     def __init__(self, root: Folder):
@@ -39,12 +43,13 @@ class Staging:
 
     def stage(self, writes: DataFrame, batch: int) -> None:
         """Load the first write of each path that no earlier batch has seen, even if that write is broken."""
-        files = first_writes(writes).join(self.history.read(before=batch), "path", "left_anti")
+        files = first_writes(writes, loaded=self.history.read(before=batch))
         documents = split_files(files).selectExpr(
             "*", "path AS filename", "current_user() AS amnd_user", "localtimestamp() AS amnd_date"
         )
         load = partial(append_checked, documents, "entity", self.tables, batch)
-        run_together(writes.sparkSession, [load, partial(self.history.append, files, batch)])
+        with exact_variants(writes.sparkSession):
+            run_together(writes.sparkSession, [load, partial(self.history.append, files, batch)])
 
     def stream(self, *entities: str) -> DataFrame:
         """Some staging tables' documents as a stream, for a consumer of its own."""
@@ -66,8 +71,10 @@ def stage_landed_files(
 
     Files that are already there are loaded first. A path is loaded once, so a refresh needs a new name.
     Content that isn't one JSON array is quarantined whole, and paths that end in no entity's name are
-    ignored. Each row gets its file name, its position in the file, the loading user and the load time.
+    ignored. Each row gets its file name, its position in the file, the loading user and the load time. The
+    tables hold each element as a VARIANT, and the result gives it as JSON text of equal value.
     """
     staging = Staging(output_folder(spark, output))
     run_consumers([staging.consumer(landing_stream(spark, data_dir, landing))], every)
-    return staging.read().select("filename", "position", "entity", "doc_id", "data", "amnd_user", "amnd_date")
+    data = f"{unboxed_json('data')} AS data"
+    return staging.read().selectExpr("filename", "position", "entity", "doc_id", data, "amnd_user", "amnd_date")

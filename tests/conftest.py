@@ -61,6 +61,8 @@ def configure(spark: SparkSession) -> Iterator:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables, at a size where every job has something to find."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", returncode=pytest.ExitCode.USAGE_ERROR)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -37,7 +37,7 @@ from bestiary.plans.extraction.response_checks import (
 from bestiary.plans.extraction.run import Extraction, extract_run
 from bestiary.plans.extraction.shapes import schema_profile
 from bestiary.sources.inputs import read_input
-from bestiary.sources.tables import BatchFolder, SnapshotTable
+from bestiary.sources.tables import SnapshotTable
 from tests.support import plain
 from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import SITE, START, dumps, url
@@ -92,7 +92,7 @@ def test_processing_lands_and_returns_each_accepted_document(run):
 
     reductions = list(plain.reductions(run.data_dir))
     accepted = Counter((row.run_id, row.endpoint, plain.frozen(kept)) for row, kept, _ in reductions if kept)
-    assert landed_documents(BatchFolder(run.output / "processed").newest().path) == accepted
+    assert landed_documents((run.output / "processed").path) == accepted
     assert SnapshotTable(run.output / "quarantine/documents").read().count() == len(reductions) - accepted.total()
 
 
@@ -150,7 +150,7 @@ def test_rerun_replaces_manifests_and_quarantine(spark, tmp_path, output):
     add_rows(data_dir, "listing_pages", [page(2, 5), page(3, 6, status=500)])
     fetch_manifests(spark, data_dir, output.path)
 
-    manifests = read_manifests(BatchFolder(output / "manifests").newest())
+    manifests = read_manifests(output / "manifests")
     assert_same_rows(manifests, [(1, "stat", 0, 0, "a", url("stat", 5))])
     rejects = SnapshotTable(output / "quarantine/listing_pages").read()
     assert_same_rows(rejects.select("page_id", "reason"), [(2, "no_url"), (3, "failed_request")])
@@ -159,7 +159,7 @@ def test_rerun_replaces_manifests_and_quarantine(spark, tmp_path, output):
 def test_missing_documents_are_written_as_manifests(spark, tmp_path, output):
     data_dir = write_tables(tmp_path, listing_pages=[page(1, 1, 2)], api_responses=[response(1, 1)])
     missing_documents(spark, data_dir, output.path)
-    manifests = read_manifests(BatchFolder(output / "retry_manifests").newest())
+    manifests = read_manifests(output / "retry_manifests")
     assert_same_rows(manifests.select("run_id", "endpoint", "url"), [(1, "stat", url("stat", 2))])
 
 
@@ -172,3 +172,40 @@ def test_single_days_are_logged_and_stored_once(spark, odd_dir, output, caplog):
             assert_same_rows(checked, [row for row in counts if row[1] == day])
     assert caplog.text.count("daily checks answered") == 3
     assert_same_rows(generation_counts(output).read(), [row for row in counts if row[1] in days])
+
+
+def test_resumed_extraction_shows_only_the_latest_answers(spark, tmp_path, output):
+    responses = [response(n, n, name="old") for n in (1, 2, 3)]
+    data_dir = write_tables(tmp_path, listing_pages=[page(1, 1, 2, 3)], api_responses=responses)
+    extract_run(spark, data_dir, output.path)
+    for newer in (response(4, 1, name="new"), response(5, 2)):
+        add_rows(data_dir, "api_responses", [newer])
+        assert_same_rows(extract_run(spark, data_dir, output.path), plain.reconciliation(data_dir))
+        accepted = Counter((1, "stat", plain.frozen(kept)) for _, kept, _ in plain.reductions(data_dir) if kept)
+        assert landed_documents((output / "landing").path) == accepted
+
+
+def test_rerun_replaces_the_processed_files(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path, api_responses=[response(1, 1, name="old")])
+    process_documents(spark, data_dir, output.path)
+    add_rows(data_dir, "api_responses", [response(2, 1, name="new")])
+    process_documents(spark, data_dir, output.path)
+    assert landed_documents((output / "processed").path) == {(1, "stat", plain.frozen({"id": 1, "name": "new"})): 1}
+
+
+def test_profile_reaches_any_depth(spark, tmp_path):
+    body = '{"a":[' * 120 + '"]}"' + "]}" * 120
+    data_dir = write_tables(tmp_path, api_responses=[(1, 1, "stat", "/1/", START, 200, body)])
+    profile = schema_profile(spark, data_dir)
+    assert profile.count() == 240
+    assert_same_rows(profile.where("kind = 'string'").select("path"), [(".".join(["a[]"] * 120),)])
+
+
+def test_retries_are_counted_by_their_first_failure(spark, tmp_path):
+    attempts = [("/1/", 0, 429), ("/1/", 30, 200), ("/2/", 0, 429), ("/3/", 0, None), ("/3/", 5, 500), ("/4/", 0, 200)]
+    rows = [
+        (number, 1, "stat", link, START + dt.timedelta(seconds=delay), status, None)
+        for number, (link, delay, status) in enumerate(attempts)
+    ]
+    outcomes = retry_outcomes(spark, write_tables(tmp_path, api_responses=rows + rows[:1]))
+    assert_same_rows(outcomes, [("stat", 429, 2, 1, 1, 30.0), ("stat", None, 1, 1, 0, None)])

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from bestiary.streaming import sql
 from bestiary.streaming.crawl_monitors import (
@@ -91,3 +94,35 @@ def test_late_probe_takes_over_an_alert(spark, tmp_path, output):
     assert_same_rows(stream_generation_alerts(spark, data_dir, output.path).select("page_id"), [(3,)])
     add_rows(data_dir, "listing_pages", [probe(2, 9)])
     assert_same_rows(stream_generation_alerts(spark, data_dir, output.path).select("page_id"), [(2,)])
+
+
+def spoil_other_buckets(state: str, key: str, kept: int) -> None:
+    """Make every file unreadable, for the test, whose bucket doesn't hold the ``kept`` key."""
+    others = [path for path in Path(state).rglob("*.parquet") if kept not in pq.read_table(path)[key].to_pylist()]
+    assert len(others) > 5
+    for path in others:
+        path.write_bytes(b"spoiled")
+
+
+def test_late_link_reads_only_the_bucket_of_its_creature(spark, tmp_path, output):
+    links = [{"creature": {"id": n}} for n in range(20)]
+    documents = [
+        *(change(n, "creature", id=n, name="moth") for n in range(20)),
+        change(20, "type", id=2, name="mist", creature=links[1:]),
+        change(21, "creature-species", generation={"id": 3}, varieties=links),
+        change(22, "generation", id=3, name="era-3"),
+    ]
+    data_dir = write_tables(tmp_path, staged_docs=documents)
+    assert_same_rows(stream_type_generation_counts(spark, data_dir, output.path), [("mist", "era-3", 19)])
+    spoil_other_buckets((output / "state/creature_facts").path, "creature_id", 0)
+    add_rows(data_dir, "staged_docs", [change(-1, "type", id=2, name="mist", creature=links[:1])])
+    assert_same_rows(stream_type_generation_counts(spark, data_dir, output.path), [("mist", "era-3", 20)])
+
+
+def test_late_response_reads_only_the_bucket_of_its_run(spark, tmp_path, output):
+    body = dumps({"count": 1, "results": [{"url": "/a/1/"}]})
+    data_dir = write_tables(tmp_path, listing_pages=[(n, n, SITE, "stat", 0, 20, START, 200, body) for n in range(20)])
+    stream_crawl_progress(spark, data_dir, output.path)
+    spoil_other_buckets((output / "state/url_sightings").path, "run_id", 7)
+    add_rows(data_dir, "api_responses", [(1, 7, "stat", "/a/1/", START, 200, None)])
+    assert_same_rows(stream_crawl_progress(spark, data_dir, output.path).where("done").select("run_id"), [(7,)])

@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from bestiary.model import CREATURE_STAT, DIM_CREATURE, LINK_TABLES
+from bestiary.model import CREATURE_STAT, CREATURE_TYPE, DIM_CREATURE, LINK_TABLES
 from bestiary.plans.storage.tables import Storage
 from bestiary.streaming import sql
 from bestiary.streaming.loads import (
@@ -18,7 +18,7 @@ from bestiary.streaming.loads import (
     refresh_storage,
 )
 from tests.support.failures import stop_after_commits
-from tests.support.odd_catalogue import START
+from tests.support.odd_catalogue import START, dumps
 from tests.support.results import assert_matches_sql, assert_same_rows, query
 from tests.support.runs import for_job, for_jobs, on_datasets
 from tests.support.tables import add_rows, visible_files, write_tables
@@ -89,3 +89,14 @@ def test_second_writer_of_a_table_is_refused(spark, empty_dir, output):
     load_entities(spark, empty_dir, output.path)
     with pytest.raises(RuntimeError, match="is written by load_entities"):
         refresh_storage(spark, empty_dir, output.path)
+
+
+def test_very_long_list_is_written_by_several_tasks(spark, tmp_path, output):
+    members = [{"creature": {"id": 7919 * position}} for position in range(150_000)]
+    changes = [change(1, "type", dumps({"id": 3, "creature": [*members, None]}))]
+    changes += [change(2, "type", dumps({"id": 4, "creature": members[:2]}))]
+    links = load_creature_types(spark, write_tables(tmp_path, staged_docs=changes), output.path)
+    counts = "count(DISTINCT id)", "count(DISTINCT type_id, position)", "count_if(creature_id = 7919 * position)"
+    assert_same_rows(links.selectExpr("count(*)", *counts), [(150_002,) * 4])
+    assert links.where("type_id = 3").selectExpr("input_file_name()").distinct().count() > 1
+    assert_same_rows(Storage(output).table(CREATURE_TYPE).quarantine.read().select("position"), [(150_000,)])

@@ -21,7 +21,7 @@ from bestiary.sources.tables import SnapshotTable
 from bestiary.streaming.staging import Staging, stage_landed_files
 from tests.support import plain
 from tests.support.failures import stop_after_commits
-from tests.support.odd_catalogue import START
+from tests.support.odd_catalogue import START, dumps
 from tests.support.results import assert_matches_sql, assert_same_rows
 from tests.support.runs import for_job, for_jobs, on_datasets
 from tests.support.tables import add_rows, read_rows, write_tables
@@ -52,6 +52,7 @@ def test_history_is_the_same_when_a_resource_spans_several_tasks(spark, odd_dir,
     assert_matches_sql(job(spark, odd_dir), odd_dir, statement)
 
 
+@on_datasets("sample", "odd", "empty", "staggered")
 @for_job(stage_landed_files)
 def test_staging_holds_every_element_with_its_value(run):
     expected = plain.staged_elements(run.data_dir)
@@ -72,7 +73,7 @@ def test_restart_loads_no_path_twice(spark, tmp_path, output, commits):
 
     assert_same_rows(job().select("filename", "doc_id"), [("move.json", 1), ("new/type.json", 2)])
     broken = Staging(output).tables["type"].quarantine.read()
-    assert_same_rows(broken.select("filename", "data", "reason"), [("type.json", "[{", "not_one_array")])
+    assert_same_rows(broken.select("filename", "content", "reason"), [("type.json", "[{", "not_one_array")])
 
 
 def test_landing_folder_is_backfilled_and_then_followed(spark, tmp_path, empty_dir, output):
@@ -97,3 +98,45 @@ def test_compaction_quarantines_documents_without_an_id(run):
     unidentified = (row for row in inserts if plain.integer(plain.at(plain.loads(row.data), "id")) is None)
     expected = [(row.change_id, row.data, True) for row in unidentified]
     assert_same_rows(quarantined.selectExpr("change_id", "data", "reason IS NOT NULL"), expected)
+
+
+def test_numbers_keep_their_value_and_a_repeated_key_spoils_no_sibling(spark, tmp_path):
+    numbers = f'{{"id": 1, "n": [1.00000000000000000001, 1e400, -1E-400, {"7" * 45}, 0.12345678901234567891e5, 2e3]}}'
+    content = f'[{numbers}, {{"id": 2, "name": "1e400 \\" 1e400"}}, {{"id": 3, "x": 1, "x": 2}}]'
+    data_dir = write_tables(tmp_path, landed_files=[(1, "move.json", START, content)])
+    staged = stage_landed_files(spark, data_dir).orderBy("position").collect()
+    assert [plain.loads(row.data) for row in staged] == plain.loads(content, list)
+    assert_same_rows(file_load_history(spark, data_dir).select("outcome", "documents"), [("loaded", 3)])
+
+
+def test_file_larger_than_a_variant_is_staged(spark, tmp_path, empty_dir):
+    (tmp_path / "stat.json").write_text(dumps([{"id": n, "name": "x" * 2**20} for n in range(130)]))
+    staged = stage_landed_files(spark, empty_dir, landing=str(tmp_path))
+    assert_same_rows(staged.select("doc_id"), [(n,) for n in range(130)])
+
+
+def test_preview_counts_each_files_valid_and_rejected_rows(spark, tmp_path):
+    moves = [{"id": 1, "name": "a", "learned_by_creature": [{"id": 5}]}, {"id": 2, "learned_by_creature": [{}, {}]}]
+    writes = [(1, "move.json", START, dumps(moves)), (2, "move.json", START, "[]")]
+    data_dir = write_tables(tmp_path, landed_files=writes)
+    expected = [("move.json", "dim_move", 1, 1, 1), ("move.json", "creature_move", 1, 2, 1)]
+    assert_same_rows(file_load_preview(spark, data_dir), expected)
+
+
+def test_deletion_cancels_only_what_came_before_it(spark, tmp_path):
+    def change(change_id: int, change_type: str, move_id: int, *learners: int) -> tuple:
+        document = {"id": move_id, "name": "gust", "learned_by_creature": [{"id": n} for n in learners]}
+        return change_id, "move", change_type, dumps(document), None, None, START
+
+    data_dir = write_tables(
+        tmp_path,
+        dim_move=[(1, "gust")],
+        creature_move=[(10, 5, 1), (11, 6, 1)],
+        staged_docs=[
+            *(change(1, "DELETE", 1, 5, 6), change(2, "INSERT", 1, 5)),
+            *(change(3, "DELETE", 2), change(4, "INSERT", 2)),
+            *(change(5, "INSERT", 3), change(6, "DELETE", 3)),
+        ],
+    )
+    expected = [("creature_move", None, None, 6, 1, None, 1), ("dim_move", 3, "gust", None, None, None, 1)]
+    assert_same_rows(retracted_rows(spark, data_dir), expected)

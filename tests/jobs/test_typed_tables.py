@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
-from bestiary.plans.extraction import typed_tables
-from bestiary.plans.extraction.document_types import MIN_VALUES
+from bestiary.plans.extraction.document_types import OTHER_KEYS
 from bestiary.plans.extraction.typed_tables import TypedTables, evolve_document_schemas
 from tests.support import plain
 from tests.support.odd_catalogue import START
@@ -15,8 +14,8 @@ from tests.support.runs import for_job
 from tests.support.tables import add_rows, read_rows, write_tables
 
 
-def responses(first_id: int, documents: list[dict]) -> list[tuple]:
-    return [(n, 1, "move", f"/{n}/", START, 200, json.dumps(body)) for n, body in enumerate(documents, first_id)]
+def responses(first_id: int, documents: list[dict], endpoint: str = "move") -> list[tuple]:
+    return [(n, 1, endpoint, f"/{n}/", START, 200, json.dumps(body)) for n, body in enumerate(documents, first_id)]
 
 
 @for_job(evolve_document_schemas)
@@ -34,33 +33,40 @@ def test_table_widens_and_keeps_its_older_documents(spark, tmp_path, output):
     new = {"power": 40.5, "target": "all", "tags": [{"a": False, "b": "x"}], "flavour": "sweet"}
     data_dir = write_tables(tmp_path, api_responses=responses(0, [old]))
     evolve_document_schemas(spark, data_dir, output.path)
-    add_rows(data_dir, "api_responses", responses(0, [old] + [new] * MIN_VALUES))
+    add_rows(data_dir, "api_responses", responses(0, [old, new]))
     log = evolve_document_schemas(spark, data_dir, output.path)
 
     widenings = log.where("change = 'widened'").select("field", "old_type", "new_type")
-    assert_same_rows(widenings, [("power", "bigint", "double"), ("target", "object", "string")])
-    tables = TypedTables(output)
-    documents = tables.read(tables.established()["move"]).select("document.*")
+    assert_same_rows(widenings, [("power", "bigint", "double"), ("target", "object", "variant")])
+    documents = TypedTables(output).read("move").select("document.*")
     assert set(documents.columns) == set(new)
     assert_same_rows(
-        documents.select(*new),
-        [(40.0, '{"slot":1}', [(True, None)], None)] + [(40.5, "all", [(False, "x")], "sweet")] * MIN_VALUES,
+        documents.selectExpr("power", "to_json(target)", "tags", "flavour"),
+        [(40.0, '{"slot":1}', [(True, None)], None), (40.5, '"all"', [(False, "x")], "sweet")],
     )
 
 
-def test_stray_value_is_rescued_and_widens_nothing(spark, tmp_path, output):
-    stray = {"id": 2, "power": {"value": 90}}
-    data_dir = write_tables(tmp_path, api_responses=responses(0, [{"id": 1, "power": 40}] * 2 + [stray]))
-    log = evolve_document_schemas(spark, data_dir, output.path)
-    assert_same_rows(log.select("field", "new_type"), [("id", "bigint"), ("power", "bigint")])
-    tables = TypedTables(output)
-    documents = tables.read(tables.established()["move"]).select("document.id", "document.power", "rescued")
-    assert_same_rows(documents, [(1, 40, None), (1, 40, None), (2, None, json.dumps(stray))])
+def test_schema_is_the_same_in_one_batch_and_in_three(spark, tmp_path, output):
+    rows = responses(0, [{"power": 40}] * 200 + [{"power": 40.5}, {"power": None, "tags": [[1]]}])
+    at_once = evolve_document_schemas(spark, write_tables(tmp_path / "all", api_responses=rows), (output / "one").path)
+    data_dir = write_tables(tmp_path / "parts")
+    for part in (rows[201:], rows[:200], rows[200:201]):
+        add_rows(data_dir, "api_responses", part)
+        in_parts = evolve_document_schemas(spark, data_dir, (output / "three").path)
+    assert_same_rows(in_parts, at_once.collect())
+    for name in ("one", "three"):
+        documents = TypedTables(output / name).read("move").select("document.*")
+        assert documents.dtypes == [("power", "double"), ("tags", "array<array<bigint>>")]
+        assert_same_rows(documents.selectExpr("count(*)", "sum(power)"), [(202, 8040.5)])
 
 
-def test_keys_used_as_data_leave_the_common_fields_typed_and_lose_nothing(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(typed_tables, "MAX_PATHS", 2)
-    rows = responses(0, [{"id": n, "power": 5, str(n): True} for n in range(4)])
+def test_keys_used_as_data_leave_other_fields_and_endpoints_typed_and_lose_nothing(spark, tmp_path, output):
+    moves = [{"id": n, "ID": "clash", **{f"key{5100 * n + key}": key for key in range(5100)}} for n in range(2)]
+    rows = responses(0, moves) + responses(2, [{"id": 1, "name": "vigor"}], "stat") + responses(3, [{}], "type")
     log = evolve_document_schemas(spark, write_tables(tmp_path, api_responses=rows), output.path)
-    assert_same_rows(log.select("field", "typed_documents"), [("id", 4), ("power", 4)])
-    assert_same_rows(TypedTables(output).untyped.read().select("body"), [row[-1:] for row in rows])
+    assert_same_rows(log.where("endpoint = 'stat'").select("field", "new_type"), [("id", "bigint"), ("name", "string")])
+    tables = TypedTables(output)
+    assert_same_rows(tables.read("stat").select("document.*"), [(1, "vigor")])
+    kept = tables.read("move").selectExpr("document.id", f"size(document.{OTHER_KEYS})")
+    assert_same_rows(kept, [(0, 5101), (1, 5101)])
+    assert tables.read("type").count() == 1

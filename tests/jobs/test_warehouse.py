@@ -13,7 +13,7 @@ from bestiary.plans.warehouse import Warehouse, build_warehouse, crawl_to_marts
 from bestiary.sources.folders import Folder
 from tests.support import plain
 from tests.support.failures import stop_after_commits
-from tests.support.odd_catalogue import START, dumps
+from tests.support.odd_catalogue import START, dumps, url
 from tests.support.results import assert_same_rows, query
 from tests.support.runs import for_job
 from tests.support.tables import add_rows, visible_files, write_tables
@@ -88,3 +88,23 @@ def test_crawl_stopped_in_every_stage_repeats_no_rows(spark, odd_dir, tmp_path,
     for commits in (2, 4, 8):
         stop_after_commits(commits, output, job)
     assert_same_rows(job(), marts_per_run(odd_dir, tmp_path))
+
+
+def test_fraction_is_no_id_whatever_else_the_document_holds(spark, tmp_path):
+    types = [{"id": 1, "name": "whole"}] * 5000 + [{"id": 9.0, "name": "v.20240301"}, {"id": 7.0, "name": "plain"}]
+    data_dir = write_tables(tmp_path, landed_files=[(1, "type.json", START, dumps(types))])
+    assert_same_rows(build_warehouse(spark, data_dir).select("mart", "name"), [("a", "whole")])
+
+
+def test_resumed_crawl_takes_newer_answers_good_or_bad(spark, tmp_path, output):
+    def answer(response_id: int, type_id: int, **document: object) -> tuple:
+        body = dumps({"id": type_id, "creature": [], **document})
+        return response_id, 1, "type", url("type", type_id), START, 200, body
+
+    first = [answer(1, 1, name="old"), answer(2, 2, name="spoiled later"), answer(3, 3, name="unchanged")]
+    data_dir = write_tables(tmp_path, api_responses=first)
+    job = partial(crawl_to_marts, spark, data_dir, output.path)
+    job()
+    add_rows(data_dir, "api_responses", [answer(4, 1, name="new"), answer(5, 2)])
+    stop_after_commits(2, output, job)
+    assert_same_rows(job().select("mart", "name"), [("a", "new"), ("a", "unchanged")])

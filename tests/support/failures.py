@@ -8,10 +8,10 @@ from unittest.mock import patch
 
 import pytest
 
-from bestiary.sources.folders import Folder, OwnFolder
+from bestiary.sources.folders import Folder
 
 _MESSAGE = "stopped by the test"
-_rename = OwnFolder._rename
+_rename = Folder._rename
 
 # For each output folder that is to be stopped, a countdown of the commits that it has left.
 _countdowns: dict[str, Iterator[int]] = {}
@@ -19,7 +19,7 @@ _countdowns: dict[str, Iterator[int]] = {}
 
 def stoppable_commits():
     """A context in which :func:`stop_after_commits` works, for several output folders at a time."""
-    return patch.object(OwnFolder, "_rename", _rename_until_stopped)
+    return patch.object(Folder, "_rename", _rename_until_stopped)
 
 
 def stop_after_commits(commits: int, output: Folder, job: Callable[[], object]) -> None:
@@ -32,7 +32,7 @@ def stop_after_commits(commits: int, output: Folder, job: Callable[[], object])
         del _countdowns[output.path]
 
 
-def _rename_until_stopped(folder: OwnFolder, source: Folder, target: Folder) -> None:
+def _rename_until_stopped(folder: Folder, source: Folder, target: Folder) -> None:
     countdowns = (countdown for root, countdown in list(_countdowns.items()) if target.path.startswith(f"{root}/"))
     left = next(map(next, countdowns), 1)
     if left >= 0:

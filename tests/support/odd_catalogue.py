@@ -13,6 +13,8 @@ from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from itertools import count
 
+from tests.support.plain import loads, offered_rows
+
 # Shortly before North America skips an hour, which zoneless times mustn't notice.
 START = dt.datetime(2024, 3, 10, 1, 50)
 SITE = "https://fauna.example/api/v2/"
@@ -59,13 +61,14 @@ def url(endpoint: str, resource_id: int, site: str = SITE) -> str:
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
-    return {
+    tables = {
         "listing_pages": _with_repeats(rng, _listing_pages(rng)),
         "api_responses": _with_repeats(rng, _api_responses(rng)),
         "landed_files": _with_repeats(rng, _landed_files(rng)),
         "staged_docs": _staged_docs(rng),
         **_storage(rng),
     }
+    return tables | {"repaired_docs": _with_repeats(rng, _repairs(rng, tables["staged_docs"])), **_audits(rng, tables)}
 
 
 _IDS = {
@@ -235,3 +238,36 @@ def _storage(rng: random.Random) -> dict[str, list[tuple]]:
         named = [(resource_id, rng.choice(NAMES)) for resource_id in _with_repeats(rng, list(ids))]
         tables[f"dim_{kind}"] = _with_repeats(rng, named)
     return tables
+
+
+def _repairs(rng: random.Random, changes: list[tuple]) -> list[tuple]:
+    """Repairs that mend, spoil or garble changes of any kind, several for most, and one for no change."""
+    rows = [(0, -1, START, "{}")]
+    known = [change for change in changes if change[1] in _IDS]
+    for repair_id, (change_id, entity, *_) in enumerate(rng.choices(known, k=2 * len(known)), start=1):
+        sound = dumps(_document(rng, entity, 1, full=False))
+        data = rng.choice([sound, sound, sound, rng.choice(known)[3], rng.choice(UNREADABLE)])
+        rows.append((repair_id, change_id, START, data))
+    return rows
+
+
+def _audits(rng: random.Random, tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The catalogue's requests and files as an audited crawl, with a staging that goes wrong now and then."""
+    log = [(n, "request", run, kind, at, link, *answer) for n, run, kind, link, at, *answer in tables["api_responses"]]
+    log += [(n, "write", n % 2 + 1, "move", at, path, None, content) for n, path, at, content in tables["landed_files"]]
+    log += [(1, "note", 1, "move", START, "move.json", 200, "[{}]")]
+    staged, loaded = [], [(0, "storage", "dim_move", -1, 0, 1, None, "of no change", None, None)]
+    for _, path, _, content in sorted(set(tables["landed_files"])):
+        entity = next((name for name in _IDS if path.endswith(f"{name}.json")), "move")
+        for position, element in enumerate(loads(content, list) or []):
+            for _ in range(rng.choice([0, 1, 1, 1, 2])):
+                data = rng.choice([dumps(element)] * 8 + [rng.choice(UNREADABLE)])
+                source = rng.choice([(path, position)] * 9 + [(None, None), (path, 10_000)])
+                staged.append((len(staged), rng.choice([entity] * 9 + ["stat"]), data, *source, None, START))
+    for change_id, entity, data, *_ in staged:
+        for (table, position), values in offered_rows(entity, data).items():
+            for _ in range(rng.choice([0, 1, 1, 1, 1, 2])):
+                written = rng.choice([values] * 8 + [None, (0, None, "", None)])
+                target = "storage" if written else "quarantine"
+                loaded.append((len(loaded), target, table, change_id, position, *(written or [None] * 4), None))
+    return {"audit_crawl": log, "audit_staged": staged, "audit_loaded": loaded}

@@ -14,6 +14,14 @@ from tests.support.tables import read_rows
 
 FAULT_ORDER = ["unreadable", "missing_key", "bad_element", "path_too_short", "bad_url"]
 
+# Each entity's link table and the list that fills it.
+LISTS = {
+    "creature": ("creature_stat", "stats"),
+    "creature-species": ("creature_generation", "varieties"),
+    "move": ("creature_move", "learned_by_creature"),
+    "type": ("creature_type", "creature"),
+}
+
 
 def loads(text: str | None, kind: type = dict) -> object:
     """The JSON value of a text if it is of that kind, with exact fractions; otherwise None."""
@@ -78,6 +86,25 @@ def reduce(body: str | None, paths: Sequence[str]) -> tuple[dict | None, str | N
     return {"id": document["id"], "name": document["name"], **reduced}, None
 
 
+def offered_rows(entity: str, data: str | None) -> dict[tuple[str, int], tuple | None]:
+    """By table and position, a document's ``ref_id``, ``creature_id``, ``name`` and ``base_stat``; None if invalid."""
+    document, rows = loads(data), {}
+    own_id, name = integer(at(document, "id")), string(at(document, "name"))
+    if entity in ("creature", "generation", "move", "stat", "type"):
+        rows[f"dim_{entity}", 0] = None if None in (own_id, name) else (own_id, None, name, None)
+    table, key = LISTS.get(entity, ("", ""))
+    for position, element in enumerate(each(at(document, key), lambda element: element) or []):
+        creature = integer(at(element, "creature", "id"))
+        link = {
+            "creature_stat": (integer(at(element, "stat", "id")), own_id, integer(at(element, "base_stat"), bits=32)),
+            "creature_generation": (integer(at(document, "generation", "id")), creature),
+            "creature_move": (own_id, integer(at(element, "id"))),
+            "creature_type": (own_id, creature),
+        }[table]
+        rows[table, position] = None if None in link else (*link[:2], None, *(link[2:] or [None]))
+    return rows
+
+
 def latest_answers(responses: Iterable[SimpleNamespace]) -> dict[tuple, SimpleNamespace]:
     ordered = sorted(responses, key=lambda row: (row.fetched_at, row.response_id))
     return {(row.run_id, row.url): row for row in ordered if row.http_status == 200}

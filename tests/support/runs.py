@@ -16,7 +16,7 @@ from tests.support.failures import stop_after_commits
 from tests.support.results import assert_same_rows, query
 from tests.support.tables import arrivals
 
-_STREAMED = ["api_responses", "listing_pages", "staged_docs"]
+_STREAMED = ["api_responses", "landed_files", "listing_pages", "staged_docs"]
 
 
 @dataclass(frozen=True, repr=False)

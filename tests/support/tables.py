@@ -38,15 +38,18 @@ def read_rows(data_dir: str, table: str) -> list[SimpleNamespace]:
 def arrivals(source_dir: str, folder: Path, streamed: Sequence[str], parts: int) -> Iterator[str]:
     """Yield a copy of a data folder each time that another part of its ``streamed`` tables has arrived.
 
-    The rows arrive in a shuffled order, so most of them are late.
+    The rows arrive in a shuffled order, so most of them are late. Only file writes keep their order, since the first
+    write of a path is the one that counts.
     """
     rows = {name: [tuple(vars(row).values()) for row in read_rows(source_dir, name)] for name in SCHEMAS}
     write_tables(folder, **{name: rows[name] for name in SCHEMAS if name not in streamed})
     for name in streamed:
         random.Random(1).shuffle(rows[name])
+    rows["landed_files"].sort(key=lambda write: write[0])
     for part in range(parts):
         for name in streamed:
-            add_rows(folder, name, rows[name][part::parts])
+            size = -(-len(rows[name]) // parts)
+            add_rows(folder, name, rows[name][part * size : (part + 1) * size])
         yield str(folder)
 
 

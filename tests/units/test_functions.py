@@ -36,7 +36,7 @@ def test_only_exactly_one_strict_json_value_is_read(spark):
     sound = ["{}", ' {"a": 1}\n']
     # Made up for the test, each corrupted in a way that some lenient parser lets through.
     broken = ['{"a": 1} x', "{} {}", "{},{}", "{}]", '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}']
-    broken += ['{"a": "\t"}', '{"a": 1 /* note */}', "[{}]", "", None]
+    broken += ['{"a": "\t"}', '{"a": 1 /* note */}', "[{}]", "", None, '{"a": 1},"end of text 5f0c9a7e"']
     parsed = with_parsed(texts(spark, sound + broken), "text", "struct<a: variant>")
     assert_same_rows(parsed.where("doc IS NOT NULL").select("text"), [(text,) for text in sound])
 
@@ -129,13 +129,24 @@ def test_fingerprints_are_equal_just_for_equal_values(spark):
         *(['{"a": "1e2"}'], ['{"a": "100"}'], ['{"a": [1, 2]}'], ['{"a": [2, 1]}'], ['{"a": null}'], ["{}"]),
     ]
     documents = texts(spark, sum(classes, []))
-    found = documents.groupBy(json_fingerprint(F.col("text"))).agg(F.collect_list("text").alias("texts")).collect()
+    found = documents.groupBy(F.expr(json_fingerprint("text"))).agg(F.collect_list("text").alias("texts")).collect()
     assert {frozenset(row.texts) for row in found} == set(map(frozenset, classes))
 
 
-@settings(derandomize=True, database=None)
-@given(st.integers(-(10**45), 10**45), st.integers(-60, 60))
-def test_a_number_has_one_spelling(digits, exponent):
-    number = Decimal(f"{digits}e{exponent}")
-    assert respell_numbers(f"{digits}e{exponent}") == respell_numbers(f"{number:f}") == respell_numbers(f"{number:E}")
-    assert respell_numbers(f"{digits}e{exponent}") != respell_numbers(f"{digits + 1}e{exponent}")
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.integers(-(10**45), 10**45), st.integers(-60, 60)), min_size=40, max_size=40))
+def test_a_number_has_one_spelling(spark, numbers):
+    spellings = []
+    for digits, exponent in numbers:
+        number = Decimal(f"{digits}e{exponent}")
+        spellings += [f"{digits}e{exponent}", f"{number:f}", f"{number:E}", f"{digits + 1}e{exponent}"]
+    results = texts(spark, spellings).selectExpr(respell_numbers("text"), json_fingerprint("text")).collect()
+    for first in range(0, len(results), 4):
+        *equal, other = results[first : first + 4]
+        assert len(set(equal)) == 1 and set(other).isdisjoint(equal[0])
+
+
+def test_valid_text_too_large_for_a_variant_fails_the_job(spark):
+    huge = spark.range(1).selectExpr("""concat('{"a": "', repeat('x', int(id) + 130 * 1024 * 1024), '"}') AS text""")
+    with pytest.raises(Exception, match="too large for a variant"):
+        with_parsed(huge, "text", "struct<>").select("doc").collect()
