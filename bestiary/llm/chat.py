@@ -145,7 +145,8 @@ def _render_parts(
             for part in batch.slice(start, 256).to_pylist():
                 steps = repair(tuple(part["role"]), part["entry"], part["leave"])
                 closing = automaton.closing(steps[-1].state) if part["leave"] is None else ()
-                rows.append(part | _count_repairs(part, steps, closing, costs) | _render(part, steps, closing, template))
+                repairs = _count_repairs(part, steps, closing, costs)
+                rows.append(part | repairs | _render(part, steps, closing, template))
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 

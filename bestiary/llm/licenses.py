@@ -106,10 +106,11 @@ def _windows(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def _retrieve(windows: DataFrame, templates: DataFrame, bands: int) -> DataFrame:
     """The pairs of ``content`` and ``template`` that agree in a band. Boilerplate is hashed once, however common."""
-    minima = (f"array_min(transform(shingles, shingle -> xxhash64(band, {row}, shingle)))" for row in range(BAND_HASHES))
+    minima = (f"array_min(transform(shingles, each -> xxhash64(band, {row}, each)))" for row in range(BAND_HASHES))
     bucket = f"explode(transform(sequence(1, {bands}), band -> xxhash64(stride, {', '.join(minima)}))) AS bucket"
-    contents = windows.selectExpr("content", "stride", "sort_array(array_distinct(hits.shingle)) AS shingles").distinct()
-    collisions = skew_join(contents.selectExpr("content", bucket), templates.selectExpr("template", bucket), ["bucket"])
+    contents = windows.selectExpr("content", "stride", "sort_array(array_distinct(hits.shingle)) AS shingles")
+    asking = contents.distinct().selectExpr("content", bucket)
+    collisions = skew_join(asking, templates.selectExpr("template", bucket), ["bucket"])
     return collisions.select("content", "template").distinct()
 
 

@@ -77,8 +77,9 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     with workspace(docs.sparkSession) as work:
         sets = _ordered_sets(docs, shingle_words, percent, work)
         members = sets.drop("tokens").distinct()
-        classes = members.where("size > 0").groupBy("digest").agg(F.expr(f"min({itself}) AS first"), F.count("*"))
-        classes = work.store(classes.toDF("digest", "first", "copies").withColumn("node", F.monotonically_increasing_id()))
+        summary = F.expr(f"min({itself}) AS first"), F.count("*").alias("copies")
+        classes = members.where("size > 0").groupBy("digest").agg(*summary)
+        classes = work.store(classes.withColumn("node", F.monotonically_increasing_id()))
 
         linkable = sets.where("size(tokens) > 0").select("digest", "size", "tokens").dropDuplicates(["digest"])
         linkable = linkable.join(classes, "digest").select("node", "copies", "size", "tokens")
@@ -124,13 +125,16 @@ def _visits(housed: DataFrame, percent: int) -> DataFrame:
     """Each ``node`` with every ``cell`` that may hold a similar set which is no larger than itself."""
 
     def prefixes(numerator: int, denominator: int) -> DataFrame:
+        """The first tokens of each set, one of which is in any overlap of at least that share of its size."""
         overlap = f"(size * {numerator} + {denominator - 1}) DIV {denominator}"
         prefix = f"slice(tokens, 1, int(greatest(size(tokens) - {overlap} + 1, 0)))"
         return housed.selectExpr("node", "cell", f"explode({prefix}) AS token")
 
+    # A set that is the only one to offer a token in its cell has no reason to visit for that token.
     alone = F.expr("if(count(*) = 1, min(node), NULL) AS alone")
     offered = prefixes(2 * percent, 100 + percent).groupBy("token", "cell").agg(alone)
-    asking = prefixes(percent, 100).groupBy("token", F.col("cell").alias("home")).agg(F.collect_list("node").alias("nodes"))
+    asking = prefixes(percent, 100).withColumnRenamed("cell", "home")
+    asking = asking.groupBy("token", "home").agg(F.collect_list("node").alias("nodes"))
     met = skew_join(asking, offered, ["token"]).withColumn("nodes", F.expr("array_except(nodes, array(alone))"))
     nodes = F.expr("array_distinct(flatten(collect_set(sort_array(nodes)))) AS nodes")
     return met.where("size(nodes) > 0").groupBy("home", "cell").agg(nodes).selectExpr("cell", "explode(nodes) AS node")

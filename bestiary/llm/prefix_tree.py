@@ -76,7 +76,8 @@ class PrefixTree:
         paths, members = self._paths[first:past], self._members[first:past]
         reach = min([len(paths[0]), *self._common[first : past - 1]])
         ending = [member for member, path in zip(members, paths) if len(path) == reach]
-        branches = [index for index in range(first + len(ending), past) if index == first or self._common[index - 1] == reach]
+        branches = [index + 1 for index in range(first, past - 1) if self._common[index] == reach]
+        branches = [index for index in (first, *branches) if index >= first + len(ending)]
         children = [self._grow(*pair, reach) for pair in pairwise([*branches, past])]
         return _Node(paths[0][depth:reach], ending, children, max(map(len, paths)) - reach, self._sizes[members].min())
 

@@ -76,7 +76,8 @@ class _Stream:
         orders, ending = [_Grams(self.hashes, nothing, np.arange(alphabet), nothing)], self.symbols
         while len(orders) < longest:
             codes, longer = np.unique(np.roll(ending, 1).astype(np.int64) << 32 | self.symbols, return_inverse=True)
-            history, symbol, suffix = (codes >> 32).astype(np.int32), codes.astype(np.int32), np.empty(len(codes), np.int32)
+            history, symbol = (codes >> 32).astype(np.int32), codes.astype(np.int32)
+            suffix = np.empty(len(codes), np.int32)
             suffix[longer] = ending
             orders.append(_Grams(mix(orders[-1].keys[history]) ^ self.hashes[symbol], history, symbol, suffix))
             ending = longer.astype(np.int32)

@@ -22,9 +22,11 @@ from bestiary.llm.corpus import dealt_out, text_or_empty
 
 REDACTED = "[REDACTED]"
 
+_PLAIN_ASSIGNMENT = r"""(?ai:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+
 # Per kind of plain secret: its pattern, the group that is the secret, and that group's least length.
 _PATTERNS = {
-    "assign": (re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 2, 6),
+    "assign": (re.compile(_PLAIN_ASSIGNMENT), 2, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }

@@ -82,4 +82,5 @@ def test_tables_without_shingles(spark, rows):
 def test_the_report_matches_its_statement(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), connection.sql(SHINGLE_COMPONENTS).fetchall())
+        expected = connection.sql(SHINGLE_COMPONENTS).fetchall()
+    assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), expected)

@@ -28,7 +28,9 @@ def remove_by_brute_force(rows: list[Document], length: int) -> list[tuple]:
     return [results[row] for row in rows]
 
 
-@pytest.mark.parametrize(("alphabet", "length", "chunk"), [("ab", 5, 16), ("a", 3, 7), ("\0bcé", 2, 50), ("ab", 260, 999)])
+@pytest.mark.parametrize(
+    ("alphabet", "length", "chunk"), [("ab", 5, 16), ("a", 3, 7), ("\0bcé", 2, 50), ("ab", 260, 999)]
+)
 def test_the_transform_sorts_windows_and_tells_equal_ones(tmp_path, alphabet, length, chunk):
     draw = random.Random(length)
     source = "".join(draw.choices(alphabet, k=length + 40))
