@@ -1,54 +1,16 @@
-"""Stricter ways to append staged rows: in all-or-nothing batches, and with gapless keys."""
+"""Appending staged links with gapless keys."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bestiary.concurrency import run_together
-from bestiary.functions.times import floor_minutes
-from bestiary.model import CREATURE_MOVE, LOAD_INTERVAL_MINUTES, STORAGE_TABLES, StorageTable
-from bestiary.operators.joins import skew_join
+from bestiary.model import CREATURE_MOVE
 from bestiary.operators.keys import next_free_key
 from bestiary.operators.ordering import number_ranges
-from bestiary.plans.staging.feed import inserts, offered_rows, read_inserts, valid
+from bestiary.plans.staging.feed import inserts, offered_rows, valid
 from bestiary.plans.storage.tables import Storage
 from bestiary.sources.inputs import read_input
-from bestiary.sources.scratch import materialize, output_folder
-from bestiary.sources.tables import SnapshotTable
-
-
-def strict_load_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load staging in five-minute batches per table, of which one invalid row fails the whole.
-
-    Clean batches make up the tables under ``strict_storage``. All rows of failed batches go to
-    ``failed_batches``, the violations with their reason; once staging is repaired, running the job again
-    retries them. The result has each batch's numbers of offered, violating and loaded rows.
-    """
-    root = output_folder(spark, output)
-    batch = ["table_name", "batch_start"]
-    documents = read_inserts(spark, data_dir).selectExpr(
-        "change_id", "entity", "data", f"{floor_minutes('amnd_date', LOAD_INTERVAL_MINUTES)} AS batch_start"
-    )
-    offered = materialize(offered_rows(documents, *STORAGE_TABLES), partition_by="table_name")
-    report = SnapshotTable(root / "batch_log").publish(
-        offered.groupBy(*batch)
-        .agg(F.count("*").alias("offered_rows"), F.count("reason").alias("violations"))
-        .selectExpr("*", "if(violations = 0, offered_rows, 0) AS loaded_rows")
-    )
-    failed = report.where("violations > 0")
-    clean_rows, failed_rows = (skew_join(offered, failed, batch, how) for how in ("left_anti", "left_semi"))
-
-    def store(table: StorageTable) -> None:
-        keys = ["monotonically_increasing_id() + 1 AS id"] if table.is_link else []
-        rows = clean_rows.where(f"table_name = '{table.name}'").selectExpr(*keys, *table.columns, "change_id")
-        SnapshotTable(root / f"strict_storage/{table.name}").publish(rows)
-
-    keep_failed = partial(SnapshotTable(root / "failed_batches").publish, failed_rows)
-    run_together(spark, [keep_failed, *(partial(store, table) for table in STORAGE_TABLES)])
-    return report
+from bestiary.sources.scratch import output_folder
 
 
 def append_link_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from bestiary.model import CREATURE_MOVE, CREATURE_STAT, DIM_MOVE, STORAGE_TABLES
 from bestiary.plans.storage import sql
-from bestiary.plans.storage.appends import append_link_keys, strict_load_batches
+from bestiary.plans.storage.appends import append_link_keys
 from bestiary.plans.storage.checks import incomplete_creatures, orphan_links, storage_repeats
 from bestiary.plans.storage.export import export_creature_documents
 from bestiary.plans.storage.merges import (
@@ -18,8 +18,9 @@ from bestiary.plans.storage.merges import (
     sync_creature_moves,
     upsert_entities,
 )
+from bestiary.plans.storage.strict import strict_load_batches
 from bestiary.plans.storage.tables import Storage
-from bestiary.sources.tables import BatchFolder, SnapshotTable
+from bestiary.sources.tables import SnapshotTable
 from bestiary.streaming.staging import stage_landed_files
 from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import START
@@ -51,10 +52,10 @@ def test_result_matches_sql(run, statement):
 def test_strict_load_stores_clean_batches_and_keeps_failed_ones(run):
     batches, output = run.rows, run.output
     for table in STORAGE_TABLES:
-        stored = SnapshotTable(output / f"strict_storage/{table.name}").read().collect()
+        stored = Storage(output).table(table).read().collect()
         assert len(stored) == sum(batch.loaded_rows for batch in batches if batch.table_name == table.name)
         assert not any(None in row.asDict().values() for row in stored)
-    kept = SnapshotTable(output / "failed_batches").read().selectExpr("count(*)", "count(reason)")
+    kept = SnapshotTable(output / "failed_batches").read().selectExpr("count(position)", "count(reason)")
     failed = [batch for batch in batches if batch.violations]
     assert_same_rows(kept, [(sum(batch.offered_rows for batch in failed), sum(batch.violations for batch in failed))])
 
@@ -122,10 +123,15 @@ def test_stopped_deduplication_leaves_the_earlier_table_whole(spark, tmp_path, o
     assert_same_rows(SnapshotTable(output / "deduplicated/creature_move").read(), [(5, 6, 1, 2)])
 
 
-def test_newest_export_can_be_staged(spark, tmp_path, output):
+@pytest.mark.parametrize(("commits", "ids"), [(0, [1]), (1, [1, 2**63 - 1]), (None, [1, 2**63 - 1])])
+def test_export_shows_one_whole_set_wherever_its_rerun_stops(spark, tmp_path, output, commits, ids):
     data_dir = write_tables(tmp_path, dim_creature=[(1, "a")])
-    export_creature_documents(spark, data_dir, output.path)
+    job = partial(export_creature_documents, spark, data_dir, output.path)
+    job()
     add_rows(data_dir, "dim_creature", [(2**63 - 1, "b")])
-    export_creature_documents(spark, data_dir, output.path)
-    staged = stage_landed_files(spark, data_dir, landing=BatchFolder(output / "export").newest().path)
-    assert_same_rows(staged.select("entity", "doc_id"), [("creature", 1), ("creature", 2**63 - 1)])
+    if commits is None:
+        assert job().count() == 2
+    else:
+        stop_after_commits(commits, output, job)
+    staged = stage_landed_files(spark, data_dir, landing=(output / "export").path)
+    assert_same_rows(staged.select("entity", "doc_id"), [("creature", doc_id) for doc_id in ids])
