@@ -89,8 +89,9 @@ class LanguageModel:
     def predict(self, text: Column | str) -> Column:
         """A struct of the whole text's language ``lang_pred`` and its ``score``, the posterior under equal priors.
 
-        Ties go to the language that sorts first. A text that is null or has no letter is :data:`UNDETERMINED` with
-        score 0, as is every text if no language was learned.
+        The languages also compete with plain bytes, so a text that none of them compresses scores near 0. Ties go to
+        the language that sorts first. A text that is null or has no letter is :data:`UNDETERMINED` with score 0, as
+        is every text if no language was learned.
         """
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")
@@ -105,7 +106,8 @@ class LanguageModel:
         if self.trees and lettered.any():
             bits = self.code_lengths(texts.filter(lettered))
             choice[lettered] = bits.argmin(axis=1)
-            score[lettered] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+            rivals = np.column_stack([bits, 8.0 * pc.binary_length(texts).to_numpy()[lettered]])
+            score[lettered] = np.exp2(-np.logaddexp2.reduce(bits.min(axis=1, keepdims=True) - rivals, axis=1))
         languages = pa.array([*self.trees, UNDETERMINED]).take(choice)
         return pa.StructArray.from_arrays([languages, pa.array(score)], ["lang_pred", "score"])
 
