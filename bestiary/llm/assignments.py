@@ -26,14 +26,14 @@ _TERM = re.compile(
     (?: [rbfuRBFU@]{0,2} (?P<quote> "{3} | '{3} ) (?P<block> (?s:.*?) ) (?P=quote)
       | [rbfuRBFU@]{0,2} (?P<mark> ["'`] ) (?P<string> (?: \\. | (?!(?P=mark)) [^\\\n] )*+ ) (?P=mark)
       | \$ [{(]? (?P<variable> [A-Za-z_][\w.]*+ ) [})]? (?![^\s,;)\]}])
-      | (?P<bare> [^\s"'`,;&(){}\[\]<>]++ ) (?![(\[])
+      | (?P<bare> [^\s"'`,;&(){}\[\]<>]++ ) (?P<call> [(\[] )?
     )
     """,
     re.VERBOSE,
 )
 _CONCATENATION = re.compile(r"""\s*+(?:\+|\.\.?(?=[\s"'$])|\|\|)\s*+ | [ \t]*+(?=["'])""", re.VERBOSE)
 _INTERPOLATION = re.compile(r"[$#]?\{\{?[ ]*+([A-Za-z_][\w.]*+)[ ]*+\}\}?|^\$([A-Za-z_]\w*+)$")
-_IDENTIFIER = re.compile(r"[A-Za-z_]++(?:\.[A-Za-z_]\w*+)*+")
+_ATTRIBUTE = re.compile(r"[A-Za-z_]++(?:\.[A-Za-z_]\w*+)++")
 
 # Lists of settings spell each as two pairs: one of these with its name, and then ``value``.
 _NAMING_TARGETS = {"name", "key"}
@@ -66,35 +66,39 @@ def assignments(text: str) -> Iterator[Assignment]:
 
 
 def _read_value(text: str, position: int, assignment: Assignment, constants: dict[str, Assignment]) -> int:
-    """Add the terms at ``position`` to an assignment, and return where the search for targets goes on."""
-
-    def refer(name: str) -> None:
-        if source := constants.get(_last_part(name)):
-            assignment.sources.append(source)
+    """Add the terms at ``position`` to an assignment, and return where the search for targets goes on.
 
+    That is at the value itself, since a string may hold assignments too. Of a bare term only the last name is
+    searched again, which keeps the work linear however many signs it holds.
+    """
     resume = position
     while term := _TERM.match(text, position):
         kind = term.lastgroup
-        start, end = term.span(kind)
-        if kind == "variable" or kind == "bare" and _is_reference(term[kind], constants):
-            refer(term[kind])
-        elif kind == "bare":
-            assignment.literals.append((start, end))
-            resume = resume if term[kind].endswith(":") or text.startswith(("'", '"'), end) else end
-        else:
-            assignment.quoted = True
-            for slot in _INTERPOLATION.finditer(term[kind]):
-                refer(slot[slot.lastindex])
-            if _INTERPOLATION.sub("", term[kind]):
-                assignment.literals.append((start, end))
+        names, is_literal = _classify(kind, term[kind], constants)
+        assignment.sources += [constants[name] for name in map(_last_part, names) if name in constants]
+        assignment.quoted |= kind in ("block", "string")
+        if is_literal:
+            assignment.literals.append(term.span(kind))
+        if term["bare"]:
+            resume = term.start("bare") + max(map(term["bare"].rstrip(":=").rfind, ":=")) + 1
         if not (joint := _CONCATENATION.match(text, term.end())):
             break
         position = joint.end()
     return resume
 
 
+def _classify(kind: str, content: str, constants: dict[str, Assignment]) -> tuple[list[str], bool]:
+    """The names that a term uses, and whether it has any text of its own."""
+    if kind in ("block", "string"):
+        slots = _INTERPOLATION.finditer(content)
+        return [slot[slot.lastindex] for slot in slots], bool(_INTERPOLATION.sub("", content))
+    if kind == "variable" or _is_reference(content, constants):
+        return [content], False
+    return [], kind != "call"
+
+
 def _is_reference(word: str, constants: dict[str, Assignment]) -> bool:
-    return _last_part(word) in constants or "." in word and _IDENTIFIER.fullmatch(word) is not None
+    return _last_part(word) in constants or _ATTRIBUTE.fullmatch(word) is not None
 
 
 def _last_part(name: str) -> str:

@@ -63,6 +63,11 @@ def test_a_long_chain_of_doubled_constants_is_followed():
     assert found('a = "m4de"\n' + "a = a + a\n" * 20_000 + "pwd = a") == [("literal", "m4de")]
 
 
+@pytest.mark.parametrize("ending", ["(", ":", '"'])
+def test_a_long_run_of_signs_is_read_once(ending):
+    assert found("a=" * 500_000 + ending) == []
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     long = prose(1, 40_000)
     docs = documents(spark, [*odd_documents(), (1, f"{long} token={'c0ffee' * 5} {ACCESS_KEY}.")])
