@@ -20,7 +20,7 @@ import pyarrow.fs
 from bestiary.llm.arrays import bounds_of
 
 # The entries that are in memory at a time.
-CHUNK_ENTRIES = 2**17
+CHUNK_ENTRIES = 2**16
 
 # Stands before the start of a string. UTF-8 never uses this byte.
 _START = 0xFF

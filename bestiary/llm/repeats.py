@@ -7,7 +7,8 @@ One suffix array of a whole corpus can't be built in parallel column by column,
 2. A fragment whose anchor occurs nowhere else holds no repeat. The others are cut out and grouped by anchor. Copies
    of a fragment are merged before the shuffle, and crowded groups are split by longer anchors.
 3. Tasks build the transform and common prefixes of their groups (:mod:`bestiary.llm.bwt`), in which equal windows
-   are neighbours, and report the first of each kind. Every other window of the fragments is a repeat.
+   are neighbours, and report the first of each kind. Every other window of the fragments is a repeat. A fragment
+   that is alone in its group has nothing to be sorted against, and stays out of the transform.
 
 Hashes only decide where a window goes. Whether two are equal is decided on their bytes.
 """
@@ -19,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +32,13 @@ from bestiary.operators.frames import union_all
 from bestiary.operators.joins import skew_join
 from bestiary.sources.scratch import materialize
 
-# A group with more distinct fragments than this is split, and a task indexes about this many at a time.
+# A group with more distinct fragments than this is split, and a task takes up about this many at a time.
 GROUP_FRAGMENTS = 2**10
-COLLECTION_FRAGMENTS = 2**15
+COLLECTION_FRAGMENTS = 2**16
 
+_PLACE = [*KEY, "start"]
 _RUNS = "ordinal bigint, variant int, start int, windows int"
+_RUN_TYPES = pa.schema({"ordinal": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "windows": pa.int32()})
 _BYTE_HASHES = mix(np.arange(256))
 _WEIGHTS = place_weights(32)
 _PORTION_BYTES = 2**16
@@ -90,7 +94,7 @@ def _bounded_groups(fragments: DataFrame, length: int, span: int, work: Workspac
     """
     groups = []
     while True:
-        earliest = fragments.groupBy("content", "lead").agg(F.min(F.struct(*KEY, "start")).alias("place"))
+        earliest = fragments.groupBy("content", "lead").agg(F.min(F.struct(*_PLACE)).alias("place"))
         anchor = f"xxhash64(substring(content, lead + 1, {length - span + 1})) AS anchor"
         fragments = work.store(earliest.selectExpr("content", "lead", "place.*", anchor))
         sizes = fragments.groupBy("anchor").count().where(F.col("count") > GROUP_FRAGMENTS)
@@ -184,23 +188,33 @@ def _first_windows(
 ) -> Iterator[pa.RecordBatch]:
     """The runs of windows that are the first of their kind, among fragments sorted by anchor."""
     for collection in _collections(batches, collection_size):
-        # In corpus order, the first of several equal windows is the one with the smallest number.
-        fragments = collection.sort_by([(name, "ascending") for name in (*KEY, "start")])
-        data, bounds = byte_view(fragments["content"].combine_chunks())
-        windows, equals_previous = sort_windows(data, bounds, length, folder_uri)
-        is_first = np.zeros(len(windows), bool)
-        is_first[np.minimum.reduceat(windows, np.flatnonzero(~equals_previous))] = True
-
-        first_window = bounds_of(np.diff(bounds) - length + 1)[:-1]
-        cuts = changes(is_first)
-        cuts[first_window] = True
-        starts = np.flatnonzero(cuts)
-        sizes = np.diff(starts, append=len(windows))[is_first[starts]]
-        starts = starts[is_first[starts]]
-        row = np.searchsorted(first_window, starts, side="right") - 1
-        place = {name: fragments[name].to_numpy()[row] for name in (*KEY, "start")}
-        place["start"] += starts - first_window[row]
-        yield pa.record_batch(place | {"windows": sizes.astype(np.int32)})
+        opens_group = changes(collection["anchor"].to_numpy())
+        alone = opens_group & np.append(opens_group[1:], True)
+        lone = collection.filter(alone)
+        windows = pc.subtract(pc.binary_length(lone["content"]), length - 1).cast(pa.int32())
+        yield from lone.select(_PLACE).append_column("windows", windows).cast(_RUN_TYPES).to_batches()
+        if not alone.all():
+            yield _firsts_in_suffix_order(collection.filter(~alone), length, folder_uri)
+
+
+def _firsts_in_suffix_order(fragments: pa.Table, length: int, folder_uri: str) -> pa.RecordBatch:
+    # In corpus order, the first of several equal windows is the one with the smallest number.
+    fragments = fragments.sort_by([(name, "ascending") for name in _PLACE])
+    data, bounds = byte_view(fragments["content"].combine_chunks())
+    windows, equals_previous = sort_windows(data, bounds, length, folder_uri)
+    is_first = np.zeros(len(windows), bool)
+    is_first[np.minimum.reduceat(windows, np.flatnonzero(~equals_previous))] = True
+
+    first_window = bounds_of(np.diff(bounds) - length + 1)[:-1]
+    cuts = changes(is_first)
+    cuts[first_window] = True
+    starts = np.flatnonzero(cuts)
+    sizes = np.diff(starts, append=len(windows))[is_first[starts]]
+    starts = starts[is_first[starts]]
+    row = np.searchsorted(first_window, starts, side="right") - 1
+    place = {name: fragments[name].to_numpy()[row] for name in _PLACE}
+    place["start"] += starts - first_window[row]
+    return pa.record_batch(place | {"windows": sizes}, _RUN_TYPES)
 
 
 def _collections(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
