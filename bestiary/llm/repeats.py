@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import bounds_of, byte_view, changes, mix, place_weights, portions
+from bestiary.llm.arrays import bounds_of, byte_view, changes, mix, place_weights, portions, sorted_distinct
 from bestiary.llm.bwt import sort_windows
 from bestiary.llm.corpus import KEY, dealt_out, keyed_texts
 from bestiary.llm.workspace import Workspace, workspace
@@ -73,9 +73,14 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
 
 def _recurring_fragments(texts: DataFrame, length: int, span: int) -> DataFrame:
-    """Per document, the ``places`` of the fragments whose anchor recurs. ``lead`` counts the bytes before it."""
+    """Per document, the ``places`` of the fragments whose anchor recurs.
+
+    ``lead`` counts a fragment's bytes before its anchor. It is negative where a stretch only continues a period.
+    """
     schema = f"{_RUNS}, lead int, anchor bigint, recurs boolean"
-    fragments = texts.drop("doc_id").mapInArrow(partial(_anchor_batches, length, span), schema)
+    # The order makes a repeated task send every row to the same place again.
+    ordered = texts.drop("doc_id").sortWithinPartitions(*KEY)
+    fragments = ordered.mapInArrow(partial(_anchor_batches, length, span), schema)
     counted = fragments.withColumn("sightings", F.count("*").over(Window.partitionBy("anchor")))
     places = F.expr("collect_set(struct(start, windows, lead)) AS places")
     return counted.where("recurs OR sightings > 1").groupBy(*KEY).agg(places)
@@ -84,7 +89,8 @@ def _recurring_fragments(texts: DataFrame, length: int, span: int) -> DataFrame:
 def _cut_out(suspects: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     content = f"substring(text, place.start + 1, place.windows + {length - 1})"
     fragment = f"struct(place.start AS start, place.lead AS lead, {content} AS content)"
-    return skew_join(texts, suspects, KEY).selectExpr(*KEY, f"inline(transform(places, place -> {fragment}))")
+    fragments = f"inline(transform(filter(places, place -> place.lead >= 0), place -> {fragment}))"
+    return skew_join(texts, suspects, KEY).selectExpr(*KEY, fragments)
 
 
 def _bounded_groups(fragments: DataFrame, length: int, span: int, work: Workspace) -> DataFrame:
@@ -165,15 +171,34 @@ def _fragments(batch: pa.RecordBatch, length: int, span: int) -> dict[str, np.nd
     inside = edges[:-1] < past_last_window[row]
     row, starts = row[inside], edges[:-1][inside]
     anchor_places = (smallest[starts] & 0xFFFFFFFF).astype(np.int64)
+    sizes, anchors = np.diff(edges)[inside], hashes[anchor_places].view(np.int64)
+
+    periods = np.diff(anchor_places, prepend=0)
+    periods[changes(anchors) | (periods > starts - bounds[row])] = 0
+    periodic = _continue_periods(data, starts, sizes + length - 1, periods)
+    kept = np.flatnonzero(~periodic | changes(periodic))
     return {
-        **{name: batch[name].to_numpy()[row] for name in KEY},
-        "start": (starts - bounds[row]).astype(np.int32),
-        "windows": np.diff(edges)[inside].astype(np.int32),
-        "lead": (anchor_places - starts).astype(np.int32),
-        "anchor": hashes[anchor_places].view(np.int64),
+        **{name: batch[name].to_numpy()[row[kept]] for name in KEY},
+        "start": (starts - bounds[row])[kept].astype(np.int32),
+        "windows": np.add.reduceat(sizes, kept).astype(np.int32),
+        "lead": np.where(periodic, -1, anchor_places - starts)[kept].astype(np.int32),
+        "anchor": anchors[kept],
     }
 
 
+def _continue_periods(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """Which stretches equal the bytes a positive period before them.
+
+    Text like ``ababab`` has a fragment per period, which would be many times its size if each were cut out.
+    """
+    periodic = np.zeros(len(starts), bool)
+    for period in sorted_distinct(periods[periods > 0]):
+        own = periods == period
+        breaks = np.flatnonzero(data[period:] != data[:-period]) + period
+        periodic[own] = np.searchsorted(breaks, starts[own]) == np.searchsorted(breaks, starts[own] + sizes[own])
+    return periodic
+
+
 def _doubling_steps(width: int) -> Iterator[int]:
     """The shifts by which an array is combined with itself until each value covers ``width`` places."""
     covered = 1

@@ -55,6 +55,9 @@ def test_planted_and_odd_rows_match_brute_force(spark):
         (11, passage[70:140]),
         (999, prose(904, 40_000)[-3000:]),
         (None, passage),
+        (12, "z" * 300_000 + passage[:50] + "word " * 20_000 + "z" * 120),
+        (13, "ab" * 50 + "a"),
+        (14, "ab" * 300 + "c" + "ab" * 300),
     ]
     assert_same_rows(repeats.remove_repeats(documents(spark, rows)), remove_by_brute_force(rows, 100))
 
