@@ -29,28 +29,28 @@ def routed(writes: DataFrame) -> DataFrame:
     return with_entity(writes).where("entity IS NOT NULL")
 
 
-def one_write_each(
-    writes: DataFrame, key: Sequence[str], pick: str = "min", done: DataFrame | None = None
-) -> DataFrame:
-    """Per ``key``, the write whose ``file_id`` the aggregate ``pick`` chooses, and none for the keys in ``done``.
+def choose_writes(writes: DataFrame, key: Sequence[str], pick: str = "min") -> DataFrame:
+    """Per ``key``, the number of ``writes`` and the ``chosen_id`` that the aggregate ``pick`` takes of their ids."""
+    return writes.groupBy(*key).agg(F.expr(f"{pick}(file_id) AS chosen_id"), F.count("*").alias("writes"))
 
-    The choice is made without the contents, which are shuffled only where several writes compete.
+
+def chosen_writes(writes: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each write that is among the ``choices`` once, and none for a key whose ``chosen_id`` is null.
+
+    Contents are shuffled only where several writes compete.
     """
-    chosen = writes.groupBy(*key).agg(F.expr(f"{pick}(file_id) AS chosen_id"), F.count("*").alias("writes"))
-    if done is not None:
-        marked = chosen.join(done.selectExpr(*key, "true AS is_done"), list(key), "left")
-        chosen = marked.withColumn("chosen_id", F.expr("nvl2(is_done, NULL, chosen_id)"))
-    contested = chosen.where("writes > 1 OR chosen_id IS NULL").select(*key, "chosen_id")
+    key = choices.drop("chosen_id", "writes").columns
+    contested = choices.where("writes > 1 OR chosen_id IS NULL").drop("writes")
     contested, measured = materialize_and_measure(contested, keys="count(*)")
     if not measured["keys"]:
         return writes
-    winners = skew_join(writes, contested, key).where("file_id = chosen_id").dropDuplicates(list(key))
+    winners = skew_join(writes, contested, key).where("file_id = chosen_id").dropDuplicates(key)
     return skew_join(writes, contested, key, "left_anti").unionByName(winners.drop("chosen_id"))
 
 
-def first_writes(writes: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
-    """The first write of each path that routes to an ``entity`` and isn't ``loaded`` yet. No other is ever loaded."""
-    return one_write_each(routed(writes), ["path"], done=loaded)
+def one_write_each(writes: DataFrame, key: Sequence[str], pick: str = "min") -> DataFrame:
+    """The first write of each ``key``, or with ``max`` the last."""
+    return chosen_writes(writes, choose_writes(writes, key, pick))
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -109,7 +109,8 @@ def file_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     The result has a row per file and storage table that it feeds, with the rows that would be stored and those
     that would be rejected, and the position in the file of the first document with a rejected row.
     """
-    documents = split_files(first_writes(read_input(spark, data_dir, "landed_files"))).where("reason IS NULL")
+    files = one_write_each(routed(read_input(spark, data_dir, "landed_files")), ["path"])
+    documents = split_files(files).where("reason IS NULL")
     report = (
         offered_rows(documents.selectExpr("path", "position AS document", "entity", "data"), *STORAGE_TABLES)
         .groupBy("path", "table_name")

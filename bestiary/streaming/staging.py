@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.concurrency import run_together
 from bestiary.functions.json_numbers import unboxed_json
 from bestiary.model import ENTITIES
 from bestiary.operators.frames import union_all
-from bestiary.plans.staging.files import first_writes, split_files
+from bestiary.plans.staging.files import choose_writes, chosen_writes, routed, split_files
 from bestiary.session import exact_variants
 from bestiary.sources.folders import Folder
 from bestiary.sources.inputs import stream_input
@@ -36,20 +33,24 @@ class Staging:
             entity: CheckedTable(root / f"staging/{entity}", root / f"quarantine/files/{entity}", STAGED_SCHEMA)
             for entity in ENTITIES
         }
-        self.history = AppendTable(root / "load_history", "path string, file_id bigint")
+        self.history = AppendTable(root / "load_history", "path string, chosen_id bigint, writes bigint")
 
     def consumer(self, file_writes: DataFrame) -> Consumer:
         return Consumer(file_writes.select("file_id", "path", "content"), self.stage, self.history.folder)
 
     def stage(self, writes: DataFrame, batch: int) -> None:
         """Load the first write of each path that no earlier batch has seen, even if that write is broken."""
-        files = first_writes(writes, loaded=self.history.read(before=batch))
+        loaded = self.history.read(before=batch).where("chosen_id IS NOT NULL").selectExpr("path", "true AS loaded")
+        choices = choose_writes(routed(writes), ["path"]).join(loaded, "path", "left")
+        self.history.append(choices.withColumn("chosen_id", F.expr("nvl2(loaded, NULL, chosen_id)")), batch)
+        if not self.history.has(batch):
+            return
+        files = chosen_writes(routed(writes), self.history.read_batches([batch]).drop("batch"))
         documents = split_files(files).selectExpr(
             "*", "path AS filename", "current_user() AS amnd_user", "localtimestamp() AS amnd_date"
         )
-        load = partial(append_checked, documents, "entity", self.tables, batch)
-        with exact_variants(writes.sparkSession):
-            run_together(writes.sparkSession, [load, partial(self.history.append, files, batch)])
+        with exact_variants(documents.sparkSession):
+            append_checked(documents, "entity", self.tables, batch)
 
     def stream(self, *entities: str) -> DataFrame:
         """Some staging tables' documents as a stream, for a consumer of its own."""
