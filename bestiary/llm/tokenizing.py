@@ -12,19 +12,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from bestiary.llm.arrays import by_portions, portions
+from bestiary.llm.arrays import by_portions, list_array, portions
 
 # Text whose distinct words are encoded together, and text whose ids are put together at a time.
 _VOCABULARY_BYTES = 32 * 2**20
 _PORTION_BYTES = 2**18
 
+# A call of the tokenizer costs more than a word, so words go to it in lines, each followed by a word that is rare.
+_LINE_BYTES = 2**13
+_DIVIDER = "\x07"
+
+_CLOSING_PUNCTUATION = r"""([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?)"]+)$"""
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, which travels with the job.
 
-    ``word_by_word`` declares that the tokenizer drops white space and never joins what it separates. Each distinct
-    word of a batch is then encoded just once, which is several times faster and gives the same ids.
+    ``word_by_word`` declares that the tokenizer drops white space and never joins what it separates, nor a letter
+    with the punctuation that closes its word. Each distinct word of a batch is then encoded just once, which is
+    several times faster and gives the same ids.
     """
 
     definition: str
@@ -47,6 +54,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = vocabulary.word_by_word
+        self._divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens."""
@@ -64,12 +72,26 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, first_word = _split_words(texts)
-        word_ids = by_portions(self._encode_each, words.dictionary, _PORTION_BYTES // 8)
+        word_ids = self._encode_distinct(words.dictionary)
         for portion in portions(texts, _PORTION_BYTES):
             bounds = first_word[portion.start : portion.stop + 1]
             ids = word_ids.take(words.indices[bounds[0] : bounds[-1]])
             yield from np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds[1:-1] - bounds[0]])
 
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        bare, first_part = _split_words(pc.replace_substring_regex(words, _CLOSING_PUNCTUATION, r"\1 \2"))
+        ids = by_portions(self._encode_line, bare.dictionary, _LINE_BYTES).take(bare.indices)
+        return list_array(ids.values, ids.offsets.to_numpy()[first_part])
+
+    def _encode_line(self, words: pa.Array) -> pa.Array:
+        """The ids of each word from one call, unless the divider's own id fails to tell them apart."""
+        line = f" {_DIVIDER} ".join([*words.to_numpy(zero_copy_only=False), ""])
+        ids = self._encode_each(pa.array([line])).values.to_numpy()
+        dividers = np.flatnonzero(np.isin(ids, self._divider))
+        if len(self._divider) != 1 or len(dividers) != len(words):
+            return self._encode_each(words)
+        return list_array(np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words))))
+
 
 def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     words = pc.ascii_split_whitespace(texts)
