@@ -50,8 +50,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeated or without an id, into sequences of 2,048 tokens. A null text is just its end token."""
-    return pack_documents(docs, training_vocabulary(), END_ID)
+    """Pack the rows into sequences of 2,048 tokens, and give each piece a checksum of its ids.
+
+    Repeated rows and those without an id are packed too. A null text is just its end token.
+    """
+    return pack_documents(docs, training_vocabulary(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
