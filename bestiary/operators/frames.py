@@ -41,11 +41,15 @@ def with_opaque_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
     return rows.withColumn(name, F.expr(f"explode(array({sql}))"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a ``scan`` of fewer splits than cores before heavy work per row. A large input is left as it is."""
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal out a scan of fewer splits than cores before heavy work per row. A large input is left as it is.
+
+    If the ``rows`` have been shuffled since, name the ``scan`` that they come from.
+    """
+    scan = rows if scan is None else scan
     if scan.isStreaming or (tasks := spread_tasks(scan)) == scan.rdd.getNumPartitions():
-        return scan
-    return scan.repartition(tasks)
+        return rows
+    return rows.repartition(tasks)
 
 
 def spread_batch(batch: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bestiary.operators.frames import spread
 from bestiary.operators.json_profile import profile_json
 from bestiary.plans.extraction.documents import successful
 from bestiary.sources.inputs import read_input
@@ -17,4 +18,4 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = successful(read_input(spark, data_dir, "api_responses"))
     documents = responses.select("response_id", "endpoint", "fetched_at", "body").distinct()
-    return profile_json(documents, "endpoint", "body", "fetched_at")
+    return profile_json(spread(documents, responses), "endpoint", "body", "fetched_at")
