@@ -18,9 +18,8 @@ from bestiary.llm.arrays import by_portions, list_array, portions
 _VOCABULARY_BYTES = 32 * 2**20
 _PORTION_BYTES = 2**18
 
-# A call of the tokenizer costs more than a word, so words go to it in lines, each followed by a word that is rare.
+# A call of the tokenizer costs more than a word, so words go to it in lines of this size.
 _LINE_BYTES = 2**13
-_DIVIDER = "\x07"
 
 _CLOSING_PUNCTUATION = r"""([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?)"]+)$"""
 
@@ -54,7 +53,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_by_word = vocabulary.word_by_word
-        self._divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens."""
@@ -80,17 +82,18 @@ class Encoder:
 
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
         bare, first_part = _split_words(pc.replace_substring_regex(words, _CLOSING_PUNCTUATION, r"\1 \2"))
-        ids = by_portions(self._encode_line, bare.dictionary, _LINE_BYTES).take(bare.indices)
+        is_plain = pc.utf8_is_alpha(bare.dictionary).to_numpy(zero_copy_only=False)
+        plain = by_portions(self._encode_line, bare.dictionary.filter(is_plain), _LINE_BYTES)
+        others = by_portions(self._encode_each, bare.dictionary.filter(~is_plain), _LINE_BYTES)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        ids = pa.concat_arrays([plain, others]).take(places[bare.indices.to_numpy()])
         return list_array(ids.values, ids.offsets.to_numpy()[first_part])
 
     def _encode_line(self, words: pa.Array) -> pa.Array:
-        """The ids of each word from one call, unless the divider's own id fails to tell them apart."""
-        line = f" {_DIVIDER} ".join([*words.to_numpy(zero_copy_only=False), ""])
-        ids = self._encode_each(pa.array([line])).values.to_numpy()
-        dividers = np.flatnonzero(np.isin(ids, self._divider))
-        if len(self._divider) != 1 or len(dividers) != len(words):
-            return self._encode_each(words)
-        return list_array(np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words))))
+        """The ids of words of letters from one call, if the tokenizer marks exactly one end in each."""
+        ids = self._encode_each(pa.array([" ".join(words.to_numpy(zero_copy_only=False))])).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()])
+        return list_array(ids, np.append(0, ends + 1)) if len(ends) == len(words) else self._encode_each(words)
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -65,10 +65,10 @@ def test_windows_that_nothing_fits_are_closed_in_time(monkeypatch):
 
 
 @pytest.mark.parametrize(("name", "word_by_word"), [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
-@pytest.mark.parametrize("extra", ["it's. a, b.. c.d, e'.", "a \x07 b\x07"])
+@pytest.mark.parametrize("extra", ["it's. a, b.. c.d, e'.", "İstanbul a \x07"])
 def test_the_encoder_gives_the_tokenizers_ids(name, word_by_word, extra):
     vocabulary = Vocabulary.from_file(name, word_by_word=word_by_word)
-    texts = ["", " ", "It 's  it's\v\f\x1c ΟΔΟΣ e ́ é x", "a<|endoftext|>b 12,5 ", "\nİ 日本語  a a"]
+    texts = ["", " ", "It 's  it's\v\f\x1c ΟΔΟΣ e ́ é x", "a<|endoftext|>b 12,5 ", "\n日本語  a a"]
     texts.append(extra)
     expected = Tokenizer.from_str(vocabulary.definition).encode_batch(texts, add_special_tokens=False)
     assert [ids.tolist() for ids in Encoder(vocabulary).encode(pa.array(texts))] == [each.ids for each in expected]
