@@ -87,9 +87,7 @@ class BlockedCorpus:
             requests = self._beside(earlier).applyInArrow(lambda block, answers: ask(block, answers), _REQUESTS)
         return self._work.store(requests.groupBy("shard").applyInArrow(_sum_shard, _ANSWERS))
 
-    def per_document(
-        self, answers: DataFrame, compute: Callable[[Block, pa.Table], dict], columns: str
-    ) -> DataFrame:
+    def per_document(self, answers: DataFrame, compute: Callable[[Block, pa.Table], dict], columns: str) -> DataFrame:
         """The rows without their text, and with the ``columns`` that are computed from a block and its answers."""
 
         def extended(row: pa.Table, own_answers: pa.Table) -> pa.Table:
