@@ -25,13 +25,15 @@ _TERM = re.compile(
     [ \t]*+ (?: \(\s*+ | \\\r?\n[ \t]*+ )?
     (?: [rbfuRBFU@]{0,2} (?P<quote> "{3} | '{3} ) (?P<block> (?s:.*?) ) (?P=quote)
       | [rbfuRBFU@]{0,2} (?P<mark> ["'`] ) (?P<string> (?: \\. | (?!(?P=mark)) [^\\\n] )*+ ) (?P=mark)
+      | (?P<inner> \\["'] ) (?P<escaped> .*? ) (?P=inner)
       | \$ [{(]? (?P<variable> [A-Za-z_][\w.]*+ ) [})]? (?![^\s,;)\]}])
       | (?P<bare> [^\s"'`,;&(){}\[\]<>]++ ) (?P<call> [(\[] )?
     )
     """,
     re.VERBOSE,
 )
-_CONCATENATION = re.compile(r"""\s*+(?:\+|\.\.?(?=[\s"'$])|\|\|)\s*+ | [ \t]*+(?=["'])""", re.VERBOSE)
+_QUOTED = ("block", "string", "escaped")
+_CONCATENATION = re.compile(r"""\s*+(?:\+|\.\.?(?=[\s"'$])|\|\|)\s*+ | (?<!\\)[ \t]*+(?=["'])""", re.VERBOSE)
 _INTERPOLATION = re.compile(r"[$#]?\{\{?[ ]*+([A-Za-z_][\w.]*+)[ ]*+\}\}?|^\$([A-Za-z_]\w*+)$")
 _ATTRIBUTE = re.compile(r"[A-Za-z_]++(?:\.[A-Za-z_]\w*+)++")
 
@@ -55,41 +57,48 @@ def assignments(text: str) -> Iterator[Assignment]:
     A reference stands for the latest earlier assignment to its name. One to an unknown name adds nothing.
     """
     constants: dict[str, Assignment] = {}
+    readers: dict[int, Assignment] = {}
     previous, position = None, 0
     while target := _TARGET.search(text, position):
         assignment = Assignment(target[target.lastindex].lstrip("$-"))
         if assignment.target.lower() == "value" and previous and previous.target.lower() in _NAMING_TARGETS:
             assignment.target = "".join(text[start:end] for start, end in previous.literals)
-        position = _read_value(text, target.end(), assignment, constants)
+        position = _read_value(text, target.end(), assignment, constants, readers)
         constants[_last_part(assignment.target)] = previous = assignment
         yield assignment
 
 
-def _read_value(text: str, position: int, assignment: Assignment, constants: dict[str, Assignment]) -> int:
-    """Add the terms at ``position`` to an assignment, and return where the search for targets goes on.
+def _read_value(
+    text: str, start: int, assignment: Assignment, constants: dict[str, Assignment], readers: dict[int, Assignment]
+) -> int:
+    """Add the terms at ``start`` to an assignment, and return where the search for targets goes on.
 
-    That is at the value itself, since a string may hold assignments too. Of a bare term only the last name is
-    searched again, which keeps the work linear however many signs it holds.
+    That is at the value itself, since a string may hold assignments too. Two rules keep the work linear all the same.
+    Of a bare term only the last name is searched again. And ``readers`` tells which assignment went on from the end
+    of each term, so a value that runs into an earlier one takes that as a source and doesn't read its rest again.
     """
-    resume = position
+    resume = position = start
     while term := _TERM.match(text, position):
         kind = term.lastgroup
         names, is_literal = _classify(kind, term[kind], constants)
         assignment.sources += [constants[name] for name in map(_last_part, names) if name in constants]
-        assignment.quoted |= kind in ("block", "string")
+        assignment.quoted |= kind in _QUOTED
         if is_literal:
             assignment.literals.append(term.span(kind))
-        if term["bare"]:
+        if term["bare"] and position == start:
             resume = term.start("bare") + max(map(term["bare"].rstrip(":=").rfind, ":=")) + 1
         if not (joint := _CONCATENATION.match(text, term.end())):
             break
+        if (reader := readers.setdefault(term.end(), assignment)) is not assignment:
+            assignment.sources.append(reader)
+            break
         position = joint.end()
     return resume
 
 
 def _classify(kind: str, content: str, constants: dict[str, Assignment]) -> tuple[list[str], bool]:
     """The names that a term uses, and whether it has any text of its own."""
-    if kind in ("block", "string"):
+    if kind in _QUOTED:
         slots = _INTERPOLATION.finditer(content)
         return [slot[slot.lastindex] for slot in slots], bool(_INTERPOLATION.sub("", content))
     if kind == "variable" or _is_reference(content, constants):

@@ -50,6 +50,8 @@ def test_the_patterns(text, expected):
         ('privateKey: str = """made\nup"""', ["made\nup"]),
         ('pwd = ("made"\n  + "-up")', ["made", "-up"]),
         ('link = "Server=db;Pwd=m4de-up;"', ["m4de-up"]),
+        ('link = "Pwd=m4de-up;Server=" + host', ["m4de-up"]),
+        (r'{"page": "<db pwd=\"made up\" host=\"somewhere\"/>"}', ["made up"]),
         ('x = "first-value"\nx = "second-value"\npwd = x', ["second-value"]),
         ('pwd = "<your password>"\npwd_file = "/etc/pwd.txt"\npwd = read_it()\npwd == "made-up"', []),
         ("The key: patience. Her credentials: impeccable. pwd = settings.database", []),
@@ -68,6 +70,11 @@ def test_a_long_run_of_signs_is_read_once(ending):
     assert found("a=" * 500_000 + ending) == []
 
 
+@pytest.mark.parametrize("unit", [r"<a href=\"page\">", r"a=b\'", ':""""name', '""""a.+a=.'])
+def test_values_that_run_into_each_other_are_read_once(unit):
+    assert found(unit * 30_000 + "\n;\npwd = 'made up'") == [("literal", "made up")]
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     long = prose(1, 40_000)
     docs = documents(spark, [*odd_documents(), (1, f"{long} token={'c0ffee' * 5} {ACCESS_KEY}.")])
