@@ -23,9 +23,14 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def key_columns() -> list[Column]:
-    """The :data:`KEY` of each row. A null id sorts last, and a hash separates different texts under one id."""
-    ordinal = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
-    return [ordinal.alias("ordinal"), F.hash(F.coalesce("text", F.lit(""))).alias("variant")]
+    """The :data:`KEY` of each row, in which a hash separates different texts under one id.
+
+    Any number of rows may lack an id. They are spread over the last 2**32 ordinals by a second hash, so that they
+    sort last and are told apart by 64 bits in all.
+    """
+    text = F.coalesce("text", F.lit(""))
+    stand_in = 2**63 - 1 - F.shiftrightunsigned(F.xxhash64(text), 32)
+    return [F.coalesce(F.col("doc_id").cast("bigint"), stand_in).alias("ordinal"), F.hash(text).alias("variant")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
