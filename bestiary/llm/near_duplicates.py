@@ -8,6 +8,10 @@
    Crowds of either kind are split, so the work in a large group spreads over many tasks. A task reports link
    counts and one edge per set, never the pairs.
 4. The edges are merged into connected components.
+
+Counting links means looking at each of them, but components need far fewer. Where no counts are wanted, the sets of
+a crowd first visit just two cells each. The large components that this reveals are *clans*, and in steps 2 and 3
+two sets of one clan then never meet. All other pairs still do, so the components are the same.
 """
 
 from __future__ import annotations
@@ -44,6 +48,10 @@ from bestiary.sources.scratch import materialize
 TILE_SETS = 128
 TILE_TOKENS = 2**18
 
+# A family of likely similar sets is searched for clans if it fills more tiles than this.
+CROWD_TILES = 8
+_NO_CLAN = -1
+
 # A token is a shingle's hash below the binary logarithm of its count, so tokens sort rarest first.
 _HASH_BITS = 57
 
@@ -51,30 +59,34 @@ _HASH_BITS = 57
 _SMALL_BLOCKS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
-def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``percent`` or more.
 
     Words lie between white space, with A-Z in lower case. A text of fewer than ``shingle_words`` has them all as one
     shingle. Shingles are told apart by their hashes. Returns per document ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest id that links reach, its own included) and ``n_links``.
+    ``component_id`` (the smallest id that links reach, its own included) and, with ``count_links``, ``n_links``.
+    The counts take time quadratic in the size of a group of different near copies, which the components alone don't.
 
     Texts of any length are read whole. One that is null or has no words has no shingles and no links. Repeated rows
     count once, and different texts under one id are different documents. A null id names a component only if that
     has no other. No rows give no rows.
     """
-    groups = _groups(docs, shingle_words, percent)
-    return groups.selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links")
+    groups = _groups(docs, shingle_words, percent, count_links)
+    counts = ["n_links"] if count_links else []
+    return groups.selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id", *counts)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row, with all its columns, of each component of :func:`group_near_duplicates`: that with the least id."""
-    groups = _groups(docs, shingle_words, percent)
+    groups = _groups(docs, shingle_words, percent, count_links=False)
     firsts = groups.where(" AND ".join(f"{name} = first.{name}" for name in KEY)).select(*KEY)
     return keyed_rows(docs).dropDuplicates(KEY).join(firsts, KEY).select("row.*")
 
 
-def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each document with its ``size``, its ``n_links`` and the ``first`` document of its component."""
+def _groups(docs: DataFrame, shingle_words: int, percent: int, count_links: bool) -> DataFrame:
+    """Each document with its ``size``, the ``first`` document of its component, and the ``n_links`` that were seen."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")
     itself = f"struct({', '.join(KEY)}, doc_id)"
@@ -87,7 +99,7 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
         linkable = sets.where("size(tokens) > 0").select("digest", "size", "tokens").dropDuplicates(["digest"])
         linkable = linkable.join(classes, "digest").select("node", "copies", "size", "tokens")
-        links = work.store(_join_sets(work.store(linkable), percent, work))
+        links = work.store(_join_sets(work.store(linkable), percent, count_links, work))
         grouped = skew_join(members, _merge_classes(classes, links), ["digest"], "left")
         columns = f"coalesce(first, {itself}) AS first", "coalesce(n_links, 0) AS n_links"
         return materialize(grouped.selectExpr("doc_id", *KEY, "size", *columns))
@@ -102,22 +114,56 @@ def _ordered_sets(docs: DataFrame, shingle_words: int, percent: int, work: Works
         return work.store(corpus.per_document(counts, partial(_order_sets, shingle_words, percent), columns))
 
 
-def _join_sets(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+def _join_sets(sets: DataFrame, percent: int, count_links: bool, work: Workspace) -> DataFrame:
     """Rows that each give a ``node``, some of its ``links``, and a ``root`` that it is connected with."""
     # Near copies mostly agree in the smallest hash among their tokens of middling frequency.
     middling = f"shiftright(tokens[int(size(tokens) / 2)], {_HASH_BITS})"
     family = f"filter(tokens, token -> shiftright(token, {_HASH_BITS}) = {middling})[0]"
-    sized = work.store(sets.selectExpr("node", "size(tokens) AS n_tokens", f"{family} AS family"))
-    homes = work.store(_in_parts(sized, "family").selectExpr("node", "n_tokens", "xxhash64(family, part) AS cell"))
+    families = work.store(sets.selectExpr("node", "size(tokens) AS n_tokens", f"{family} AS family"))
+    homes, measured = work.store_and_measure(_homes(families), crowded="count_if(crowded)")
+    if count_links or not measured["crowded"]:
+        return _meet(sets, homes, _visits(sets.join(homes, "node"), percent), percent, work)
+
+    clans = work.store(_clans(sets, homes.where("crowded"), percent, work))
+    # A clan gets cells of its own. A stranger in each of them would have all of the clan visit all of them.
+    families = families.join(clans, "node", "left").fillna({"clan": _NO_CLAN})
+    homes = work.store(_homes(work.store(families.withColumn("family", F.xxhash64("family", "clan")))))
+    links = _meet(sets, homes, _visits(sets.join(homes, "node"), percent, between_clans=True), percent, work)
+    return links.unionByName(clans.selectExpr("node", "clan AS root", "0L AS links"))
+
+
+def _homes(families: DataFrame) -> DataFrame:
+    columns = "xxhash64(family, part) AS cell", f"nvl(parts, 1) > {CROWD_TILES} AS crowded"
+    return _in_parts(families, "family").selectExpr("*", *columns)
+
 
-    visits = _visits(sets.join(homes, "node"), percent).join(homes.drop("cell"), "node")
-    visits = work.store(_in_parts(work.store(visits), "cell").select("node", "cell", "part"))
-    stays = skew_join(visits.select("cell", "part").distinct(), homes.drop("n_tokens"), ["cell"])
+def _clans(sets: DataFrame, homes: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The ``clan`` of each ``node`` that few visits show to be in a component of more than a tile.
+
+    The cells of a family form a binary tree, and a set visits its own cell and the one above. Only the sets at the
+    roots make their usual visits, among each other, which joins the families that one group has been split into.
+    """
+    upwards = homes.selectExpr("explode(array(cell, xxhash64(family, part DIV 2))) AS cell", "node")
+    across = _visits(sets.join(homes.where("part = 0"), "node"), percent)
+    visits = upwards.join(homes.select("cell"), "cell", "left_semi").unionByName(across).distinct()
+    components = _components(_meet(sets, homes, visits, percent, work))
+    return components.where(F.col("size") > TILE_SETS).selectExpr("node", "component AS clan")
+
+
+def _meet(sets: DataFrame, homes: DataFrame, visits: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Let the visitors of each cell descend its tree, a party at a time."""
+    visits = work.store(visits.join(homes.select("node", "n_tokens"), "node"))
+    visits = work.store(_in_parts(visits, "cell").select("node", "cell", "part"))
+    stays = skew_join(visits.select("cell", "part").distinct(), homes.select("node", "cell"), ["cell"])
     seats = stays.withColumn("at_home", F.lit(True)).unionByName(visits.withColumn("at_home", F.lit(False)))
     tiles = skew_join(seats, sets, ["node"]).groupBy("cell", "part")
     return tiles.applyInArrow(lambda tile: _join_tile(tile, percent), "node bigint, root bigint, links bigint")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("node AS a", "root AS b").distinct())
+
+
 def _in_parts(sets: DataFrame, crowd: str) -> DataFrame:
     """Add a ``part`` that splits the sets with the same ``crowd`` into portions that fit a tile."""
     parts = F.expr(f"ceil(greatest(count(*) / {TILE_SETS}, sum(n_tokens) / {TILE_TOKENS})) AS parts")
@@ -125,29 +171,36 @@ def _in_parts(sets: DataFrame, crowd: str) -> DataFrame:
     return skew_join(sets, crowded, [crowd], "left").selectExpr("*", "pmod(xxhash64(node), nvl(parts, 1)) AS part")
 
 
-def _visits(housed: DataFrame, percent: int) -> DataFrame:
-    """Each ``node`` with every ``cell`` that may hold a similar set which is no larger than itself."""
+def _visits(housed: DataFrame, percent: int, between_clans: bool = False) -> DataFrame:
+    """Each ``node`` with every ``cell`` that may hold a similar set which is no larger than itself.
+
+    With ``between_clans``, the sets of its own ``clan`` are no reason for a visit.
+    """
 
     def prefixes(numerator: int, denominator: int) -> DataFrame:
         """The first tokens of each set, one of which is in any overlap of at least that share of its size."""
         overlap = f"(size * {numerator} + {denominator - 1}) DIV {denominator}"
         prefix = f"slice(tokens, 1, int(greatest(size(tokens) - {overlap} + 1, 0)))"
-        return housed.selectExpr("node", "cell", f"explode({prefix}) AS token")
+        return housed.selectExpr("*", f"explode({prefix}) AS token")
 
+    key = ["clan", "token"] if between_clans else ["token"]
     # A set that is the only one to offer a token in its cell has no reason to visit for that token.
     alone = F.expr("if(count(*) = 1, min(node), NULL) AS alone")
-    offered = prefixes(2 * percent, 100 + percent).groupBy("token", "cell").agg(alone)
+    offered = prefixes(2 * percent, 100 + percent).groupBy(*key, "cell").agg(alone)
     asking = prefixes(percent, 100).withColumnRenamed("cell", "home")
-    asking = asking.groupBy("token", "home").agg(F.collect_list("node").alias("nodes"))
-    met = skew_join(asking, offered, ["token"]).withColumn("nodes", F.expr("array_except(nodes, array(alone))"))
+    asking = asking.groupBy(*key, "home").agg(F.collect_list("node").alias("nodes"))
+    if between_clans:
+        # An offer goes to whole clans first, so that a clan's cells are never paired up only to be filtered out.
+        offered = skew_join(offered.withColumnRenamed("clan", "host"), asking.select(*key).distinct(), ["token"])
+        offered = offered.where(f"clan <> host OR clan = {_NO_CLAN}")
+    met = skew_join(asking, offered, key).withColumn("nodes", F.expr("array_except(nodes, array(alone))"))
     nodes = F.expr("array_distinct(flatten(collect_set(sort_array(nodes)))) AS nodes")
     return met.where("size(nodes) > 0").groupBy("home", "cell").agg(nodes).selectExpr("cell", "explode(nodes) AS node")
 
 
 def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``digest``, the ``first`` document of its component and the ``n_links`` of each of its documents."""
-    components = connected_components(links.selectExpr("node AS a", "root AS b").distinct())
-    linked = classes.select("node", "first").join(components.select("node", "component"), "node")
+    linked = classes.select("node", "first").join(_components(links).select("node", "component"), "node")
     firsts = linked.groupBy("component").agg(F.min("first").alias("linked_first"))
     named = skew_join(linked.drop("first"), firsts, ["component"])
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))

@@ -8,7 +8,7 @@ import pytest
 
 from bestiary.llm import blocks, near_duplicates, queries
 from bestiary.llm.arrays import bounds_of
-from bestiary.llm.near_duplicates import group_near_duplicates
+from bestiary.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from bestiary.llm.prefix_tree import PrefixTree, Sets
 from bestiary.llm.sql import SHINGLE_COMPONENTS
 from tests.llm.support import Document, documents, odd_documents, prose, spaced_words
@@ -74,6 +74,35 @@ def test_a_large_group_is_split_into_tiles_without_losing_a_link(spark, monkeypa
     assert_same_rows(group_near_duplicates(documents(spark, rows), 3, 70), groups_by_brute_force(rows, 3, 70))
 
 
+def test_components_are_the_same_when_the_links_within_clans_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 3)
+    monkeypatch.setattr(near_duplicates, "CROWD_TILES", 1)
+    draw, words = random.Random(2), prose(3, 90).split()
+
+    def altered(start: int) -> str:
+        return " ".join(draw.choice("xyz") if draw.random() < 0.05 else word for word in words[start : start + 50])
+
+    rows = [*((doc_id, altered(draw.choice([0, 6, 12, 40]))) for doc_id in range(300)), *odd_documents()]
+    groups = group_near_duplicates(documents(spark, rows), 3, 70, count_links=False)
+    assert_same_rows(groups, [row[:3] for row in groups_by_brute_force(rows, 3, 70)])
+
+
+def test_a_crowd_of_near_copies_is_dropped_with_few_visits_for_each(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 16)
+    monkeypatch.setattr(near_duplicates, "CROWD_TILES", 2)
+    meet, made = near_duplicates._meet, []
+
+    def counted(sets, homes, visits, *settings):
+        made.append(visits.count())
+        return meet(sets, homes, visits, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_meet", counted)
+    text = prose(4, 60)
+    rows = [(doc_id, f"{text} number {doc_id}") for doc_id in range(2000)]
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id", "text"), rows[:1])
+    assert sum(made) < 3 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_tables_without_shingles(spark, rows):
     assert_same_rows(group_near_duplicates(documents(spark, rows)), [(doc_id, 0, doc_id, 0) for doc_id, _ in rows])
