@@ -108,6 +108,11 @@ def text_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
             yield batch[portion]
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Spark reuses its Python workers, and NumPy can't draw on Arrow's pool."""
+    pa.default_memory_pool().release_unused()
+
+
 def by_portions(compute: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int) -> pa.Array:
     """Compute a value per text, a portion at a time."""
     return pa.concat_arrays([compute(texts[portion]) for portion in portions(texts, size)] or [compute(texts)])

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from bestiary.llm.arrays import list_array, place_weights, text_portions
 from bestiary.llm.corpus import KEY, dealt_out, key_columns, keyed_rows, keyed_texts, text_or_empty
 from bestiary.llm.words import folded_words
-from bestiary.llm.workspace import workspace
+from bestiary.llm.workspace import small_buffers, workspace
 from bestiary.operators.frames import with_opaque_column
 from bestiary.operators.joins import skew_join
 from bestiary.sources.scratch import materialize
@@ -95,7 +95,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    with workspace(docs.sparkSession) as work:
+    with workspace(docs.sparkSession) as work, small_buffers(docs.sparkSession):
         items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
         wanted, measured = work.store_and_measure(_seeds(items, rule, None), seeds="count(*)")
         texts = keyed_texts(dealt_out(docs)).drop("doc_id")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import bounds_of, by_portions, byte_view, find, ranges, run_sums, text_portions
+from bestiary.llm.arrays import bounds_of, by_portions, byte_view, find, ranges, release_memory, run_sums, text_portions
 from bestiary.llm.corpus import dealt_out, text_or_empty
 from bestiary.operators.frames import local_rows
 
@@ -96,7 +96,9 @@ class LanguageModel:
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")
         def cheapest_language(texts: pa.Array) -> pa.Array:
-            return by_portions(self._predictions, texts, _PORTION_BYTES)
+            predictions = by_portions(self._predictions, texts, _PORTION_BYTES)
+            release_memory()
+            return predictions
 
         return cheapest_language(text_or_empty(text))
 

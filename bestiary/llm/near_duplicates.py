@@ -38,10 +38,9 @@ from bestiary.llm.arrays import (
 from bestiary.llm.blocks import Block, BlockedCorpus, read_answer
 from bestiary.llm.corpus import KEY, dealt_out, keyed_rows, keyed_texts
 from bestiary.llm.prefix_tree import PrefixTree, Sets
-from bestiary.llm.workspace import Workspace, workspace
+from bestiary.llm.workspace import Workspace, small_buffers, workspace
 from bestiary.operators.components import connected_components
 from bestiary.operators.joins import skew_join
-from bestiary.session import lent_settings
 from bestiary.sources.scratch import materialize
 
 # A tree, and likewise a party of its visitors, has about this many sets and tokens at most.
@@ -55,9 +54,6 @@ _NO_CLAN = -1
 # A token is a shingle's hash below the binary logarithm of its count, so tokens sort rarest first.
 _HASH_BITS = 57
 
-# Shingles seldom recur within a block, so large blocks would cost memory and save next to nothing.
-_SMALL_BLOCKS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
 
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True
@@ -107,7 +103,8 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int, count_links: bool
 
 def _ordered_sets(docs: DataFrame, shingle_words: int, percent: int, work: Workspace) -> DataFrame:
     """Each row's set: its ``size``, its ``digest``, and its shared ``tokens`` if they are enough for a link."""
-    with workspace(docs.sparkSession) as counting, lent_settings(docs.sparkSession, _SMALL_BLOCKS):
+    # Shingles seldom recur within a block, so large blocks would cost memory and save next to nothing.
+    with workspace(docs.sparkSession) as counting, small_buffers(docs.sparkSession):
         corpus = BlockedCorpus(keyed_texts(dealt_out(docs)), counting)
         counts = corpus.tally(partial(_count_shingles, shingle_words))
         columns = "size bigint, digest binary, tokens array<bigint>"

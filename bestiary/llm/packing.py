@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from bestiary.llm.arrays import release_memory
 from bestiary.llm.corpus import KEY, dealt_out, keyed_texts
 from bestiary.llm.tokenizing import Encoder, Vocabulary
 
@@ -138,6 +139,7 @@ def _pack_partition(
     rows = _numbered(fill_windows(_encode(batches, vocabulary, end_id), capacity, top_up))
     while some := list(islice(rows, 1024)):
         yield pa.RecordBatch.from_struct_array(pa.array(some, _PIECE_TYPE))
+    release_memory()
 
 
 def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int) -> Iterator[Piece]:

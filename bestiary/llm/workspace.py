@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,8 @@ _SETTINGS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_SMALL_TASKS_PER_CORE = 16
+
 
 class Workspace:
     """Stored steps. A lost executor costs only its tasks of the step under way."""
@@ -46,3 +48,15 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
             yield Workspace(folder)
     finally:
         folder.remove()
+
+
+def small_buffers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, keep Arrow batches and shuffle fetches small. Both lie outside the heap, and can't spill."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(partitions, _SMALL_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    }
+    return lent_settings(spark, settings)
