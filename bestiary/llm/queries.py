@@ -38,13 +38,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with the counts and a digest of those that the plain patterns find."""
+    """Where each document holds secrets, with the counts and a digest of the plain patterns' whole matches."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     plain = f"filter(secrets, span -> span.kind IN {PATTERN_KINDS})"
-    return scan_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    return scan_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
         f"sha2({listed(plain)}, 256) AS base_sha256",

@@ -71,17 +71,18 @@ class _Value(NamedTuple):
     quoted: bool
 
 
-def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def scan_secrets(docs: DataFrame, min_score: float = 0.5, whole_matches: bool = False) -> DataFrame:
     """Per row, ``doc_id`` and the ``secrets`` in its whole text, without a shuffle.
 
     Each has a ``kind``, the ``start`` and exclusive ``end`` of the secret value in code points, and a ``score``. They
     are ordered by start, and then by kind: ``assign``, ``access`` and ``hex`` for the patterns, which score 1, and
-    ``literal`` for what else the lexer finds with at least ``min_score``.
+    ``literal`` for what else the lexer finds with at least ``min_score``. With ``whole_matches``, an ``assign`` span
+    is all that its pattern matches, from the keyword to the end of the value.
 
     Null and empty texts have no secrets. Rows are independent: a repeated row gives a repeated result, a null id
     stays null, and no rows give none.
     """
-    return dealt_out(docs).select("doc_id", _secret_spans(text_or_empty(), min_score).alias("secrets"))
+    return dealt_out(docs).select("doc_id", _secret_spans(text_or_empty(), min_score, whole_matches).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -96,25 +97,26 @@ def redact_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     return dealt_out(docs).withColumn("text", redact(F.make_valid_utf8("text")))
 
 
-def find_secrets(text: str, min_score: float = 0.5) -> list[Span]:
+def find_secrets(text: str, min_score: float = 0.5, whole_matches: bool = False) -> list[Span]:
     """The secrets of one text, as :func:`scan_secrets` describes them."""
-    spans = [
-        Span(kind, *match.span(group), 1.0)
+    matches = [
+        (kind, match.span(), match.span(group))
         for kind, (pattern, group, least) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= least
     ]
-    known = {(span.start, span.end) for span in spans}
+    spans = [Span(kind, *(whole if whole_matches else value), 1.0) for kind, whole, value in matches]
+    known = {value for _, _, value in matches}
     literals = {(span.start, span.end): span for span in _score_literals(text) if span.score >= min_score}
     spans += [span for place, span in literals.items() if place not in known]
     return sorted(spans, key=lambda span: (span.start, _KINDS.index(span.kind), span.end))
 
 
-def _secret_spans(text: Column, min_score: float) -> Column:
+def _secret_spans(text: Column, min_score: float, whole_matches: bool) -> Column:
     @F.arrow_udf(_SPANS)
     def scan(texts: pa.Array) -> pa.Array:
         rows = zip(texts, _suspect(texts).to_pylist())
-        spans = [find_secrets(text.as_py(), min_score) if suspect else [] for text, suspect in rows]
+        spans = [find_secrets(text.as_py(), min_score, whole_matches) if suspect else [] for text, suspect in rows]
         return pa.array(spans, pa.list_(_SPAN_TYPE))
 
     return scan(text)

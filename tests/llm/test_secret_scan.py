@@ -94,6 +94,21 @@ def test_no_rows_give_no_result(spark):
     assert scan_secrets(documents(spark, [])).collect() == redact_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = [(1, "😀 PassWord = 'made-up1'"), (2, f"{'0' * 23}api_key={ACCESS_KEY}"), (3, "token=short"), (4, None)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (1, 1, 0, 0, "assign:2:22"),
+        (2, 1, 1, 1, "hex:0:24,assign:23:51,access:31:51"),
+        (3, 0, 0, 0, ""),
+        (4, 0, 0, 0, ""),
+    ]
+    assert_same_rows(
+        queries.document_secrets(spark, str(tmp_path)),
+        [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected],
+    )
+
+
 def test_the_report_matches_the_plain_patterns(spark, sample_dir):
     patterns = {
         "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -103,7 +118,7 @@ def test_the_report_matches_the_plain_patterns(spark, sample_dir):
     report = {row.doc_id: row for row in queries.document_secrets(spark, sample_dir).collect()}
     for doc in sample_rows(sample_dir):
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, least) in patterns.items()
             for match in re.finditer(pattern, doc["text"])
             if len(match[1]) >= least
