@@ -14,20 +14,32 @@ BANDS = 8
 
 
 def zero_filled(
-    counts: DataFrame, long_axis: DataFrame, short_axis: DataFrame, count: str, within: Sequence[str] = ()
+    counts: DataFrame,
+    long_axis: DataFrame,
+    short_axis: DataFrame,
+    count: str,
+    within: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Complete ``counts`` to one row per cell of the grid that the labels of two axes span.
 
     Each axis has the ``within`` columns and its label, and may repeat labels. Counts of one cell are added
     up. Facts never meet the grid: it is laid out from distinct labels alone, by a partitioned equi-join
     that makes exactly the rows of the result, so neither axis has to fit into memory.
+
+    Spark sizes tasks by the bytes of the labels, which tell little about their cells. For a grid that grows with
+    the data, name the number of ``tasks`` that are to lay it out and add it up.
     """
+
+    def dealt(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return rows.repartition(tasks, *key) if tasks else rows
+
     label = next(column for column in short_axis.columns if column not in within)
     cells = skew_join(
-        long_axis.distinct().selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS _band"),
+        dealt(long_axis, long_axis.columns).distinct().selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS _band"),
         short_axis.distinct().selectExpr("*", f"pmod(hash({label}), {BANDS}) AS _band"),
         [*within, "_band"],
     )
     cell = [*long_axis.columns, label]
     zeros = cells.selectExpr(*cell, f"0L AS {count}")
-    return counts.select(*cell, count).unionByName(zeros).groupBy(*cell).agg(F.sum(count).alias(count))
+    return dealt(counts.select(*cell, count).unionByName(zeros), cell).groupBy(*cell).agg(F.sum(count).alias(count))

@@ -11,6 +11,7 @@ from bestiary.operators.grid import zero_filled
 from bestiary.operators.joins import skew_join
 from bestiary.plans.marts.views import Marts
 from bestiary.plans.storage.current import Tables, distinct_links, named_links, sets_per_creature
+from bestiary.session import bounded_tasks, tasks_for
 from bestiary.sources.inputs import StoredTables
 from bestiary.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def move_rosters(tables: Tables) -> tuple[DataFrame, DataFrame]:
     links = tables["creature_move"]
     learners = [
         links.selectExpr("creature_id", "false AS merged", "move_id AS roster"),
-        skew_join(links, merged_ids, ["move_id"]).select("creature_id", *_ROSTER),
+        skew_join(links, materialize(merged_ids), ["move_id"]).select("creature_id", *_ROSTER),
     ]
     return names, union_all(learners).distinct()
 
@@ -60,9 +61,10 @@ def move_counts_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     over ``creature_count`` is the ``inflation``.
     """
     tables = StoredTables(spark, data_dir)
-    names, learners = move_rosters(tables)
     stored = tables["dim_creature"].selectExpr("id AS creature_id").distinct()
-    counts = skew_join(learners, stored, ["creature_id"], "left_semi").groupBy(*_ROSTER).count()
+    with bounded_tasks(spark, tables["creature_move"].count()):
+        names, learners = move_rosters(tables)
+        counts = materialize(skew_join(learners, stored, ["creature_id"], "left_semi").groupBy(*_ROSTER).count())
     return (
         Marts(tables)
         .move_counts.toDF("move_name", "mart_count")
@@ -100,11 +102,14 @@ def move_generation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Moves and generations go by name. A creature needn't be stored, and one in two generations counts in both.
     """
     tables = StoredTables(spark, data_dir)
-    names, learners = move_rosters(tables)
-    placed = skew_join(learners, named_links(tables, "generation").distinct(), ["creature_id"])
-    counts = placed.groupBy(*_ROSTER, "generation").agg(F.count("*").alias("creature_count"))
-    generations = tables["dim_generation"].selectExpr("name AS generation")
-    return zero_filled(skew_join(names, counts, _ROSTER), names.select("move_name"), generations, "creature_count")
+    with bounded_tasks(spark, tables["creature_move"].count()):
+        names, learners = move_rosters(tables)
+        placed = skew_join(learners, named_links(tables, "generation").distinct(), ["creature_id"])
+        counts = placed.groupBy(*_ROSTER, "generation").agg(F.count("*").alias("creature_count"))
+        named = materialize(skew_join(names, counts, _ROSTER).drop(*_ROSTER))
+    generations = tables["dim_generation"].selectExpr("name AS generation").distinct()
+    tasks = tasks_for(spark, names.count() * generations.count())
+    return zero_filled(named, names.select("move_name"), generations, "creature_count", tasks=tasks)
 
 
 def move_gaps_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,16 @@ SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 # For steps whose purpose is few files, and not a task for every core.
 LARGE_FILES = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
 
+# For steps that hash or sort links. These compress to a few bytes each, but take about a hundred in a task's memory.
+_NARROW_ROWS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+}
+
+# The narrow rows that one task should hash or sort.
+TASK_ROWS = 500_000
+
 # Spark would give up a whole file over a repeated key, and its Parquet writer would store 9.0 as the integer 9.
 EXACT_VARIANTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -87,3 +97,15 @@ def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list many folders or files with a task per core, where Spark would start one for each."""
     cores = str(spark.sparkContext.defaultParallelism)
     return lent_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """A task for every :data:`TASK_ROWS` of some ``rows``, and at least one per core."""
+    return max(-(-rows // TASK_ROWS), spark.sparkContext.defaultParallelism)
+
+
+def bounded_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within the block, steps over about that many narrow ``rows`` get more tasks as they grow, not larger ones."""
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(spark, rows))
+    shuffles = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    return lent_settings(spark, _NARROW_ROWS | shuffles)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from bestiary.plans.marts import sql
@@ -54,3 +56,14 @@ def test_type_view_has_zeros_and_gaps(spark, tmp_path):
 def test_sorted_view_follows_the_positions(spark, odd_dir, job):
     numbered = job(spark, odd_dir).orderBy("position").drop("position")
     assert spark.table(job.__name__).collect() == numbered.collect()
+
+
+def test_a_larger_grid_gets_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bestiary.session.TASK_ROWS", 500, raising=False)
+    moves, generations = ([(key, f"name {key}") for key in range(size)] for size in (1000, 5))
+    links = {"creature_move": [(1, 7, 3), (2, 7, 3)], "creature_generation": [(1, 7, 4)]}
+    grid = move_generation_counts(spark, write_tables(tmp_path, dim_move=moves, dim_generation=generations, **links))
+    cells = grid.selectExpr("*", "spark_partition_id() AS task").collect()
+    expected = [(move, generation, int((a, b) == (3, 4))) for a, move in moves for b, generation in generations]
+    assert_same_rows([cell[:3] for cell in cells], expected)
+    assert max(Counter(cell.task for cell in cells).values()) < 750
