@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from bestiary.model import LINK_TABLES, STORED_TABLES, StorageTable
 from bestiary.operators.frames import union_all
 from bestiary.plans.storage.tables import COMMON_KEY, report_per_table, with_common_key
+from bestiary.session import bounded_tasks
 from bestiary.sources.inputs import StoredTables, read_input
+from bestiary.sources.scratch import materialize
 
 # The entity table that each checked link column points into.
 FOREIGN_KEYS = {
@@ -33,22 +35,24 @@ def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the creatures, moves, types and generations that links point to but storage doesn't hold.
 
     Each missing id has a row per link table and column, with its number of ``links`` and the lowest key
-    among them. Links are counted per id first, so a popular id is looked up once.
+    among them. Links and stored ids meet in one aggregation, so a popular id leaves each task as one row.
     """
     tables = StoredTables(spark, data_dir)
 
     def orphans(table: str, column: str) -> DataFrame:
+        # Spark may move an anti join ahead of the counting, and then sorts all links of a popular id in one task.
+        stored = tables[FOREIGN_KEYS[column]].where("id IS NOT NULL").selectExpr("id AS missing_id", "true AS stored")
         return (
-            tables[table]
-            .groupBy(F.col(column).alias("missing_id"))
-            .agg(F.count("*").alias("links"), F.min("id").alias("first_link_id"))
-            .join(tables[FOREIGN_KEYS[column]].selectExpr("id AS missing_id").distinct(), "missing_id", "left_anti")
-            .selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "*")
+            union_all([tables[table].selectExpr(f"{column} AS missing_id", "id", "false AS stored"), stored])
+            .groupBy("missing_id")
+            .agg(F.count("*").alias("links"), F.min("id").alias("first_link_id"), F.max("stored").alias("stored"))
+            .where("NOT stored")
+            .selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "* EXCEPT (stored)")
         )
 
-    return union_all(
-        orphans(table.name, column) for table in LINK_TABLES for column in table.columns if column in FOREIGN_KEYS
-    )
+    references = [(table.name, column) for table in LINK_TABLES for column in table.columns if column in FOREIGN_KEYS]
+    with bounded_tasks(spark, max(tables[table.name].count() for table in LINK_TABLES)):
+        return materialize(union_all(orphans(table, column) for table, column in references))
 
 
 def incomplete_creatures(spark: SparkSession, data_dir: str) -> DataFrame:

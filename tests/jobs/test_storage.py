@@ -26,6 +26,7 @@ from tests.support.failures import stop_after_commits
 from tests.support.odd_catalogue import START
 from tests.support.results import assert_matches_sql, assert_same_rows
 from tests.support.runs import for_job, for_jobs, on_datasets
+from tests.support.stages import recorded_stages
 from tests.support.tables import add_rows, read_rows, visible_files, write_tables
 
 
@@ -135,3 +136,16 @@ def test_export_shows_one_whole_set_wherever_its_rerun_stops(spark, tmp_path, ou
         stop_after_commits(commits, output, job)
     staged = stage_landed_files(spark, data_dir, landing=(output / "export").path)
     assert_same_rows(staged.select("entity", "doc_id"), [("creature", doc_id) for doc_id in ids])
+
+
+def test_links_of_a_popular_move_are_counted_before_any_shuffle(spark, tmp_path, configure):
+    # The moves seem small enough to broadcast until they have been measured.
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    links = [(key, 1, 1) for key in range(5000)] + [(5000, 1, 2), (5001, 1, 2), (5002, None, 1)]
+    stored = [(1, "a"), (1, "a"), (None, "b")]
+    data_dir = write_tables(tmp_path, creature_move=links, dim_move=stored, dim_creature=stored)
+    with recorded_stages(spark) as stages:
+        orphans = orphan_links(spark, data_dir).collect()
+    expected = [("creature_move", "move_id", 2, 2, 5000), ("creature_move", "creature_id", None, 1, 5002)]
+    assert_same_rows(orphans, expected)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 100
