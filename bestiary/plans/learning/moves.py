@@ -7,14 +7,15 @@ is counted in a handful of groups, so no two creatures or moves are ever compare
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.operators.frames import spread, union_all
+from bestiary.operators import ordering
+from bestiary.operators.frames import spread, union_all, with_opaque_column
 from bestiary.operators.joins import skew_join
-from bestiary.operators.ordering import fits_one_task, with_ordered_columns
 from bestiary.operators.ranking import top_per_group
 from bestiary.plans.storage.current import distinct_links
+from bestiary.session import bounded_tasks
 from bestiary.sources.inputs import read_input
 from bestiary.sources.scratch import materialize, materialize_and_measure
 
@@ -24,74 +25,146 @@ HIDDEN_LINK = "pmod(creature_id, 10) = pmod(move_id, 10)"
 # A group is taken to have this many more members who learn nothing, which tempers small groups.
 SMOOTHING = 1
 
-# A group's ranking is cut into pages of this many moves, and a creature fetches only the pages it needs.
+# A prolific creature fetches a group's ranking in pages of this many moves, and only the pages it needs.
 PAGE_MOVES = 24
 
 _GROUP = ["kind", "group_id"]
+_ALL, _TYPE, _KIN = range(3)
+
+# The groups that follow from a creature's types alone.
+_TYPE_GROUPS = f"""array_append(
+    transform(types, id -> struct({_TYPE} AS kind, id AS group_id)), struct({_ALL} AS kind, 0L AS group_id))"""
 
 
 def recommend(links: DataFrame, types: DataFrame, count: int) -> DataFrame:
     """The ``count`` best-scored moves that each creature of the distinct ``links`` doesn't learn yet.
 
-    This is exact: a creature with n moves finds its best among the first n + ``count`` of its groups.
+    This is exact: a creature with n moves finds its best among the first n + ``count`` of its groups. It merges
+    these rankings within its own row, so its candidates are never shuffled. Only for a prolific creature, whose
+    moves are too many for one task, do links and candidates stay rows.
     """
     links = materialize(links)
     learners, measured = materialize_and_measure(_learners(links), moves="count(*)")
-    memberships, largest = materialize_and_measure(_peer_groups(links, learners, types), moves="nvl(max(moves), 0)")
-    pages = _ranking_pages(links, memberships, measured["moves"])
-    last_page = f"(moves + {count - 1}) DIV {PAGE_MOVES}"
-    wanted = spread(memberships).selectExpr("*", f"explode(sequence(0L, {last_page})) AS page")
-    needed = f"slice(ranking, 1, least(moves + {count} - page * {PAGE_MOVES}, {PAGE_MOVES}))"
-    candidates = skew_join(wanted, pages, [*_GROUP, "page"]).selectExpr("creature_id", f"inline({needed})")
-    rows = union_all([candidates.drop("rank"), links])
-    if fits_one_task(largest["moves"]):
-        # One shuffle then serves both the grouping and the ranking.
-        rows = rows.repartition("creature_id")
-    unlearned = (
-        rows.groupBy("creature_id", "move_id")
-        .agg(F.max("score").alias("score"), F.expr("any(score IS NULL) AS is_learned"))
-        .where("NOT is_learned")
-    )
-    best = top_per_group(unlearned, ["creature_id"], [F.desc("score"), "move_id"], count)
-    return best.select("creature_id", "place", "move_id", "score")
+    creatures = materialize(_creatures(links, learners, types)).withColumn("depth", F.array_size("moves") + count)
+    memberships = _peer_groups(creatures)
+    prolific = materialize(memberships.where("moves IS NULL").select("creature_id", "links", *_GROUP))
+    large = materialize(_per_group(memberships, F.sum("links").alias("links")).where(_too_many("links")))
+
+    listed = skew_join(memberships, large, _GROUP, "left_semi").selectExpr(*_GROUP, "explode(moves) AS move_id")
+    learned = union_all([listed, skew_join(links, prolific, ["creature_id"])])
+    ranked = _ranked_rows(learned, large, measured["moves"])
+    leading = ranked.where("rank <= depth").groupBy(*_GROUP).agg(F.expr("sort_array(collect_list(entry)) AS ranking"))
+    rankings = materialize(union_all([leading, _pooled_rankings(skew_join(memberships, large, _GROUP, "left_anti"))]))
+    usual = _best_within_rows(creatures.where("moves IS NOT NULL"), rankings, count)
+    return union_all([usual, _best_across_rows(prolific, links, ranked, count)])
+
+
+def _too_many(rows: str) -> Column:
+    return F.col(rows) > ordering.WINDOW_ROWS
 
 
 def _learners(links: DataFrame, *group: str) -> DataFrame:
     return links.groupBy(*group, "move_id").agg(F.count("*").alias("learners"))
 
 
-def _peer_groups(links: DataFrame, learners: DataFrame, types: DataFrame) -> DataFrame:
-    """A row for each group of each creature, with the creature's number of ``moves``."""
-    rarest_shared = F.expr("min_by(move_id, if(learners > 1, struct(learners, move_id), NULL)) AS rarest")
-    known = skew_join(links, learners, ["move_id"]).groupBy("creature_id")
-    creatures = materialize(known.agg(F.count("*").alias("moves"), rarest_shared))
-    groups = [
-        creatures.selectExpr("*", "'all' AS kind", "0L AS group_id"),
-        creatures.join(types, "creature_id").selectExpr("*", "'type' AS kind", "type_id AS group_id"),
-        creatures.where("rarest IS NOT NULL").selectExpr("*", "'kin' AS kind", "rarest AS group_id"),
+def _creatures(links: DataFrame, learners: DataFrame, types: DataFrame) -> DataFrame:
+    """Each creature's number of ``links``, ``types``, ``rarest`` shared move and, unless prolific, its ``moves``."""
+    prolific = materialize(links.groupBy("creature_id").count().where(_too_many("count")))
+
+    def facts(how: str) -> DataFrame:
+        own_links, own_types = (skew_join(rows, prolific, ["creature_id"], how) for rows in (links, types))
+        return union_all([skew_join(own_links, learners, ["move_id"]), own_types])
+
+    summary = [
+        F.count("move_id").alias("links"),
+        F.expr("sort_array(collect_list(type_id)) AS types"),
+        F.expr("min(if(learners > 1, struct(learners, move_id), NULL)).move_id AS rarest"),
     ]
-    return union_all(groups).select("creature_id", "moves", *_GROUP)
+    # A creature's links are scattered, so gathering them before the shuffle too would gain nothing.
+    usual = facts("left_anti").repartition("creature_id").groupBy("creature_id")
+    usual = usual.agg(*summary, F.collect_list("move_id").alias("moves"))
+    return union_all([usual, facts("left_semi").groupBy("creature_id").agg(*summary)]).where("links > 0")
+
+
+def _peer_groups(creatures: DataFrame) -> DataFrame:
+    """A row for each group of each creature."""
+    groups = f"inline(array_append({_TYPE_GROUPS}, struct({_KIN} AS kind, rarest AS group_id)))"
+    return creatures.selectExpr("* EXCEPT (types, rarest)", groups).where("group_id IS NOT NULL")
+
+
+def _per_group(memberships: DataFrame, aggregate: Column) -> DataFrame:
+    """Each group's ``members``, the ``depth`` to which they read its ranking, and one more aggregate."""
+    return memberships.groupBy(*_GROUP).agg(F.count("*").alias("members"), F.max("depth").alias("depth"), aggregate)
 
 
-def _ranking_pages(links: DataFrame, memberships: DataFrame, moves: int) -> DataFrame:
-    """Each group's moves, best first, in pages. No group has more than all ``moves``."""
-    sizes = memberships.groupBy(*_GROUP).agg(F.count("*").alias("members"))
-    counts = _learners(skew_join(links, memberships, ["creature_id"]), *_GROUP)
-    order = [F.desc("learners"), "move_id"]
-    ranked = with_ordered_columns(counts, _GROUP, order, running={"rank": "1"}, group_rows=moves)
-    entry = f"struct(rank, move_id, learners / (members + {SMOOTHING}) AS score)"
+def _entry(learners: str, move_id: str) -> str:
+    """SQL for an element of a ranking. Its score is negated, so that the best sorts first."""
+    return f"struct(-({learners}) / (members + {SMOOTHING}) AS minus_score, {move_id} AS move_id)"
+
+
+def _ranked_rows(learned: DataFrame, groups: DataFrame, moves: int) -> DataFrame:
+    """The ``rank`` and ``entry`` of each move in each of some large groups. None has more than all ``moves``."""
+    counts, order = materialize(_learners(learned, *_GROUP)), [F.desc("learners"), "move_id"]
+    ranked = ordering.with_ordered_columns(counts, _GROUP, order, running={"rank": "1"}, group_rows=moves)
+    return skew_join(ranked, groups, _GROUP).withColumn("entry", F.expr(_entry("learners", "move_id")))
+
+
+def _pooled_rankings(memberships: DataFrame) -> DataFrame:
+    """The ``ranking`` of each small group. Among its sorted links, a move's learners are the length of a run."""
+    pooled = _per_group(memberships.repartition(*_GROUP), F.expr("sort_array(flatten(collect_list(moves))) AS pool"))
+    ends = "filter(sequence(1, size(pool)), stop -> NOT pool[stop - 1] <=> get(pool, stop))"
+    runs = f"transform(ends, (stop, run) -> {_entry('stop - nvl(get(ends, run - 1), 0)', 'pool[stop - 1]')})"
+    ranking = f"slice(sort_array({runs}), 1, depth) AS ranking"
+    return with_opaque_column(pooled, "ends", ends).selectExpr(*_GROUP, ranking)
+
+
+def _rankings_by_types(creatures: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Per distinct set of ``types``, the rankings of those types and of all creatures, merged into ``by_types``."""
+    wanted = creatures.groupBy("types").agg(F.max("depth").alias("depth")).selectExpr("*", f"inline({_TYPE_GROUPS})")
     return (
-        skew_join(ranked, sizes, _GROUP)
-        .groupBy(*_GROUP, F.expr(f"(rank - 1) DIV {PAGE_MOVES} AS page"))
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS ranking"))
+        skew_join(wanted, rankings.where(f"kind <> {_KIN}"), _GROUP)
+        .selectExpr("types", "inline(slice(ranking, 1, depth))")
+        .groupBy("types", "move_id")
+        .agg(F.min("minus_score").alias("minus_score"))
+        .groupBy("types")
+        .agg(F.expr("sort_array(collect_list(struct(minus_score, move_id))) AS by_types"))
     )
 
 
+def _best_within_rows(creatures: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    by_kin = rankings.where(f"kind = {_KIN}").selectExpr("group_id AS rarest", "ranking AS by_kin")
+    rows = skew_join(creatures, by_kin, ["rarest"], "left").withColumn("by_kin", F.slice("by_kin", 1, "depth"))
+    rows = skew_join(rows, materialize(_rankings_by_types(creatures, rankings)), ["types"])
+    rows = with_opaque_column(rows, "ranking", "sort_array(concat(slice(by_types, 1, depth), nvl(by_kin, array())))")
+    rows = with_opaque_column(rows, "candidates", "ranking.move_id")
+    # A move that is in both rankings counts where it stands first, with its better score.
+    best = rows.selectExpr("*", f"posexplode(slice(array_except(candidates, moves), 1, {count})) AS (index, move_id)")
+    score = "-ranking[array_position(candidates, move_id) - 1].minus_score AS score"
+    return best.selectExpr("creature_id", "index + 1 AS place", "move_id", score)
+
+
+def _best_across_rows(memberships: DataFrame, links: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    last_page = f"(links + {count - 1}) DIV {PAGE_MOVES}"
+    wanted = spread(memberships).selectExpr("*", f"explode(sequence(0L, {last_page})) AS page")
+    pages = ranked.selectExpr(*_GROUP, f"(rank - 1) DIV {PAGE_MOVES} AS page", "move_id", "-entry.minus_score AS score")
+    candidates = skew_join(materialize(wanted), pages, [*_GROUP, "page"])
+    unlearned = (
+        union_all([candidates, skew_join(links, memberships, ["creature_id"], "left_semi")])
+        .groupBy("creature_id", "move_id")
+        .agg(F.max("score").alias("score"), F.expr("any(score IS NULL) AS is_learned"))
+        .where("NOT is_learned")
+    )
+    best = top_per_group(unlearned, ["creature_id"], [F.desc("score"), "move_id"], count)
+    return best.select("creature_id", "place", "move_id", "score")
+
+
 def suggest_moves(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Suggest further moves that each creature is likely to learn, to spot links that a crawl missed.
 
     A tenth of the links are hidden from the model, so a run can be scored by how many of them it finds again.
     Each creature with a visible link gets ``places`` moves in falling order of ``score``.
     """
-    visible = distinct_links(read_input(spark, data_dir, "creature_move").where(f"NOT ({HIDDEN_LINK})"))
-    return recommend(visible, distinct_links(read_input(spark, data_dir, "creature_type")), places)
+    links = read_input(spark, data_dir, "creature_move")
+    visible = distinct_links(links.where(f"NOT ({HIDDEN_LINK})"))
+    with bounded_tasks(spark, links.count()):
+        return recommend(visible, distinct_links(read_input(spark, data_dir, "creature_type")), places)

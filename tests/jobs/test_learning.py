@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
 import numpy as np
+import pytest
 
 from bestiary.plans.learning.moves import suggest_moves
 from bestiary.plans.learning.stats import cluster_stat_profiles, impute_base_stats
 from bestiary.plans.learning.types import predict_creature_types
 from tests.support.results import assert_same_rows
 from tests.support.runs import for_job, on_datasets
+from tests.support.stages import recorded_stages
 from tests.support.tables import read_rows, write_tables
 
 
@@ -161,3 +164,41 @@ def test_neither_hidden_links_nor_the_partitioning_influence_suggestions(spark,
     tables["creature_move"] = [row for row in tables["creature_move"] if not is_hidden(*row[1:])]
     request.getfixturevalue("sliced_windows")
     assert_same_rows(suggest_moves(spark, write_tables(tmp_path, **tables)), run.rows)
+
+
+@pytest.mark.parametrize("task_rows", [100_000, 40], ids=["all small", "large groups and prolific creatures"])
+def test_suggestions_equal_those_of_scoring_every_move(spark, tmp_path, monkeypatch, task_rows):
+    draw = random.Random(1)
+    pairs = [(creature, int(draw.paretovariate(0.4))) for creature in range(150) for _ in range(creature % 7)]
+    pairs += [(creature, move) for creature in (150, 151) for move in range(creature - 90)]
+    typed = [(creature, draw.randrange(4)) for creature in range(160) for _ in range(creature % 3)]
+    own, groups = defaultdict(set), defaultdict(set)
+    for creature, move in pairs:
+        if not is_hidden(creature, move):
+            own[creature].add(move)
+    learners = Counter(move for moves in own.values() for move in moves)
+    for creature, moves in own.items():
+        kin = sorted((learners[move], move) for move in moves if learners[move] > 1)[:1]
+        for group in ["all", *kin, *(kind for other, kind in typed if other == creature)]:
+            groups[group].add(creature)
+
+    expected = []
+    for creature, moves in own.items():
+        peers = [members for members in groups.values() if creature in members]
+        scores = {
+            move: max(sum(move in own[peer] for peer in members) / (len(members) + 1) for members in peers)
+            for move in learners.keys() - moves
+        }
+        best = sorted(scores, key=lambda move: (-scores[move], move))[:10]
+        expected += [(creature, place, move, scores[move]) for place, move in enumerate(best, 1)]
+
+    monkeypatch.setattr("bestiary.operators.ordering.WINDOW_ROWS", task_rows)
+    moves, types = ([(key, *pair) for key, pair in enumerate(rows)] for rows in (pairs, typed))
+    assert_same_rows(suggest_moves(spark, write_tables(tmp_path, creature_move=moves, creature_type=types)), expected)
+
+
+def test_suggesting_shuffles_fewer_rows_than_it_returns(spark, tmp_path):
+    data_dir = write_tables(tmp_path, creature_move=[(key, key // 2, key % 101) for key in range(4000)])
+    with recorded_stages(spark) as stages:
+        suggestions = suggest_moves(spark, data_dir, places=30).collect()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(suggestions)
