@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -109,8 +111,10 @@ def text_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
 
 
 def release_memory() -> None:
-    """Hand back what Arrow has freed. Spark reuses its Python workers, and NumPy can't draw on Arrow's pool."""
+    """Hand back what Arrow and NumPy have freed. Spark reuses its workers, and neither can draw on the other's pool."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def by_portions(compute: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int) -> pa.Array:

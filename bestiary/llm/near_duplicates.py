@@ -32,6 +32,7 @@ from bestiary.llm.arrays import (
     owners_of,
     place_weights,
     ranges,
+    release_memory,
     run_sums,
     sorted_distinct,
 )
@@ -208,6 +209,7 @@ def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct shingle hashes, and the sorted pairs of a document and the position of one that it has."""
+    release_memory()
     padding = np.where(block.lengths > 0, np.maximum(width - block.lengths, 0), 0)
     words = np.insert(block.vocabulary[block.words], np.repeat(np.cumsum(block.lengths), padding), 0)
     count = max(len(words) - width + 1, 0)

@@ -136,6 +136,7 @@ def fill_windows(documents: Iterable[Piece], capacity: int, top_up: bool) -> Ite
 def _pack_partition(
     vocabulary: Vocabulary, end_id: int, capacity: int, top_up: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    release_memory()
     rows = _numbered(fill_windows(_encode(batches, vocabulary, end_id), capacity, top_up))
     while some := list(islice(rows, 1024)):
         yield pa.RecordBatch.from_struct_array(pa.array(some, _PIECE_TYPE))

@@ -16,7 +16,8 @@ from bestiary.llm.near_duplicates import drop_near_duplicates
 from bestiary.llm.packing import pack_documents
 from bestiary.llm.queries import END_ID, training_vocabulary
 from bestiary.llm.secret_scan import redact_secrets
-from bestiary.sources.scratch import LoopState
+from bestiary.llm.workspace import small_buffers
+from bestiary.sources.scratch import LoopState, materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out the secrets and count ``n_chars`` anew. Every row stays, and a null text has a null length."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return _in_small_batches(redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +55,14 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows and those without an id are packed too. A null text is just its end token.
     """
-    return pack_documents(docs, training_vocabulary(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = _in_small_batches(pack_documents(docs, training_vocabulary(), END_ID))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """Compute a step that passes the corpus to Python and back. Left lazy, it would get the caller's batch size."""
+    with small_buffers(rows.sparkSession):
+        return materialize(rows)
 
 
 STAGES = [
